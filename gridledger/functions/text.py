@@ -38,11 +38,17 @@ def header_key(header: ColumnOrName) -> Column:
     return F.btrim(F.regexp_replace(F.lower(header), "[^a-z0-9]+", "_"), F.lit("_"))
 
 
-def trigrams(text: Column) -> Column:
+def trigrams(text: ColumnOrName) -> Column:
     """List the distinct three-character substrings of a text, without padding."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), 1))
 
 
+def jaccard(left: Column, right: Column) -> Column:
+    """The share of two sets' elements that both hold, or null if both are empty."""
+    shared = F.size(F.array_intersect(left, right))
+    return F.try_divide(shared, F.size(left) + F.size(right) - shared)
+
+
 def empty_as_null(frame: DataFrame) -> DataFrame:
     """Replace empty text by null in every text column. White space alone is not empty."""
     empty = F.lit("")

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.fuels import fuel_family
 from gridledger.functions.names import name_keys
-from gridledger.functions.text import fold, trigrams
-from gridledger.primitives.trigram_similarity import jaccard
+from gridledger.functions.text import fold, jaccard, trigrams
 from gridledger.storage.scratch import materialize
 from gridledger.vocabulary import UNKNOWN_FUEL
 

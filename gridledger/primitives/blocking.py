@@ -1,6 +1,6 @@
 """Candidate pairs for similarity joins, without comparing everything in a crowded block."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,63 +13,63 @@ _TILE_SIDE = 512
 
 
 def candidate_pairs(
-    left: DataFrame, right: DataFrame, refine: Callable[[DataFrame], DataFrame]
+    left: DataFrame,
+    right: DataFrame,
+    block: Sequence[str],
+    refine: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Pair the items that share a block, as ``left`` and ``right``. A pair may repeat.
+    """Pair the rows that agree in the ``block`` columns. A pair may repeat.
 
-    Both sides have the columns ``item``, ``block`` and ``cost``. ``refine`` sorts the items of a
-    side into finer blocks, and ``cost`` is how many rows it makes of one. A block is paired as it
-    is only while that is cheaper than refining it, so its pairs stay proportional to its rows.
-    Finer blocks that are still large hold items that really are alike, and are spread over tasks.
+    The other columns come back prefixed with ``left_`` and ``right_``. ``refine`` sorts the rows of
+    a side into finer blocks, and each row's ``cost`` says how many rows that makes of it. A block
+    is paired as it is only while that is cheaper than refining it, so its pairs stay proportional
+    to its rows. Finer blocks that are still large hold rows that really are alike, and their
+    pairs are spread over many tasks.
     """
-    sizes = _block_sizes(left, right)
-    crowded = sizes.where(F.col("left_size") * F.col("right_size") > F.col("cost"))
-    crowded = materialize(crowded.select("block"))
+    sizes = _block_sizes(left, right, block, "cost")
+    crowded = sizes.where(F.col("left_rows") * F.col("right_rows") > F.col("cost"))
+    crowded = materialize(crowded.select(*block))
+    sides = left.drop("cost"), right.drop("cost")
     if crowded.isEmpty():
-        return _pairs(left, right, ["block"])
+        return _pairs(*sides, block)
+
+    quiet = [lookup(side, crowded, block, "anti") for side in sides]
+    finer = [materialize(refine(lookup(side, crowded, block, "semi"))) for side in sides]
+    return _pairs(*quiet, block).unionByName(_tiled_pairs(*finer, block))
 
-    finer_left, finer_right = (
-        materialize(refine(lookup(side, crowded, ["block"], "semi")).withColumn("cost", F.lit(1)))
-        for side in (left, right)
-    )
-    quiet_left, quiet_right = (lookup(side, crowded, ["block"], "anti") for side in (left, right))
-    return _pairs(quiet_left, quiet_right, ["block"]).union(_tiled_pairs(finer_left, finer_right))
 
+def _block_sizes(left: DataFrame, right: DataFrame, block: Sequence[str], *sums: str) -> DataFrame:
+    one = F.lit(1.0)
+    sides = stack([left.withColumn("left_rows", one), right.withColumn("right_rows", one)])
+    summed = [F.sum(name).alias(name) for name in ("left_rows", "right_rows", *sums)]
+    return sides.groupBy(*block).agg(*summed)
 
-def _block_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
-    sides = stack([
-        left.select("block", "cost", F.lit(1.0).alias("left_size")),
-        right.select("block", "cost", F.lit(1.0).alias("right_size")),
-    ])
-    sums = [F.sum(name).alias(name) for name in ("left_size", "right_size", "cost")]
-    return sides.groupBy("block").agg(*sums)
 
+def _pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def prefixed(side: DataFrame, prefix: str) -> DataFrame:
+        return side.toDF(*[name if name in keys else prefix + name for name in side.columns])
 
-def _pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    left = left.select(*keys, F.col("item").alias("left"))
-    right = right.select(*keys, F.col("item").alias("right"))
-    return lookup(left, right, keys, "inner").select("left", "right")
+    return lookup(prefixed(left, "left_"), prefixed(right, "right_"), keys, "inner")
 
 
-def _tiled_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+def _tiled_pairs(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
     """Pair within blocks, salting large blocks on both sides.
 
     Adaptive execution splits by input size and would miss a block that is small on the way in and
     huge on the way out.
     """
-    grids = _block_sizes(left, right).dropna().select(
-        "block",
-        F.ceil(F.col("left_size") / _TILE_SIDE).alias("rows"),
-        F.ceil(F.col("right_size") / _TILE_SIDE).alias("columns"),
+    grids = _block_sizes(left, right, block).dropna(subset=["left_rows", "right_rows"]).select(
+        *block,
+        F.ceil(F.col("left_rows") / _TILE_SIDE).alias("tile_x"),
+        F.ceil(F.col("right_rows") / _TILE_SIDE).alias("tile_y"),
     )
 
     def in_tiles(side: DataFrame, own: str, across: str) -> DataFrame:
-        return lookup(side, grids, ["block"], "inner").select(
-            "item",
-            "block",
-            F.pmod(F.xxhash64("item"), own).alias(own),
+        return lookup(side, grids, block, "inner").select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), own).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias(across),
         )
 
-    tiled_right = in_tiles(right, "columns", "rows").hint("merge")
-    return _pairs(in_tiles(left, "rows", "columns"), tiled_right, ["block", "rows", "columns"])
+    left, right = in_tiles(left, "tile_x", "tile_y"), in_tiles(right, "tile_y", "tile_x")
+    return _pairs(left, right.hint("merge"), [*block, "tile_x", "tile_y"]).drop("tile_x", "tile_y")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -14,10 +15,13 @@ Result = TypeVar("Result")
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run actions at the same time, and return or raise only when all of them have ended.
 
-    Their Spark jobs inherit the caller's job group and tags.
+    They inherit the caller's job group, job tags and scratch folder.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]
 
 

@@ -6,6 +6,7 @@ block, as those with a common ending do, are blocked again by what is left of th
 characters, which only nearly equal texts have in common.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 from gridledger.primitives.blocking import candidate_pairs
 
+# How much longer a text is than its partner, which segment of the partner, and how far it moved.
+Placement = tuple[int, int, int]
+
 
 def edit_distance_join(
     left: DataFrame,
@@ -27,28 +31,26 @@ def edit_distance_join(
     Each side should list a text once per group. The result has the group columns, the two texts
     and their Levenshtein ``edit_distance``.
     """
+    left = left.select(*group, F.col(left_text).alias("text"))
+    right = right.select(*group, F.col(right_text).alias("text"))
     as_is = [(0, segment, 0) for segment in range(max_edits + 1)]
     pairs = candidate_pairs(
-        _segment_blocks(_items(left, group, left_text), _placements(max_edits), max_edits),
-        _segment_blocks(_items(right, group, right_text), as_is, max_edits),
-        lambda crowd: _deletion_blocks(crowd, max_edits),
+        _segment_blocks(left, _placements(max_edits), max_edits),
+        _segment_blocks(right, as_is, max_edits),
+        [*group, "block"],
+        lambda crowd: _deletion_blocks(crowd.drop("block").distinct(), max_edits),
     )
-    measured = pairs.where(F.col("left.group") == F.col("right.group")).select(
-        "left.group.*",
-        F.col("left.text").alias(left_text),
-        F.col("right.text").alias(right_text),
-        F.levenshtein("left.text", "right.text", max_edits).alias("edit_distance"),
+    measured = pairs.select(
+        *group,
+        F.col("left_text").alias(left_text),
+        F.col("right_text").alias(right_text),
+        F.levenshtein("left_text", "right_text", max_edits).alias("edit_distance"),
     )
     return measured.where(F.col("edit_distance") >= 0).distinct()
 
 
-def _items(frame: DataFrame, group: Sequence[str], text: str) -> DataFrame:
-    item = F.struct(F.struct(*group).alias("group"), F.col(text).alias("text"))
-    return frame.select(item.alias("item"))
-
-
-def _placements(max_edits: int) -> list[tuple[int, int, int]]:
-    """List where a partner's segment can stand in a text, as (extra length, segment, shift).
+def _placements(max_edits: int) -> list[Placement]:
+    """List where a partner's surviving segment can stand in a text.
 
     Some segment is intact with no more edits before it than there are segments before it, and
     likewise after it. That bounds how far it can have moved from either end.
@@ -63,35 +65,31 @@ def _placements(max_edits: int) -> list[tuple[int, int, int]]:
     ]
 
 
-def _segment_blocks(
-    items: DataFrame, placements: Sequence[tuple[int, int, int]], max_edits: int
-) -> DataFrame:
+def _segment_blocks(texts: DataFrame, placements: Sequence[Placement], max_edits: int) -> DataFrame:
     table = F.expr(f"array({', '.join(f'struct{placement}' for placement in placements)})")
-    placed = items.select("item", F.inline(table).alias("extra", "segment", "shift"))
+    placed = texts.select("*", F.inline(table).alias("extra", "segment", "shift"))
 
-    own_length = F.length("item.text")
+    own_length = F.length("text")
     length, segment = own_length - F.col("extra"), F.col("segment")
 
     def edge(number: Column) -> Column:
         return (length * number / (max_edits + 1)).cast("int")
 
     start = edge(segment) + F.col("shift")
-    piece = F.substr("item.text", start + 1, edge(segment + 1) - edge(segment))
+    piece = F.substr("text", start + 1, edge(segment + 1) - edge(segment))
     return placed.where((length >= 0) & (start >= 0)).select(
-        "item",
-        F.xxhash64("item.group", length, segment, piece).alias("block"),
-        (F.pow(own_length + 1, max_edits) / F.factorial(F.lit(max_edits))).alias("cost"),
+        *texts.columns,
+        F.xxhash64(length, segment, piece).alias("block"),
+        ((own_length + 1) ** max_edits / math.factorial(max_edits)).alias("cost"),
     )
 
 
-def _deletion_blocks(crowd: DataFrame, max_edits: int) -> DataFrame:
+def _deletion_blocks(texts: DataFrame, max_edits: int) -> DataFrame:
     """Block texts by everything that deleting up to ``max_edits`` characters leaves of them."""
     rest, cut = F.col("rest"), F.col("cut")
-    variants = crowd.select("item").distinct()
-    variants = variants.select("item", F.col("item.text").alias("rest"), F.lit(1).alias("cut"))
+    variants = texts.withColumns({"rest": F.col("text"), "cut": F.lit(1)})
     for _ in range(max_edits):
         # Cuts only move to the right, and a cut just past the end deletes nothing.
-        cuts = F.explode(F.sequence(cut, F.length(rest) + 1))
-        variants = variants.select("item", "rest", cuts.alias("cut"))
+        variants = variants.withColumn("cut", F.explode(F.sequence(cut, F.length(rest) + 1)))
         variants = variants.withColumn("rest", F.overlay(rest, F.lit(""), cut, 1))
-    return variants.select("item", F.xxhash64("item.group", "rest").alias("block")).distinct()
+    return variants.select(*texts.columns, F.xxhash64(rest).alias("block")).distinct()

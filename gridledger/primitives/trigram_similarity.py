@@ -25,12 +25,6 @@ _MISS_PROBABILITY = 0.005
 _ROUNDING_SLACK = 1e-9
 
 
-def jaccard(left: Column, right: Column) -> Column:
-    """The share of two sets' distinct elements that both hold, or null if both are empty."""
-    shared = F.size(F.array_intersect(left, right))
-    return F.try_divide(shared, F.size(left) + F.size(right) - shared)
-
-
 def similar_text_pairs(
     frame: DataFrame, group: Sequence[str], text: str, threshold: float
 ) -> DataFrame:
@@ -41,74 +35,68 @@ def similar_text_pairs(
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the similarity threshold must lie between 0 and 1, not {threshold}")
-    item = F.struct(F.struct(*group).alias("group"), F.col(text).alias("text"))
-    items = _rare_trigrams_first(materialize(frame.select(item.alias("item")).distinct()))
+    texts = materialize(frame.select(*group, F.col(text).alias("text")).distinct())
+    sets = _with_rare_trigrams_first(texts)
 
-    # The smaller set of a pair shares more of its trigrams, so it needs fewer blocks.
+    # A pair shares this part of its two sizes added up. Its smaller set, kept on the right,
+    # therefore shares more of its own trigrams than the larger one, and needs fewer blocks.
+    part_of_both = threshold / (1 + threshold)
     bands = math.ceil(math.log(_MISS_PROBABILITY, 1 - threshold**_HASHES_PER_BAND))
     pairs = candidate_pairs(
-        _rare_trigram_blocks(items, threshold, bands),
-        _rare_trigram_blocks(items, 2 * threshold / (1 + threshold), bands),
+        _rare_trigram_blocks(sets, threshold, bands),
+        _rare_trigram_blocks(sets, 2 * part_of_both, bands),
+        [*group, "block"],
         lambda crowd: _band_blocks(crowd, bands),
     )
 
-    larger, smaller = F.col("left"), F.col("right")
-    sizes = larger["size"] + smaller["size"]
-    can_reach = (
-        F.least(larger["remaining"], smaller["remaining"])
-        >= sizes * threshold / (1 + threshold) - _ROUNDING_SLACK
+    larger, smaller = (
+        F.struct(F.col(f"{side}_size").alias("size"), F.col(f"{side}_text").alias("text"))
+        for side in ("left", "right")
     )
-    in_order = (larger["size"] > smaller["size"]) | (
-        (larger["size"] == smaller["size"]) & (larger["text"] > smaller["text"])
+    needed = F.col("sizes") * part_of_both - _ROUNDING_SLACK
+    ends = "left_text", "right_text"
+    candidates = (
+        pairs.withColumn("sizes", F.col("left_size") + F.col("right_size"))
+        .where((F.least("left_remaining", "right_remaining") >= needed) & (larger > smaller))
+        .groupBy(*group, F.least(*ends).alias("text_a"), F.greatest(*ends).alias("text_b"))
+        .agg(F.max("sizes").alias("sizes"))
     )
-    candidates = pairs.where(in_order & can_reach & (larger["group"] == smaller["group"])).select(
-        "left.group.*",
-        F.least("left.text", "right.text").alias("text_a"),
-        F.greatest("left.text", "right.text").alias("text_b"),
-    )
-    similarity = jaccard(trigrams(F.col("text_a")), trigrams(F.col("text_b")))
-    measured = candidates.distinct().withColumn("similarity", similarity)
-    return measured.where(F.col("similarity") >= threshold)
+    shared = F.size(F.array_intersect(trigrams("text_a"), trigrams("text_b")))
+    similarity = shared / (F.col("sizes") - shared)
+    return candidates.where(shared >= needed).withColumn("similarity", similarity).drop("sizes")
 
 
-def _rare_trigrams_first(items: DataFrame) -> DataFrame:
-    """Give each item its own ``trigrams``, ordered by how many items hold them."""
-    held = items.select("item", F.explode(trigrams(F.col("item.text"))).alias("trigram"))
+def _with_rare_trigrams_first(texts: DataFrame) -> DataFrame:
+    """Give each text its own ``trigrams``, ordered by how many texts hold them."""
+    held = texts.withColumn("trigram", F.explode(trigrams("text")))
     counted = lookup(held, held.groupBy("trigram").count(), ["trigram"], "inner")
     ordered = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
-    return materialize(counted.groupBy("item").agg(ordered.alias("trigrams")))
+    return materialize(counted.groupBy(*texts.columns).agg(ordered.alias("trigrams")))
 
 
-def _rare_trigram_blocks(items: DataFrame, shared_part: float, bands: int) -> DataFrame:
-    """Block items by each trigram that can be the first they share with a partner."""
-    size = F.size("trigrams")
+def _rare_trigram_blocks(sets: DataFrame, shared_part: float, bands: int) -> DataFrame:
+    """Block texts by each trigram that can be the first they share with a partner."""
+    size = F.col("size")
     can_miss = size - F.ceil(size * shared_part - _ROUNDING_SLACK).cast("int")
-    rarest = items.select(
-        "item.*",
-        size.alias("size"),
-        F.posexplode(F.slice("trigrams", 1, can_miss + 1)).alias("skipped", "trigram"),
-    )
-    remaining = (F.col("size") - F.col("skipped")).alias("remaining")
-    return rarest.select(
-        F.struct("group", "text", "size", remaining).alias("item"),
-        F.xxhash64("group", "trigram").alias("block"),
+    rarest = F.posexplode(F.slice("trigrams", 1, can_miss + 1)).alias("missed", "trigram")
+    return sets.withColumn("size", F.size("trigrams")).select("*", rarest).select(
+        *sets.drop("trigrams").columns,
+        size,
+        (size - F.col("missed")).alias("remaining"),
+        F.xxhash64("trigram").alias("block"),
         F.lit(bands * _HASHES_PER_BAND).alias("cost"),
     )
 
 
 def _band_blocks(crowd: DataFrame, bands: int) -> DataFrame:
     """Divide blocks by MinHash bands, hashing each text once however many blocks it is in."""
-    memberships = F.collect_list(F.struct("item", "block")).alias("memberships")
-    texts = crowd.groupBy("item.group", "item.text").agg(memberships)
-    banded = texts.select("memberships", trigrams(F.col("text")).alias("trigrams")).withColumn(
-        "band", F.explode(F.sequence(F.lit(1), F.lit(bands)))
-    )
-
-    def lowest_hash(seed: int) -> Column:
-        return F.array_min(F.transform("trigrams", lambda t: F.xxhash64("band", F.lit(seed), t)))
-
-    signature = F.xxhash64(*map(lowest_hash, range(_HASHES_PER_BAND)))
-    signed = banded.select("memberships", signature.alias("signature"))
-    return signed.select("signature", F.inline("memberships")).select(
-        "item", F.xxhash64("block", "signature").alias("block")
+    hashed = (
+        crowd.select("text")
+        .distinct()
+        .withColumn("trigram", F.explode(trigrams("text")))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
     )
+    lowest = [F.min(F.xxhash64("band", F.lit(seed), "trigram")) for seed in range(_HASHES_PER_BAND)]
+    signatures = hashed.groupBy("text", "band").agg(F.xxhash64(*lowest).alias("signature"))
+    signed = crowd.join(signatures, "text")
+    return signed.withColumn("block", F.xxhash64("block", "signature")).select(*crowd.columns)

@@ -25,7 +25,7 @@ def statement(name: str) -> str:
 def _gather(name: str, known: set[str], texts: dict[str, str]) -> None:
     """Add a file's text after the texts of all files that it selects from."""
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
+    for source in re.findall(r"\b(?:FROM|JOIN|PIVOT)\s+(\w+)", text):
         if source in known and source not in texts:
             _gather(source, known, texts)
     texts[name] = text

@@ -29,7 +29,7 @@ def stream_state_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station link of every facility line, made when the line arrived."""
     workspace = Workspace.temporary(spark)
-    index = workspace.table("station_index").replace(Ledger(spark, data_dir).station_index)
+    index = facility_links.store_index(workspace, Ledger(spark, data_dir).stations)
     job = partial(facility_links.link_arrivals, index=index)
     backfill(workspace, job, data_dir, "facility_reports", "landed_at")
     return read_appended(workspace, facility_links.LINKS).select(

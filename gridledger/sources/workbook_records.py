@@ -21,7 +21,9 @@ ship_with_tasks(__name__)
 Cells = list[str | None]
 
 _ROWS_PER_BATCH = 10_000
-_LAST_COLUMN = 16_384
+
+# The size of a sheet, as the file format defines it.
+_LAST_ROW, _LAST_COLUMN = 1_048_576, 16_384
 
 # What opening a truncated archive, a foreign file or broken XML can raise.
 _DAMAGE = (
@@ -69,7 +71,7 @@ def _first_sheet(content: bytes) -> list[tuple[int, Cells]]:
             shared = [_text(item) for part in string_parts for item in _stream(archive, part, "si")]
             rows, row_no = [], 0
             for row in _stream(archive, sheet, "row"):
-                row_no = int(row.get("r", row_no + 1))
+                row_no = _on_sheet(int(row.get("r", row_no + 1)), _LAST_ROW)
                 rows.append((row_no, _cells(row, shared)))
             return rows
     except _DAMAGE:
@@ -123,7 +125,7 @@ def _text(item: ElementTree.Element) -> str:
 def _cells(row: ElementTree.Element, shared: list[str]) -> Cells:
     texts, col_no = {}, 0
     for cell in row:
-        col_no = _column_number(cell.get("r", "")) or col_no + 1
+        col_no = _on_sheet(_column_number(cell.get("r", "")) or col_no + 1, _LAST_COLUMN)
         text = _text(cell)
         texts[col_no] = shared[int(text)] if text and cell.get("t") == "s" else text
     return [texts.get(number) for number in range(1, max(texts, default=0) + 1)]
@@ -134,6 +136,10 @@ def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter.upper()) - ord("A") + 1
-    if not 0 <= number <= _LAST_COLUMN:
-        raise ValueError(f"not a cell address: {address!r}")
+    return number
+
+
+def _on_sheet(number: int, last: int) -> int:
+    if not 1 <= number <= last:
+        raise ValueError(f"row or column {number} lies outside the sheet")
     return number

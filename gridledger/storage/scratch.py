@@ -3,7 +3,11 @@
 import functools
 import re
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +15,13 @@ from gridledger.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_OWN_FOLDER = f"gridledger-{uuid.uuid4().hex}"
+
+def _fresh_name(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex}"
+
+
+_scope = ContextVar("scratch_scope", default=_fresh_name("gridledger"))
+_fallback_lock = threading.Lock()
 
 
 @functools.cache
@@ -20,20 +30,20 @@ def _local_fallback() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="gridledger-", ignore_cleanup_errors=True)
 
 
-def _own_folder(spark: SparkSession) -> str:
-    """The folder below the cluster's shared one that belongs to this process alone."""
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a local session may lack one."""
     context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        shared = _local_fallback().name
-    return f"{shared.rstrip('/')}/{_OWN_FOLDER}"
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    with _fallback_lock:
+        return _local_fallback().name
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a fresh folder in shared storage."""
-    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{_scope.get()}/{_fresh_name(label)}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -49,7 +59,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. Frames that read from it become invalid."""
-    file_system, folder = files.locate(spark, _own_folder(spark))
-    file_system.delete(folder, True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder of its own, and remove that folder when the block ends.
+
+    Frames that read from it become invalid then, so the block must store whatever is to last.
+    """
+    name = _fresh_name("gridledger")
+    file_system, own_folder = files.locate(spark, f"{_shared_folder(spark)}/{name}")
+    file_system.mkdirs(own_folder)
+    token = _scope.set(name)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        file_system.delete(own_folder, True)

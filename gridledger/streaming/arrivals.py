@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridledger.sources.tables import SCHEMAS
+from gridledger.storage.scratch import scratch_scope
 from gridledger.storage.workspace import Workspace
 
 BATCH_ID = "batch_id"
@@ -24,8 +25,13 @@ def for_each_batch(
     workspace: Workspace, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
     """Hand each batch to a function, saving progress in the workspace under the stream's name."""
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(workspace.spark):
+            handle(batch, batch_id)
+
     writer = stream.writeStream.option("checkpointLocation", workspace.progress_path(name))
-    return writer.foreachBatch(handle)
+    return writer.foreachBatch(handle_and_tidy)
 
 
 def append_batch(workspace: Workspace, table: str, rows: DataFrame, batch_id: int) -> DataFrame:

@@ -12,12 +12,17 @@ LINKS = "streamed_links"
 REVIEW_QUEUE = "streamed_review_queue"
 
 
+def store_index(workspace: Workspace, stations: DataFrame) -> DataFrame:
+    """Index the clean stations once, so that each batch only has to read the result."""
+    return workspace.table("station_index").replace(matching.station_index(stations))
+
+
 def link_arrivals(
     workspace: Workspace, reports: DataFrame, index: DataFrame, years: YearRange = DEFAULT_YEARS
 ) -> DataStreamWriter:
     """Append each arriving line's link to one table, and rejected candidates to a review queue.
 
-    ``index`` is the station index. Every batch reads it, so it should be a stored table.
+    ``index`` comes from :func:`store_index`.
     """
 
     def link(batch: DataFrame, batch_id: int) -> None:
