@@ -24,7 +24,7 @@ def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column)
     """Distance along the surface by the haversine formula, exactly 0 for equal points."""
     north = F.sin(F.radians(lat_b - lat_a) / 2)
     east = F.sin(F.radians(lon_b - lon_a) / 2)
-    haversine = north**2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east**2
+    haversine = north * north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east * east
     return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
 
 

@@ -23,24 +23,22 @@ from gridledger.vocabulary import FUEL_SUFFIX_WORDS, GENERIC_WORDS, LEGAL_WORDS,
 # Java looks behind by whole code points only in patterns that hold a supplementary character, so
 # one letter from beyond the basic plane is spelled out.
 _WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010400]"
-_KEY_CHARACTER = "[a-z0-9]"
 _SPACE = r"\p{IsWhite_Space}"
-_DASH = rf"(?<!{_SPACE}){_SPACE}++-{_SPACE}++"
 
 
 def _any_of(words: Iterable[str]) -> str:
     return f"(?:{'|'.join(words)})"
 
 
-def _standing_alone(words: Iterable[str], neighbour: str) -> str:
-    """Pattern for any of the words where it touches no ``neighbour`` character."""
-    return f"(?<!{neighbour}){_any_of(words)}(?!{neighbour})"
+# The patterns test a plain character first, so that most positions fail before any lookbehind.
+_MOUNT = rf"mt(?<!{_WORD_CHARACTER}mt)(?!{_WORD_CHARACTER})\.?"
+_FUEL_SUFFIX = rf"-(?<={_SPACE}-){_SPACE}++{_any_of(FUEL_SUFFIX_WORDS)}[^\n]*+\z"
+_LEGAL_INITIALS = "".join(sorted({word[0] for word in LEGAL_WORDS}))
+_LEGAL_WORD = f"(?<!{_WORD_CHARACTER}){_any_of(LEGAL_WORDS)}(?!{_WORD_CHARACTER})"
+_SUFFIX_OR_LEGAL_WORD = f"(?=[-{_LEGAL_INITIALS}])(?:{_FUEL_SUFFIX}|{_LEGAL_WORD})"
 
-
-_MOUNT = _standing_alone(["mt"], _WORD_CHARACTER) + r"\.?"
-_FUEL_SUFFIX = rf"{_DASH}{_any_of(FUEL_SUFFIX_WORDS)}[^\n]*+\z"
-_STATE_SUFFIX = rf"{_DASH}{_any_of(STATE_WORDS)}\z"
-_LEGAL_WORD = _standing_alone(LEGAL_WORDS, _WORD_CHARACTER)
+# Any run of other characters than ASCII letters and digits, unless it is one space already.
+_SEPARATOR = "[^a-z0-9](?:[^a-z0-9]++|(?<! ))"
 
 
 def _spelled_out(name: ColumnOrName) -> Column:
@@ -50,13 +48,13 @@ def _spelled_out(name: ColumnOrName) -> Column:
 
 def _tokens(text: Column) -> Column:
     """Join the text's runs of ASCII letters and digits with single spaces."""
-    return F.trim(F.regexp_replace(text, "[^a-z0-9]+", " "))
+    return F.trim(F.regexp_replace(text, _SEPARATOR, " "))
 
 
 def _without(tokens: ColumnOrName, words: Iterable[str]) -> Column:
     """Drop words from space-separated tokens, keeping the order and repeats of the others."""
     padded = F.concat(F.lit(" "), tokens)
-    return F.ltrim(F.regexp_replace(padded, f" {_any_of(words)}(?!{_KEY_CHARACTER})", ""))
+    return F.ltrim(F.regexp_replace(padded, f" {_any_of(words)}(?![^ ])", ""))
 
 
 def name_key(name: ColumnOrName) -> Column:
@@ -66,8 +64,7 @@ def name_key(name: ColumnOrName) -> Column:
 
 def name_canonical(name: ColumnOrName) -> Column:
     """Normalise as :func:`name_key` does, without fuel suffixes, states and legal words."""
-    stem = F.regexp_replace(_spelled_out(name), _FUEL_SUFFIX, "")
-    stem = F.regexp_replace(stem, f"{_STATE_SUFFIX}|{_LEGAL_WORD}", " ")
+    stem = F.regexp_replace(_spelled_out(name), _SUFFIX_OR_LEGAL_WORD, "")
     return _without(_tokens(stem), STATE_WORDS)
 
 

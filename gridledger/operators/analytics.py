@@ -9,6 +9,7 @@ from gridledger.functions.text import has_text
 from gridledger.primitives.grouping import with_subtotals
 from gridledger.primitives.joins import lookup
 from gridledger.primitives.ordering import running_totals
+from gridledger.primitives.tasks import where_computed
 from gridledger.vocabulary import RENEWABLE_FAMILIES
 
 _YEAR = "reporting_year_end"
@@ -69,7 +70,7 @@ def league_table(facilities: DataFrame) -> DataFrame:
 def yearly_facility_totals(facilities: DataFrame) -> DataFrame:
     """Sum output and emissions for each named facility and year."""
     sums = facilities.groupBy(*FACILITY_KEY, _YEAR).agg(*totals(MWH, EMISSIONS))
-    return sums.where(has_text("facility_name_key"))
+    return where_computed(sums, has_text("facility_name_key"))
 
 
 def year_over_year(facilities: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.columns import FACILITY_KEY, PERIOD, source_order
+from gridledger.functions.names import name_keys
 from gridledger.functions.text import empty_as_null, has_text
 from gridledger.operators.indicators import MEASURE_LABELS
 from gridledger.primitives.grouping import first_per_key
 from gridledger.primitives.joins import lookup, stack
 from gridledger.primitives.ordering import number_rows
+from gridledger.primitives.tasks import where_computed
 
 FACILITY_ATTRIBUTES = (
     "facility_name_key", "facility_name_canonical", "facility_name_core", "facility_name", "state",
@@ -58,10 +60,16 @@ def latest_facility_rows(facilities: DataFrame) -> DataFrame:
     The columns that decide this stay, so the result can compete with later rows again.
     """
     order = source_order(facilities)
-    rows = facilities.select(*FACILITY_ATTRIBUTES, "reporting_year_end", *order)
+    kept = [*FACILITY_ATTRIBUTES, "reporting_year_end", *order]
+    # The looser name keys are costly, so only the winners get them.
+    rows = facilities.select(*kept).drop("facility_name_canonical", "facility_name_core")
     newest_first = [-F.col("reporting_year_end"), "facility_name", *order]
-    latest = first_per_key(rows, FACILITY_KEY, newest_first)
-    return empty_as_null(latest).dropna(subset=FACILITY_KEY)
+    latest = where_computed(
+        first_per_key(rows, FACILITY_KEY, newest_first),
+        has_text("facility_name_key") & has_text("state"),
+    )
+    _, canonical, core = name_keys("facility_name")
+    return empty_as_null(latest.select("*", canonical, core).select(*kept))
 
 
 def dim_facility(facilities: DataFrame) -> DataFrame:

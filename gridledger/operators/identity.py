@@ -10,9 +10,11 @@ Groups are judged by aggregates, so no two stints are ever compared with each ot
 """
 
 import math
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.columns import FACILITY_KEY, MWH, POINT
@@ -43,9 +45,11 @@ CLUES = {
     "same name but for a stage or number": Clue(("state", "stem"), 1.5),
     "same confirmed station": Clue((_STATION, _CORE), 2.5),
     "same point": Clue(POINT, 1.0),
-    "listed by two owners with one figure": Clue((*FACILITY_KEY, _YEAR, "most_mwh"), 2.0),
 }
 
+# This one counts between stints that report the very same output for a year.
+JOINT_LISTING = Clue(FACILITY_KEY, 2.0)
+
 # These only count between a stint that ends and one that begins in the following year.
 HANDOVER_CLUES = {
     "name passed to a new owner": Clue(FACILITY_KEY, 0.0),
@@ -72,25 +76,26 @@ def resolve_sites(links: DataFrame, locations: DataFrame) -> DataFrame:
     should hold only the points that can be trusted.
     """
     rows = _with_stints(_observations(links, locations))
-    stint_years = materialize(_stint_years(rows))
-    members = label_components(rows, "stint", _accepted_links(stint_years), "site_id")
-
-    recency = F.struct(F.isnotnull(_NAME), _YEAR, "report_id")
-    sites = members.groupBy("site_id").agg(
-        F.max_by("facility_name", recency).alias("site_name"),
-        F.min(_YEAR).alias("first_year"),
-        F.max(_YEAR).alias("last_year"),
+    stints = materialize(_describe_stints(rows))
+    stints = label_components(stints, "stint", _accepted_links(stints), "site_id")
+
+    sites = stints.groupBy("site_id").agg(
+        F.max("latest")["facility_name"].alias("site_name"),
+        F.min("begins").alias("first_year"),
+        (F.max("ends") - 1).alias("last_year"),
         F.count_distinct(_NAME).alias("name_count"),
         F.count_distinct(_OWNER).alias("owner_count"),
     )
-    own = members.select("report_id", "facility_name", "state", _YEAR, "site_id")
-    return lookup(own, sites, ["site_id"])
+    site_of_stint = lookup(stints.select("stint", "site_id"), sites, ["site_id"])
+    own = rows.select("report_id", "facility_name", "state", _YEAR, "stint")
+    return lookup(own, site_of_stint, ["stint"]).drop("stint")
 
 
 def _observations(links: DataFrame, locations: DataFrame) -> DataFrame:
+    family = F.col("primary_fuel_family")
     rows = attach_coordinates(links, locations).select(
         "report_id", "facility_name", *_HOLDING, _CORE, _YEAR, _STATION, *POINT,
-        F.nullif("primary_fuel_family", F.lit(UNKNOWN_FUEL)).alias("family"),
+        F.when(family != UNKNOWN_FUEL, F.xxhash64(family)).alias("family"),
         F.when(F.col(MWH) > 0, F.col(MWH)).alias("mwh"),
     )
     return materialize(empty_as_null(rows))
@@ -122,62 +127,81 @@ def _with_stints(rows: DataFrame) -> DataFrame:
     return materialize(lookup(keyed, stints, key).select(*rows.columns, "stint"))
 
 
-def _stint_years(rows: DataFrame) -> DataFrame:
-    """One row per stint and year, next to what is typical of the whole stint."""
-    yearly = rows.groupBy("stint", _YEAR).agg(
-        *[F.min(name).alias(name) for name in (*_HOLDING, _CORE, _STATION, "family")],
-        *[F.min_by(name, "report_id").alias(name) for name in POINT],
+def _describe_stints(rows: DataFrame) -> DataFrame:
+    """One row per stint, with what is typical of it and the range of its outputs in each year."""
+    yearly = rows.groupBy("stint", *_HOLDING, _YEAR).agg(
+        F.max(F.struct(_YEAR, "report_id", "facility_name", _CORE)).alias("latest"),
+        F.max(F.struct(*POINT)).alias("point"),
+        F.max(_STATION).alias(_STATION),
+        F.max("family").alias("family"),
         F.min("mwh").alias("least_mwh"),
         F.max("mwh").alias("most_mwh"),
     )
-    stint = Window.partitionBy("stint")
-    return yearly.withColumns({
-        "stem": F.regexp_replace(_CORE, _STAGE_SUFFIX, ""),
-        "begins": F.min(_YEAR).over(stint),
-        "ends": F.max(_YEAR).over(stint) + 1,
-        "family": F.mode("family", deterministic=True).over(stint),
-        "log_output": F.percentile(F.log("most_mwh"), 0.5).over(stint),
-    })
+    stints = yearly.groupBy("stint", *_HOLDING).agg(
+        *[F.max(name).alias(name) for name in ("latest", "point", _STATION)],
+        F.mode("family", deterministic=True).alias("family"),
+        F.median(F.log("most_mwh")).alias("log_output"),
+        F.min(_YEAR).alias("begins"),
+        (F.max(_YEAR) + 1).alias("ends"),
+        F.collect_list(F.struct(_YEAR, "least_mwh", "most_mwh")).alias("years"),
+    )
+    stem = F.regexp_replace(f"latest.{_CORE}", _STAGE_SUFFIX, "")
+    return stints.select("*", "point.*", f"latest.{_CORE}", stem.alias("stem")).drop("point")
 
 
-def _group(name: str, clue: Clue, *moment: str) -> Column:
+def _group(name: str, clue: Clue, *moment: Column) -> Column:
     """Identify the group that a clue puts a stint in, or give null if the stint lacks the clue."""
-    columns = [*clue.columns, *moment]
-    is_known = F.array_min(F.array(*map(F.isnotnull, columns)))
-    values = F.array(F.lit(name), *[F.col(column).cast("string") for column in columns])
-    digest = F.unhex(F.md5(F.to_json(values)))
-    return F.when(is_known, F.struct(digest.alias("group"), F.lit(clue.weight).alias("weight")))
+    values = [*map(F.col, clue.columns), *moment]
+    is_known = reduce(and_, map(F.isnotnull, values))
+    group = F.xxhash64(F.lit(name), *values).alias("group")
+    return F.when(is_known, F.struct(group, F.lit(clue.weight).alias("weight")))
 
 
-def _accepted_links(stint_years: DataFrame) -> DataFrame:
-    """Link the stints of every convincing group to its lowest one."""
-    groups = [_group(name, clue) for name, clue in CLUES.items()] + [
-        _group(name, clue, moment)
+def _memberships(stints: DataFrame) -> DataFrame:
+    """Repeat each stint for every ``group`` that one of its clues puts it in."""
+    standing = [_group(name, clue) for name, clue in CLUES.items()]
+    handovers = [
+        _group(name, clue, F.col(moment))
         for name, clue in HANDOVER_CLUES.items()
         for moment in ("begins", "ends")
     ]
-    members = stint_years.select("*", F.inline(F.array(*groups))).dropna(subset="group")
+    whole = stints.select("*", F.inline(F.array(*standing, *handovers)))
 
+    year = F.col("year")
+    listing = _group("joint listing", JOINT_LISTING, year[_YEAR], year["most_mwh"])
+    for_one_year = stints.withColumn("year", F.explode("years")).withColumn("years", F.array(year))
+    for_one_year = for_one_year.select(*stints.columns, F.inline(F.array(listing)))
+    return whole.unionByName(for_one_year).dropna(subset="group")
+
+
+def _accepted_links(stints: DataFrame) -> DataFrame:
+    """Link the stints of every convincing group to its lowest one."""
+    members = _memberships(stints)
     spanned = ("stint", "family", "log_output", *POINT)
-    per_year = members.groupBy("group", "weight", _YEAR).agg(
-        (F.max("least_mwh") > F.min("most_mwh")).alias("conflicts"),
+    spans = members.groupBy("group", "weight").agg(
         *[F.min(name).alias(f"min_{name}") for name in spanned],
         *[F.max(name).alias(f"max_{name}") for name in spanned],
     )
-    per_group = per_year.groupBy("group", "weight").agg(
-        F.count_if("conflicts").alias("conflicting_years"),
-        *[F.min(f"min_{name}").alias(f"min_{name}") for name in spanned],
-        *[F.max(f"max_{name}").alias(f"max_{name}") for name in spanned],
-    )
-    accepted = per_group.where(
-        (F.col("min_stint") < F.col("max_stint")) & (_score() >= ACCEPTED_SCORE)
+    scored = spans.where(F.col("min_stint") < F.col("max_stint")).withColumn("score", _score())
+    plausible = scored.where(F.col("score") >= ACCEPTED_SCORE).select("group", "min_stint", "score")
+    contenders = lookup(members.select("group", "stint", "years"), plausible, ["group"], "inner")
+    contenders = materialize(contenders)
+
+    conflicts = F.max("least_mwh") > F.min("most_mwh")
+    accepted = (
+        contenders.select("group", "score", F.inline("years"))
+        .groupBy("group", "score", _YEAR)
+        .agg(F.when(conflicts, _CONFLICTING_YEAR).otherwise(0.0).alias("penalty"))
+        .groupBy("group", "score")
+        .agg(F.sum("penalty").alias("penalty"))
+        .where(F.col("score") + F.col("penalty") >= ACCEPTED_SCORE)
     )
-    linked = lookup(members, accepted.select("group", "min_stint"), ["group"], "inner")
-    return linked.select("stint", "min_stint")
+    links = lookup(contenders, accepted.select("group"), ["group"], "semi")
+    return links.select("stint", "min_stint")
 
 
 def _score() -> Column:
-    """Add up the evidence that a group's stints are one site. What is unknown counts nothing."""
+    """Add up the evidence of a group's clue, fuels, outputs and points. Unknowns count nothing."""
     same_fuel = F.col("min_family") == F.col("max_family")
     fuel = F.when(same_fuel, _SAME_FUEL).when(~same_fuel, _OTHER_FUEL).otherwise(0.0)
 
@@ -188,5 +212,4 @@ def _score() -> Column:
 
     corners = [F.col(f"{end}_{name}") for end in ("min", "max") for name in POINT]
     place = F.when(great_circle_km(*corners) > _FAR_KM, _FAR_APART).otherwise(0.0)
-    conflicts = _CONFLICTING_YEAR * F.col("conflicting_years")
-    return F.col("weight") + fuel + output.otherwise(_UNLIKE_OUTPUT) + place + conflicts
+    return F.col("weight") + fuel + output.otherwise(_UNLIKE_OUTPUT) + place

@@ -16,12 +16,18 @@ _SERIES = ("state", "measure_code")
 _FEWEST_PAIRS_TO_CORRELATE = 3
 
 
+def _source_place(lines: DataFrame) -> Column:
+    """Source order as one value. A plain number lets Spark aggregate without sorting."""
+    first, *others = source_order(lines)
+    return F.struct(first, *others) if others else F.col(first)
+
+
 def pivot_measures(measures: DataFrame) -> DataFrame:
     """Lay the headline indicators out as columns, with one row per state and year.
 
     Each cell takes the first number in source order. Every column exists even if it has no data.
     """
-    place = F.struct(*source_order(measures))
+    place = _source_place(measures)
     return measures.groupBy(*STATE_YEAR).agg(*[
         F.min_by("value", F.when(F.col("measure_name") == name, place)).alias(name)
         for name in INDICATORS
@@ -46,7 +52,7 @@ def measure_coverage(measures: DataFrame, years: YearRange = DEFAULT_YEARS) -> D
 def observations(lines: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
     """The first published ``value`` for every state, indicator code and year that has one."""
     values = yearly_values(lines.dropna(subset="measure_code"), years)
-    first = F.min_by("value", F.struct(*source_order(lines)))
+    first = F.min_by("value", _source_place(lines))
     return values.groupBy(*_SERIES, YEAR).agg(first.alias("value"))
 
 

@@ -65,7 +65,8 @@ LINK_FIELDS = {
 CANDIDATE_COLUMNS = tuple(f"candidate_{field}" for field in LINK_FIELDS)
 MATCHED_COLUMNS = tuple(f"matched_{field}" for field in LINK_FIELDS)
 
-INDEX_KEY = ("tier", "state", "match_key", "key_fuel_family")
+# The most selective column comes first, because Spark sorts fastest by the leading one.
+INDEX_KEY = ("match_key", "state", "tier", "key_fuel_family")
 
 # All that the choice of a candidate depends on, and all that linking needs of a facility row.
 NAME_IN_CONTEXT = ("facility_name", "state", "primary_fuel_family")
@@ -124,7 +125,7 @@ def station_index(stations: DataFrame) -> DataFrame:
         F.count("*").alias("station_count"),
     )
     candidate = [F.col(source).alias(f"candidate_{field}") for field, source in fields.items()]
-    return best.select(*INDEX_KEY, "station_count", *candidate)
+    return best.select("tier", "state", "match_key", "key_fuel_family", "station_count", *candidate)
 
 
 def tier_candidates(facilities: DataFrame, index: DataFrame) -> DataFrame:

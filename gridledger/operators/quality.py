@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridledger.columns import (
     EMISSIONS,
     FACILITY_KEY,
+    FACILITY_SPELLING,
     GJ,
     MWH,
     QUANTITIES,
@@ -40,7 +41,7 @@ def parsed_quantities(reports: DataFrame) -> DataFrame:
 
 
 def facility_issues(facilities: DataFrame, states: DataFrame) -> DataFrame:
-    """Repeat each clean facility row once for every ``issue`` that it has."""
+    """List every ``issue`` of every clean facility row, next to the cells that were checked."""
     slot = [*FACILITY_KEY, "reporting_year_start"]
     repeated = facilities.groupBy(*slot).count().where(F.col("count") > 1)
     known = states.select("state", F.lit(True).alias("is_known_state"))
@@ -58,7 +59,10 @@ def facility_issues(facilities: DataFrame, states: DataFrame) -> DataFrame:
         "repeated_key": is_named & F.isnotnull("count"),
     }
     found = F.array(*[F.when(applies, issue) for issue, applies in checks.items()])
-    return rows.select(*facilities.columns, F.explode(found).alias("issue")).dropna(subset="issue")
+    evidence = ("source_file", "reporting_period", "reporting_entity", *FACILITY_SPELLING)
+    return rows.select(
+        *source_order(facilities), F.explode(found).alias("issue"), *evidence, *QUANTITIES
+    ).dropna(subset="issue")
 
 
 def reconcile_company_totals(reports: DataFrame) -> DataFrame:

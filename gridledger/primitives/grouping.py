@@ -1,6 +1,6 @@
 """Aggregations that reduce every partition before the shuffle, however large a group is."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,25 +16,30 @@ def first_per_key(
 
     The order is ascending with nulls first, and should end in a column that breaks all ties.
     """
-    return _pick(frame, keys, F.min_by(_payload(frame, keys), F.struct(*order)), aggregates)
+    return _pick(F.min, frame, keys, order, aggregates)
 
 
 def last_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *aggregates: Column
 ) -> DataFrame:
     """Keep the whole row that sorts last in each group, as :func:`first_per_key` orders them."""
-    return _pick(frame, keys, F.max_by(_payload(frame, keys), F.struct(*order)), aggregates)
-
-
-def _payload(frame: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*[name for name in frame.columns if name not in keys])
+    return _pick(F.max, frame, keys, order, aggregates)
 
 
 def _pick(
-    frame: DataFrame, keys: Sequence[str], winner: Column, aggregates: Sequence[Column]
+    extreme: Callable[[str], Column],
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    aggregates: Sequence[Column],
 ) -> DataFrame:
-    picked = frame.groupBy(*keys).agg(winner.alias("_winner"), *aggregates)
-    return picked.select(*keys, "_winner.*", *picked.columns[len(keys) + 1:])
+    """Take the extreme of rows packed behind their sort key, which is faster than ``min_by``."""
+    payload = [name for name in frame.columns if name not in keys]
+    row = F.struct(F.struct(*order).alias("_order"), *payload)
+    picked = frame.withColumn("_row", row).groupBy(*keys).agg(
+        extreme("_row").alias("_row"), *aggregates
+    )
+    return picked.select(*keys, "_row.*", *picked.columns[len(keys) + 1:]).drop("_order")
 
 
 def with_subtotals(cells: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

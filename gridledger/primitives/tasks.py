@@ -3,7 +3,8 @@
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -22,3 +23,12 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+
+
+def where_computed(frame: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that were costly to compute, without computing them again.
+
+    Spark pushes a plain filter down to the scan together with a copy of every expression that it
+    depends on. Exploding an array of one element or none has the same effect and stays in place.
+    """
+    return frame.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")

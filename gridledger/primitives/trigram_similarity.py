@@ -49,15 +49,11 @@ def similar_text_pairs(
         lambda crowd: _band_blocks(crowd, bands),
     )
 
-    larger, smaller = (
-        F.struct(F.col(f"{side}_size").alias("size"), F.col(f"{side}_text").alias("text"))
-        for side in ("left", "right")
-    )
     needed = F.col("sizes") * part_of_both - _ROUNDING_SLACK
     ends = "left_text", "right_text"
     candidates = (
         pairs.withColumn("sizes", F.col("left_size") + F.col("right_size"))
-        .where((F.least("left_remaining", "right_remaining") >= needed) & (larger > smaller))
+        .where((_most_shared() >= needed) & _is_larger_on_the_left())
         .groupBy(*group, F.least(*ends).alias("text_a"), F.greatest(*ends).alias("text_b"))
         .agg(F.max("sizes").alias("sizes"))
     )
@@ -66,12 +62,30 @@ def similar_text_pairs(
     return candidates.where(shared >= needed).withColumn("similarity", similarity).drop("sizes")
 
 
+def _most_shared() -> Column:
+    """A cheap upper bound on the trigrams that a pair shares, which dismisses nearly all pairs.
+
+    No more can be shared than remain on either side, and each bit in which the two ``parity``
+    words differ stands for at least one trigram that only one side has.
+    """
+    unshared = F.bit_count(F.col("left_parity").bitwiseXOR(F.col("right_parity")))
+    return F.least("left_remaining", "right_remaining", (F.col("sizes") - unshared) / 2)
+
+
+def _is_larger_on_the_left() -> Column:
+    left, right = F.col("left_size"), F.col("right_size")
+    return (left > right) | ((left == right) & (F.col("left_text") > F.col("right_text")))
+
+
 def _with_rare_trigrams_first(texts: DataFrame) -> DataFrame:
-    """Give each text its own ``trigrams``, ordered by how many texts hold them."""
+    """Give each text its ``trigrams``, the rarest first, and a word in which each flips one bit."""
     held = texts.withColumn("trigram", F.explode(trigrams("text")))
+    held = held.withColumn("trigram", F.xxhash64("trigram"))
     counted = lookup(held, held.groupBy("trigram").count(), ["trigram"], "inner")
-    ordered = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
-    return materialize(counted.groupBy(*texts.columns).agg(ordered.alias("trigrams")))
+    return materialize(counted.groupBy(*texts.columns).agg(
+        F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("trigrams"),
+        F.bit_xor(F.expr("shiftleft(1L, int(pmod(trigram, 64)))")).alias("parity"),
+    ))
 
 
 def _rare_trigram_blocks(sets: DataFrame, shared_part: float, bands: int) -> DataFrame:
@@ -83,7 +97,7 @@ def _rare_trigram_blocks(sets: DataFrame, shared_part: float, bands: int) -> Dat
         *sets.drop("trigrams").columns,
         size,
         (size - F.col("missed")).alias("remaining"),
-        F.xxhash64("trigram").alias("block"),
+        F.col("trigram").alias("block"),
         F.lit(bands * _HASHES_PER_BAND).alias("cost"),
     )
 

@@ -68,7 +68,7 @@ def facility_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine facility rows with missing keys or inconsistent figures, and list their issues."""
     ledger, workspace = Ledger(spark, data_dir), Workspace.temporary(spark)
     issues = quality.facility_issues(ledger.facilities, ledger.raw("state_codes"))
-    flagged = workspace.table("quarantined_facility_rows").replace(issues.drop("important_notes"))
+    flagged = workspace.table("quarantined_facility_rows").replace(issues)
     report(workspace, "facility_issue_counts", flagged.groupBy("issue").count())
     return flagged.select("report_id", "issue", "source_file")
 

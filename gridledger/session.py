@@ -12,6 +12,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows that share a key compress well, so a hot partition is small for the work that it holds.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Split a hot join key even where that costs the following step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams remember every name and response id they have seen, so state lives off the heap.
