@@ -24,6 +24,9 @@ POINT = ("latitude", "longitude")
 FACILITY_KEY = ("facility_name_key", "state")
 FACILITY_SPELLING = ("facility_name", "state")
 
+# Lines that agree in these columns repeat or restate each other.
+LINE_KEY = ("reporting_period", "state", "facility_name_key", "reporting_entity_key")
+
 # The cells of one raw line of each dataset.
 FACILITY_CELLS = (
     "reporting_entity", "facility_name", "row_type", "state", *QUANTITIES,

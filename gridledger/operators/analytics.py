@@ -110,3 +110,38 @@ def emissions_trends(facilities: DataFrame, target_year: int) -> DataFrame:
         without_noise(forecast).alias(f"forecast_{target_year}"),
     )
     return trends.where(F.col("year_count") >= _FEWEST_YEARS_FOR_TREND)
+
+
+def emissions_change_causes(facilities: DataFrame) -> DataFrame:
+    """Split each state's change in emissions since the period before into three effects.
+
+    Starting from the earlier period, first total output is changed, then its mix of fuel families,
+    then each family's intensity, so the effects add up to the change exactly. A family that is new
+    enters at its own intensity. Only rows with a positive output and stated emissions count.
+    """
+    producing = facilities.where((F.col(MWH) > 0) & F.isnotnull(EMISSIONS))
+    by_fuel = producing.groupBy("state", _YEAR, "primary_fuel_family").agg(*totals(MWH, EMISSIONS))
+
+    def year_before(value: Column, *series: str) -> Column:
+        in_time = Window.partitionBy(*series).orderBy(_YEAR)
+        return F.when(F.lag(_YEAR).over(in_time) == F.col(_YEAR) - 1, F.lag(value).over(in_time))
+
+    tonnes, output = F.col(EMISSIONS), F.col(MWH)
+    at_old_intensity = output * year_before(tonnes / output, "state", "primary_fuel_family")
+    by_state = (
+        by_fuel.withColumn("after_mix", F.coalesce(at_old_intensity, tonnes))
+        .groupBy("state", _YEAR)
+        .agg(*totals(MWH, EMISSIONS, "after_mix"))
+        .withColumns({
+            "before": year_before(tonnes, "state"),
+            "after_output": output * year_before(tonnes / output, "state"),
+        })
+    )
+    return by_state.where(F.isnotnull("before")).select(
+        "state",
+        _YEAR,
+        (tonnes - F.col("before")).alias("emissions_change"),
+        (F.col("after_output") - F.col("before")).alias("output_effect"),
+        (F.col("after_mix") - F.col("after_output")).alias("fuel_mix_effect"),
+        (tonnes - F.col("after_mix")).alias("intensity_effect"),
+    )

@@ -1,6 +1,8 @@
 """Checks on facility data: what was lost in cleaning, and what does not add up."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.columns import (
@@ -26,6 +28,11 @@ SCOPE_SUM_TOLERANCE_T = 2
 ENERGY_TOLERANCE_GJ = 4
 COMPANY_TOTAL_TOLERANCE_T = 1
 
+HOURS_PER_YEAR = 8760
+
+# The highest share of a year's full-load output that the weather allows a fuel family.
+CAPACITY_FACTOR_LIMITS = {"solar": 0.4, "wind": 0.65}
+
 
 def parsed_quantities(reports: DataFrame) -> DataFrame:
     """Read the quantities of raw lines, counting the filled cells that were not numbers."""
@@ -40,6 +47,22 @@ def parsed_quantities(reports: DataFrame) -> DataFrame:
     return parsed.select(*identity, *QUANTITIES, unparsed)
 
 
+def unreadable_cells(lines: DataFrame, parsers: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """Show what cleaning discards: the filled cells that their column's parser turns into null.
+
+    Cells are grouped by their ``shape``, in which every run of digits is a 9, so that a new number
+    or date format stands out as one large group.
+    """
+    lost = [
+        F.when(is_filled(name) & parse(name).isNull(), F.col(name)).alias(name)
+        for name, parse in parsers.items()
+    ]
+    cells = lines.select(*lost).unpivot([], None, "column_name", "cell").dropna(subset="cell")
+    return cells.groupBy("column_name", F.regexp_replace("cell", r"\d+", "9").alias("shape")).agg(
+        F.count("*").alias("cell_count"), F.min("cell").alias("example")
+    )
+
+
 def facility_issues(facilities: DataFrame, states: DataFrame) -> DataFrame:
     """List every ``issue`` of every clean facility row, next to the cells that were checked."""
     slot = [*FACILITY_KEY, "reporting_year_start"]
@@ -85,3 +108,23 @@ def reconcile_company_totals(reports: DataFrame) -> DataFrame:
         .withColumn("agrees", difference <= COMPANY_TOTAL_TOLERANCE_T)
         .drop("states_total")
     )
+
+
+def check_link_capacity(links: DataFrame) -> DataFrame:
+    """Test each confirmed link by physics: could that station have made the reported output?
+
+    A link that fails is probably to a namesake, or to only one stage of a larger site.
+    """
+    capacity, factor = F.col("matched_installed_capacity_mw"), F.col("capacity_factor")
+    verdict = F.when(factor.isNull(), "unknown").when(factor > 1, "impossible")
+    for family, limit in CAPACITY_FACTOR_LIMITS.items():
+        verdict = verdict.when((F.col("primary_fuel_family") == family) & (factor > limit), "doubtful")
+    return links.where("facility_match_found").select(
+        *source_order(links),
+        "facility_name",
+        "state",
+        "primary_fuel_family",
+        "facility_match_method",
+        "matched_accreditation_code",
+        F.when(capacity > 0, F.col(MWH) / (capacity * HOURS_PER_YEAR)).alias("capacity_factor"),
+    ).withColumn("verdict", verdict.otherwise("plausible"))

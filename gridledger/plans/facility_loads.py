@@ -8,11 +8,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.columns import FACILITY_KEY, QUANTITIES
-from gridledger.functions.text import has_text
+from gridledger.columns import FACILITY_KEY, LINE_KEY, QUANTITIES
 from gridledger.operators.dimensions import latest_facility_rows
+from gridledger.operators.restatements import current_lines, is_keyed
 from gridledger.primitives.concurrency import together
-from gridledger.primitives.grouping import last_per_key
 from gridledger.primitives.joins import lookup, stack
 from gridledger.primitives.ordering import number_rows
 from gridledger.storage.scratch import materialize
@@ -24,8 +23,6 @@ CURRENT_LINES = "facility_current_lines"
 UNKEYED_LINES = "facility_unkeyed_lines"
 DIMENSION = "dim_facility_history"
 
-LINE_KEY = ("reporting_period", "state", "facility_name_key", "reporting_entity_key")
-
 
 def _in_periods_of(rows: DataFrame, period: str) -> Column:
     """A filter on literal periods, so that scans are pruned. The year range bounds their number."""
@@ -58,23 +55,18 @@ def merge_restatements(workspace: Workspace, batch: DataFrame) -> DataFrame:
     """
     period = "reporting_period"
     log, current = workspace.table(LINE_LOG, period), workspace.table(CURRENT_LINES, period)
-    lines = materialize(batch.select(*LINE_KEY, "report_id", "landed_at", "source_file", *QUANTITIES))
-    is_keyed = has_text("facility_name_key") & has_text("reporting_entity_key")
-    keyed = lines.where(is_keyed)
+    origin = ("report_id", "landed_at", "source_file")
+    lines = materialize(batch.select(*LINE_KEY, *origin, *QUANTITIES))
+    keyed, unkeyed = lines.where(is_keyed()), lines.where(~is_keyed())
     touched = _in_periods_of(keyed, period)
 
     logged, _ = together(
         workspace.spark,
         lambda: log.append_new(keyed, ["report_id"], among=touched),
-        lambda: workspace.table(UNKEYED_LINES).append_new(lines.where(~is_keyed), ["report_id"]),
+        lambda: workspace.table(UNKEYED_LINES).append_new(unkeyed, ["report_id"]),
     )
     keys = keyed.select(*LINE_KEY).distinct()
-    merged = last_per_key(
-        lookup(logged.where(touched), keys, LINE_KEY, "semi"),
-        LINE_KEY,
-        ["landed_at", "report_id"],
-        F.count("*").alias("version_count"),
-    )
+    merged = current_lines(lookup(logged.where(touched), keys, LINE_KEY, "semi"))
     if current.exists():
         merged = merged.unionByName(lookup(current.read().where(touched), keys, LINE_KEY, "anti"))
     return current.replace_partitions(merged)

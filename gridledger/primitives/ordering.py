@@ -17,8 +17,8 @@ from gridledger.storage.scratch import materialize
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
 _ROW_IN_SLICE = (1 << 33) - 1
 
-# Positions that agree in all but their lowest bits form a block of at most 2 ** 16 rows.
-_BLOCK_BITS = 16
+# Positions that agree in all but their lowest bits form a block of at most 2 ** 14 rows.
+_BLOCK_BITS = 14
 
 
 def ascending(names: Sequence[str]) -> list[Column]:
@@ -46,27 +46,33 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str, first: int =
     return slices.select((number + first).alias(name), *frame.columns)
 
 
-def number_by_position(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number rows from 1 without gaps, by a unique order whose last column is an integer.
+def number_in_blocks(frame: DataFrame, block: Sequence[str], position: str, name: str) -> DataFrame:
+    """Number rows from 1 without gaps, by their block and then by their position in it.
 
-    Such an order cuts the rows into blocks of bounded size by itself. Only the block sizes are
-    sorted and stored, while the rows are shuffled once, which suits wide and large tables better
-    than :func:`number_rows`. The order columns must not be null.
+    Only the block sizes are sorted and stored, while the rows are shuffled once, which suits wide
+    and large tables better than :func:`number_rows`. Each block must be small enough for one task,
+    and none of the columns may be null.
     """
-    *outer, position = order
-    block = [*outer, "_block"]
-    rows = frame.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
-
-    sizes = _sorted_slices(rows.groupBy(*block).count(), block)
+    sizes = _sorted_slices(frame.groupBy(*block).count(), block)
     size = F.col("count")
     in_slice = F.sum(size).over(Window.partitionBy("_slice").orderBy("_place")) - size
     starts = sizes.select(*block, (_total_before_slice(sizes, size) + in_slice).alias("_before"))
 
     in_block = F.row_number().over(Window.partitionBy(*block).orderBy(position))
-    numbered = rows.withColumn(name, in_block).join(starts, block)
+    numbered = frame.withColumn(name, in_block).join(starts, list(block))
     return numbered.select((F.col("_before") + F.col(name)).alias(name), *frame.columns)
 
 
+def number_by_position(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number rows from 1 without gaps, by a unique order whose last column is an integer.
+
+    The high bits of that integer cut the rows into bounded blocks for :func:`number_in_blocks`.
+    """
+    *outer, position = order
+    blocked = frame.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
+    return number_in_blocks(blocked, [*outer, "_block"], position, name).drop("_block")
+
+
 def running_totals(
     frame: DataFrame,
     within: Sequence[str],

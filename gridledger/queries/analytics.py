@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.operators import analytics, sketches
+from gridledger.operators import analytics, restatements, sketches
 from gridledger.plans.ledger import Ledger
 from gridledger.storage.workspace import Workspace
 
@@ -28,6 +28,16 @@ def emissions_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.emissions_trends(ledger.facilities, ledger.years.end_year + 1)
 
 
+def emissions_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each state's yearly change in emissions came from output, mix and intensity."""
+    return analytics.emissions_change_causes(Ledger(spark, data_dir).facilities)
+
+
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated and revised lines inflate the emissions of each state and period."""
+    return restatements.restatement_impact(Ledger(spark, data_dir).facilities)
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct facilities and companies for every roll-up, estimated from stored sketches."""
     summaries = sketches.distinct_sketches(Ledger(spark, data_dir).facilities)

@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.columns import QUANTITIES, year_column
 from gridledger.functions import fuels, names
+from gridledger.functions.dates import parse_day_first_date
+from gridledger.functions.numbers import parse_quantity
 from gridledger.operators import quality
+from gridledger.periods import DEFAULT_YEARS
 from gridledger.plans.ledger import Ledger
 from gridledger.plans.reports import report
+from gridledger.primitives.joins import stack
 from gridledger.sources.tables import read_table
 from gridledger.storage.workspace import Workspace
 
@@ -31,6 +36,25 @@ def clean_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.parsed_quantities(read_table(spark, data_dir, "facility_reports"))
 
 
+def unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of numbers and dates that cleaning had to discard, by table and column."""
+    parsers = {
+        "facility_reports": dict.fromkeys(QUANTITIES, parse_quantity),
+        "station_register": {
+            "installed_capacity": parse_quantity,
+            "baseline_mwh": parse_quantity,
+            "accreditation_start_date": parse_day_first_date,
+        },
+        "state_measures": dict.fromkeys(map(year_column, DEFAULT_YEARS.end_years), parse_quantity),
+    }
+    return stack(
+        quality.unreadable_cells(read_table(spark, data_dir, table), of_table).select(
+            F.lit(table).alias("table_name"), "*"
+        )
+        for table, of_table in parsers.items()
+    )
+
+
 def _from_both(spark: SparkSession, data_dir: str, of_facility: str, of_station: str) -> DataFrame:
     """Stack a column of the facility reports and its counterpart in the register."""
     facilities = read_table(spark, data_dir, "facility_reports").select(of_facility)

@@ -7,7 +7,7 @@ from gridledger.plans import integration
 from gridledger.plans.acquisition import run_acquisition
 from gridledger.plans.reports import report
 from gridledger.sources import anchors, datasets, discovery, layouts, records
-from gridledger.sources.delivery import OTHER_CELLS
+from gridledger.sources.delivery import OTHER_CELLS, Delivery
 from gridledger.sources.tables import read_table
 from gridledger.storage.workspace import Workspace
 
@@ -72,6 +72,11 @@ def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return integration.validate_files(Workspace.temporary(spark), files).verdicts()
 
 
+def file_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every layout in which a dataset has been delivered, with its renamed and unknown columns."""
+    return layouts.layout_drift(Delivery.parse(read_table(spark, data_dir, "source_files")).files)
+
+
 def _ingest(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     files = read_table(spark, data_dir, "source_files")
     return integration.ingest(Workspace.temporary(spark), files, dataset)[dataset].drop(OTHER_CELLS)

@@ -68,6 +68,12 @@ def geocode_out_of_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoding.out_of_state(ledger.locations, ledger.raw("state_codes"))
 
 
+def geocode_shared_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that differently named facilities share, which are often not real sites."""
+    ledger = Ledger(spark, data_dir)
+    return spatial.shared_points(ledger.facilities, ledger.locations)
+
+
 def emissions_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output and emissions per period and half-degree map cell."""
     ledger = Ledger(spark, data_dir)

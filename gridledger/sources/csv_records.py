@@ -53,7 +53,8 @@ def _unquote(cell: Column) -> Column:
 def csv_records(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by the ``encoding``, ``row_no`` and ``cells`` of each record.
 
-    Empty lines are not records. A file that ends inside quotes was cut short and gives none.
+    Empty lines are not records, and a file that ends inside quotes was cut short and has none.
+    A file without records keeps one row, in which ``row_no`` and ``cells`` are null.
     """
     kept = [name for name in files.columns if name != "file_bytes"]
     content, text = F.col("file_bytes"), F.col("text")
@@ -62,7 +63,8 @@ def csv_records(files: DataFrame) -> DataFrame:
     )
     records = F.when(text.rlike(_ALL_QUOTES_CLOSED), F.regexp_extract_all(text, F.lit(_RECORD), 0))
     cells = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return decoded.select(*kept, "encoding", F.posexplode(records).alias("index", "record")).select(
+    each_record = F.posexplode_outer(records).alias("index", "record")
+    return decoded.select(*kept, "encoding", each_record).select(
         *kept,
         "encoding",
         (F.col("index") + 1).alias("row_no"),

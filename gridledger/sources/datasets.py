@@ -1,6 +1,11 @@
 """The three published datasets: what their files are called and which columns they need."""
 
-from gridledger.columns import MEASURE_CELLS, STATION_CELLS
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gridledger.columns import FACILITY_CELLS, MEASURE_CELLS, STATION_CELLS
 
 FACILITIES = "facilities"
 STATIONS = "stations"
@@ -11,8 +16,17 @@ FACILITY_FILE_PREFIX = "nger_electricity_"
 MEASURE_FILE_PREFIX = "abs_ste_"
 REGISTER_FILE_NAME = "cer_historical_accredited_power_stations.csv"
 
+KNOWN_COLUMNS = {FACILITIES: FACILITY_CELLS, STATIONS: STATION_CELLS, MEASURES: MEASURE_CELLS}
 NEEDED_COLUMNS = {
     FACILITIES: ("reporting_entity", "facility_name", "state", "primary_fuel"),
     STATIONS: tuple(name for name in STATION_CELLS if name != "station_comment"),
     MEASURES: MEASURE_CELLS,
 }
+
+
+def of_own_dataset(columns: Mapping[str, Iterable[str]]) -> Column:
+    """The sorted column names that a mapping has for each file's ``dataset``, if any."""
+    names = F.array().cast("array<string>")
+    for dataset, listed in columns.items():
+        names = F.when(F.col("dataset") == dataset, F.lit(sorted(listed))).otherwise(names)
+    return names

@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 from gridledger.columns import FACILITY_CELLS, MEASURE_CELLS, STATION_CELLS, year_column
 from gridledger.periods import DEFAULT_YEARS, YearRange
 from gridledger.primitives.joins import lookup
-from gridledger.sources.datasets import FACILITIES, MEASURES, NEEDED_COLUMNS, STATIONS
-from gridledger.sources.layouts import file_layouts
+from gridledger.sources.datasets import (
+    FACILITIES,
+    MEASURES,
+    NEEDED_COLUMNS,
+    STATIONS,
+    of_own_dataset,
+)
+from gridledger.sources.layouts import LAST_HEADER_ROW, file_layouts
 from gridledger.sources.records import scan_files
 from gridledger.storage.scratch import materialize
 
@@ -19,6 +25,7 @@ OK = "ok"
 # Holds a line's cells that belong to no known column, as a map from header to text.
 OTHER_CELLS = "other_cells"
 
+_FILE_FACTS = ("file_id", "dataset", "file_name", "reporting_year_start", "state")
 _VERDICT = ("file_id", "dataset", "file_name", "status", "missing_columns", "data_rows")
 
 
@@ -43,24 +50,19 @@ class Delivery:
     @classmethod
     def parse(cls, files: DataFrame, years: YearRange = DEFAULT_YEARS) -> "Delivery":
         """Read and judge the rows of a ``source_files`` table. A bad file never stops the job."""
-        scanned = scan_files(files.select("file_id", "dataset", "file_name", "file_bytes"))
+        is_empty = (F.length("file_bytes") == 0).alias("is_empty")
+        scanned = scan_files(files.select(*_FILE_FACTS, is_empty, "file_bytes"))
         # Filtering only after the write keeps Spark from splitting every record a second time.
         filled = F.exists("cells", lambda cell: cell.isNotNull())
-        records = materialize(scanned.withColumn("filled", filled)).where("filled")
-
-        layouts = file_layouts(records).select("file_id", "header_row", "column_names")
-        is_data = F.col("row_no") > F.coalesce("header_row", F.lit(1))
-        sizes = (
-            lookup(records, layouts, ["file_id"])
-            .groupBy("file_id")
-            .agg(F.count_if(is_data).alias("data_rows"))
-        )
-        described = (
-            files.withColumn("is_empty", F.length("file_bytes") == 0)
-            .drop("file_bytes")
-            .join(layouts, "file_id", "left")
-            .join(sizes, "file_id", "left")
+        stored = materialize(scanned.withColumn("filled", filled))
+        records = stored.where("filled")
+
+        near_top = F.col("filled") & (F.col("row_no") <= LAST_HEADER_ROW)
+        sizes = stored.groupBy(*_FILE_FACTS, "is_empty", "encoding").agg(
+            F.count_if("filled").alias("filled_rows"),
+            F.collect_set(F.when(near_top, F.col("row_no"))).alias("top_rows"),
         )
+        described = sizes.join(file_layouts(records).drop("raw_headers"), "file_id", "left")
         return cls(records, materialize(_with_verdict(described, years)), years)
 
     def verdicts(self) -> DataFrame:
@@ -137,22 +139,19 @@ def _unclaimed_columns() -> Column:
 
 
 def _with_verdict(files: DataFrame, years: YearRange) -> DataFrame:
-    dataset = F.col("dataset")
     present = F.coalesce(F.array_compact("column_names"), F.array())
-    needed = F.array().cast("array<string>")
-    for name, columns in NEEDED_COLUMNS.items():
-        needed = F.when(dataset == name, F.lit(sorted(columns))).otherwise(needed)
-    lacking = F.array_except(needed, present)
+    lacking = F.array_except(of_own_dataset(NEEDED_COLUMNS), present)
     has_years = F.arrays_overlap(present, F.lit([str(year) for year in years.end_years]))
 
     status = (
         F.when(F.col("is_empty"), "empty")
-        .when(F.isnull("data_rows"), "unreadable")
+        .when(F.col("filled_rows") == 0, "unreadable")
         .when(F.size(lacking) > 0, "missing_columns")
-        .when((dataset == MEASURES) & ~has_years, "no_year_columns")
+        .when((F.col("dataset") == MEASURES) & ~has_years, "no_year_columns")
         .otherwise(OK)
     )
+    through_header = F.filter("top_rows", lambda row: row <= F.coalesce("header_row", F.lit(1)))
     return files.withColumn("status", status).withColumns({
         "missing_columns": F.when(F.col("status") == "missing_columns", F.array_join(lacking, ",")),
-        "data_rows": F.when(F.col("status") == OK, F.col("data_rows")),
+        "data_rows": F.when(F.col("status") == OK, F.col("filled_rows") - F.size(through_header)),
     })

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.text import header_key
 from gridledger.primitives.grouping import first_per_key
-from gridledger.sources.datasets import FACILITIES
+from gridledger.sources.datasets import FACILITIES, KNOWN_COLUMNS, of_own_dataset
 from gridledger.sources.records import is_workbook
 from gridledger.vocabulary import FACILITY_HEADER_ALIASES, RESERVED_HEADERS
 
@@ -51,6 +51,29 @@ def one_row_per_header(layouts: DataFrame) -> DataFrame:
     ).dropna(subset="raw_header")
 
 
+def layout_drift(files: DataFrame) -> DataFrame:
+    """Group the parsed files of a delivery by format and header, to show how sources change.
+
+    An unknown column next to an absent one is the sign of a rename that needs a new alias. Year
+    columns count as neither.
+    """
+    known, names = of_own_dataset(KNOWN_COLUMNS), F.array_compact("column_names")
+    unknown = F.filter(F.array_except(names, known), lambda name: ~name.rlike(r"^\d{4}$"))
+    renamed = F.array_except("normalized_headers", F.concat(names, F.lit(list(RESERVED_HEADERS))))
+    lists = {
+        "headers": F.col("normalized_headers"),
+        "aliases_used": renamed,
+        "unknown_columns": unknown,
+        "absent_columns": F.array_except(known, names),
+    }
+    return files.dropna(subset="header_row").groupBy(
+        "dataset",
+        F.coalesce("encoding", F.lit("xlsx")).alias("file_format"),
+        "header_row",
+        *[F.array_join(listed, ",").alias(name) for name, listed in lists.items()],
+    ).agg(F.count("*").alias("file_count"), F.min("file_id").alias("first_file_id"))
+
+
 def _has_header(name: str) -> Column:
     return F.array_position("normalized_headers", name) > 0
 

@@ -35,7 +35,8 @@ _DAMAGE = (
 def workbook_records(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by the ``row_no`` and ``cells`` of each row of the first sheet.
 
-    Cells keep their place, with null for skipped ones. A damaged file gives no rows.
+    Cells keep their place, with null for skipped ones. An empty or damaged file keeps one row, in
+    which ``row_no`` and ``cells`` are null.
     """
     added = [StructField("row_no", IntegerType()), StructField("cells", ArrayType(StringType()))]
     return files.mapInArrow(_read_batches, StructType([*files.drop("file_bytes").schema, *added]))
@@ -46,7 +47,7 @@ def _read_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         files = batch.drop_columns("file_bytes")
         rows = []
         for index, content in enumerate(batch["file_bytes"]):
-            for row_no, cells in _first_sheet(content.as_py()):
+            for row_no, cells in _first_sheet(content.as_py()) or [(None, None)]:
                 rows.append((index, row_no, cells))
                 if len(rows) == _ROWS_PER_BATCH:
                     yield _with_rows(files, rows)
@@ -55,7 +56,7 @@ def _read_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield _with_rows(files, rows)
 
 
-def _with_rows(files: pa.RecordBatch, rows: list[tuple[int, int, Cells]]) -> pa.RecordBatch:
+def _with_rows(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
     indices, numbers, cells = zip(*rows)
     return (
         files.take(list(indices))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, StringType, StructField, StructType
 
-from gridledger.primitives.ordering import ascending, number_by_position
+from gridledger.primitives.ordering import ascending, number_in_blocks
 from gridledger.storage import files
 
 # RFC 4180 quoting: a quote is doubled and a backslash is an ordinary character.
@@ -66,13 +66,13 @@ class CsvExport:
     def read_in_order(self, position: str) -> DataFrame:
         """Read the rows back, numbered from 1 as they stand in the files taken by name."""
         rows = self.read()
-        # Files with quoted line breaks are never split, so ids rise through each file.
+        # One task wrote each file and one task reads it, so these ids rise through a file.
         placed = rows.select(
             "*",
             F.col("_metadata.file_name").alias("_file"),
             F.monotonically_increasing_id().alias("_line"),
         )
-        numbered = number_by_position(placed, ["_file", "_line"], position)
+        numbered = number_in_blocks(placed, ["_file"], "_line", position)
         return numbered.select(position, *rows.columns)
 
     def _sorted(self, frame: DataFrame, order: Sequence[str]) -> DataFrame:

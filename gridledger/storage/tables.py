@@ -38,8 +38,8 @@ class Table:
         return self._write(frame, "overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, frame: DataFrame) -> DataFrame:
-        """Add the frame's rows."""
-        return self._write(frame, "append")
+        """Add the frame's rows. What an unfinished first write left behind does not count."""
+        return self._write(frame, "append") if self.exists() else self.replace(frame)
 
     def append_new(
         self, frame: DataFrame, keys: Sequence[str], among: Column | None = None

@@ -1,6 +1,6 @@
 """Headers, validation and loading of raw files."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -13,6 +13,7 @@ from gridledger.queries.streams import stream_file_ingest
 from gridledger.sources.datasets import FACILITIES, MEASURES
 from gridledger.sources.delivery import Delivery
 from gridledger.sources.landing import read_landing_folder
+from gridledger.sources.layouts import layout_drift
 from tests.builders import raw, sheet_of, workbook
 from tests.plain_files import plain_files
 from tests.support import assert_same_rows, expected_rows, rows_of
@@ -106,6 +107,27 @@ def test_unknown_and_repeated_columns_are_kept_and_refusals_listed(spark, worksp
     ]
 
 
+def test_layout_drift_shows_aliases_and_a_rename_that_has_none(spark):
+    renamed = HEADER.replace("Reporting entity", "Controlling corporation") + ",Type,Network"
+    contents = [HEADER.encode(), b"", HEADER.upper().encode(), renamed.encode() + b"\n\x96"]
+    delivery = Delivery.parse(raw(spark, "source_files", *[{"file_bytes": c} for c in contents]))
+    usual, changed = layout_drift(delivery.files).orderBy("first_file_id").collect()
+    assert (usual["file_format"], usual["file_count"], usual["unknown_columns"]) == ("utf-8", 2, "")
+    assert (changed["file_format"], changed["aliases_used"]) == ("cp1252", "controlling_corporation")
+    assert changed["unknown_columns"] == "network"
+    assert "grid" in changed["absent_columns"].split(",")
+
+
+def test_layout_drift_counts_every_file_that_has_a_header(spark, data_dir):
+    expected = Counter(
+        ",".join(header for _, (_, header, _) in sorted(file.headers.items()))
+        for file in plain_files(data_dir)
+        if file.headers
+    )
+    counted = queries.file_layout_drift(spark, data_dir).groupBy("headers").sum("file_count")
+    assert dict(counted.collect()) == expected
+
+
 def test_a_load_without_a_usable_facility_file_fails_clearly(spark, workspace):
     too_old = {"reporting_year_start": 2001, "file_bytes": f"{HEADER}\na,b,c,d".encode()}
     files = raw(spark, "source_files", too_old, {"file_bytes": b""})
