@@ -142,7 +142,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             args.action(Workspace(spark, args.output_dir, args.database), args)
-    except (DataCheckError, FileNotFoundError) as error:
+    except (DataCheckError, FileExistsError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0

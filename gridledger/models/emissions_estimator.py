@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridledger.columns import EMISSIONS, MWH
+from gridledger.columns import EMISSIONS, FACILITY_KEY, MWH
 from gridledger.functions.text import fold, has_text
 from gridledger.primitives.joins import lookup
 from gridledger.storage.scratch import materialize
@@ -24,8 +24,8 @@ def _peer_groups() -> dict[str, Column]:
     family = F.col("primary_fuel_family")
     is_named, is_unknown = has_text("facility_name_key"), family == UNKNOWN_FUEL
     return {
-        "site_and_fuel": F.when(is_named & ~is_unknown, F.array("facility_name_key", "state", family)),
-        "site": F.when(is_named, F.array("facility_name_key", "state")),
+        "site_and_fuel": F.when(is_named & ~is_unknown, F.array(*FACILITY_KEY, family)),
+        "site": F.when(is_named, F.array(*FACILITY_KEY)),
         "fuel": F.when(~is_unknown, F.array(fold("primary_fuel"))),
         "family": F.array(family),
     }

@@ -11,13 +11,16 @@ from gridledger.functions.fuels import fuel_family
 from gridledger.functions.names import name_keys
 from gridledger.functions.text import fold, jaccard, trigrams
 from gridledger.storage.scratch import materialize
-from gridledger.vocabulary import UNKNOWN_FUEL
+from gridledger.vocabulary import OTHER_FUEL, UNKNOWN_FUEL
 
 LABEL = "same_site"
 
 _REGULARIZATION = 0.01
 _MAX_ITERATIONS = 30
 
+# Shorter cores, such as "rooftop", agree by chance far more often.
+_DISTINCTIVE_LENGTH = 10
+
 # Features are rounded, so that training runs on counts of distinct feature rows.
 _FEATURE_DECIMALS = 1
 
@@ -25,35 +28,36 @@ _FEATURE_DECIMALS = 1
 _SCORE_LEVELS = 1000
 
 
-def _with_features(pairs: DataFrame) -> DataFrame:
-    """Add ``features``, numbers from -1 to 1 that compare the names, states and fuels of a pair."""
-    keyed = pairs.select(
-        "*",
-        *name_keys("facility_name"),
-        *name_keys("power_station_name"),
-        fuel_family("primary_fuel").alias("facility_family"),
-        fuel_family("fuel_source_s").alias("station_family"),
-    )
-    cores = F.col("facility_name_core"), F.col("power_station_name_core")
-    canonicals = F.col("facility_name_canonical"), F.col("power_station_name_canonical")
-    words = [F.array_distinct(F.split(core, " ")) for core in cores]
-    longest = F.greatest(*map(F.length, cores))
+def _conflict(left: Column, right: Column, *blanks: str) -> Column:
+    """Whether two values differ although neither of them is blank."""
+    return (left != right) & ~left.isin(*blanks) & ~right.isin(*blanks)
 
-    def agreement(left: Column, right: Column, blank: str = "") -> Column:
-        """1 for equal values, -1 for different ones, and null where either side is blank."""
-        return F.when((left != blank) & (right != blank), F.when(left == right, 1).otherwise(-1))
 
+def _likeness(left: Column, right: Column) -> Column:
+    """The share of the longer text that needs no edit to give the other."""
+    return 1 - F.try_divide(F.levenshtein(left, right), F.greatest(F.length(left), F.length(right)))
+
+
+def _with_features(pairs: DataFrame) -> DataFrame:
+    """Add ``features``, numbers from 0 to 1 that compare the names, states and fuels of a pair."""
+    cores = F.col("facility_name_core"), F.col("power_station_name_core")
+    grams = F.col("facility_trigrams"), F.col("station_trigrams")
+    keyed = pairs.select("*", *name_keys("facility_name"), *name_keys("power_station_name"))
+    keyed = keyed.withColumns({
+        "facility_family": fuel_family("primary_fuel"),
+        "station_family": fuel_family("fuel_source_s"),
+        "facility_trigrams": trigrams(cores[0]),
+        "station_trigrams": trigrams(cores[1]),
+    })
     features = [
-        jaccard(*map(trigrams, cores)),
-        jaccard(*map(trigrams, canonicals)),
-        jaccard(*words),
-        1 - F.try_divide(F.levenshtein(*cores), longest),
-        (F.levenshtein(*cores, 2) >= 0) & (longest > 0),
-        agreement(*cores),
-        F.regexp_replace(cores[0], r"\D", "") != F.regexp_replace(cores[1], r"\D", ""),
-        F.least(*map(F.length, cores), F.lit(12)) / 12,
-        agreement(fold("facility_state"), fold("station_state")),
-        agreement(F.col("facility_family"), F.col("station_family"), UNKNOWN_FUEL),
+        jaccard(*grams),
+        F.try_divide(F.size(F.array_intersect(*grams)), F.least(*map(F.size, grams))),
+        _likeness(*cores),
+        _likeness(*[F.substring_index(core, " ", 1) for core in cores]),
+        _conflict(*[F.regexp_replace(core, r"\D", "") for core in cores], ""),
+        F.greatest(*map(F.length, cores)) < _DISTINCTIVE_LENGTH,
+        _conflict(fold("facility_state"), fold("station_state"), ""),
+        _conflict(F.col("facility_family"), F.col("station_family"), UNKNOWN_FUEL, OTHER_FUEL),
     ]
     numbers = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
     rounded = F.array(*[F.round(number, _FEATURE_DECIMALS) for number in numbers])

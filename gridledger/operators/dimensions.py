@@ -4,7 +4,7 @@ Ids run from 1 without gaps in the order of the natural key. Empty text counts a
 throughout the warehouse.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.columns import FACILITY_KEY, PERIOD, source_order
@@ -54,8 +54,13 @@ def dim_reporting_entity(facilities: DataFrame) -> DataFrame:
     return number_rows(companies.where(has_text(key)), [key], "reporting_entity_id")
 
 
+def newest_first() -> list[Column]:
+    """The order in which a facility's rows may describe it: the latest year, then lowest name."""
+    return [-F.col("reporting_year_end"), F.col("facility_name")]
+
+
 def latest_facility_rows(facilities: DataFrame) -> DataFrame:
-    """Keep the row that describes each facility: one of its latest year, the lowest name first.
+    """Keep the one row that describes each facility with a name and a state.
 
     The columns that decide this stay, so the result can compete with later rows again.
     """
@@ -63,9 +68,8 @@ def latest_facility_rows(facilities: DataFrame) -> DataFrame:
     kept = [*FACILITY_ATTRIBUTES, "reporting_year_end", *order]
     # The looser name keys are costly, so only the winners get them.
     rows = facilities.select(*kept).drop("facility_name_canonical", "facility_name_core")
-    newest_first = [-F.col("reporting_year_end"), "facility_name", *order]
     latest = where_computed(
-        first_per_key(rows, FACILITY_KEY, newest_first),
+        first_per_key(rows, FACILITY_KEY, [*newest_first(), *order]),
         has_text("facility_name_key") & has_text("state"),
     )
     _, canonical, core = name_keys("facility_name")

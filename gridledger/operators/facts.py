@@ -3,7 +3,7 @@
 A row whose natural key is missing from a dimension is left out, so every id resolves.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.columns import EMISSIONS, FACILITY_KEY, MWH, PERIOD, POINT, QUANTITIES, source_order
@@ -67,7 +67,7 @@ def fact_nger_facility_year(
     return empty_as_null(fact)
 
 
-def facility_locations(geocoded: DataFrame) -> DataFrame:
+def facility_locations(geocoded: DataFrame, *aggregates: Column) -> DataFrame:
     """Summarise all geocoded rows of each facility as one mean point and one link.
 
     Each link column is the highest value on its own, so they may stem from different years.
@@ -77,6 +77,7 @@ def facility_locations(geocoded: DataFrame) -> DataFrame:
         *[F.avg(name).alias(name) for name in POINT],
         point_text(*map(F.avg, POINT)).alias("geom_point"),
         *[F.max(name).alias(name) for name in link],
+        *aggregates,
     )
 
 

@@ -1,12 +1,12 @@
 """Following physical sites through renames, changes of owner and names that many sites share.
 
 The rows that one owner reports under one name form a *stint*. Stints that share a clue, such as a
-core name, a confirmed station or a location, form a group, and each group is judged as a whole by
+core name, a confirmed station or a location, form a group, and each group is scored as a whole by
 adding up the evidence of fuel, output and location. The strongest evidence against a group is a
 year in which its stints report different figures, since one site has only one output. That is what
 keeps all the sites called ``Rooftop Solar`` apart. Accepted groups are chained into sites.
 
-Groups are judged by aggregates, so no two stints are ever compared with each other.
+Groups are scored by aggregates, so no two stints are ever compared with each other.
 """
 
 import math

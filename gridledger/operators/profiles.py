@@ -29,7 +29,7 @@ def column_types(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Give the type of every column, and how many rows lack a value in it, in one scan per table."""
+    """Give the type and the number of missing values of every column, in one scan per table."""
     return stack(_column_profile(name, frame) for name, frame in tables.items())
 
 

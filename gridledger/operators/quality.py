@@ -118,7 +118,8 @@ def check_link_capacity(links: DataFrame) -> DataFrame:
     capacity, factor = F.col("matched_installed_capacity_mw"), F.col("capacity_factor")
     verdict = F.when(factor.isNull(), "unknown").when(factor > 1, "impossible")
     for family, limit in CAPACITY_FACTOR_LIMITS.items():
-        verdict = verdict.when((F.col("primary_fuel_family") == family) & (factor > limit), "doubtful")
+        is_too_high = (F.col("primary_fuel_family") == family) & (factor > limit)
+        verdict = verdict.when(is_too_high, "doubtful")
     return links.where("facility_match_found").select(
         *source_order(links),
         "facility_name",

@@ -1,7 +1,7 @@
 """The two analysis views of the warehouse, and the reports drawn from them.
 
-A view is SQL in which each table is a ``{placeholder}``, so that the same text can be bound to
-catalog tables or to DataFrames.
+In the catalog, a view is SQL over the stored tables. No view shows a surrogate id, so a one-off
+report can get the same rows by natural keys, without building the warehouse first.
 """
 
 from string import Formatter
@@ -9,37 +9,41 @@ from string import Formatter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.columns import EMISSIONS
+from gridledger.columns import EMISSIONS, FACILITY_KEY, MWH, PERIOD, POINT, STATE_INTENSITY
 from gridledger.functions.numbers import totals
+from gridledger.functions.text import has_text
+from gridledger.operators.dimensions import newest_first
+from gridledger.operators.facts import facility_locations
+from gridledger.primitives.joins import lookup
 from gridledger.primitives.ordering import top_rows
+from gridledger.primitives.tasks import where_computed
 
 STATE_YEAR_DASHBOARD = "vw_state_year_dashboard"
 FACILITY_EMISSIONS_MAP = "vw_facility_emissions_map"
 
+_DASHBOARD_COLUMNS = (
+    "state", *PERIOD, "facility_count", "reporting_entity_count", MWH, EMISSIONS, STATE_INTENSITY,
+    "cumulative_renewable_capacity_mw", "business_entries_count", "business_exits_count",
+    "mean_employee_income_aud", "total_businesses_count",
+)
+_MAP_COLUMNS = (
+    "nger_row_id", "facility_name", "state", "reporting_period", MWH, EMISSIONS, *POINT,
+    "matched_is_renewable_power_station",
+)
+
+# The SQL of each view, with a {placeholder} for the qualified name of each table.
 VIEWS = {
-    STATE_YEAR_DASHBOARD: """
-        SELECT state, reporting_period, reporting_year_start, reporting_year_end,
-               abs_reference_year, facility_count, reporting_entity_count,
-               electricity_production_mwh, total_emissions_t_co2_e,
-               emissions_intensity_t_co2_e_per_mwh, cumulative_renewable_capacity_mw,
-               business_entries_count, business_exits_count, mean_employee_income_aud,
-               total_businesses_count
+    STATE_YEAR_DASHBOARD: "SELECT " + ", ".join(_DASHBOARD_COLUMNS) + """
         FROM {fact_state_year_summary}
         JOIN {dim_state} USING (state_id)
         JOIN {dim_reporting_period} USING (reporting_period_id)
     """,
-    # Facilities meet their locations first, so that the large fact is joined on its key only once.
-    FACILITY_EMISSIONS_MAP: """
-        WITH site AS (
-            SELECT facility_id AS site_id, facility_name, state, latitude, longitude,
-                   matched_is_renewable_power_station
-            FROM {dim_facility}
-            LEFT JOIN {fact_facility_location} USING (facility_id)
-        )
-        SELECT nger_row_id, facility_name, state, reporting_period, electricity_production_mwh,
-               total_emissions_t_co2_e, latitude, longitude, matched_is_renewable_power_station
-        FROM {fact_nger_facility_year}
-        JOIN site ON facility_id <=> site_id
+    # The large fact is joined on its facility only once, and null-safely for the sake of hot keys.
+    FACILITY_EMISSIONS_MAP: "SELECT " + ", ".join(_MAP_COLUMNS) + """
+        FROM {fact_nger_facility_year} AS fact
+        JOIN (
+            SELECT * FROM {dim_facility} LEFT JOIN {fact_facility_location} USING (facility_id)
+        ) AS site ON fact.facility_id <=> site.facility_id
         JOIN {dim_reporting_period} USING (reporting_period_id)
     """,
 }
@@ -50,6 +54,20 @@ def tables_of(view: str) -> list[str]:
     return [table for _, table, _, _ in Formatter().parse(VIEWS[view]) if table]
 
 
+def dashboard_rows(panel: DataFrame) -> DataFrame:
+    """The rows of the dashboard view, taken straight from the state-year panel."""
+    return where_computed(panel, has_text("state")).select(*_DASHBOARD_COLUMNS)
+
+
+def map_rows(numbered_facilities: DataFrame, geocoded: DataFrame) -> DataFrame:
+    """The rows of the map view, taken straight from clean and geocoded facility rows."""
+    latest_name = F.min(F.struct(*newest_first()))["facility_name"].alias("facility_name")
+    is_facility = has_text("facility_name_key") & has_text("state")
+    sites = where_computed(facility_locations(geocoded, latest_name), is_facility)
+    owned = numbered_facilities.where(has_text("reporting_entity_key")).drop("facility_name")
+    return lookup(owned, sites, FACILITY_KEY, "inner").select(*_MAP_COLUMNS)
+
+
 def dashboard_preview(dashboard: DataFrame, count: int = 20) -> DataFrame:
     """The first rows of the dashboard, by state and year."""
     return top_rows(dashboard, ["state", "reporting_year_start"], count)

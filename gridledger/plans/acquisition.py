@@ -25,7 +25,8 @@ def run_acquisition(
         discovery.source_manifest(portals, pages, files, states, years)
     )
     status = F.col("status")
-    workspace.table("fetch_list").replace(manifest.where(status == discovery.TO_FETCH).drop("status"))
+    to_fetch = manifest.where(status == discovery.TO_FETCH)
+    workspace.table("fetch_list").replace(to_fetch.drop("status"))
     gaps = manifest.where(status.isin(discovery.NO_PERIOD_PAGE, discovery.NO_DOCUMENT_LINK))
     report(workspace, "missing_sources", gaps.select("portal_id", "item", "status"))
     return manifest

@@ -14,6 +14,8 @@ from gridledger.storage.scratch import materialize
 from gridledger.storage.workspace import Workspace
 
 CACHE = "geocode_cache"
+LOCATIONS = "facility_locations"
+PENDING = "pending_addresses"
 
 
 def refresh_cache(workspace: Workspace, seed: DataFrame, responses: DataFrame) -> DataFrame:
@@ -54,7 +56,8 @@ def run_geocoding(
 ) -> DataFrame:
     """Locate the exported consolidated facility-years and publish them. Return the audit.
 
-    Nothing is published unless adding coordinates keeps every row exactly once.
+    Nothing is published unless adding coordinates keeps every row exactly once. The addresses that
+    were never asked are left as a work list, and a later run picks up their answers.
     """
     spark = workspace.spark
     consolidated = workspace.export(outputs.CONSOLIDATED.export).read()
@@ -63,8 +66,11 @@ def run_geocoding(
         lambda: refresh_cache(workspace, seed_cache, responses),
         lambda: materialize(consolidated.select(*FACILITY_SPELLING)),
     )
-    locations = workspace.table("facility_locations").replace(
-        geocoding.resolve_locations(geocoding.address_queries(spellings, states), cache)
+    queries = geocoding.address_queries(spellings, states)
+    locations, _ = together(
+        spark,
+        lambda: workspace.table(LOCATIONS).replace(geocoding.resolve_locations(queries, cache)),
+        lambda: workspace.table(PENDING).replace(geocoding.pending_queries(queries, cache)),
     )
 
     located = geocoding.attach_coordinates(spellings, locations)

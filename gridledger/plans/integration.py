@@ -56,7 +56,7 @@ def validate_files(
 def ingest(
     workspace: Workspace, files: DataFrame, *wanted: str, years: YearRange = DEFAULT_YEARS
 ) -> dict[str, DataFrame]:
-    """Load the files of the wanted datasets into their clean tables, and return those by dataset."""
+    """Load the files of the wanted datasets into clean tables, and return those by dataset."""
     delivery = validate_files(workspace, files_to_load(files, years, *wanted), years)
 
     def load(dataset: str) -> DataFrame:
@@ -86,14 +86,13 @@ def publish_derived(workspace: Workspace, years: YearRange = DEFAULT_YEARS) -> N
         database.read(output.table)
         for output in (outputs.FACILITIES, outputs.STATIONS, outputs.MEASURES)
     )
-    summaries = {
-        outputs.COVERAGE.table: indicators.measure_coverage(measures, years),
-        outputs.STATE_YEARS.table: panel.integrated_state_year(facilities, stations, measures, years),
-    }
+    coverage = indicators.measure_coverage(measures, years)
+    state_years = panel.integrated_state_year(facilities, stations, measures, years)
     together(
         workspace.spark,
         lambda: publish_consolidated(workspace, facilities, stations, measures),
-        lambda: database.replace_all(summaries),
+        lambda: database.replace(outputs.COVERAGE.table, coverage),
+        lambda: database.replace(outputs.STATE_YEARS.table, state_years),
     )
 
 

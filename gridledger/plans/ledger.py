@@ -59,7 +59,9 @@ class Ledger:
     @cached_property
     def state_years(self) -> DataFrame:
         """The state-year panel."""
-        return panel.integrated_state_year(self.facilities, self.stations, self.measures, self.years)
+        return panel.integrated_state_year(
+            self.facilities, self.stations, self.measures, self.years
+        )
 
     @cached_property
     def station_index(self) -> DataFrame:

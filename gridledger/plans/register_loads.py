@@ -33,9 +33,10 @@ _COMPARED = {
 
 def store_register(workspace: Workspace, register: DataFrame) -> None:
     """Start the stored register from a full publication, setting aside lines without a code."""
+    base = register_changes.base_register(register)
     together(
         workspace.spark,
-        lambda: workspace.versioned_table(REGISTER).commit(register_changes.base_register(register)),
+        lambda: workspace.versioned_table(REGISTER).commit(base),
         lambda: workspace.table(REJECTED_LINES).replace(register_changes.without_code(register)),
     )
 

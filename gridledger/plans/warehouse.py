@@ -76,13 +76,6 @@ class StarSchema:
         """Build one table."""
         return self.tables(name)[name]
 
-    def view(self, name: str) -> DataFrame:
-        """Build the tables behind a view and read it, through the catalog if they are stored."""
-        tables = self.tables(*views.tables_of(name))
-        if self.database is None:
-            return self.spark.sql(views.VIEWS[name], **tables)
-        return _define_view(self.database, name)
-
     def _build(self, names: Iterable[str]) -> None:
         arguments = {
             name: [getattr(self.data, dataset) for dataset in TABLES[name].datasets]
@@ -108,15 +101,22 @@ def run_warehouse(workspace: Workspace) -> DataFrame:
     star = StarSchema(workspace.spark, stage_exports(workspace), workspace.warehouse)
     tables = star.tables(*TABLES)
     for name in views.VIEWS:
-        star.view(name)
+        _define_view(workspace.warehouse, name)
     return report(workspace, "warehouse_row_counts", row_counts(tables))
 
 
-def audit_losses(workspace: Workspace, star: StarSchema) -> DataFrame:
+def publish_view(workspace: Workspace, data: Ledger | StagedData, name: str) -> DataFrame:
+    """Store just the tables behind one view, create the view over them, and read it."""
+    StarSchema(workspace.spark, data, workspace.warehouse).tables(*views.tables_of(name))
+    return _define_view(workspace.warehouse, name)
+
+
+def audit_losses(workspace: Workspace, data: Ledger | StagedData) -> DataFrame:
     """Store the rows that the facility fact drops, check its ids, and total both per period."""
+    star = StarSchema(workspace.spark, data, workspace.warehouse)
     fact = star.table(FACILITY_FACT)
     keyed_by = star.tables(*TABLES[FACILITY_FACT].dimensions)
-    lost = facts.dropped_rows(star.data.numbered_facilities, fact)
+    lost = facts.dropped_rows(data.numbered_facilities, fact)
     dropped, dangling = together(
         workspace.spark,
         lambda: workspace.table("dropped_facility_rows").replace(lost),

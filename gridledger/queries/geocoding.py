@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators import gazetteer, geocoding, spatial
-from gridledger.plans.geocoding import refresh_cache
+from gridledger.plans.geocoding import PENDING, refresh_cache
 from gridledger.plans.ledger import Ledger
 from gridledger.sources.tables import read_table
 from gridledger.storage.scratch import materialize
@@ -25,7 +25,7 @@ def geocode_pending_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the addresses that a provider may still have to be asked."""
     ledger = Ledger(spark, data_dir)
     pending = geocoding.pending_queries(ledger.address_queries, ledger.raw("geocode_cache"))
-    return Workspace.temporary(spark).table("pending_addresses").replace(pending)
+    return Workspace.temporary(spark).table(PENDING).replace(pending)
 
 
 def geocode_cache_merge(spark: SparkSession, data_dir: str) -> DataFrame:

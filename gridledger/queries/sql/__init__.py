@@ -15,7 +15,7 @@ def names() -> set[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained statement, with the files that it builds on as common table expressions."""
+    """One self-contained statement, with the files that it builds on in a ``WITH`` clause."""
     texts: dict[str, str] = {}
     _gather(name, names(), texts)
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in texts.items())

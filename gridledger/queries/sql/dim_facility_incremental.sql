@@ -1,5 +1,6 @@
 WITH arrivals AS (
-    SELECT facility_name_key, state, min(landed_at) >= TIMESTAMPTZ '2022-01-01 00:00:00+00' AS is_new
+    SELECT facility_name_key, state,
+           min(landed_at) >= TIMESTAMPTZ '2022-01-01 00:00:00+00' AS is_new
     FROM landed_facilities
     GROUP BY ALL
 )

@@ -10,7 +10,8 @@ WITH by_fuel AS (
                AS by_intensity
     FROM by_fuel AS this
     LEFT JOIN by_fuel AS earlier
-        ON this.state = earlier.state AND this.family = earlier.family AND this.year = earlier.year + 1
+        ON this.state = earlier.state AND this.family = earlier.family
+       AND this.year = earlier.year + 1
     GROUP BY ALL
 )
 SELECT this.state, this.year AS reporting_year_end,

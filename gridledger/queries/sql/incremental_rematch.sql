@@ -2,7 +2,8 @@ WITH listed AS (
     FROM station_tier_keys AS line
     WHERE update_id IN (SELECT update_id FROM register_merge)
        OR (register_id IS NOT NULL AND NOT EXISTS (
-               FROM station_updates AS later WHERE later.accreditation_code = line.accreditation_code
+               FROM station_updates AS later
+               WHERE later.accreditation_code = line.accreditation_code
           ))
 ), proposals AS (
     SELECT report_id, tier, accreditation_code, fuel_family, accreditation_start_year

@@ -14,7 +14,8 @@ WITH seen AS (
 )
 SELECT state, measure_code, abs_reference_year,
        if(year_0 = year_1, value_0,
-          value_0 + (value_1 - value_0) * (abs_reference_year - year_0) / (year_1 - year_0)) AS value,
+          value_0 + (value_1 - value_0) * (abs_reference_year - year_0) / (year_1 - year_0))
+           AS value,
        CASE WHEN year_0 = year_1 THEN 'observed'
             WHEN year_0 < year_1 THEN 'interpolated'
             ELSE 'missing' END AS origin

@@ -3,7 +3,7 @@ WITH proposals AS (
     FROM facility_tier_keys
     JOIN best_station_per_key USING (tier, state, match_key, key_fuel_family)
     QUALIFY tier_no = min(tier_no) OVER (PARTITION BY report_id)
-), judged AS (
+), validated AS (
     SELECT *,
            CASE WHEN primary_fuel_family NOT IN ('solar', 'wind', 'hydro', 'bioenergy')
                 THEN 'outside_cer_scope_nonrenewable'
@@ -23,4 +23,4 @@ SELECT report_id,
        status AS facility_match_status,
        status = 'matched' AS facility_match_found,
        status = 'matched' AS matched_is_renewable_power_station
-FROM judged
+FROM validated

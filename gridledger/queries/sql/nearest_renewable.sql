@@ -1,5 +1,6 @@
 WITH nearest AS (
-    SELECT way.place, min({'tie': round(km, 6), 'state': state, 'name': facility_name, 'km': km}) AS best
+    SELECT way.place,
+           min({'tie': round(km, 6), 'state': state, 'name': facility_name, 'km': km}) AS best
     FROM facility_distances AS way JOIN located_facilities AS there ON way.other = there.place
     WHERE is_renewable
     GROUP BY way.place

@@ -10,5 +10,6 @@ WITH spellings AS (
     FROM spellings JOIN trimmed_texts USING (raw)
 )
 SELECT raw AS raw_name,
-       coalesce(array_to_string([if(p IN ('mt', 'mt.'), 'mount', p) FOR p IN pieces], ''), '') AS base
+       coalesce(array_to_string([if(p IN ('mt', 'mt.'), 'mount', p) FOR p IN pieces], ''), '')
+           AS base
 FROM cut

@@ -1,6 +1,7 @@
 WITH numeric_cells AS (
     SELECT 'facility_reports' AS table_name, column_name, cell
-    FROM facility_reports UNPIVOT (cell FOR column_name IN (COLUMNS('^(electricity|total|emission)_')))
+    FROM facility_reports
+    UNPIVOT (cell FOR column_name IN (COLUMNS('^(electricity|total|emission)_')))
     UNION ALL
     SELECT 'station_register', column_name, cell
     FROM station_register UNPIVOT (cell FOR column_name IN (installed_capacity, baseline_mwh))

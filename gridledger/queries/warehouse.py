@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators import views
 from gridledger.plans.ledger import Ledger
-from gridledger.plans.warehouse import StarSchema, audit_losses
+from gridledger.plans.warehouse import StarSchema, audit_losses, publish_view
 from gridledger.storage.workspace import Workspace
 
 
@@ -12,8 +12,8 @@ def _star(spark: SparkSession, data_dir: str) -> StarSchema:
     return StarSchema(spark, Ledger(spark, data_dir))
 
 
-def _stored_star(workspace: Workspace, data_dir: str) -> StarSchema:
-    return StarSchema(workspace.spark, Ledger(workspace.spark, data_dir), workspace.warehouse)
+def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return publish_view(Workspace.temporary(spark), Ledger(spark, data_dir), name)
 
 
 def dim_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,25 +73,25 @@ def fact_state_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vw_state_year_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog view of headline figures per state and year, over stored tables."""
-    return _stored_star(Workspace.temporary(spark), data_dir).view(views.STATE_YEAR_DASHBOARD)
+    return _view(spark, data_dir, views.STATE_YEAR_DASHBOARD)
 
 
 def vw_facility_emissions_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog view of map-ready facility-years, over stored tables."""
-    return _stored_star(Workspace.temporary(spark), data_dir).view(views.FACILITY_EMISSIONS_MAP)
+    return _view(spark, data_dir, views.FACILITY_EMISSIONS_MAP)
 
 
 def dashboard_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty rows of the state dashboard."""
-    return views.dashboard_preview(_star(spark, data_dir).view(views.STATE_YEAR_DASHBOARD))
+    return views.dashboard_preview(views.dashboard_rows(Ledger(spark, data_dir).state_years))
 
 
 def top_emitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty located facility-years with the highest emissions."""
-    return views.top_emitters(_star(spark, data_dir).view(views.FACILITY_EMISSIONS_MAP))
+    ledger = Ledger(spark, data_dir)
+    return views.top_emitters(views.map_rows(ledger.numbered_facilities, ledger.located_links))
 
 
 def warehouse_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, output and emissions per period that reach the fact table, or why they do not."""
-    workspace = Workspace.temporary(spark)
-    return audit_losses(workspace, _stored_star(workspace, data_dir))
+    return audit_losses(Workspace.temporary(spark), Ledger(spark, data_dir))

@@ -14,7 +14,10 @@ from gridledger.primitives.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 # The five parts of an address, each with its delimiter, so that an empty query is not lost.
-_ADDRESS = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
+_ADDRESS = re.compile(r"(?s)([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?")
+
+# Such a number is no character, and Python raises instead of converting thousands of digits.
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 _ANCHOR_SCHEMA = pa.schema([
     ("page_id", pa.int64()),
@@ -94,6 +97,10 @@ class _AnchorCollector(HTMLParser):
         if tag == "a":
             self._is_in_anchor = False
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Skip ``<![...>`` as browsers do. The base class raises on keywords it does not know."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_comment(self, data: str) -> None:
         self.handle_data(" ")
 
@@ -107,7 +114,7 @@ def _read_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows = []
         for page_id, url, html in zip(*batch.to_pydict().values()):
             collector = _AnchorCollector()
-            collector.feed(html)
+            collector.feed(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html))
             collector.close()
             rows += [
                 (page_id, pos, href, resolve(url, href), "".join(pieces))

@@ -49,7 +49,7 @@ class Delivery:
 
     @classmethod
     def parse(cls, files: DataFrame, years: YearRange = DEFAULT_YEARS) -> "Delivery":
-        """Read and judge the rows of a ``source_files`` table. A bad file never stops the job."""
+        """Read and check the rows of a ``source_files`` table. A bad file never stops the job."""
         is_empty = (F.length("file_bytes") == 0).alias("is_empty")
         scanned = scan_files(files.select(*_FILE_FACTS, is_empty, "file_bytes"))
         # Filtering only after the write keeps Spark from splitting every record a second time.

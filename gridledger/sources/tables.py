@@ -27,7 +27,9 @@ SCHEMAS: dict[str, str | None] = {
         "reporting_year_start int, state string, landed_at timestamp, file_bytes binary"
     ),
     "portals": "portal_id bigint, index_url string, register_url string, measures_base_url string",
-    "portal_pages": "page_id bigint, url string, fetched_at timestamp, http_status int, html string",
+    "portal_pages": (
+        "page_id bigint, url string, fetched_at timestamp, http_status int, html string"
+    ),
     "geocode_responses": (
         "response_id bigint, query_text string, provider string, requested_at timestamp, "
         "http_status int, body string"

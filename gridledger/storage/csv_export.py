@@ -37,6 +37,7 @@ class CsvExport:
 
     def write(self, frame: DataFrame, order: Sequence[str] = ()) -> None:
         """Replace the export. With ``order``, the files taken by name give all rows in order."""
+        files.require_replaceable(self.spark, self.folder)
         rows = self._sorted(frame, order) if order else frame
         rows = rows.withColumns({name: F.to_json(name) for name in _nested_types(frame.schema)})
         rows.write.options(**_DIALECT).csv(

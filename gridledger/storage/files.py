@@ -1,6 +1,7 @@
 """Small control files on whatever file system Spark itself writes to."""
 
 import json
+import re
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 # Spark's readers skip names that start with an underscore.
 _SCHEMA_FILE = "_schema.json"
 
+_WRITTEN_BY_SPARK = re.compile(r"part-|\w+=|_SUCCESS|_temporary|_schema|\.spark-staging|\..*\.crc$")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Resolve a path to its Hadoop file system and Hadoop path."""
@@ -70,3 +73,11 @@ def sealed_schema(spark: SparkSession, folder: str) -> StructType:
     if recorded is None:
         raise FileNotFoundError(f"no complete dataset in {folder}")
     return StructType.fromJson(recorded)
+
+
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that holds anything but a dataset or the remains of writing one."""
+    if is_sealed(spark, folder):
+        return
+    if foreign := [name for name in children(spark, folder) if not _WRITTEN_BY_SPARK.match(name)]:
+        raise FileExistsError(f"will not replace {folder}, which holds {foreign[0]}")

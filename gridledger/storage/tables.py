@@ -54,6 +54,7 @@ class Table:
         return self.append(frame)
 
     def _write(self, frame: DataFrame, mode: str, **options: str) -> DataFrame:
+        files.require_replaceable(self.spark, self.folder)
         writer = frame.write.mode(mode).options(**options)
         writer.parquet(self.folder, partitionBy=list(self.partition_by) or None)
         if not self.exists():

@@ -33,7 +33,9 @@ def load_facility_files(
             QUARANTINE: delivery.refused(),
         }
         for_each(
-            workspace.spark, parts, lambda name: append_batch(workspace, name, parts[name], batch_id)
+            workspace.spark,
+            parts,
+            lambda name: append_batch(workspace, name, parts[name], batch_id),
         )
 
     return for_each_batch(workspace, ROWS, files_to_load(files, years, FACILITIES), load)

@@ -20,15 +20,15 @@ FIRST_ID = 10**12
 
 NAMES = [
     *["Rooftop Solar"] * 12, None, "", " ", "???", "Solar Farm", "Power Station", "plant",
-    "Mt. Alder Wind Farm", "MOUNT ALDER WIND-FARM\N{NO-BREAK SPACE}", "Mt.Alder", "Mt Alder",
+    "Mt. Alder Wind Farm", "MOUNT ALDER WIND-FARM\xa0", "Mt.Alder", "Mt Alder",
     "Émt Alder", "\N{DESERET SMALL LETTER BEE}mt mt_ mt mt", "B&Q Pty Ltd - Solar - NSW", "B and Q",
     "Depot - Windsor Road", "Depot - Gas\nWorks", "Depot\t-\N{EM SPACE}VIC", "Alder_Pty", "alder",
     "SA Mill Co-generation", "Wagga Wagga Solar Farm", "Wagga Waga Energy", "Waggaa Wagga Plant",
     "Plantation Road LFG", 'The "Old" Mill, East', "Café Über", "\N{GRINNING FACE} Park", "N/A",
     "\N{FULLWIDTH LATIN SMALL LETTER A} Park", "Alder Creek Stage 1", "Alder Creek Stage 2",
 ]
-STATES = ["NSW", "NSW", "NSW", " nsw\t", "VIC", "vic\N{NO-BREAK SPACE}", None, "", " ", "N.S.W.", "nan"]
-COMPANIES = ["Alder Energy", " ALDER ENERGY\N{NO-BREAK SPACE}", "Birch, Ash & Co", "Éco", "", " ", None]
+STATES = ["NSW", "NSW", "NSW", " nsw\t", "VIC", "vic\xa0", None, "", " ", "N.S.W.", "nan"]
+COMPANIES = ["Alder Energy", " ALDER ENERGY\xa0", "Birch, Ash & Co", "Éco", "", " ", None]
 FUELS = [
     "Solar", "Solar", "solar ", "Wind", "Wind, Solar", "Hydrogen", "Waste Coal Mine Gas", "Diesel",
     "Coal Seam Gas", "Black Coal", "Wood", " NaN ", "", None,
@@ -36,13 +36,13 @@ FUELS = [
 NUMBERS = [
     "0", "0", "5", "5", "18", "1,234.5", " 250\t", "-7", "+3", "5.", ".5", "2e3", "1E-2", "-0", "-",
     "", " ", None, "5%", "1d", "(120)", "1 250", "0x1p3", "inf", "nan", "1e999", ",", ".",
-    "\N{NO-BREAK SPACE}4", "\N{ARABIC-INDIC DIGIT FOUR}", "4\n",
+    "\xa04", "\N{ARABIC-INDIC DIGIT FOUR}", "4\n",
 ]
 DATES = [
     "3/04/2015", "31/12/2021", "1-1-2022", " 2019-06-30 ", "1/1/1999", "1/1/2030", "29/02/2020",
     "29/02/2021", "12/25/2018", "3/4/15", "3/4-2015", "2015-4-3", "1/1/0000", "tba", "", None,
 ]
-STANDINGS = ["Unsuspended", "Unsuspended", " UNSUSPENDED\N{NO-BREAK SPACE}", "Suspended", "", None]
+STANDINGS = ["Unsuspended", "Unsuspended", " UNSUSPENDED\xa0", "Suspended", "", None]
 CODES = [*[f"X{number}" for number in range(40)], *["HOT"] * 15, "x1", "", None]
 NOTES = [
     None, "", " ", "N/A", "null", 'say "no"', '"', "a,b", "one\ntwo", "one\r\ntwo", "end\r",
@@ -94,7 +94,8 @@ def _numbered(id_column: str, rows: list[dict]) -> list[dict]:
 
 def _awkward_rows(rng: random.Random) -> dict[str, list[dict]]:
     updates = _numbered("update_id", [
-        {"changed_at": at(2026, rng.randint(1, 9)), "withdrawn": rng.random() < 0.25, **_station(rng)}
+        {"changed_at": at(2026, rng.randint(1, 9)), "withdrawn": rng.random() < 0.25}
+        | _station(rng)
         for _ in range(70)
     ])
     addresses = _addresses(rng)

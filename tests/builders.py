@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
+from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -80,16 +81,16 @@ def primary_answer(latitude: object, longitude: object, status: str = "OK") -> s
 
 def sheet_of(rows: Sequence[Sequence[str | None]]) -> str:
     """The XML of sheet rows with inline text, leaving out the cells that are None."""
-    return "".join(
-        f'<row r="{row_no}">'
-        + "".join(
-            f'<c r="{chr(ord("A") + index)}{row_no}" t="inlineStr"><is><t>{escape(text)}</t></is></c>'
-            for index, text in enumerate(cells)
+
+    def row(row_no: int, cells: Sequence[str | None]) -> str:
+        filled = "".join(
+            f'<c r="{letter}{row_no}" t="inlineStr"><is><t>{escape(text)}</t></is></c>'
+            for letter, text in zip(ascii_uppercase, cells)
             if text is not None
         )
-        + "</row>"
-        for row_no, cells in enumerate(rows, start=1)
-    )
+        return f'<row r="{row_no}">{filled}</row>'
+
+    return "".join(row(row_no, cells) for row_no, cells in enumerate(rows, start=1))
 
 
 def workbook(first_tab: str, shared_strings: str | None = None) -> bytes:

@@ -54,7 +54,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Check rows in any order, allowing for floating-point noise."""
-    actual, expected = (sorted(map(_comparable, rows), key=_sort_key) for rows in (actual, expected))
+    actual = sorted(map(_comparable, actual), key=_sort_key)
+    expected = sorted(map(_comparable, expected), key=_sort_key)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_agree, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -27,7 +27,9 @@ def test_long_chains_hubs_and_loners_without_help_from_memory(spark, many_partit
 
 
 def test_groups_are_connected_by_one_edge_per_member(spark):
-    memberships = [("x", "é"), ("x", "b"), ("y", "b"), ("y", "Z"), ("z", ""), ("z", "c"), ("w", "d")]
+    memberships = [
+        ("x", "é"), ("x", "b"), ("y", "b"), ("y", "Z"), ("z", ""), ("z", "c"), ("w", "d"),
+    ]
     members = frame(spark, "group string, code string", memberships)
     edges = edges_within_groups(members, ["group"], "code")
     assert edges.count() == len(memberships)

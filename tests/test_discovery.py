@@ -28,7 +28,7 @@ def plain_anchors(page: dict) -> list[tuple[str, str, str]]:
     """Find the anchors of a well-formed page by patterns alone."""
     markup = re.sub(r"(?is)<!--.*?-->|<(script|style).*?</\1>", "", page["html"] or "")
     found = []
-    for attributes, inner in re.findall(r"""(?is)<a((?:\s(?:"[^"]*"|[^">])*)?)>(.*?)</a>""", markup):
+    for attributes, inner in re.findall(r'(?is)<a((?:\s(?:"[^"]*"|[^">])*)?)>(.*?)</a>', markup):
         if href := re.search(r"""(?i)\shref=(?:"([^"]*)"|'([^']*)'|(\S*))""", attributes):
             target = html.unescape("".join(href.groups(""))).strip()
             text = " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
@@ -87,6 +87,13 @@ def test_anchors_are_read_whatever_their_markup(spark):
     ]
 
 
+def test_broken_markup_does_not_hide_the_links_after_it(spark):
+    # This markup is corrupted on purpose for the test.
+    broken = ["<![nonsense]>", "<![ 9 >", f"&#{'9' * 5000};", "<a href='//[bad'>x</a>", "</></a>"]
+    anchors = anchors_of(spark, *[f"{markup}<a href='/next'>Next</a>" for markup in broken])
+    assert anchors.where(f"link = '{SITE}/next'").count() == len(broken)
+
+
 def test_the_last_link_to_a_period_wins(spark):
     texts = {
         "/old": f"{TITLE} data 2014–15", "/new": f"See {TITLE.upper()} 2014 to 15",
@@ -134,7 +141,7 @@ def test_the_manifest_follows_the_latest_pages_as_a_plain_crawl_does(spark, data
 
 
 def test_acquisition_reports_every_gap_and_lists_only_absent_files(spark, workspace):
-    index = "".join(f'<a href="/{year}">{TITLE} 20{year}-{year + 1}</a>' for year in (14, 15, 16, 17))
+    index = "".join(f'<a href="/{year}">{TITLE} 20{year}-{year + 1}</a>' for year in range(14, 18))
     crawled = raw(
         spark,
         "portal_pages",

@@ -63,7 +63,10 @@ def test_huge_cells_and_many_records_are_read_whole(spark):
 
 
 def test_workbook_cells_keep_their_place_and_stored_text(spark):
-    strings = "<si><t> padded </t></si><si><r><t>CO</t></r><r><t>2</t></r><rPh><t>hint</t></rPh></si>"
+    strings = (
+        "<si><t> padded </t></si>"
+        "<si><r><t>CO</t></r><r><t>2</t></r><rPh><t>hint</t></rPh></si>"
+    )
     sheet = (
         '<row r="2"><c r="B2" t="s"><v>0</v></c><c r="AB2" t="s"><v>1</v></c></row>'
         '<row><c><f>1+1</f><v>2.50</v></c><c t="e"><v>#N/A</v></c><c t="b"><v>1</v></c><c/></row>'

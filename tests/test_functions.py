@@ -24,7 +24,7 @@ def test_name_keys(spark):
         "Depot - Windsor Road": ["depot windsor road", "depot", "depot"],
         "Depot - Gas\nWorks": ["depot gas works"] * 3,
         "SA Mill Co-generation": ["sa mill co generation", "mill generation", "mill generation"],
-        "Wagga Wagga Solar Farm": ["wagga wagga solar farm", "wagga wagga solar farm", "wagga wagga"],
+        "Wagga Wagga Solar Farm": [*["wagga wagga solar farm"] * 2, "wagga wagga"],
         "Alder_Pty": ["alder pty", "alder pty", "alder"],
         "Émt Café": ["mt caf"] * 3,
         "Solar Farm": ["solar farm", "solar farm", ""],
@@ -65,7 +65,9 @@ def test_states_and_headers(spark):
 def test_addresses_go_from_specific_to_general_without_repeats(spark):
     check(spark, lambda name: addresses.ranked_addresses(name, F.lit("Victoria")), {
         "Alder LFG Plant": [
-            "Alder LFG Plant, Victoria, Australia", "alder, Victoria, Australia", "alder, Australia",
+            "Alder LFG Plant, Victoria, Australia",
+            "alder, Victoria, Australia",
+            "alder, Australia",
         ],
         "alder": ["alder, Victoria, Australia", "alder, Australia"],
         "Power Station": ["Power Station, Victoria, Australia"],

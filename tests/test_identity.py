@@ -84,7 +84,8 @@ def test_accuracy_on_a_random_fleet(spark):
         size, fuel = 10 ** rng.uniform(2, 6), rng.choice(["Solar", "Wind", "Diesel"])
         for year in range(rng.choice([2014, 2014, 2016, 2019]), rng.choice([2021, 2024, 2024])):
             if rng.random() < 0.05:
-                name = rng.choice([f"{place} Energy Project", f"{name} Stage 2", f"{name} - {state}"])
+                new_names = [f"{place} Energy Project", f"{name} Stage 2", f"{name} - {state}"]
+                name = rng.choice(new_names)
             if rng.random() < 0.05:
                 owner = f"Company {rng.randrange(60)}"
             output = size * rng.uniform(0.85, 1.15)

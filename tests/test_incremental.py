@@ -80,7 +80,7 @@ def test_a_late_old_update_does_not_undo_a_withdrawal(spark, workspace):
         assert workspace.table(rejects).read().count() == 1
 
 
-def test_rematched_links_equal_a_full_match_against_the_changed_register(spark, workspace, data_dir):
+def test_rematched_links_equal_a_full_match_of_the_new_register(spark, workspace, data_dir):
     ledger = Ledger(spark, data_dir)
     register, updates = ledger.raw("station_register"), ledger.raw("station_updates")
     register_loads.store_links(workspace, ledger.links)

@@ -102,9 +102,8 @@ def test_unknown_and_repeated_columns_are_kept_and_refusals_listed(spark, worksp
     (row,) = workspace.integrated.read("nger_facilities").collect()
     assert row["state"] == "NSW"
     assert row["other_cells"] == {"region": "North", "state#6": "VIC", "#7": "stray"}
-    assert rows_of(workspace.table(integration.QUARANTINE).read(), "file_id", "missing_columns") == [
-        (2, "primary_fuel,reporting_entity"),
-    ]
+    refused = workspace.table(integration.QUARANTINE).read()
+    assert rows_of(refused, "file_id", "missing_columns") == [(2, "primary_fuel,reporting_entity")]
 
 
 def test_layout_drift_shows_aliases_and_a_rename_that_has_none(spark):
@@ -113,8 +112,8 @@ def test_layout_drift_shows_aliases_and_a_rename_that_has_none(spark):
     delivery = Delivery.parse(raw(spark, "source_files", *[{"file_bytes": c} for c in contents]))
     usual, changed = layout_drift(delivery.files).orderBy("first_file_id").collect()
     assert (usual["file_format"], usual["file_count"], usual["unknown_columns"]) == ("utf-8", 2, "")
-    assert (changed["file_format"], changed["aliases_used"]) == ("cp1252", "controlling_corporation")
-    assert changed["unknown_columns"] == "network"
+    assert (changed["file_format"], changed["unknown_columns"]) == ("cp1252", "network")
+    assert changed["aliases_used"] == "controlling_corporation"
     assert "grid" in changed["absent_columns"].split(",")
 
 

@@ -12,22 +12,23 @@ from tests import builders
 from tests.support import expected_rows, rows_of
 
 EXACT, CANONICAL, CORE = (tier.method for tier in matching.TIERS)
+CAPACITY = "installed_capacity"
 
 # Each case is a facility, its rival stations, and the expected method, status and rival's index.
 # Unless stated, both sides are solar and called "Alder Solar Farm", and the period ends in 2021.
 CASES = {
     "an unsuspended station beats a larger one": (
         {},
-        [{"installed_capacity": "100", "suspension_status": "Suspended"}, {"installed_capacity": "5"}],
+        [{CAPACITY: "100", "suspension_status": "Suspended"}, {CAPACITY: "5"}],
         (EXACT, matching.MATCHED, 1),
     ),
     "any capacity beats none": (
-        {}, [{"installed_capacity": "-"}, {"installed_capacity": "-1"}], (EXACT, matching.MATCHED, 1),
+        {}, [{CAPACITY: "-"}, {CAPACITY: "-1"}], (EXACT, matching.MATCHED, 1),
     ),
     "source order breaks a full tie": ({}, [{}, {}], (EXACT, matching.MATCHED, 0)),
     "a rejected candidate is not replaced": (
         {},
-        [{"fuel_source_s": "Wind", "installed_capacity": "100"}, {"installed_capacity": "5"}],
+        [{"fuel_source_s": "Wind", CAPACITY: "100"}, {CAPACITY: "5"}],
         (EXACT, matching.WRONG_FUEL, 0),
     ),
     "the fuel is checked before the year": (
@@ -51,7 +52,9 @@ CASES = {
         [{"power_station_name": "Alder", "fuel_source_s": "Wind"}, {"power_station_name": "Alder"}],
         (CORE, matching.MATCHED, 1),
     ),
-    "another state never matches": ({}, [{"state": "VIC"}], ("unmatched", matching.UNMATCHED, None)),
+    "another state never matches": (
+        {}, [{"state": "VIC"}], ("unmatched", matching.UNMATCHED, None),
+    ),
     "empty cores never match": (
         {"facility_name": "Solar Farm"},
         [{"power_station_name": "Solar Plant"}],

@@ -38,9 +38,9 @@ def test_link_scores_separate_later_reviews(spark):
     scored = rows_of(predictions.match_scorer(spark, folder))
     assert [review_id for review_id, _, _ in scored] == sorted(labels)
     assert all(0 <= score <= 1 and same == (score >= 0.5) for _, score, same in scored)
-    judged = [(score, labels[key]) for key, score, _ in scored if labels[key] is not None]
-    assert area_under_roc(judged) >= 0.9
-    assert mean((score >= 0.5) == label for score, label in judged) >= 0.87
+    decided = [(score, labels[key]) for key, score, _ in scored if labels[key] is not None]
+    assert area_under_roc(decided) >= 0.9
+    assert mean((score >= 0.5) == label for score, label in decided) >= 0.87
 
 
 @pytest.mark.parametrize(("verdicts", "predicted"), [([], True), ([False], False), ([True], True)])
@@ -100,7 +100,7 @@ def test_an_estimate_borrows_from_the_closest_peers_there_are(spark):
         return {"facility_name": name, "primary_fuel": fuel, MWH: "100", EMISSIONS: tonnes}
 
     training = [
-        line("A", "Brown Coal", "120"), line("A", "Brown Coal", "120"), line("A", "Brown Coal", "9e9"),
+        *[line("A", "Brown Coal", "120")] * 2, line("A", "Brown Coal", "9e9"),
         line("B", "Black Coal", "90"), line("C", "Solar", "0"), line("D", "Gas", "50"),
         line("E", "Gas", "50"), line("F", "Gas", "-5"),
     ]

@@ -75,8 +75,8 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(skewed_rows):
 
 
 def test_linking_splits_a_hot_name(spark, skewed_rows):
-    links = matching.link_facilities(skewed_rows, matching.station_index(builders.stations(spark, {})))
-    assert "skew=true" in plan_after_running(links)
+    index = matching.station_index(builders.stations(spark, {}))
+    assert "skew=true" in plan_after_running(matching.link_facilities(skewed_rows, index))
 
 
 def test_adding_coordinates_splits_a_hot_name(skewed_rows):

@@ -4,7 +4,6 @@ import random
 from itertools import combinations, product
 
 import duckdb
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +14,10 @@ from tests.builders import frame
 from tests.support import rows_of
 
 
+def random_texts(rng: random.Random, count: int, lengths: list[int]) -> list[str]:
+    return ["".join(rng.choices("abcdefgh ", k=rng.choice(lengths))) for _ in range(count)]
+
+
 def mistyped(rng: random.Random, text: str, edits: int) -> str:
     for _ in range(edits):
         at = rng.randrange(len(text) + 1)
@@ -27,7 +30,7 @@ def close_pairs(spark, left, right, max_edits):
     sides = [frame(spark, "g int, a string", left), frame(spark, "g int, b string", right)]
     with duckdb.connect() as connection:
         for name, side in zip(("one", "other"), sides):
-            connection.register(name, pa.table(side.toArrow()))
+            connection.register(name, side.toArrow())
         expected = connection.sql(
             "SELECT g, a, b, levenshtein(a, b) AS edits FROM one JOIN other USING (g) "
             f"WHERE edits <= {max_edits}"
@@ -50,7 +53,7 @@ def similar_pairs(spark, texts, threshold):
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
 def test_edit_distance_finds_every_pair(spark, max_edits):
     rng = random.Random(max_edits)
-    stems = ["".join(rng.choices("abcdefgh ", k=rng.choice([0, 2, 5, 9, 14, 60]))) for _ in range(80)]
+    stems = random_texts(rng, 80, lengths=[0, 2, 5, 9, 14, 60])
     left, right = (
         sorted({(rng.randrange(2), mistyped(rng, stem, rng.randrange(4))) for stem in stems * 4})
         for _ in range(2)
@@ -70,7 +73,7 @@ def test_edit_distance_stays_exact_when_blocks_are_crowded(spark):
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
 def test_trigram_similarity_finds_every_pair(spark, threshold):
     rng = random.Random(5)
-    stems = ["".join(rng.choices("abcdefgh ", k=rng.choice([3, 9, 12, 25, 300]))) for _ in range(90)]
+    stems = random_texts(rng, 90, lengths=[3, 9, 12, 25, 300])
     texts = ["abcdefghijkl", "abcdefghi", "aaa", "aaaa", "ab", ""]
     texts += [mistyped(rng, stem, rng.randrange(3)) for stem in stems * 5]
     found, expected = similar_pairs(spark, texts, threshold)

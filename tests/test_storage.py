@@ -61,6 +61,14 @@ def test_files_without_a_seal_are_not_a_dataset(spark, tmp_path):
         export.read()
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for replace in (CsvExport(spark, str(tmp_path)).write, Table(spark, str(tmp_path)).replace):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            replace(spark.range(1))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_partitioned_table_from_empty_to_replaced(spark, tmp_path):
     def rows(*values):
         return frame(spark, "part string, id int", values)

@@ -21,7 +21,7 @@ from tests.support import rows_of
 
 @pytest.fixture
 def deliver_twice(spark, workspace, tmp_path, monkeypatch):
-    """Run a job on two deliveries, with a crash after the second is written but not yet committed."""
+    """Run a job on two deliveries, crashing once when the second is written but not committed."""
 
     @contextmanager
     def crashing(_):
