@@ -57,7 +57,7 @@ def geocode(workspace: Workspace, args: Arguments) -> None:
     geocoding.run_geocoding(workspace, *_tables(workspace.spark, args, *names))
 
 
-def model(workspace: Workspace, args: Arguments) -> None:
+def build_warehouse(workspace: Workspace, args: Arguments) -> None:
     """Build the warehouse from the exports of integration and geocoding."""
     warehouse.run_warehouse(workspace)
 
@@ -107,16 +107,15 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def add(action: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(
-            action.__name__, parents=[shared, *options], help=action.__doc__
-        )
+        name = action.__name__.replace("_", "-")
+        command = commands.add_parser(name, parents=[shared, *options], help=action.__doc__)
         command.set_defaults(action=action, **vars(DEFAULT_YEARS))
         return command
 
     add(acquire, tables, years)
     add(integrate, tables, raw, years)
     add(geocode, tables)
-    add(model)
+    add(build_warehouse)
     runs = add(run, tables, raw, years)
     runs.add_argument("--resume", action="store_true", help="keep the stages already completed")
     runs.add_argument("--until", choices=full_run.STAGES, default="warehouse", help="last stage")

@@ -21,9 +21,9 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def column_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     """List the columns of each table with their types, without reading any rows."""
     listing = pa.Table.from_pylist([
-        {"table_name": table, "column_name": name, "data_type": kind}
+        {"table_name": table, "position": position, "column_name": name, "data_type": kind}
         for table, frame in tables.items()
-        for name, kind in frame.dtypes
+        for position, (name, kind) in enumerate(frame.dtypes, start=1)
     ])
     return next(iter(tables.values())).sparkSession.createDataFrame(listing)
 

@@ -55,12 +55,13 @@ def _stars(links: DataFrame, batch_size: int) -> DataFrame:
     while True:
         links = materialize(links.mapInArrow(lambda it: _join_up(it, batch_size), links.schema))
         tangled = _tangled_nodes(links)
-        if tangled.isEmpty():
-            return stack([*finished, links])
         their_parents = lookup(links, tangled, ["node"], "semi").select("parent")
         unfinished = materialize(their_parents.union(tangled).distinct())
+        if unfinished.isEmpty():
+            return stack([*finished, links])
         finished.append(lookup(links, unfinished, ["parent"], "anti"))
-        links = _small_star(materialize(_large_star(lookup(links, unfinished, ["parent"], "semi"))))
+        links = lookup(links, unfinished, ["parent"], "semi")
+        links = _small_star(materialize(_large_star(links)))
 
 
 def _tangled_nodes(links: DataFrame) -> DataFrame:

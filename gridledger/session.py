@@ -4,6 +4,7 @@ The library runs in any session that has adaptive execution on, which is Spark's
 never changes the settings of a session that it is given.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -22,7 +23,9 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # A job, or one batch of a stream, generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -37,3 +40,23 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks of a session run in this machine's one Spark process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def for_streaming(spark: SparkSession) -> SparkSession:
+    """The session to start a stream in: on one machine, a copy with one partition per core.
+
+    Spark cannot coalesce the partitions of a stream's state, and each costs a commit per batch.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if not is_local(spark) or int(spark.conf.get(setting)) <= cores:
+        return spark
+    copy = spark.newSession()
+    for key, value in {**spark.conf.getAll, setting: cores}.items():
+        if copy.conf.isModifiable(key):
+            copy.conf.set(key, value)
+    return copy

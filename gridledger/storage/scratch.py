@@ -1,7 +1,6 @@
 """Intermediate results, kept where they outlive the loss of any executor."""
 
 import functools
-import re
 import tempfile
 import threading
 import uuid
@@ -11,6 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridledger.session import is_local
 from gridledger.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -32,10 +32,10 @@ def _local_fallback() -> tempfile.TemporaryDirectory:
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may lack one."""
-    context = spark.sparkContext
-    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     with _fallback_lock:
         return _local_fallback().name

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gridledger.session import for_streaming
 from gridledger.sources.tables import SCHEMAS
 from gridledger.storage.scratch import scratch_scope
 from gridledger.storage.workspace import Workspace
@@ -17,7 +18,7 @@ def read_arrivals(
     spark: SparkSession, folder: str, table: str, max_batch_bytes: int = 64 << 30
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, under an input table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = for_streaming(spark).readStream.schema(SCHEMAS[table])
     return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
 
 

@@ -71,7 +71,7 @@ def test_the_jobs_run_one_by_one_from_a_folder_of_downloads(spark, data_dir, tmp
         ["integrate", *integrate],
         ["integrate", *integrate],
         ["geocode", "--data-dir", data_dir],
-        ["model"],
+        ["build-warehouse"],
     ):
         assert cli.main([*command, *places]) == 0
 
@@ -125,7 +125,7 @@ def test_a_query_is_stored_and_shown(spark, data_dir, tmp_path, caplog):
 
 
 def test_the_command_line_fails_cleanly(spark, tmp_path, capsys):
-    assert cli.main(["model", "--output-dir", str(tmp_path)]) == 1
+    assert cli.main(["build-warehouse", "--output-dir", str(tmp_path)]) == 1
     with pytest.raises(SystemExit):
         cli.main(["acquire", "--output-dir", str(tmp_path), "--end-year", "2014"])
     assert "must be after the start year" in capsys.readouterr().err

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gridledger.columns import MWH
+from gridledger.session import for_streaming
 from gridledger.streaming import (
     arrivals,
     facility_files,
@@ -60,6 +61,14 @@ def test_totals_count_a_name_once_and_every_line_once(spark, workspace, deliver_
     ]
 
 
+def test_a_local_stream_gets_its_own_partition_count(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "5000", "spark.sql.session.timeZone": "Asia/Tokyo"})
+    settings, cores = for_streaming(spark).conf, spark.sparkContext.defaultParallelism
+    assert settings.get("spark.sql.shuffle.partitions") == str(cores)
+    assert settings.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_links_and_the_review_queue_get_each_line_once(spark, workspace, deliver_twice):
     index = facility_links.store_index(workspace, stations(spark, {}))
     lines = raw(spark, "facility_reports", {}, {"primary_fuel": "Wind"}, {"row_type": "C"})
