@@ -12,6 +12,7 @@ from gridledger.functions.numbers import totals
 from gridledger.functions.text import empty_as_null, has_text
 from gridledger.operators.matching import METHOD, OUTCOME, STATUS
 from gridledger.primitives.joins import lookup, stack
+from gridledger.primitives.salting import salted_lookup
 
 LOADED = "loaded"
 
@@ -61,7 +62,12 @@ def fact_nger_facility_year(
 ) -> DataFrame:
     """The quantities of every facility row that has a name, a company and a state."""
     dimensions = (dim_facility, dim_reporting_entity, dim_state, dim_reporting_period)
-    fact = with_ids(facilities, *dimensions).select(
+    rows = facilities
+    for large in (dim_facility, dim_reporting_entity):
+        key = NATURAL_KEYS[id_column(large)]
+        ids = large.select(id_column(large), *key)
+        rows = salted_lookup(rows, ids, key, ["nger_row_id"], "inner", facilities.select(*key))
+    fact = with_ids(rows, dim_state, dim_reporting_period).select(
         "nger_row_id", *map(id_column, dimensions), *QUANTITIES, "important_notes", "source_file"
     )
     return empty_as_null(fact)

@@ -8,6 +8,8 @@ from gridledger.functions.addresses import in_state_addresses, ranked_addresses
 from gridledger.primitives.grouping import first_per_key
 from gridledger.primitives.joins import lookup, stack
 from gridledger.primitives.ordering import top_rows
+from gridledger.primitives.salting import salted_lookup
+from gridledger.storage.scratch import materialize
 
 _STATION_NAME = "matched_power_station_name"
 
@@ -59,22 +61,31 @@ def resolve_locations(queries: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return resolved.select(*FACILITY_SPELLING, "best.*")
 
 
-def attach_coordinates(facility_years: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add ``latitude`` and ``longitude`` to every facility-year, null where it is not located."""
-    return lookup(facility_years, locations.select(*FACILITY_SPELLING, *POINT), FACILITY_SPELLING)
+def attach_coordinates(
+    facility_years: DataFrame, locations: DataFrame, spellings: DataFrame | None = None
+) -> DataFrame:
+    """Add ``latitude`` and ``longitude`` to every facility-year, null where it is not located.
+
+    If the rows come out of earlier joins, pass their names and states from before those as
+    ``spellings``, so that finding the hot names does not repeat the joins.
+    """
+    points = locations.select(*FACILITY_SPELLING, *POINT)
+    row_id = source_order(facility_years)
+    return salted_lookup(facility_years, points, FACILITY_SPELLING, row_id, census=spellings)
 
 
 def locate_by_station_first(links: DataFrame, states: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Locate linked facility-years by their confirmed station's name before their own."""
-    site = [*FACILITY_SPELLING, _STATION_NAME]
-    queries = _with_queries(links.select(*site).distinct(), states, _STATION_NAME)
+    site, row_id = [*FACILITY_SPELLING, _STATION_NAME], source_order(links)
+    rows = materialize(links.select(*row_id, *site))
+    queries = _with_queries(rows.select(*site).distinct(), states, _STATION_NAME)
     is_for_station = F.col("query_text").isin(in_state_addresses(_STATION_NAME, "state_name"))
     name_used = F.when(is_for_station, "station").otherwise("facility").alias("name_used")
     answered = lookup(queries, _hits(gazetteer), ["query_text"], "inner").select(
         *site, "query_rank", name_used, "query_text", *POINT
     )
     best = first_per_key(answered, site, ["query_rank"])
-    return lookup(links, best, site).select(*source_order(links), "name_used", "query_text", *POINT)
+    return salted_lookup(rows, best, site, row_id).drop(*site, "query_rank")
 
 
 def audit(before: DataFrame, locations: DataFrame, after: DataFrame) -> DataFrame:

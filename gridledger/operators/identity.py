@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from gridledger.columns import FACILITY_KEY, MWH, POINT
 from gridledger.functions.geometry import great_circle_km
 from gridledger.functions.text import empty_as_null
-from gridledger.operators.geocoding import attach_coordinates
 from gridledger.primitives.components import label_components
 from gridledger.primitives.joins import lookup
+from gridledger.primitives.salting import salted_lookup
 from gridledger.storage.scratch import materialize
 from gridledger.vocabulary import UNKNOWN_FUEL
 
@@ -37,6 +37,7 @@ class Clue(NamedTuple):
 _NAME, _CORE, _OWNER = "facility_name_key", "facility_name_core", "reporting_entity_key"
 _YEAR, _STATION = "reporting_year_end", "matched_accreditation_code"
 _HOLDING = (*FACILITY_KEY, _OWNER)
+_ROW_ID = ("report_id",)
 
 CLUES = {
     "same name": Clue(("state", _CORE), 3.0),
@@ -69,13 +70,13 @@ _SIZE_BAND_FACTOR = 1.5
 _STAGE_SUFFIX = r"(?: (?:stage|unit|no|extension|\d+))++\z"
 
 
-def resolve_sites(links: DataFrame, locations: DataFrame) -> DataFrame:
-    """Assign every linked facility row to a site, and describe that site.
+def resolve_sites(located_links: DataFrame) -> DataFrame:
+    """Assign every linked and located facility row to a site, and describe that site.
 
-    A site is numbered by its lowest ``report_id`` and called by its latest name. ``locations``
-    should hold only the points that can be trusted.
+    A site is numbered by its lowest ``report_id`` and called by its latest name. Coordinates that
+    cannot be trusted should be null.
     """
-    rows = _with_stints(_observations(links, locations))
+    rows = _with_stints(_observations(located_links))
     stints = materialize(_describe_stints(rows))
     stints = label_components(stints, "stint", _accepted_links(stints), "site_id")
 
@@ -88,12 +89,12 @@ def resolve_sites(links: DataFrame, locations: DataFrame) -> DataFrame:
     )
     site_of_stint = lookup(stints.select("stint", "site_id"), sites, ["site_id"])
     own = rows.select("report_id", "facility_name", "state", _YEAR, "stint")
-    return lookup(own, site_of_stint, ["stint"]).drop("stint")
+    return salted_lookup(own, site_of_stint, ["stint"], _ROW_ID).drop("stint")
 
 
-def _observations(links: DataFrame, locations: DataFrame) -> DataFrame:
+def _observations(located_links: DataFrame) -> DataFrame:
     family = F.col("primary_fuel_family")
-    rows = attach_coordinates(links, locations).select(
+    rows = located_links.select(
         "report_id", "facility_name", *_HOLDING, _CORE, _YEAR, _STATION, *POINT,
         F.when(family != UNKNOWN_FUEL, F.xxhash64(family)).alias("family"),
         F.when(F.col(MWH) > 0, F.col(MWH)).alias("mwh"),
@@ -122,9 +123,10 @@ def _with_stints(rows: DataFrame) -> DataFrame:
         "size_class": F.array_max(F.filter("floors", lambda floor: floor <= band)),
         "alone": F.when(F.isnull(_NAME) | F.isnull(_OWNER), F.col("report_id")),
     }
-    keyed, key = lookup(rows, plural, _HOLDING).withColumns(parts), [*_HOLDING, *parts]
+    key = [*_HOLDING, *parts]
+    keyed = salted_lookup(rows, materialize(plural), _HOLDING, _ROW_ID).withColumns(parts)
     stints = keyed.groupBy(*key).agg(F.min("report_id").alias("stint"))
-    return materialize(lookup(keyed, stints, key).select(*rows.columns, "stint"))
+    return materialize(salted_lookup(keyed, stints, key, _ROW_ID).select(*rows.columns, "stint"))
 
 
 def _describe_stints(rows: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from gridledger.functions.text import has_text
 from gridledger.primitives.grouping import first_per_key
 from gridledger.primitives.joins import lookup
 from gridledger.primitives.ordering import top_rows
+from gridledger.primitives.salting import salted_lookup
 from gridledger.vocabulary import RENEWABLE_FAMILIES
 
 
@@ -139,8 +140,9 @@ def tier_candidates(facilities: DataFrame, index: DataFrame) -> DataFrame:
     hits = lookup(facility_keys(facilities), index, INDEX_KEY, "inner")
     per_name = hits.groupBy(*NAME_IN_CONTEXT).agg(*picks)
     disagree = F.coalesce(F.least(*names) != F.greatest(*names), F.lit(False))
-    return lookup(facilities.where(is_eligible()), per_name, NAME_IN_CONTEXT).select(
-        *source_order(facilities), *names, disagree.alias("tiers_disagree")
+    row_id = source_order(facilities)
+    return salted_lookup(facilities.where(is_eligible()), per_name, NAME_IN_CONTEXT, row_id).select(
+        *row_id, *names, disagree.alias("tiers_disagree")
     )
 
 
@@ -164,7 +166,7 @@ def link_facilities(facilities: DataFrame, index: DataFrame) -> DataFrame:
         .when(starts_later, NOT_YET_ACCREDITED)
         .otherwise(MATCHED)
     )
-    proposed = lookup(facilities, candidates, NAME_IN_CONTEXT)
+    proposed = salted_lookup(facilities, candidates, NAME_IN_CONTEXT, source_order(facilities))
     confirmed = F.col(STATUS) == MATCHED
     return proposed.withColumns({METHOD: method, STATUS: status}).select(
         *[name for name in proposed.columns if name != "tier"],

@@ -20,6 +20,7 @@ from gridledger.functions.numbers import gap, is_filled, parse_quantity, total
 from gridledger.functions.text import fold, has_text
 from gridledger.operators.cleaning import COMPANY_TOTAL_ROW, FACILITY_ROW
 from gridledger.primitives.joins import lookup
+from gridledger.primitives.salting import salted_lookup
 
 GJ_PER_MWH = 3.6
 
@@ -68,7 +69,8 @@ def facility_issues(facilities: DataFrame, states: DataFrame) -> DataFrame:
     slot = [*FACILITY_KEY, "reporting_year_start"]
     repeated = facilities.groupBy(*slot).count().where(F.col("count") > 1)
     known = states.select("state", F.lit(True).alias("is_known_state"))
-    rows = lookup(lookup(facilities, repeated, slot), known, ["state"])
+    rows = salted_lookup(facilities, repeated, slot, source_order(facilities))
+    rows = lookup(rows, known, ["state"])
 
     is_named = has_text("facility_name_key")
     checks = {

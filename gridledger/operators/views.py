@@ -14,8 +14,8 @@ from gridledger.functions.numbers import totals
 from gridledger.functions.text import has_text
 from gridledger.operators.dimensions import newest_first
 from gridledger.operators.facts import facility_locations
-from gridledger.primitives.joins import lookup
 from gridledger.primitives.ordering import top_rows
+from gridledger.primitives.salting import salted_lookup
 from gridledger.primitives.tasks import where_computed
 
 STATE_YEAR_DASHBOARD = "vw_state_year_dashboard"
@@ -65,7 +65,7 @@ def map_rows(numbered_facilities: DataFrame, geocoded: DataFrame) -> DataFrame:
     is_facility = has_text("facility_name_key") & has_text("state")
     sites = where_computed(facility_locations(geocoded, latest_name), is_facility)
     owned = numbered_facilities.where(has_text("reporting_entity_key")).drop("facility_name")
-    return lookup(owned, sites, FACILITY_KEY, "inner").select(*_MAP_COLUMNS)
+    return salted_lookup(owned, sites, FACILITY_KEY, ["nger_row_id"], "inner").select(*_MAP_COLUMNS)
 
 
 def dashboard_preview(dashboard: DataFrame, count: int = 20) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.columns import FACILITY_SPELLING
+from gridledger.columns import FACILITY_SPELLING, source_order
 from gridledger.functions.text import empty_as_null
 from gridledger.operators import gazetteer, geocoding
 from gridledger.operators.profiles import column_types, row_counts
@@ -61,27 +61,30 @@ def run_geocoding(
     """
     spark = workspace.spark
     consolidated = workspace.export(outputs.CONSOLIDATED.export).read()
-    cache, spellings = together(
+    cache, named = together(
         spark,
         lambda: refresh_cache(workspace, seed_cache, responses),
-        lambda: materialize(consolidated.select(*FACILITY_SPELLING)),
+        lambda: materialize(consolidated.select(*source_order(consolidated), *FACILITY_SPELLING)),
     )
-    queries = geocoding.address_queries(spellings, states)
+    queries = geocoding.address_queries(named, states)
     locations, _ = together(
         spark,
         lambda: workspace.table(LOCATIONS).replace(geocoding.resolve_locations(queries, cache)),
         lambda: workspace.table(PENDING).replace(geocoding.pending_queries(queries, cache)),
     )
 
-    located = geocoding.attach_coordinates(spellings, locations)
+    located = geocoding.attach_coordinates(named, locations)
     audit, _ = together(
         spark,
-        lambda: report(workspace, "geocode_audit", geocoding.audit(spellings, locations, located)),
+        lambda: report(workspace, "geocode_audit", geocoding.audit(named, locations, located)),
         lambda: report(workspace, "geocode_failures", geocoding.failures(locations)),
     )
     require_same_count("adding coordinates", *audit.select("rows_before", "rows_after").first())
 
-    published = publish_snapshot(workspace, geocoding.attach_coordinates(consolidated, locations))
+    spellings = named.select(*FACILITY_SPELLING)
+    published = publish_snapshot(
+        workspace, geocoding.attach_coordinates(consolidated, locations, spellings)
+    )
     geocoded = published[outputs.CONSOLIDATED.table]
     together(
         spark,

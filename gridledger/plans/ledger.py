@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridledger.columns import FACILITY_SPELLING
 from gridledger.operators import cleaning, gazetteer, geocoding, indicators, matching, panel
 from gridledger.periods import DEFAULT_YEARS, YearRange
 from gridledger.sources.tables import read_table
@@ -98,4 +99,9 @@ class Ledger:
     @cached_property
     def located_links(self) -> DataFrame:
         """Clean facility rows with their station link and their coordinates."""
-        return geocoding.attach_coordinates(self.links, self.locations)
+        return self.with_coordinates(self.links)
+
+    def with_coordinates(self, facility_years: DataFrame) -> DataFrame:
+        """Add coordinates to any of the datasets that have one row per clean facility row."""
+        spellings = self.facilities.select(*FACILITY_SPELLING)
+        return geocoding.attach_coordinates(facility_years, self.locations, spellings)

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from gridledger.functions.text import empty_as_null
-from gridledger.operators.geocoding import attach_coordinates
 from gridledger.plans import outputs
 from gridledger.plans.ledger import Ledger
 from gridledger.primitives.concurrency import for_each
@@ -66,7 +65,7 @@ def export_for_staging(workspace: Workspace, ledger: Ledger) -> None:
         measures=ledger.measures,
         coverage=ledger.coverage,
         state_years=ledger.state_years,
-        located_links=attach_coordinates(ledger.consolidated, ledger.locations),
+        located_links=ledger.with_coordinates(ledger.consolidated),
     )
     for_each(
         workspace.spark,

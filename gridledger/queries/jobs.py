@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.functions.text import empty_as_null
 from gridledger.operators import views
-from gridledger.operators.geocoding import attach_coordinates
 from gridledger.operators.profiles import column_profiles
 from gridledger.plans import geocoding, integration, outputs, staging, warehouse
 from gridledger.plans.full_run import RunInputs, run_all
@@ -48,7 +47,7 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = Ledger(spark, data_dir)
     workspace = _integrated(ledger)
     consolidated = workspace.integrated.read(outputs.CONSOLIDATED.table)
-    geocoding.publish_snapshot(workspace, attach_coordinates(consolidated, ledger.locations))
+    geocoding.publish_snapshot(workspace, ledger.with_coordinates(consolidated))
     return geocoding.snapshot_differences(workspace)
 
 

@@ -6,6 +6,7 @@ from itertools import combinations
 
 from gridledger.columns import MWH
 from gridledger.operators import matching
+from gridledger.operators.geocoding import attach_coordinates
 from gridledger.operators.identity import resolve_sites
 from gridledger.queries.matching import facility_identity_resolution
 from tests import builders
@@ -30,7 +31,7 @@ def resolved(spark, lines, points=()):
     locations = builders.frame(
         spark, "facility_name string, state string, latitude double, longitude double", points
     )
-    assigned = rows_of(resolve_sites(links, locations), "report_id", "site_id")
+    assigned = rows_of(resolve_sites(attach_coordinates(links, locations)), "report_id", "site_id")
     assert [report_id for report_id, _ in assigned] == list(range(1, len(lines) + 1))
     return [(line["important_notes"], site) for line, (_, site) in zip(lines, assigned)]
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.operators import geocoding, matching
+from gridledger.primitives import salting
 from gridledger.primitives.joins import lookup
 from gridledger.queries.catalog import all_queries
 from tests import builders
+from tests.support import assert_same_table, expected_rows
 
 LAZY_QUERIES = [
     "integrated_state_year", "match_cascade", "match_tier_candidates", "match_review_sample",
@@ -40,6 +42,7 @@ def skewed_rows(spark, configure):
     })
     name = F.when(F.col("id") % 3 == 0, "Alder Solar Farm").otherwise(F.col("id").cast("string"))
     return spark.range(60_000, numPartitions=8).select(
+        F.col("id").alias("report_id"),
         F.sha2(F.col("id").cast("string"), 256).alias("important_notes"),
         name.alias("facility_name"),
         F.lit("NSW").alias("state"),
@@ -48,6 +51,14 @@ def skewed_rows(spark, configure):
     )
 
 
+@pytest.fixture
+def always_salted(monkeypatch):
+    """Treat any input as large, and any key with more than a few rows as hot."""
+    monkeypatch.setattr(salting, "MIN_INPUT_BYTES", 0)
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(salting, "MAX_HOT_KEYS", 40)
+
+
 @pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_no_cross_join_no_python_and_no_single_task(spark, data_dir, name):
     plan = plan_of(all_queries()[name](spark, data_dir))
@@ -83,3 +94,24 @@ def test_adding_coordinates_splits_a_hot_name(skewed_rows):
     point = {"latitude": F.lit(-30.0), "longitude": F.lit(150.0)}
     locations = geocoding.distinct_facilities(skewed_rows).withColumns(point)
     assert "skew=true" in plan_after_running(geocoding.attach_coordinates(skewed_rows, locations))
+
+
+def test_salting_balances_a_hot_name_without_adaptive_execution(
+    spark, skewed_rows, configure, always_salted
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    index = matching.station_index(builders.stations(spark, {}))
+    tasks = matching.link_facilities(skewed_rows, index).groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("rows"), F.count_if("facility_match_found").alias("found")
+    )
+    largest, rows, found = tasks.agg(F.max("rows"), F.sum("rows"), F.sum("found")).first()
+    assert (rows, found) == (60_000, 20_000)
+    assert largest < 1.5 * 60_000 / 48
+
+
+@pytest.mark.parametrize("name", [
+    "match_tier_candidates", "geocode_matched_name_first", "facility_quality_flags",
+    "vw_facility_emissions_map", "top_emitters", "stream_match_facilities",
+])
+def test_salting_changes_no_result(spark, data_dir, always_salted, name):
+    assert_same_table(all_queries()[name](spark, data_dir).toArrow(), expected_rows(data_dir, name))
