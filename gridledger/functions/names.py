@@ -12,6 +12,7 @@ All three are null for a null name and may be empty otherwise.
 """
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,12 +39,13 @@ _LEGAL_WORD = f"(?<!{_WORD_CHARACTER}){_any_of(LEGAL_WORDS)}(?!{_WORD_CHARACTER}
 _SUFFIX_OR_LEGAL_WORD = f"(?=[-{_LEGAL_INITIALS}])(?:{_FUEL_SUFFIX}|{_LEGAL_WORD})"
 
 # Any run of other characters than ASCII letters and digits, unless it is one space already.
-_SEPARATOR = "[^a-z0-9](?:[^a-z0-9]++|(?<! ))"
+_SEPARATOR = r"\P{Alnum}(?:\P{Alnum}++|(?<! ))"
 
 
-def _spelled_out(name: ColumnOrName) -> Column:
-    """Fold a name and expand its two common abbreviations, ``&`` and ``Mt``."""
-    return F.regexp_replace(F.replace(fold(name), F.lit("&"), F.lit(" and ")), _MOUNT, "mount")
+def _spelled_out(lower_case: Column) -> Column:
+    """Expand the two common abbreviations, ``&`` and ``mt``. Few names need the pattern."""
+    text = F.replace(lower_case, F.lit("&"), F.lit(" and "))
+    return F.when(text.contains("mt"), F.regexp_replace(text, _MOUNT, "mount")).otherwise(text)
 
 
 def _tokens(text: Column) -> Column:
@@ -59,12 +61,12 @@ def _without(tokens: ColumnOrName, words: Iterable[str]) -> Column:
 
 def name_key(name: ColumnOrName) -> Column:
     """Normalise case, punctuation and abbreviations, keeping every word."""
-    return _tokens(_spelled_out(name))
+    return _tokens(_spelled_out(F.lower(name)))
 
 
 def name_canonical(name: ColumnOrName) -> Column:
     """Normalise as :func:`name_key` does, without fuel suffixes, states and legal words."""
-    stem = F.regexp_replace(_spelled_out(name), _SUFFIX_OR_LEGAL_WORD, "")
+    stem = F.regexp_replace(_spelled_out(fold(name)), _SUFFIX_OR_LEGAL_WORD, "")
     return _without(_tokens(stem), STATE_WORDS)
 
 
@@ -73,11 +75,12 @@ def core_of(canonical: ColumnOrName) -> Column:
     return _without(canonical, GENERIC_WORDS + LEGAL_WORDS)
 
 
-def name_keys(name: str) -> list[Column]:
+@cache
+def name_keys(name: str) -> tuple[Column, Column, Column]:
     """Derive ``<name>_key``, ``<name>_canonical`` and ``<name>_core`` from a name column."""
     canonical = name_canonical(name)
-    return [
+    return (
         name_key(name).alias(f"{name}_key"),
         canonical.alias(f"{name}_canonical"),
         core_of(canonical).alias(f"{name}_core"),
-    ]
+    )

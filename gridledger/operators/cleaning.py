@@ -5,6 +5,7 @@ such as ids and arrival times, pass through in front of the others.
 """
 
 from collections.abc import Collection
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from gridledger.columns import (
     source_order,
     year_column,
 )
+from gridledger.functions import ColumnOrName
 from gridledger.functions.dates import parse_day_first_date
 from gridledger.functions.fuels import fuel_family
 from gridledger.functions.names import name_keys
@@ -45,9 +47,13 @@ def number_facility_lines(lines: DataFrame) -> DataFrame:
 
 def clean_facilities(lines: DataFrame) -> DataFrame:
     """Give facility lines their period, numeric quantities, name keys and fuel family."""
-    return lines.select(
-        *_other_columns(lines, ("source_file", "reporting_year_start", *FACILITY_CELLS)),
-        "source_file",
+    others = _other_columns(lines, ("source_file", "reporting_year_start", *FACILITY_CELLS))
+    return lines.select(*others, "source_file", *_facility_columns())
+
+
+@cache
+def _facility_columns() -> tuple[ColumnOrName, ...]:
+    return (
         *period_columns(F.col("reporting_year_start")),
         "reporting_entity",
         "facility_name",
@@ -66,9 +72,15 @@ def clean_facilities(lines: DataFrame) -> DataFrame:
 
 def clean_stations(lines: DataFrame) -> DataFrame:
     """Give register lines numeric capacities, a start date, name keys and a fuel family."""
+    others = _other_columns(lines, (*STATION_CELLS, "source_file"))
+    origin = [name for name in lines.columns if name == "source_file"]
+    return lines.select(*others, *_station_columns(), *origin)
+
+
+@cache
+def _station_columns() -> tuple[ColumnOrName, ...]:
     start_date = parse_day_first_date("accreditation_start_date")
-    return lines.select(
-        *_other_columns(lines, (*STATION_CELLS, "source_file")),
+    return (
         "accreditation_code",
         "power_station_name",
         *name_keys("power_station_name"),
@@ -82,7 +94,6 @@ def clean_stations(lines: DataFrame) -> DataFrame:
         trim("suspension_status").alias("suspension_status"),
         parse_quantity("baseline_mwh").alias("baseline_mwh"),
         "station_comment",
-        *[name for name in lines.columns if name == "source_file"],
     )
 
 

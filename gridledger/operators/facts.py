@@ -28,6 +28,9 @@ NATURAL_KEYS = {
 
 _MATCHED_CODE = "matched_accreditation_code"
 
+# All that the bridge and the location fact read of a geocoded row.
+LOCATED_LINK = (*FACILITY_KEY, *OUTCOME, _MATCHED_CODE, *POINT)
+
 
 def id_column(dimension: DataFrame) -> str:
     """Name a dimension's surrogate id, which is its first column."""

@@ -9,6 +9,7 @@ from gridledger.operators import matching
 from gridledger.operators.indicators import STATE_YEAR, pivot_measures
 from gridledger.periods import DEFAULT_YEARS, YearRange, period_columns
 from gridledger.primitives.joins import lookup
+from gridledger.storage.scratch import materialize
 
 STATE_PERIOD = ("state", "reporting_year_start")
 SUMMED_QUANTITIES = (MWH, GJ, SCOPE_1, SCOPE_2, EMISSIONS)
@@ -93,7 +94,9 @@ def consolidated_facility_year(
 ) -> DataFrame:
     """Give every facility row its station link and the indicators of its state and year."""
     links = matching.link_facilities(facilities, matching.station_index(stations))
-    return lookup(links, pivot_measures(measures), STATE_YEAR).select(
+    # Once stored, the few indicator rows are known to be few, which spares the links a shuffle.
+    indicators = materialize(pivot_measures(measures))
+    return lookup(links, indicators, STATE_YEAR).select(
         *facilities.columns,
         *matching.CANDIDATE_COLUMNS,
         *matching.MATCHED_COLUMNS,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridledger.columns import FACILITY_SPELLING
 from gridledger.operators import cleaning, gazetteer, geocoding, indicators, matching, panel
 from gridledger.periods import DEFAULT_YEARS, YearRange
+from gridledger.primitives.tasks import spread
 from gridledger.sources.tables import read_table
 
 
@@ -67,7 +68,8 @@ class Ledger:
     @cached_property
     def station_index(self) -> DataFrame:
         """The preferred station under each matching key."""
-        return matching.station_index(self.stations)
+        lines = spread(self.raw("station_register"), "register_id")
+        return matching.station_index(cleaning.clean_stations(lines))
 
     @cached_property
     def links(self) -> DataFrame:

@@ -1,13 +1,15 @@
 """The six processed CSV exports that the warehouse is built from, as typed views."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from gridledger.functions.text import empty_as_null
+from gridledger.operators.facts import LOCATED_LINK
 from gridledger.plans import outputs
 from gridledger.plans.ledger import Ledger
 from gridledger.primitives.concurrency import for_each
+from gridledger.storage.scratch import materialize
 from gridledger.storage.workspace import Workspace
 
 # The export behind each field of StagedData.
@@ -43,6 +45,16 @@ class StagedData:
         """The geocoded rows carry their station links."""
         return self.located_links
 
+    def parsed_once(self) -> "StagedData":
+        """Copy what is needed of the large views to Parquet, since several tables read each."""
+        large = {
+            "facilities": self.facilities,
+            "stations": self.stations,
+            "located_links": self.located_links.select(*LOCATED_LINK),
+        }
+        spark = self.facilities.sparkSession
+        return replace(self, **for_each(spark, large, lambda field: materialize(large[field])))
+
 
 def stage_exports(workspace: Workspace) -> StagedData:
     """Expose each export as the view ``stg_<name>``, in which empty text is null.

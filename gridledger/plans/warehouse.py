@@ -98,7 +98,7 @@ def _define_view(database: Database, name: str) -> DataFrame:
 
 def run_warehouse(workspace: Workspace) -> DataFrame:
     """Build all tables and views from the processed exports. Return the tables' row counts."""
-    star = StarSchema(workspace.spark, stage_exports(workspace), workspace.warehouse)
+    star = StarSchema(workspace.spark, stage_exports(workspace).parsed_once(), workspace.warehouse)
     tables = star.tables(*TABLES)
     for name in views.VIEWS:
         _define_view(workspace.warehouse, name)

@@ -21,7 +21,7 @@ def candidate_pairs(
     """Pair the rows that agree in the ``block`` columns. A pair may repeat.
 
     The other columns come back prefixed with ``left_`` and ``right_``. ``refine`` sorts the rows of
-    a side into finer blocks, and each row's ``cost`` says how many rows that makes of it. A block
+    a side into finer blocks, and each row's ``cost`` says how many pairs that is worth. A block
     is paired as it is only while that is cheaper than refining it, so its pairs stay proportional
     to its rows. Finer blocks that are still large hold rows that really are alike, and their
     pairs are spread over many tasks.
@@ -35,7 +35,7 @@ def candidate_pairs(
 
     quiet = [lookup(side, crowded, block, "anti") for side in sides]
     finer = [materialize(refine(lookup(side, crowded, block, "semi"))) for side in sides]
-    return _pairs(*quiet, block).unionByName(_tiled_pairs(*finer, block))
+    return stack([_pairs(*quiet, block), _tiled_pairs(*finer, block)])
 
 
 def _block_sizes(left: DataFrame, right: DataFrame, block: Sequence[str], *sums: str) -> DataFrame:
@@ -58,14 +58,15 @@ def _tiled_pairs(left: DataFrame, right: DataFrame, block: Sequence[str]) -> Dat
     Adaptive execution splits by input size and would miss a block that is small on the way in and
     huge on the way out.
     """
-    grids = _block_sizes(left, right, block).dropna(subset=["left_rows", "right_rows"]).select(
+    grids = _block_sizes(left, right, block).select(
         *block,
         F.ceil(F.col("left_rows") / _TILE_SIDE).alias("tile_x"),
         F.ceil(F.col("right_rows") / _TILE_SIDE).alias("tile_y"),
     )
+    grids = materialize(grids.where(F.col("tile_x") * F.col("tile_y") > 1))
 
     def in_tiles(side: DataFrame, own: str, across: str) -> DataFrame:
-        return lookup(side, grids, block, "inner").select(
+        return lookup(side, grids, block).fillna(1, [own, across]).select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), own).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias(across),

@@ -51,15 +51,17 @@ def number_in_blocks(frame: DataFrame, block: Sequence[str], position: str, name
 
     Only the block sizes are sorted and stored, while the rows are shuffled once, which suits wide
     and large tables better than :func:`number_rows`. Each block must be small enough for one task,
-    and none of the columns may be null.
+    and none of the columns may be null. Steps that do not use the number skip the shuffle.
     """
     sizes = _sorted_slices(frame.groupBy(*block).count(), block)
     size = F.col("count")
     in_slice = F.sum(size).over(Window.partitionBy("_slice").orderBy("_place")) - size
     starts = sizes.select(*block, (_total_before_slice(sizes, size) + in_slice).alias("_before"))
 
+    # Spark prunes an unused join only if it is a left join to keys that it knows to be unique.
+    starts = starts.dropDuplicates(list(block))
     in_block = F.row_number().over(Window.partitionBy(*block).orderBy(position))
-    numbered = frame.withColumn(name, in_block).join(starts, list(block))
+    numbered = frame.withColumn(name, in_block).join(starts, list(block), "left")
     return numbered.select((F.col("_before") + F.col(name)).alias(name), *frame.columns)
 
 

@@ -1,13 +1,13 @@
-"""A self-join on the Jaccard similarity of trigram sets.
+"""An exact self-join on the Jaccard similarity of trigram sets.
 
 With trigrams ordered from rare to common, two similar texts share one of their first few (prefix
 filtering: Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Those
-rare trigrams are the blocks, and they lose no pair. Only where even a rare trigram is crowded is
-its block divided by MinHash bands, which keeps a pair at the threshold with 99.5% probability and
-closer pairs almost surely. Every candidate is then measured exactly on its whole text.
+rare trigrams are the blocks. Similar texts also share three of a slightly longer prefix (Wang et
+al., "Can We Beat the Prefix Filtering?", 2012), so where even a rare trigram is crowded, its block
+is divided by two more. Neither step loses a pair, and every candidate is measured on its whole
+text.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from gridledger.functions.text import trigrams
 from gridledger.primitives.blocking import candidate_pairs
 from gridledger.primitives.joins import lookup
+from gridledger.primitives.tasks import spread
 from gridledger.storage.scratch import materialize
 
-_HASHES_PER_BAND = 5
-_MISS_PROBABILITY = 0.005
+# Shuffling one more row takes about as long as dismissing this many pairs.
+_PAIRS_PER_ROW = 16
+
+# These follow every text's trigrams, so that even the shortest similar texts have three in common.
+_END_MARKS = (-1, -2)
 
 # Keeps a product such as 0.7 * 10 from being rounded up past its exact value.
 _ROUNDING_SLACK = 1e-9
@@ -36,17 +40,16 @@ def similar_text_pairs(
     if not 0 < threshold < 1:
         raise ValueError(f"the similarity threshold must lie between 0 and 1, not {threshold}")
     texts = materialize(frame.select(*group, F.col(text).alias("text")).distinct())
-    sets = _with_rare_trigrams_first(texts)
+    sets = _with_rare_trigrams_first(spread(texts, "text"))
 
     # A pair shares this part of its two sizes added up. Its smaller set, kept on the right,
     # therefore shares more of its own trigrams than the larger one, and needs fewer blocks.
     part_of_both = threshold / (1 + threshold)
-    bands = math.ceil(math.log(_MISS_PROBABILITY, 1 - threshold**_HASHES_PER_BAND))
     pairs = candidate_pairs(
-        _rare_trigram_blocks(sets, threshold, bands),
-        _rare_trigram_blocks(sets, 2 * part_of_both, bands),
+        _rare_trigram_blocks(sets, threshold),
+        _rare_trigram_blocks(sets, 2 * part_of_both),
         [*group, "block"],
-        lambda crowd: _band_blocks(crowd, bands),
+        _triple_blocks,
     )
 
     needed = F.col("sizes") * part_of_both - _ROUNDING_SLACK
@@ -88,29 +91,31 @@ def _with_rare_trigrams_first(texts: DataFrame) -> DataFrame:
     ))
 
 
-def _rare_trigram_blocks(sets: DataFrame, shared_part: float, bands: int) -> DataFrame:
-    """Block texts by each trigram that can be the first they share with a partner."""
-    size = F.col("size")
+def _rare_trigram_blocks(sets: DataFrame, shared_part: float) -> DataFrame:
+    """Block texts by each trigram that can be the first they share with a partner.
+
+    ``later`` lists the trigrams that can then be the second and the third.
+    """
+    size, missed = F.col("size"), F.col("missed")
     can_miss = size - F.ceil(size * shared_part - _ROUNDING_SLACK).cast("int")
-    rarest = F.posexplode(F.slice("trigrams", 1, can_miss + 1)).alias("missed", "trigram")
+    rarest = F.posexplode(F.slice("trigrams", 1, can_miss + 1)).alias("missed", "block")
+    choices = can_miss - missed + 2
     return sets.withColumn("size", F.size("trigrams")).select("*", rarest).select(
         *sets.drop("trigrams").columns,
         size,
-        (size - F.col("missed")).alias("remaining"),
-        F.col("trigram").alias("block"),
-        F.lit(bands * _HASHES_PER_BAND).alias("cost"),
+        (size - missed).alias("remaining"),
+        "block",
+        F.slice(F.concat("trigrams", F.lit(list(_END_MARKS))), missed + 2, choices).alias("later"),
+        (choices / 2 * (choices - 1) * _PAIRS_PER_ROW).alias("cost"),
     )
 
 
-def _band_blocks(crowd: DataFrame, bands: int) -> DataFrame:
-    """Divide blocks by MinHash bands, hashing each text once however many blocks it is in."""
-    hashed = (
-        crowd.select("text")
-        .distinct()
-        .withColumn("trigram", F.explode(trigrams("text")))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+def _triple_blocks(crowd: DataFrame) -> DataFrame:
+    """Divide blocks by every choice of a second and a third shared trigram."""
+    after_second = F.slice("later", F.col("skipped") + 2, F.size("later"))
+    return (
+        crowd.select("*", F.posexplode("later").alias("skipped", "second"))
+        .withColumn("third", F.explode(after_second))
+        .withColumn("block", F.xxhash64("block", "second", "third"))
+        .drop("later", "skipped", "second", "third")
     )
-    lowest = [F.min(F.xxhash64("band", F.lit(seed), "trigram")) for seed in range(_HASHES_PER_BAND)]
-    signatures = hashed.groupBy("text", "band").agg(F.xxhash64(*lowest).alias("signature"))
-    signed = crowd.join(signatures, "text")
-    return signed.withColumn("block", F.xxhash64("block", "signature")).select(*crowd.columns)

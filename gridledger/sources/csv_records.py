@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
 _RECORD = rf"(?![\r\n]|\z){_CELL}(?:,{_CELL})*+"
-_ALL_QUOTES_CLOSED = rf"\A{_CELL}(?:[,\r\n]{_CELL})*+\z"
 _QUOTED_CELL = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
 
+# A file above this size is cut into pieces of so many records, and other tasks split those.
+LARGE_FILE_BYTES = 1 << 20
+RECORDS_PER_PIECE = 1000
+
 # Windows-1252 differs from Latin-1 only in bytes 80 to 9F, five of which it leaves undefined.
 _CP1252 = {chr(byte): bytes([byte]).decode("cp1252", "ignore") for byte in range(0x80, 0xA0)}
 _CP1252_DEFINED = {latin: windows for latin, windows in _CP1252.items() if windows}
@@ -50,23 +53,38 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
 
 
+def _pieces(files: DataFrame) -> DataFrame:
+    """Replace ``file_bytes`` by the ``encoding`` and by each numbered ``piece`` of whole records.
+
+    Pieces follow each other without gaps, so they stop short of the end if a quote is left open.
+    """
+    content, text = F.col("file_bytes"), F.col("text")
+    piece = rf"\G[\r\n]*+(?:{_RECORD}(?:[\r\n]++|\z)){{1,{RECORDS_PER_PIECE}}}+"
+    is_whole = F.array_join("pieces", "") == text
+    each_piece = F.posexplode_outer(F.when(is_whole, F.col("pieces"))).alias("piece_no", "piece")
+    return (
+        files.withColumn("encoding", detect_encoding(content))
+        .withColumn("text", decode(content, F.col("encoding")))
+        .withColumn("pieces", F.regexp_extract_all(text, F.lit(piece), 0))
+        .select(*files.drop("file_bytes").columns, "encoding", each_piece)
+    )
+
+
 def csv_records(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by the ``encoding``, ``row_no`` and ``cells`` of each record.
 
     Empty lines are not records, and a file that ends inside quotes was cut short and has none.
-    A file without records keeps one row, in which ``row_no`` and ``cells`` are null.
+    A file without records keeps one row, in which ``row_no`` and ``cells`` are null. Only large
+    files are shuffled.
     """
-    kept = [name for name in files.columns if name != "file_bytes"]
-    content, text = F.col("file_bytes"), F.col("text")
-    decoded = files.withColumn("encoding", detect_encoding(content)).select(
-        *kept, "encoding", decode(content, F.col("encoding")).alias("text")
-    )
-    records = F.when(text.rlike(_ALL_QUOTES_CLOSED), F.regexp_extract_all(text, F.lit(_RECORD), 0))
+    is_large = F.length("file_bytes") > LARGE_FILE_BYTES
+    dealt_out = _pieces(files.where(is_large)).repartition("file_id", "piece_no")
+    pieces = _pieces(files.where(~is_large)).union(dealt_out)
+
+    records = F.regexp_extract_all("piece", F.lit(_RECORD), 0)
     cells = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    each_record = F.posexplode_outer(records).alias("index", "record")
-    return decoded.select(*kept, "encoding", each_record).select(
-        *kept,
-        "encoding",
-        (F.col("index") + 1).alias("row_no"),
+    return pieces.select("*", F.posexplode_outer(records).alias("index", "record")).select(
+        *pieces.drop("piece_no", "piece").columns,
+        (F.col("piece_no") * RECORDS_PER_PIECE + F.col("index") + 1).alias("row_no"),
         F.transform(cells, _unquote).alias("cells"),
     )

@@ -2,7 +2,11 @@
 
 import itertools
 
+import pytest
+from pyspark.sql import functions as F
+
 from gridledger.queries import files as queries
+from gridledger.sources import csv_records
 from gridledger.sources.records import one_row_per_cell, scan_csv_files, scan_workbooks
 from tests.builders import raw, sheet_of, workbook
 from tests.plain_files import plain_files, read_csv
@@ -19,7 +23,11 @@ def workbook_cells(spark, *contents):
     return rows_of(one_row_per_cell(scan_workbooks(raw(spark, "source_files", *rows))))
 
 
-def test_every_short_csv_text_is_split_as_the_standard_library_does(spark):
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_every_short_csv_text_is_split_as_the_standard_library_does(spark, monkeypatch, in_pieces):
+    if in_pieces:
+        monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 3)
+        monkeypatch.setattr(csv_records, "RECORDS_PER_PIECE", 2)
     contents = [
         bytes(characters)
         for length in range(7)
@@ -62,6 +70,17 @@ def test_huge_cells_and_many_records_are_read_whole(spark):
     assert cells.where("row_no = 1").first()["cell"] == note
 
 
+def test_the_records_of_a_large_file_go_to_many_tasks(spark, many_partitions):
+    content = "".join(f"{number:030}\n" for number in range(1, 60_001)).encode()
+    cells = csv_cells(spark, content, content + b'"cut short')
+    tasks = cells.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("rows"), F.count_if(F.expr("int(cell) = row_no")).alias("in_place")
+    )
+    largest, rows, in_place = tasks.agg(F.max("rows"), F.sum("rows"), F.sum("in_place")).first()
+    assert rows == in_place == 60_000
+    assert largest < rows / 3
+
+
 def test_workbook_cells_keep_their_place_and_stored_text(spark):
     strings = (
         "<si><t> padded </t></si>"

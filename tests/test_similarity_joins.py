@@ -7,6 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from gridledger.primitives import trigram_similarity
 from gridledger.primitives.blocking import candidate_pairs
 from gridledger.primitives.edit_distance import edit_distance_join
 from gridledger.primitives.trigram_similarity import similar_text_pairs
@@ -70,6 +71,14 @@ def test_edit_distance_stays_exact_when_blocks_are_crowded(spark):
     assert found == expected
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.7])
+def test_dividing_every_block_loses_no_pair_of_short_texts(spark, monkeypatch, threshold):
+    monkeypatch.setattr(trigram_similarity, "_PAIRS_PER_ROW", 0)
+    texts = ["".join(bits) for length in range(8) for bits in product("ab", repeat=length)]
+    found, expected = similar_pairs(spark, texts, threshold)
+    assert found == expected
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
 def test_trigram_similarity_finds_every_pair(spark, threshold):
     rng = random.Random(5)
@@ -80,12 +89,12 @@ def test_trigram_similarity_finds_every_pair(spark, threshold):
     assert found == expected
 
 
-def test_trigram_similarity_misses_little_when_blocks_are_crowded(spark):
+def test_trigram_similarity_stays_exact_when_blocks_are_crowded(spark):
     rng = random.Random(6)
     texts = ["".join(rng.choices("abc", k=14)) for _ in range(2500)]
     found, expected = similar_pairs(spark, texts, 0.7)
-    assert set(found) <= set(expected)
-    assert len(set(found)) == len(found) >= 0.98 * len(expected) > 1000
+    assert len(expected) > 1000
+    assert found == expected
 
 
 def test_a_crowded_block_is_refined_instead_of_paired(spark):
