@@ -1,4 +1,4 @@
-"""Reading dates from text."""
+"""Dates from text and from timestamps."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from gridledger.functions.text import trim
 _DAY_FIRST = r"\A(\d{1,2})([/-])(\d{1,2})\2(?!0000)(\d{4})\z"
 _YEAR_FIRST = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
+_SECONDS_PER_DAY = 86_400
+
 
 def parse_day_first_date(text: ColumnOrName) -> Column:
     """Read ``3/04/2015``, ``3-4-2015`` or ``2015-04-03`` as 3 April 2015.
@@ -19,3 +21,9 @@ def parse_day_first_date(text: ColumnOrName) -> Column:
     trimmed = trim(text)
     year_first = F.regexp_replace(trimmed, _DAY_FIRST, "$4-$3-$1")
     return F.when(trimmed.rlike(f"{_DAY_FIRST}|{_YEAR_FIRST}"), year_first.try_cast("date"))
+
+
+def utc_month(moment: ColumnOrName) -> Column:
+    """The first day of a moment's month in UTC, whatever the session's time zone."""
+    day = F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int")
+    return F.trunc(F.date_from_unix_date(day), "month")

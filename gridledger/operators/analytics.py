@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from gridledger.columns import EMISSIONS, FACILITY_KEY, MWH
 from gridledger.functions.numbers import total, totals
 from gridledger.functions.text import has_text
+from gridledger.operators.restatements import is_keyed
+from gridledger.periods import DEFAULT_YEARS, YearRange
 from gridledger.primitives.grouping import with_subtotals
 from gridledger.primitives.joins import lookup
 from gridledger.primitives.ordering import running_totals
@@ -145,3 +147,40 @@ def emissions_change_causes(facilities: DataFrame) -> DataFrame:
         (F.col("after_mix") - F.col("after_output")).alias("fuel_mix_effect"),
         (tonnes - F.col("after_mix")).alias("intensity_effect"),
     )
+
+
+def company_emissions_bridge(facilities: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
+    """Lead from each company's emissions in one period to those in the next, in five steps.
+
+    Selling a plant lowers a company's total and nobody's emissions, so the ``like_for_like`` change
+    at facilities that it held in both periods stands apart. Facilities are ``acquired`` or
+    ``divested`` if another company reports them in the other period, and else ``opened`` or
+    ``closed``, which is also how a rename shows. Rows need a name and a company to count.
+    """
+    company, site_year = "reporting_entity_key", [*FACILITY_KEY, _YEAR]
+    year, tonnes = F.col(_YEAR), F.coalesce(EMISSIONS, F.lit(0.0))
+    lines = where_computed(facilities.select(company, *site_year, EMISSIONS), is_keyed())
+    holdings = (
+        lines.withColumn("age", F.explode(F.lit([0, 1])))
+        .withColumn(_YEAR, year + F.col("age"))
+        .where(year.between(years.start_year + 2, years.end_year))
+        .groupBy(company, *site_year)
+        .agg(
+            F.sum(F.when(F.col("age") == 0, tonnes)).alias("now"),
+            F.sum(F.when(F.col("age") == 1, tonnes)).alias("before"),
+        )
+    )
+    sites = holdings.groupBy(*site_year).agg(
+        (F.count("before") == 0).alias("is_new"), (F.count("now") == 0).alias("is_gone")
+    )
+
+    now, before, is_new, is_gone = map(F.col, ("now", "before", "is_new", "is_gone"))
+    return lookup(holdings, sites, site_year).groupBy(company, _YEAR).agg(
+        total(before).alias("previous_emissions"),
+        total(now - before).alias("like_for_like"),
+        total(F.when(before.isNull() & ~is_new, now)).alias("acquired"),
+        total(F.when(now.isNull() & ~is_gone, -before)).alias("divested"),
+        total(F.when(is_new, now)).alias("opened"),
+        total(F.when(is_gone, -before)).alias("closed"),
+        total(now).alias(EMISSIONS),
+    )

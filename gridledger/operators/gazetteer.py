@@ -70,6 +70,16 @@ def new_entries(cache: DataFrame, responses: DataFrame) -> DataFrame:
     return unknown.select("query_text", "best.*", "cached_at", F.lit(True).alias("is_new"))
 
 
+def unanswered(cache: DataFrame, responses: DataFrame) -> DataFrame:
+    """The uncached addresses whose calls all failed, which a merge would remember as misses."""
+    calls = responses.dropna(subset="query_text").groupBy("query_text").agg(
+        F.count_distinct("response_id").alias("failed_calls"),
+        F.max("requested_at").alias("last_failed_at"),
+        F.count_if(F.col("http_status") == 200).alias("answers"),
+    )
+    return calls.where(F.col("answers") == 0).drop("answers").join(cache, "query_text", "anti")
+
+
 def carried_over(cache: DataFrame) -> DataFrame:
     """Mark the entries of an earlier cache as not coming from the response log."""
     return cache.withColumn("is_new", F.lit(False))

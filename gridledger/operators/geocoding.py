@@ -45,20 +45,42 @@ def pending_queries(queries: DataFrame, cache: DataFrame) -> DataFrame:
     )
 
 
+def retry_queue(queries: DataFrame, gazetteer: DataFrame, unanswered: DataFrame) -> DataFrame:
+    """List the addresses whose calls all failed and whose answer could still improve a location."""
+    answered = lookup(gazetteer, unanswered, ["query_text"], "anti")
+    return pending_queries(queries, answered).join(unanswered, "query_text")
+
+
 def _hits(gazetteer: DataFrame) -> DataFrame:
     return gazetteer.where(F.isnotnull("latitude")).select("query_text", "provider", *POINT)
 
 
+def _best_answers(answered: DataFrame, is_usable: Column, *aggregates: Column) -> DataFrame:
+    rank = F.when(is_usable, F.col("query_rank"))
+    best = F.min_by(F.struct("query_rank", "provider", *POINT), rank).alias("best")
+    resolved = answered.groupBy(*FACILITY_SPELLING).agg(best, *aggregates)
+    others = resolved.drop(*FACILITY_SPELLING, "best").columns
+    return resolved.select(*FACILITY_SPELLING, "best.*", *others)
+
+
 def resolve_locations(queries: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Give each facility the answer to its best-ranked address that has one, or else nulls.
 
     The rank of the address decides, whichever provider answered it.
     """
-    answered = lookup(queries, _hits(gazetteer), ["query_text"])
-    rank_of_hit = F.when(F.isnotnull("latitude"), F.col("query_rank"))
-    best = F.min_by(F.struct("query_rank", "provider", *POINT), rank_of_hit)
-    resolved = answered.groupBy(*FACILITY_SPELLING).agg(best.alias("best"))
-    return resolved.select(*FACILITY_SPELLING, "best.*")
+    return _best_answers(lookup(queries, _hits(gazetteer), ["query_text"]), F.isnotnull("latitude"))
+
+
+def resolve_within_state(queries: DataFrame, gazetteer: DataFrame, states: DataFrame) -> DataFrame:
+    """Resolve as :func:`resolve_locations` does, but go on past answers outside the state's box.
+
+    ``stray_answers`` counts those. A facility of an unknown state takes any answer.
+    """
+    answered = lookup(lookup(queries, _hits(gazetteer), ["query_text"]), states, ["state"])
+    is_hit = F.isnotnull("latitude")
+    is_plausible = F.isnull("min_latitude") | F.coalesce(_in_box(), F.lit(False))
+    strays = F.count_if(is_hit & ~is_plausible).alias("stray_answers")
+    return _best_answers(answered, is_hit & is_plausible, strays)
 
 
 def attach_coordinates(
@@ -123,11 +145,6 @@ def _in_box() -> Column:
     )
 
 
-def inside_own_state(locations: DataFrame, states: DataFrame) -> DataFrame:
-    """Keep the facilities whose point lies in the box of their own state."""
-    return locations.join(states, "state").where(_in_box()).select(*locations.columns)
-
-
 def out_of_state(locations: DataFrame, states: DataFrame) -> DataFrame:
     """Find facilities outside the box of their own state, and list the states they fall in."""
     located = locations.where(F.isnotnull("latitude") & F.isnotnull("longitude"))

@@ -56,6 +56,20 @@ def observations(lines: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFram
     return values.groupBy(*_SERIES, YEAR).agg(first.alias("value"))
 
 
+def revisions(lines: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
+    """List the figures whose latest publication differs from the first, which the panel uses."""
+    values, place = yearly_values(lines.dropna(subset="measure_code"), years), _source_place(lines)
+    figures = values.groupBy(*_SERIES, YEAR).agg(
+        F.count("*").alias("publication_count"),
+        F.min_by("value", place).alias("original_value"),
+        F.max_by("value", place).alias("latest_value"),
+    )
+    change = F.col("latest_value") - F.col("original_value")
+    return figures.where(change != 0).withColumn(
+        "relative_change", F.try_divide(change, F.abs("original_value"))
+    )
+
+
 def fill_gaps(observed: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
     """Complete each series over the year range, interpolating but never extrapolating.
 

@@ -1,11 +1,13 @@
 """Applying the published changes of the station register, and keeping their history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridledger.functions.numbers import parse_quantity
+from gridledger.functions.dates import utc_month
+from gridledger.functions.numbers import parse_quantity, total
 from gridledger.functions.text import fold
 from gridledger.operators.cleaning import clean_stations
+from gridledger.operators.matching import is_unsuspended
 from gridledger.primitives.grouping import last_per_key
 from gridledger.primitives.joins import lookup, stack
 from gridledger.primitives.ordering import number_rows
@@ -120,3 +122,41 @@ def status_history(register: DataFrame, updates: DataFrame) -> DataFrame:
         "valid_from",
         "valid_to",
     )
+
+
+def monthly_capacity(register: DataFrame, updates: DataFrame) -> DataFrame:
+    """Count each state's unsuspended stations and their capacity as the updates took effect.
+
+    The figures hold at the end of the month. A state has a row for every month in which one of
+    these stations was updated, and one with a null month for the published register. Each station
+    is added when a version begins and taken off when it ends, so it is not repeated per month.
+    """
+    month, order = "month_start", [*_CHANGE_ORDER, "register_id"]
+    versions = clean_stations(stack([register, updates]).dropna(subset=CODE)).select(
+        CODE,
+        *order,
+        utc_month("changed_at").alias(month),
+        "state",
+        "installed_capacity",
+        (is_unsuspended() & ~F.coalesce(WITHDRAWN, F.lit(False))).alias("counts"),
+    )
+    successor = F.lead(month).over(Window.partitionBy(CODE).orderBy(month))
+    spans = last_per_key(versions, [CODE, month], order).withColumn("until", successor)
+
+    def step(moment: str, sign: int) -> Column:
+        return F.struct(F.col(moment).alias(month), F.lit(sign).alias("sign"))
+
+    steps = F.array(step(month, 1), F.when(F.isnotnull("until"), step("until", -1)))
+    changes = (
+        spans.where("counts")
+        .select("state", "installed_capacity", F.inline(F.array_compact(steps)))
+        .groupBy("state", month)
+        .agg(
+            F.sum("sign").alias("station_count"),
+            total(F.col("sign") * F.col("installed_capacity")).alias("capacity_mw"),
+        )
+    )
+    so_far = Window.partitionBy("state").orderBy(month)
+    return changes.withColumns(
+        {name: F.sum(name).over(so_far) for name in ("station_count", "capacity_mw")}
+    )

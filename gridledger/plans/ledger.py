@@ -6,7 +6,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.columns import FACILITY_SPELLING
-from gridledger.operators import cleaning, gazetteer, geocoding, indicators, matching, panel
+from gridledger.operators import (
+    cleaning,
+    gazetteer,
+    geocoding,
+    indicators,
+    matching,
+    panel,
+    reviews,
+)
 from gridledger.periods import DEFAULT_YEARS, YearRange
 from gridledger.primitives.tasks import spread
 from gridledger.sources.tables import read_table
@@ -76,6 +84,11 @@ class Ledger:
         """Clean facility rows with their station link."""
         return matching.link_facilities(self.facilities, self.station_index)
 
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        """The manual verdict that stands for each reviewed facility and station."""
+        return reviews.standing_verdicts(self.raw("match_reviews"))
+
     @cached_property
     def consolidated(self) -> DataFrame:
         """Numbered facility rows with their station link and their state's indicators."""
@@ -98,6 +111,12 @@ class Ledger:
         """The coordinates of every distinct facility."""
         return geocoding.resolve_locations(self.address_queries, self.gazetteer)
 
+    @cached_property
+    def locations_within_state(self) -> DataFrame:
+        """The coordinates of every distinct facility, passing over answers outside its state."""
+        states = self.raw("state_codes")
+        return geocoding.resolve_within_state(self.address_queries, self.gazetteer, states)
+
     @cached_property
     def located_links(self) -> DataFrame:
         """Clean facility rows with their station link and their coordinates."""

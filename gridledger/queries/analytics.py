@@ -17,6 +17,11 @@ def entity_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.league_table(Ledger(spark, data_dir).facilities)
 
 
+def entity_emissions_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's yearly change in emissions, with bought and sold facilities set apart."""
+    return analytics.company_emissions_bridge(Ledger(spark, data_dir).facilities)
+
+
 def facility_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's yearly output and emissions against those of the year before."""
     return analytics.year_over_year(Ledger(spark, data_dir).facilities)

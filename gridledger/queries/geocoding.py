@@ -28,6 +28,13 @@ def geocode_pending_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace.temporary(spark).table(PENDING).replace(pending)
 
 
+def geocode_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses to ask again before an outage is remembered as a miss."""
+    ledger = Ledger(spark, data_dir)
+    failed = gazetteer.unanswered(ledger.raw("geocode_cache"), ledger.raw("geocode_responses"))
+    return geocoding.retry_queue(ledger.address_queries, ledger.gazetteer, materialize(failed))
+
+
 def geocode_cache_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cache after the response log has been merged into it, and then merged again."""
     workspace = Workspace.temporary(spark)
@@ -68,6 +75,11 @@ def geocode_out_of_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoding.out_of_state(ledger.locations, ledger.raw("state_codes"))
 
 
+def geocode_within_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct facility's coordinates when answers outside its own state are passed over."""
+    return Ledger(spark, data_dir).locations_within_state
+
+
 def geocode_shared_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that differently named facilities share, which are often not real sites."""
     ledger = Ledger(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.operators import indicators, panel
+from gridledger.operators import indicators, panel, register_changes
 from gridledger.plans.integration import publish_consolidated
 from gridledger.plans.ledger import Ledger
 from gridledger.sources.tables import read_table
@@ -32,6 +32,14 @@ def cumulative_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.cumulative_capacity(Ledger(spark, data_dir).stations)
 
 
+def capacity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's unsuspended stations and capacity at the end of every month with a change."""
+    return register_changes.monthly_capacity(
+        read_table(spark, data_dir, "station_register"),
+        read_table(spark, data_dir, "station_updates"),
+    )
+
+
 def pivot_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight headline indicators side by side for each state and year."""
     return indicators.pivot_measures(Ledger(spark, data_dir).measures)
@@ -42,6 +50,11 @@ def measure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return Ledger(spark, data_dir).coverage
 
 
+def indicator_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicator figures that a later release changed, and by how much."""
+    return indicators.revisions(read_table(spark, data_dir, "state_measures"))
+
+
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.observations(read_table(spark, data_dir, "state_measures"))
 

@@ -3,6 +3,7 @@ WITH spellings AS (
     SELECT facility_name AS raw FROM facility_reports
     UNION SELECT power_station_name FROM station_register
     UNION SELECT power_station_name FROM station_updates
+    UNION SELECT facility_name FROM match_reviews
 ), cut AS (
     SELECT raw,
            regexp_extract_all(replace(lower(trimmed), '&', ' and '), '[\pL\pN_]+\.?|[^\pL\pN_]')

@@ -5,6 +5,7 @@ WITH texts AS (
     UNION SELECT unnest([power_station_name, state, fuel_source_s, accreditation_start_date,
                          suspension_status])
     FROM (FROM station_register UNION ALL BY NAME FROM station_updates)
+    UNION SELECT unnest([facility_name, facility_state]) FROM match_reviews
 )
 SELECT raw, regexp_replace(raw, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS trimmed
 FROM texts

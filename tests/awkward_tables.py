@@ -117,6 +117,7 @@ def _awkward_rows(rng: random.Random) -> dict[str, list[dict]]:
             for text in rng.sample(addresses, 60)
         ],
         "source_files": _numbered("file_id", _files(rng)),
+        "match_reviews": _numbered("review_id", [_review(rng) for _ in range(2500)]),
     }
 
 
@@ -151,6 +152,16 @@ def _station(rng: random.Random) -> dict:
     }
 
 
+def _review(rng: random.Random) -> dict:
+    return {
+        "reviewed_at": at(2026, rng.randint(1, 6)),
+        "facility_name": rng.choice(NAMES),
+        "facility_state": rng.choice(STATES),
+        "accreditation_code": rng.choice([*CODES, "not in the register"]),
+        "same_site": rng.choice([True, False, False, None]),
+    }
+
+
 def _measure(rng: random.Random) -> dict:
     return {
         "source_file": rng.choice(["odd.csv", ""]),
