@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.periods import DEFAULT_YEARS, YearRange
@@ -70,7 +71,7 @@ def run(workspace: Workspace, args: Arguments) -> None:
 
 
 def stream(workspace: Workspace, args: Arguments) -> None:
-    """Process what has arrived since a stream last ran."""
+    """Process what has arrived since a stream last ran, once or at intervals."""
     spark = workspace.spark
     arrivals = read_arrivals(spark, args.arrivals_dir, _STREAM_INPUTS[args.name])
     if args.name == "files":
@@ -82,7 +83,10 @@ def stream(workspace: Workspace, args: Arguments) -> None:
         writer = facility_links.link_arrivals(workspace, arrivals, index, args.years)
     else:
         writer = provider_health.monitor_providers(workspace, arrivals)
-    catch_up(writer)
+    if args.every:
+        writer.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        catch_up(writer)
 
 
 def query(workspace: Workspace, args: Arguments) -> None:
@@ -90,6 +94,17 @@ def query(workspace: Workspace, args: Arguments) -> None:
     report(workspace, args.name, all_queries()[args.name](workspace.spark, args.data_dir))
 
 
+def sql(workspace: Workspace, args: Arguments) -> None:
+    """Run SQL on the tables and views that earlier runs published, and print the first rows."""
+    full_run.open_published(workspace)
+    workspace.spark.sql(args.statement).show(args.rows, truncate=False)
+
+
+def _query_list() -> str:
+    lines = (f"  {name}\n      {function.__doc__}" for name, function in all_queries().items())
+    return "\n".join(["queries:", *lines])
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--output-dir", required=True, help="folder for all that is written")
@@ -122,7 +137,13 @@ def _parser() -> argparse.ArgumentParser:
     streams = add(stream, tables, years)
     streams.add_argument("name", choices=_STREAM_INPUTS)
     streams.add_argument("--arrivals-dir", required=True, help="folder in which Parquet files land")
-    add(query, tables).add_argument("name", choices=all_queries(), metavar="name")
+    streams.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+    queries = add(query, tables)
+    queries.add_argument("name", choices=all_queries(), metavar="name")
+    queries.epilog, queries.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
+    statements = add(sql)
+    statements.add_argument("statement")
+    statements.add_argument("--rows", type=int, default=20, help="how many rows to print")
     return parser
 
 
@@ -141,7 +162,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             args.action(Workspace(spark, args.output_dir, args.database), args)
-    except (DataCheckError, FileExistsError, FileNotFoundError) as error:
+    except (AnalysisException, DataCheckError, FileExistsError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -45,8 +45,8 @@ def trigrams(text: ColumnOrName) -> Column:
 
 def jaccard(left: Column, right: Column) -> Column:
     """The share of two sets' elements that both hold, or null if both are empty."""
-    shared = F.size(F.array_intersect(left, right))
-    return F.try_divide(shared, F.size(left) + F.size(right) - shared)
+    shared = F.array_size(F.array_intersect(left, right))
+    return F.try_divide(shared, F.array_size(left) + F.array_size(right) - shared)
 
 
 def empty_as_null(frame: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def _with_features(pairs: DataFrame) -> DataFrame:
     })
     features = [
         jaccard(*grams),
-        F.try_divide(F.size(F.array_intersect(*grams)), F.least(*map(F.size, grams))),
+        F.try_divide(F.array_size(F.array_intersect(*grams)), F.least(*map(F.array_size, grams))),
         _likeness(*cores),
         _likeness(*[F.substring_index(core, " ", 1) for core in cores]),
         _conflict(*[F.regexp_replace(core, r"\D", "") for core in cores], ""),

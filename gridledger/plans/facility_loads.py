@@ -49,9 +49,10 @@ def load_periods(
 def merge_restatements(workspace: Workspace, batch: DataFrame) -> DataFrame:
     """Merge clean rows into the table of the current line per facility, company and period.
 
-    The line that landed last is current. All lines also go to a log, once each, and the keys that
-    the batch touches are recomputed from that log, so ``version_count`` stays right however the
-    rows are split into batches or repeated. Rows without a name or company are set aside.
+    The line that landed last is current. All lines also go to a log, once each, and the periods
+    that the batch touches are recomputed from that log alone. So ``version_count`` stays right
+    however the rows are split into batches or repeated, and a retry restores a period that a crash
+    left half replaced. Rows without a name or company are set aside.
     """
     period = "reporting_period"
     log, current = workspace.table(LINE_LOG, period), workspace.table(CURRENT_LINES, period)
@@ -65,11 +66,7 @@ def merge_restatements(workspace: Workspace, batch: DataFrame) -> DataFrame:
         lambda: log.append_new(keyed, ["report_id"], among=touched),
         lambda: workspace.table(UNKEYED_LINES).append_new(unkeyed, ["report_id"]),
     )
-    keys = keyed.select(*LINE_KEY).distinct()
-    merged = current_lines(lookup(logged.where(touched), keys, LINE_KEY, "semi"))
-    if current.exists():
-        merged = merged.unionByName(lookup(current.read().where(touched), keys, LINE_KEY, "anti"))
-    return current.replace_partitions(merged)
+    return current.replace_partitions(current_lines(logged.where(touched)))
 
 
 def merge_facility_dimension(workspace: Workspace, batch: DataFrame) -> DataFrame:

@@ -91,3 +91,20 @@ def run_all(
         progress.save(names[: position + 1])
         ran.append(name)
     return ran
+
+
+def open_published(workspace: Workspace) -> list[str]:
+    """Make all that earlier runs published available to SQL in this session, and name it.
+
+    Each table is registered in its database and also as a view under its bare name. Where two
+    stages publish the same name, the bare one is that of the later stage.
+    """
+    tables: dict[str, DataFrame] = {}
+    for stage in STAGES.values():
+        if stage.is_published(workspace):
+            tables |= stage.attach(workspace)
+    if not tables:
+        raise FileNotFoundError(f"nothing has been published in {workspace.folder}")
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    return list(tables)

@@ -21,6 +21,7 @@ class Recipe(NamedTuple):
     build: Callable[..., DataFrame]
     datasets: tuple[str, ...]
     dimensions: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
 
 
 FACILITY_FACT = "fact_nger_facility_year"
@@ -39,6 +40,7 @@ TABLES = {
         facts.fact_nger_facility_year,
         ("numbered_facilities",),
         ("dim_facility", "dim_reporting_entity", "dim_state", "dim_reporting_period"),
+        partition_by=("reporting_period_id",),
     ),
     "fact_facility_location": Recipe(
         facts.fact_facility_location, ("located_links",), ("dim_facility", "dim_state")
@@ -86,7 +88,9 @@ class StarSchema:
 
         def build(name: str) -> DataFrame:
             frame = TABLES[name].build(*arguments[name])
-            return frame if self.database is None else self.database.replace(name, frame)
+            if self.database is None:
+                return frame
+            return self.database.replace(name, frame, *TABLES[name].partition_by)
 
         self._built |= for_each(self.spark, arguments, build)
 

@@ -17,8 +17,8 @@ from gridledger.storage.scratch import materialize
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
 _ROW_IN_SLICE = (1 << 33) - 1
 
-# Positions that agree in all but their lowest bits form a block of at most 2 ** 14 rows.
-_BLOCK_BITS = 14
+# Positions that agree in all but their lowest bits form a block of at most 2 ** 11 rows.
+_BLOCK_BITS = 11
 
 
 def ascending(names: Sequence[str]) -> list[Column]:

@@ -36,10 +36,11 @@ def salted_lookup(
 
     Those rows are dealt out by a hash of their ``row_id`` columns, and only the entries of hot keys
     are copied. Keys are counted in ``rows``, or in ``census`` if some of the key columns are
-    cheaper to get from there. The counts affect only the balance, never the result.
+    cheaper to get from there. The counts affect only the balance, never the result. Entries that
+    are small enough to be broadcast are not salted, since the rows then stay where they are.
     """
     census = rows.select(*keys) if census is None else census
-    if _input_bytes(census) < MIN_INPUT_BYTES:
+    if _input_bytes(census) < MIN_INPUT_BYTES or _fits_broadcast(entries):
         return lookup(rows, entries, keys, how)
 
     hot = F.broadcast(_hot_keys(census))
@@ -66,3 +67,9 @@ def _input_bytes(frame: DataFrame) -> int:
     tables = frame._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
     return max(int(str(size)) for size in sizes)
+
+
+def _fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the planner's estimate of a frame's size is within the session's broadcast limit."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.text import header_key
 from gridledger.primitives.grouping import first_per_key
+from gridledger.primitives.tasks import where_computed
 from gridledger.sources.datasets import FACILITIES, KNOWN_COLUMNS, of_own_dataset
 from gridledger.sources.records import is_workbook
 from gridledger.vocabulary import FACILITY_HEADER_ALIASES, RESERVED_HEADERS
@@ -21,7 +22,7 @@ def file_layouts(records: DataFrame) -> DataFrame:
     column next to an owner or state column, or else its first row.
     """
     row_no = F.col("row_no")
-    top = records.where((row_no == 1) | (is_workbook() & (row_no <= LAST_HEADER_ROW))).select(
+    top = records.where((row_no <= LAST_HEADER_ROW) & ((row_no == 1) | is_workbook())).select(
         "file_id",
         "dataset",
         row_no.alias("header_row"),
@@ -31,7 +32,7 @@ def file_layouts(records: DataFrame) -> DataFrame:
     is_header = _has_header("facility_name") & (
         _has_header("reporting_entity") | _has_header("state")
     )
-    candidates = top.where(is_header | (F.col("header_row") == 1))
+    candidates = where_computed(top, is_header | (F.col("header_row") == 1))
     headers = first_per_key(candidates, ["file_id"], [~is_header, "header_row"])
     names = F.transform("normalized_headers", _column_name)
     return headers.withColumn("column_names", names).drop("dataset")

@@ -37,22 +37,35 @@ class Database:
         return self.spark.table(self.qualified(table))
 
     def attach(self, table: str) -> DataFrame:
-        """Register a stored table in this session's catalog, and read it."""
-        folder = self._stored(table).folder
-        schema = files.sealed_schema(self.spark, folder)
-        self.spark.sql(
+        """Register a stored table in this session's catalog, and read it.
+
+        A managed table of the same name is refused, since dropping it would delete its data.
+        """
+        spark, name, folder = self.spark, self.qualified(table), self._stored(table).folder
+        columns = files.sealed_schema(spark, folder).toNullable().toDDL()
+        spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {{folder}}", folder=self.folder
         )
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        return self.spark.catalog.createTable(self.qualified(table), folder, "parquet", schema)
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise FileExistsError(f"will not replace {name}, which the catalog itself manages")
+            spark.sql(f"DROP TABLE {name}")
+
+        partition_by = ", ".join(files.sealed_partitioning(spark, folder))
+        layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        create = f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {{folder}}"
+        spark.sql(create, folder=folder)
+        if partition_by:
+            spark.catalog.recoverPartitions(name)
+        return self.read(table)
 
     def attach_all(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """Register several stored tables, and read them."""
         return {table: self.attach(table) for table in tables}
 
-    def replace(self, table: str, frame: DataFrame) -> DataFrame:
-        """Create or replace a table, and return it as stored."""
-        self._stored(table).replace(frame)
+    def replace(self, table: str, frame: DataFrame, *partition_by: str) -> DataFrame:
+        """Create or replace a table, and return it as stored, with partition columns last."""
+        self._stored(table, *partition_by).replace(frame)
         return self.attach(table)
 
     def replace_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -64,5 +77,5 @@ class Database:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
         return self.read(view)
 
-    def _stored(self, table: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{table}")
+    def _stored(self, table: str, *partition_by: str) -> Table:
+        return Table(self.spark, f"{self.folder}/{table}", partition_by)

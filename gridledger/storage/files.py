@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -57,9 +58,12 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
-def seal(spark: SparkSession, folder: str, schema: StructType) -> None:
-    """Record the schema of a dataset. This comes last, so it also marks the data as complete."""
-    write_json(spark, f"{folder}/{_SCHEMA_FILE}", schema.jsonValue())
+def seal(
+    spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str] = ()
+) -> None:
+    """Record the layout of a dataset. This comes last, so it also marks the data as complete."""
+    layout = {**schema.jsonValue(), "partition_by": list(partition_by)}
+    write_json(spark, f"{folder}/{_SCHEMA_FILE}", layout)
 
 
 def is_sealed(spark: SparkSession, folder: str) -> bool:
@@ -69,10 +73,19 @@ def is_sealed(spark: SparkSession, folder: str) -> bool:
 
 def sealed_schema(spark: SparkSession, folder: str) -> StructType:
     """The schema of a complete dataset."""
+    return StructType.fromJson(_sealed_layout(spark, folder))
+
+
+def sealed_partitioning(spark: SparkSession, folder: str) -> list[str]:
+    """The columns by which a complete dataset is split into folders."""
+    return _sealed_layout(spark, folder).get("partition_by", [])
+
+
+def _sealed_layout(spark: SparkSession, folder: str) -> dict:
     recorded = read_json(spark, f"{folder}/{_SCHEMA_FILE}")
     if recorded is None:
         raise FileNotFoundError(f"no complete dataset in {folder}")
-    return StructType.fromJson(recorded)
+    return recorded
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:

@@ -58,7 +58,7 @@ class Table:
         writer = frame.write.mode(mode).options(**options)
         writer.parquet(self.folder, partitionBy=list(self.partition_by) or None)
         if not self.exists():
-            files.seal(self.spark, self.folder, frame.schema)
+            files.seal(self.spark, self.folder, frame.schema, self.partition_by)
         return self.read()
 
 

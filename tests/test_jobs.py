@@ -36,10 +36,10 @@ def test_a_crashed_run_resumes_without_redoing_finished_work(
 ):
     seal = files.seal
 
-    def crash_before_sealing_geocoded(session, folder, schema):
+    def crash_before_sealing_geocoded(session, folder, *layout):
         if folder.endswith(outputs.GEOCODED_EXPORT):
             raise OSError("the job died")
-        seal(session, folder, schema)
+        seal(session, folder, *layout)
 
     command = ["run", "--resume", "--data-dir", data_dir, "--output-dir", str(tmp_path)]
     with monkeypatch.context() as patch, pytest.raises(OSError, match="died"):
@@ -58,7 +58,7 @@ def test_a_crashed_run_resumes_without_redoing_finished_work(
     )
 
 
-def test_the_jobs_run_one_by_one_from_a_folder_of_downloads(spark, data_dir, tmp_path):
+def test_the_jobs_run_one_by_one_from_a_folder_of_downloads(spark, data_dir, tmp_path, capsys):
     downloads, output = tmp_path / "raw", tmp_path / "out"
     downloads.mkdir()
     header = "Reporting entity,Facility name,State,Primary fuel,Total emissions (t CO2-e)\n"
@@ -82,6 +82,10 @@ def test_the_jobs_run_one_by_one_from_a_folder_of_downloads(spark, data_dir, tmp
         ("SA", "2030-31", 2.0), ("WA", "2030-31", 5.0),
     ]
 
+    statement = f"SELECT facility_name FROM {views.FACILITY_EMISSIONS_MAP} WHERE state = 'WA'"
+    assert cli.main(["sql", statement, "--output-dir", str(output), "--database", "later"]) == 0
+    assert "Mill" in capsys.readouterr().out
+
 
 @pytest.mark.parametrize(("recorded", "whole", "options", "expected"), [
     (3, 3, {"resume": True}, []),
@@ -125,7 +129,9 @@ def test_a_query_is_stored_and_shown(spark, data_dir, tmp_path, caplog):
 
 
 def test_the_command_line_fails_cleanly(spark, tmp_path, capsys):
-    assert cli.main(["build-warehouse", "--output-dir", str(tmp_path)]) == 1
+    without_tables = ["query", "fuel_family", "--data-dir", str(tmp_path)]
+    for command in (["build-warehouse"], ["sql", "SELECT 1"], without_tables):
+        assert cli.main([*command, "--output-dir", str(tmp_path)]) == 1
     with pytest.raises(SystemExit):
         cli.main(["acquire", "--output-dir", str(tmp_path), "--end-year", "2014"])
     assert "must be after the start year" in capsys.readouterr().err

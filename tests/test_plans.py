@@ -17,7 +17,8 @@ LAZY_QUERIES = [
     "integrated_state_year", "match_cascade", "match_tier_candidates", "match_review_sample",
     "cumulative_capacity", "geocode_resolve", "geocode_out_of_state", "geocode_matched_name_first",
     "indicator_gap_fill", "fuel_mix_cube", "facility_year_over_year", "emissions_grid", "csv_scan",
-    "clean_facilities", "entity_league_table", "dim_facility",
+    "clean_facilities", "entity_league_table", "dim_facility", "entity_emissions_bridge",
+    "capacity_by_month", "geocode_within_state", "match_tier_precision",
 ]
 
 
@@ -52,8 +53,9 @@ def skewed_rows(spark, configure):
 
 
 @pytest.fixture
-def always_salted(monkeypatch):
+def always_salted(monkeypatch, configure):
     """Treat any input as large, and any key with more than a few rows as hot."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(salting, "MIN_INPUT_BYTES", 0)
     monkeypatch.setattr(salting, "ROWS_PER_SALT", 5)
     monkeypatch.setattr(salting, "MAX_HOT_KEYS", 40)
@@ -74,6 +76,17 @@ def test_filters_and_projections_reach_the_scan(spark, data_dir, configure):
     assert "regexp_replace" not in plan
 
 
+def test_numbered_rows_are_not_shuffled_for_a_step_that_ignores_the_number(spark, data_dir):
+    plan = plan_of(all_queries()["clean_facilities"](spark, data_dir).drop("nger_row_id"))
+    assert not re.findall("Exchange|Join", plan)
+
+
+def test_the_map_of_one_period_reads_only_that_period_of_the_fact(spark, data_dir):
+    emissions_map = all_queries()["vw_facility_emissions_map"](spark, data_dir)
+    plan = plan_of(emissions_map.where("reporting_period = '2020-21'"))
+    assert "dynamicpruningexpression(reporting_period_id" in plan
+
+
 def test_the_review_sample_is_thinned_before_its_shuffle(spark, data_dir):
     plan = plan_of(all_queries()["match_review_sample"](spark, data_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
@@ -109,9 +122,16 @@ def test_salting_balances_a_hot_name_without_adaptive_execution(
     assert largest < 1.5 * 60_000 / 48
 
 
+def test_salting_leaves_small_entries_to_a_broadcast(spark, skewed_rows, configure, always_salted):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    entries = builders.frame(spark, "state string, state_number int", [("NSW", 1)])
+    plan = plan_of(salting.salted_lookup(skewed_rows, entries, ["state"], ["report_id"]))
+    assert "hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize("name", [
     "match_tier_candidates", "geocode_matched_name_first", "facility_quality_flags",
-    "vw_facility_emissions_map", "top_emitters", "stream_match_facilities",
+    "vw_facility_emissions_map", "top_emitters", "stream_match_facilities", "reviewed_links",
 ])
 def test_salting_changes_no_result(spark, data_dir, always_salted, name):
     assert_same_table(all_queries()[name](spark, data_dir).toArrow(), expected_rows(data_dir, name))

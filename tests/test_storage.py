@@ -98,6 +98,21 @@ def test_stored_tables_outlive_the_catalog_that_knew_them(spark, tmp_path):
     assert spark.sql("SELECT sum(id) FROM second_catalog.numbers").first()[0] == 3
 
 
+def test_a_partitioned_table_is_attached_with_its_partitions(spark, tmp_path):
+    rows, folder = spark.range(6).selectExpr("id % 2 AS part", "id"), str(tmp_path)
+    Database(spark, "writing_catalog", folder).replace("numbers", rows, "part")
+    even = Database(spark, "reading_catalog", folder).attach("numbers").where("part = 0")
+    assert rows_of(even, "id") == [(0,), (2,), (4,)]
+    assert all("/part=0/" in path for path in even.inputFiles())
+
+
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, tmp_path):
+    spark.range(2).write.saveAsTable("default.managed_numbers")
+    with pytest.raises(FileExistsError, match="managed_numbers"):
+        Database(spark, "default", str(tmp_path)).replace("managed_numbers", spark.range(9))
+    assert spark.table("default.managed_numbers").count() == 2
+
+
 def test_a_database_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="database name"):
         Database(spark, "a`; DROP", "unused")
