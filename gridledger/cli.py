@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from gridledger.operators.geocoding import with_known_locations
 from gridledger.periods import DEFAULT_YEARS, YearRange
 from gridledger.plans import acquisition, full_run, geocoding, integration, warehouse
 from gridledger.plans.ledger import Ledger
@@ -14,7 +15,8 @@ from gridledger.plans.reports import DataCheckError, log, report
 from gridledger.queries.catalog import all_queries
 from gridledger.session import build_session
 from gridledger.sources.landing import read_landing_folder
-from gridledger.sources.tables import read_table
+from gridledger.sources.locations import read_known_locations
+from gridledger.sources.tables import built_in_states, empty_table, read_table
 from gridledger.storage.scratch import scratch_scope
 from gridledger.storage.workspace import DEFAULT_DATABASE, Workspace
 from gridledger.streaming import facility_files, facility_links, provider_health, state_totals
@@ -31,14 +33,34 @@ _STREAM_INPUTS = {
 }
 
 
+def _data_dir(args: Arguments) -> str:
+    if not args.data_dir:
+        raise FileNotFoundError("this command needs the input tables: give --data-dir")
+    return args.data_dir
+
+
 def _tables(spark: SparkSession, args: Arguments, *names: str) -> list[DataFrame]:
-    return [read_table(spark, args.data_dir, name) for name in names]
+    return [read_table(spark, _data_dir(args), name) for name in names]
 
 
 def _source_files(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.raw_dir:
         return read_landing_folder(spark, args.raw_dir)
-    return read_table(spark, args.data_dir, "source_files")
+    return read_table(spark, _data_dir(args), "source_files")
+
+
+def _geocoding_inputs(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    """The cache, the response log and the states. Without input tables, no address is answered."""
+    answers = ("geocode_cache", "geocode_responses")
+    if args.data_dir:
+        cache, responses, states = _tables(spark, args, *answers, "state_codes")
+    else:
+        cache, responses = (empty_table(spark, name) for name in answers)
+        states = built_in_states(spark)
+    if args.known_locations:
+        known = read_known_locations(spark, args.known_locations)
+        cache = with_known_locations(cache, known, states)
+    return [cache, responses, states]
 
 
 def acquire(workspace: Workspace, args: Arguments) -> None:
@@ -54,8 +76,7 @@ def integrate(workspace: Workspace, args: Arguments) -> None:
 
 def geocode(workspace: Workspace, args: Arguments) -> None:
     """Add coordinates to the consolidated facility-years of an earlier integration."""
-    names = ("geocode_cache", "geocode_responses", "state_codes")
-    geocoding.run_geocoding(workspace, *_tables(workspace.spark, args, *names))
+    geocoding.run_geocoding(workspace, *_geocoding_inputs(workspace.spark, args))
 
 
 def build_warehouse(workspace: Workspace, args: Arguments) -> None:
@@ -66,7 +87,7 @@ def build_warehouse(workspace: Workspace, args: Arguments) -> None:
 def run(workspace: Workspace, args: Arguments) -> None:
     """Integrate, geocode and build the warehouse in one go."""
     spark = workspace.spark
-    inputs = full_run.RunInputs.read(spark, args.data_dir, _source_files(spark, args))
+    inputs = full_run.RunInputs(_source_files(spark, args), *_geocoding_inputs(spark, args))
     full_run.run_all(workspace, inputs, args.years, resume=args.resume, until=args.until)
 
 
@@ -79,7 +100,7 @@ def stream(workspace: Workspace, args: Arguments) -> None:
     elif args.name == "totals":
         writer = state_totals.maintain_totals(workspace, arrivals, args.years)
     elif args.name == "links":
-        index = facility_links.store_index(workspace, Ledger(spark, args.data_dir).stations)
+        index = facility_links.store_index(workspace, Ledger(spark, _data_dir(args)).stations)
         writer = facility_links.link_arrivals(workspace, arrivals, index, args.years)
     else:
         writer = provider_health.monitor_providers(workspace, arrivals)
@@ -91,7 +112,7 @@ def stream(workspace: Workspace, args: Arguments) -> None:
 
 def query(workspace: Workspace, args: Arguments) -> None:
     """Run a ready-made query, store its result as a table and show the first rows."""
-    report(workspace, args.name, all_queries()[args.name](workspace.spark, args.data_dir))
+    report(workspace, args.name, all_queries()[args.name](workspace.spark, _data_dir(args)))
 
 
 def sql(workspace: Workspace, args: Arguments) -> None:
@@ -100,6 +121,13 @@ def sql(workspace: Workspace, args: Arguments) -> None:
     workspace.spark.sql(args.statement).show(args.rows, truncate=False)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected key=value, not {text!r}")
+    return key, value
+
+
 def _query_list() -> str:
     lines = (f"  {name}\n      {function.__doc__}" for name, function in all_queries().items())
     return "\n".join(["queries:", *lines])
@@ -110,10 +138,15 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--output-dir", required=True, help="folder for all that is written")
     shared.add_argument("--database", default=DEFAULT_DATABASE, help="name in the catalog")
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    shared.add_argument(
+        "--conf", action="append", default=[], type=_setting, help="Spark setting as key=value"
+    )
     tables = argparse.ArgumentParser(add_help=False)
-    tables.add_argument("--data-dir", default=".", help="folder of the input tables")
+    tables.add_argument("--data-dir", help="folder of the input tables")
     raw = argparse.ArgumentParser(add_help=False)
     raw.add_argument("--raw-dir", help="folder of downloaded files, in place of source_files")
+    known = argparse.ArgumentParser(add_help=False)
+    known.add_argument("--known-locations", help="CSV of coordinates to start a new cache with")
     years = argparse.ArgumentParser(add_help=False)
     years.add_argument("--start-year", type=int, help="year in which the first period starts")
     years.add_argument("--end-year", type=int, help="year in which the last period ends")
@@ -129,9 +162,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add(acquire, tables, years)
     add(integrate, tables, raw, years)
-    add(geocode, tables)
+    add(geocode, tables, known)
     add(build_warehouse)
-    runs = add(run, tables, raw, years)
+    runs = add(run, tables, raw, known, years)
     runs.add_argument("--resume", action="store_true", help="keep the stages already completed")
     runs.add_argument("--until", choices=full_run.STAGES, default="warehouse", help="last stage")
     streams = add(stream, tables, years)
@@ -158,7 +191,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(args.master)
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
     try:
         with scratch_scope(spark):
             args.action(Workspace(spark, args.output_dir, args.database), args)

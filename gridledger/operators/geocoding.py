@@ -33,6 +33,15 @@ def address_queries(facility_years: DataFrame, states: DataFrame) -> DataFrame:
     return _with_queries(distinct_facilities(facility_years), states).drop("state_name")
 
 
+def with_known_locations(cache: DataFrame, known: DataFrame, states: DataFrame) -> DataFrame:
+    """Enter known coordinates in a cache as the answer to each facility's first address."""
+    points = known.dropna(subset=["facility_name", *POINT])
+    answers = _with_queries(points, states).where(F.col("query_rank") == 1)
+    entries = first_per_key(answers.select("query_text", *POINT), ["query_text"], POINT)
+    entries = entries.withColumns({"provider": F.lit("known"), "cached_at": F.current_timestamp()})
+    return stack([cache.join(entries, "query_text", "anti"), entries])
+
+
 def pending_queries(queries: DataFrame, cache: DataFrame) -> DataFrame:
     """List once each address that was never asked and could still improve a facility's location."""
     entries = cache.select("query_text", F.isnotnull("latitude").alias("is_hit"))

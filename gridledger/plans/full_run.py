@@ -1,6 +1,6 @@
 """Integration, geocoding and the warehouse in one go, with the means to resume after a failure."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,14 +24,9 @@ class RunInputs:
     state_codes: DataFrame
 
     @classmethod
-    def read(
-        cls, spark: SparkSession, data_dir: str, source_files: DataFrame | None = None
-    ) -> "RunInputs":
-        """Read the inputs from a folder of tables, unless the raw files are given."""
-        if source_files is None:
-            source_files = read_table(spark, data_dir, "source_files")
-        others = ("geocode_cache", "geocode_responses", "state_codes")
-        return cls(source_files, *[read_table(spark, data_dir, name) for name in others])
+    def read(cls, spark: SparkSession, data_dir: str) -> "RunInputs":
+        """Read the inputs from a folder of tables."""
+        return cls(*[read_table(spark, data_dir, field.name) for field in fields(cls)])
 
 
 @dataclass(frozen=True)

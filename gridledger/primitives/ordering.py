@@ -36,7 +36,9 @@ def _total_before_slice(slices: DataFrame, amount: Column) -> Column:
     """Sum a whole-number amount over all earlier slices, collecting one number per slice."""
     sums = dict(slices.groupBy("_slice").agg(F.sum(amount)).collect())
     in_order = (sums.get(number, 0) for number in range(max(sums, default=0)))
-    return F.get(F.lit(list(accumulate(in_order, initial=0))), "_slice").cast("long")
+    # As one text, the offsets of any number of slices reach the JVM in a single call.
+    offsets = ",".join(map(str, accumulate(in_order, initial=0)))
+    return F.get(F.split(F.lit(offsets), ",").cast("array<bigint>"), "_slice")
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:

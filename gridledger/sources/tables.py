@@ -3,8 +3,11 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridledger.columns import FACILITY_CELLS, STATION_CELLS
+from gridledger.vocabulary import STATE_NAMES
 
 
 def _text(names: Iterable[str]) -> str:
@@ -54,3 +57,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = SCHEMAS[name]
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(f"{data_dir}/{name}.parquet")
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """An input table without rows."""
+    return spark.range(0).to(StructType.fromDDL(SCHEMAS[name]))
+
+
+def built_in_states(spark: SparkSession) -> DataFrame:
+    """A ``state_codes`` table with numbers and names but without bounding boxes."""
+    names = F.create_map(*[F.lit(text) for pair in STATE_NAMES.items() for text in pair])
+    states = spark.range(1).select(F.posexplode(names).alias("index", "state", "state_name"))
+    numbered = states.withColumn("state_number", F.col("index") + 1)
+    return numbered.to(StructType.fromDDL(SCHEMAS["state_codes"]))

@@ -5,8 +5,20 @@ COUNTRY = "Australia"
 # Stands in for a missing state, so that such rows still form a group and reach the warehouse.
 MISSING_STATE = "NAN"
 
+# The states and territories, in the order of their statistical numbers from 1.
+STATE_NAMES = {
+    "NSW": "New South Wales",
+    "VIC": "Victoria",
+    "QLD": "Queensland",
+    "SA": "South Australia",
+    "WA": "Western Australia",
+    "TAS": "Tasmania",
+    "NT": "Northern Territory",
+    "ACT": "Australian Capital Territory",
+}
+
 # State abbreviations as they appear inside facility and station names.
-STATE_WORDS = ("nsw", "vic", "qld", "sa", "wa", "tas", "nt", "act")
+STATE_WORDS = tuple(state.lower() for state in STATE_NAMES)
 
 # Words for a company's legal form.
 LEGAL_WORDS = ("pty", "ltd", "limited", "proprietary", "corporation", "corp", "company", "co")

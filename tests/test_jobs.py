@@ -87,6 +87,25 @@ def test_the_jobs_run_one_by_one_from_a_folder_of_downloads(spark, data_dir, tmp
     assert "Mill" in capsys.readouterr().out
 
 
+def test_downloads_and_known_locations_suffice_for_a_full_run(spark, tmp_path):
+    downloads, known = tmp_path / "raw", tmp_path / "known.csv"
+    downloads.mkdir()
+    (downloads / "nger_electricity_2020-21.csv").write_text(
+        'Reporting entity,Facility name,State,Primary fuel\nA,"Mill, East",WA,Gas\nA,Dam,SA,Hydro'
+    )
+    known.write_text(
+        "year,state,facility_name,longitude,latitude\n"
+        '2019,wa,"Mill, East",116.5,-32\n2020,WA,"Mill, East",116.5,-32\n2020,SA,Dam,,\n'
+    )
+    inputs = ["--raw-dir", str(downloads), "--known-locations", str(known)]
+    places = ["--output-dir", str(tmp_path / "out"), "--database", "bare"]
+    assert cli.main(["run", *inputs, *places]) == 0
+    emissions_map = spark.table(f"bare_warehouse.{views.FACILITY_EMISSIONS_MAP}")
+    assert rows_of(emissions_map, "facility_name", "latitude", "longitude") == [
+        ("Dam", None, None), ("Mill, East", -32.0, 116.5),
+    ]
+
+
 @pytest.mark.parametrize(("recorded", "whole", "options", "expected"), [
     (3, 3, {"resume": True}, []),
     (1, 3, {"resume": True}, ["geocoding", "warehouse"]),
@@ -130,7 +149,7 @@ def test_a_query_is_stored_and_shown(spark, data_dir, tmp_path, caplog):
 
 def test_the_command_line_fails_cleanly(spark, tmp_path, capsys):
     without_tables = ["query", "fuel_family", "--data-dir", str(tmp_path)]
-    for command in (["build-warehouse"], ["sql", "SELECT 1"], without_tables):
+    for command in (["build-warehouse"], ["integrate"], ["sql", "SELECT 1"], without_tables):
         assert cli.main([*command, "--output-dir", str(tmp_path)]) == 1
     with pytest.raises(SystemExit):
         cli.main(["acquire", "--output-dir", str(tmp_path), "--end-year", "2014"])
