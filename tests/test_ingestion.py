@@ -132,6 +132,7 @@ def test_a_load_without_a_usable_facility_file_fails_clearly(spark, workspace):
     files = raw(spark, "source_files", too_old, {"file_bytes": b""})
     with pytest.raises(DataCheckError, match="no usable facility file for 2014 to 2024"):
         integration.ingest(workspace, files, FACILITIES)
+    assert rows_of(workspace.table(integration.QUARANTINE).read(), "status") == [("empty",)]
 
 
 def test_the_year_range_decides_which_indicator_columns_load(spark, workspace):
