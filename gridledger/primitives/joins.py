@@ -7,6 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def spare_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has, in any letter case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def lookup(
     rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -20,7 +29,7 @@ def lookup(
 
     Null keys equal each other. The columns of ``rows`` keep their order.
     """
-    aliases = {key: f"_entry_{key}" for key in keys}
+    aliases = {key: spare_name(f"entry_{key}", rows) for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(entries.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 

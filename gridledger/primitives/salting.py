@@ -1,4 +1,4 @@
-"""Salted lookups, for the joins that carry whole facility rows.
+"""Salted lookups, for joins in which one key may hold a large share of the rows.
 
 Adaptive execution splits a partition only when it is very large in bytes. Rows that share a key
 compress well, so their task can run several times longer than the others and still not qualify.
@@ -9,19 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.primitives.joins import lookup
+from gridledger.primitives.joins import lookup, spare_name
 
-# A key with more rows than this is hot, and is cut into parts of about this size.
-ROWS_PER_SALT = 20_000
-
-# This bounds the broadcast. A key beyond the hottest ones holds under a 10,000th of the rows.
-MAX_HOT_KEYS = 10_000
-
-# The hottest key gets larger parts instead of more than this many.
-MAX_SALTS = 100_000
-
-# With less input than this, looking for hot keys takes longer than any of them could.
-MIN_INPUT_BYTES = 16 << 20
+# A hot key is cut into parts so small that this many make up the rows of an average task.
+PARTS_PER_TASK = 8
 
 
 def salted_lookup(
@@ -32,41 +23,36 @@ def salted_lookup(
     how: str = "left",
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """Do a left or inner :func:`lookup` in which the rows of each hot key go to many tasks.
+    """Do a left, inner, semi or anti :func:`lookup` that sends each hot key to many tasks.
 
-    Those rows are dealt out by a hash of their ``row_id`` columns, and only the entries of hot keys
+    Its rows are dealt out by a hash of their ``row_id`` columns, and only the entries of hot keys
     are copied. Keys are counted in ``rows``, or in ``census`` if some of the key columns are
     cheaper to get from there. The counts affect only the balance, never the result. Entries that
     are small enough to be broadcast are not salted, since the rows then stay where they are.
     """
-    census = rows.select(*keys) if census is None else census
-    if _input_bytes(census) < MIN_INPUT_BYTES or _fits_broadcast(entries):
+    if _fits_broadcast(entries):
         return lookup(rows, entries, keys, how)
 
-    hot = F.broadcast(_hot_keys(census))
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = lookup(rows, hot, census.columns).select(
-        *rows.columns, F.pmod(F.xxhash64(*row_id), salts).alias("_salt")
-    )
-    copied = lookup(entries, hot, census.columns).select(
-        *entries.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    census = rows.select(*keys) if census is None else census
+    salt, salts = spare_name("salt", rows, entries), spare_name("salts", rows, entries)
+    hot = F.broadcast(_hot_keys(census, salts))
+    parts = F.coalesce(salts, F.lit(1))
+    dealt = lookup(rows, hot, census.columns).withColumn(salt, F.pmod(F.xxhash64(*row_id), parts))
+    copied = lookup(entries, hot, census.columns).withColumn(
+        salt, F.explode(F.sequence(F.lit(0), parts - 1))
     )
-    return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+    return lookup(dealt.drop(salts), copied.drop(salts), [*keys, salt], how).drop(salt)
 
 
-def _hot_keys(census: DataFrame) -> DataFrame:
-    """The hot keys with their number of salts. Ties are broken, as both sides must get one list."""
-    counts = census.groupBy(*census.columns).count().where(F.col("count") > ROWS_PER_SALT)
-    hottest = counts.orderBy(F.desc("count"), *census.columns).limit(MAX_HOT_KEYS)
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    return hottest.select(*census.columns, salts.alias("_salts"))
+def _hot_keys(census: DataFrame, salts: str) -> DataFrame:
+    """The keys that exceed one part's share of all rows, with the number of parts they need.
 
-
-def _input_bytes(frame: DataFrame) -> int:
-    """The size of the largest table that a frame is computed from, as the planner knows it."""
-    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    return max(int(str(size)) for size in sizes)
+    There cannot be more such keys than parts, which bounds the broadcast.
+    """
+    parts = PARTS_PER_TASK * int(census.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = census.groupBy(*census.columns).agg(F.count("*").alias(salts))
+    needed = F.ceil(F.col(salts) * parts / counts.agg(F.sum(salts)).scalar())
+    return counts.withColumn(salts, needed).where(F.col(salts) > 1)
 
 
 def _fits_broadcast(frame: DataFrame) -> bool:

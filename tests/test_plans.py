@@ -53,18 +53,17 @@ def skewed_rows(spark, configure):
 
 
 @pytest.fixture
-def always_salted(monkeypatch, configure):
-    """Treat any input as large, and any key with more than a few rows as hot."""
+def always_salted(configure):
+    """Treat any lookup table as too large to be broadcast."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(salting, "MIN_INPUT_BYTES", 0)
-    monkeypatch.setattr(salting, "ROWS_PER_SALT", 5)
-    monkeypatch.setattr(salting, "MAX_HOT_KEYS", 40)
 
 
 @pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_no_cross_join_no_python_and_no_single_task(spark, data_dir, name):
     plan = plan_of(all_queries()[name](spark, data_dir))
-    assert not re.findall("Cartesian|NestedLoop|Python|InArrow|InPandas|SinglePartition", plan)
+    assert not re.findall("Cartesian|NestedLoop|Python|InArrow|InPandas", plan)
+    # Only the partial sums of a grand total, one from each task, may meet in a single task.
+    assert not re.findall(r"SinglePartition.*\n(?!.*keys=\[\], functions=\[partial_sum)", plan)
 
 
 def test_filters_and_projections_reach_the_scan(spark, data_dir, configure):
@@ -133,5 +132,6 @@ def test_salting_leaves_small_entries_to_a_broadcast(spark, skewed_rows, configu
     "match_tier_candidates", "geocode_matched_name_first", "facility_quality_flags",
     "vw_facility_emissions_map", "top_emitters", "stream_match_facilities", "reviewed_links",
 ])
-def test_salting_changes_no_result(spark, data_dir, always_salted, name):
+def test_salting_changes_no_result(spark, data_dir, always_salted, monkeypatch, name):
+    monkeypatch.setattr(salting, "PARTS_PER_TASK", 50)
     assert_same_table(all_queries()[name](spark, data_dir).toArrow(), expected_rows(data_dir, name))
