@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +15,9 @@ from gridledger.storage.scratch import materialize
 
 FAMILY = "primary_fuel_family"
 
-# Terms in fewer rows than this share are mostly place names, which say nothing about other sites.
-_MIN_TERM_SHARE = 0.003
-_MAX_TERMS = 20_000
+# Every term is hashed to one of this many features, so none is left out however rare it is.
+_FEATURES = 1 << 16
+_SMOOTHING = 0.02
 
 
 def _terms() -> Column:
@@ -55,10 +55,8 @@ class FuelClassifier:
         if not families:
             return cls((), None)
         label = (F.array_position(F.lit(families), F.col(FAMILY)) - 1).cast("double")
-        counter = CountVectorizer(
-            inputCol="terms", outputCol="features", minDF=_MIN_TERM_SHARE, vocabSize=_MAX_TERMS
-        )
-        steps = Pipeline(stages=[counter, NaiveBayes(smoothing=0.5, probabilityCol="")])
+        hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES)
+        steps = Pipeline(stages=[hasher, NaiveBayes(smoothing=_SMOOTHING, probabilityCol="")])
         return cls(tuple(families), steps.fit(examples.withColumn("label", label)))
 
     def predict(self, facilities: DataFrame) -> DataFrame:

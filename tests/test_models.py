@@ -115,3 +115,11 @@ def test_an_estimate_borrows_from_the_closest_peers_there_are(spark):
 
     untrained = EmissionsEstimator.fit(facilities(spark)).predict(asked)
     assert set(rows_of(untrained, "predicted_emissions")) == {(None,)}
+
+
+def test_a_rare_fuel_is_known_by_its_rare_word(spark):
+    common = [{"facility_name": f"Place {number} Solar Farm"} for number in range(1000)]
+    rare = [{"facility_name": "Big Battery Store", "primary_fuel": "Battery"}] * 2
+    classifier = FuelClassifier.fit(facilities(spark, *common, *rare))
+    predicted = classifier.predict(facilities(spark, rare[0], {}))
+    assert rows_of(predicted, "report_id", "predicted_family") == [(1, "battery"), (2, "solar")]
