@@ -16,8 +16,9 @@ ship_with_tasks(__name__)
 # The five parts of an address, each with its delimiter, so that an empty query is not lost.
 _ADDRESS = re.compile(r"(?s)([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?")
 
-# Such a number is no character, and Python raises instead of converting thousands of digits.
-_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
+# Python refuses to convert thousands of digits. Leading zeros add nothing to an entity's value, and
+# eight further digits are enough to show that it lies beyond the last character.
+_DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _ANCHOR_SCHEMA = pa.schema([
     ("page_id", pa.int64()),
@@ -114,7 +115,7 @@ def _read_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows = []
         for page_id, url, html in zip(*batch.to_pydict().values()):
             collector = _AnchorCollector()
-            collector.feed(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html))
+            collector.feed(_DECIMAL_ENTITY.sub(r"&#\1", html))
             collector.close()
             rows += [
                 (page_id, pos, href, resolve(url, href), "".join(pieces))

@@ -20,9 +20,6 @@ TO_FETCH = "to_fetch"
 _PERIOD_LINK_TEXT = r"(?i)Electricity sector emissions and generation(?: data)? (\d{4})\D+(\d{2})"
 _DOCUMENT_FOLDER = "/document/"
 
-# The states become a literal in the plan, so a longer list is refused.
-_MAX_STATES = 1000
-
 
 def fetched_pages(pages: DataFrame) -> DataFrame:
     """The fetches that succeeded, ready for parsing."""
@@ -109,17 +106,14 @@ def _register_files(portals: DataFrame) -> DataFrame:
 
 
 def _measure_files(portals: DataFrame, states: DataFrame) -> DataFrame:
-    listed = states.select("state", "state_number").take(_MAX_STATES + 1)
-    if len(listed) > _MAX_STATES:
-        raise ValueError(f"the list of states may have at most {_MAX_STATES} rows")
-    numbers = F.create_map(*[F.lit(value) for row in listed for value in row])
-    each_state = F.explode(numbers.cast("map<string, string>")).alias("state", "number")
+    state = F.struct("state", F.col("state_number").cast("string").alias("number"))
+    with_states = portals.withColumn("states", states.agg(F.collect_list(state)).scalar())
 
     url = F.format_string("%s/STE_%s.csv", "measures_base_url", "number")
     file_name = F.format_string(
         f"{datasets.MEASURE_FILE_PREFIX}%s_%s.csv", "number", F.lower("state")
     )
-    return portals.select("portal_id", "measures_base_url", each_state).select(
+    return with_states.select("portal_id", "measures_base_url", F.inline("states")).select(
         *_entry(datasets.MEASURES, F.col("state"), url, file_name)
     )
 

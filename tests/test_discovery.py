@@ -11,7 +11,7 @@ from gridledger.periods import YearRange
 from gridledger.plans.acquisition import run_acquisition
 from gridledger.queries import files as queries
 from gridledger.sources.anchors import page_anchors, resolve
-from gridledger.sources.discovery import document_links, period_links
+from gridledger.sources.discovery import document_links, period_links, source_manifest
 from tests.builders import frame, raw
 from tests.support import rows_of
 
@@ -94,6 +94,23 @@ def test_broken_markup_does_not_hide_the_links_after_it(spark):
     assert anchors.where(f"link = '{SITE}/next'").count() == len(broken)
 
 
+def test_an_entity_is_judged_by_its_value_and_not_by_its_length(spark):
+    entities = [f"&#{'0' * 5000}65;", f"&#x{'0' * 5000}42;", "&#00;", "&#100000065;"]
+    anchors = anchors_of(spark, f"<a href='/'>{''.join(entities)}</a>")
+    assert rows_of(anchors, "anchor_text") == [("AB" + "\N{REPLACEMENT CHARACTER}" * 2,)]
+
+
+def test_any_number_of_states_get_an_indicator_file(spark):
+    states = [{"state": f"S{number}", "state_number": number} for number in range(1500)]
+    manifest = source_manifest(
+        raw(spark, "portals", {"measures_base_url": SITE}),
+        raw(spark, "portal_pages"),
+        raw(spark, "source_files"),
+        raw(spark, "state_codes", *states),
+    )
+    assert manifest.where("dataset = 'measures'").select("url").distinct().count() == 1500
+
+
 def test_the_last_link_to_a_period_wins(spark):
     texts = {
         "/old": f"{TITLE} data 2014–15", "/new": f"See {TITLE.upper()} 2014 to 15",
