@@ -16,6 +16,11 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def task_count(scan: DataFrame) -> int:
+    """As many tasks as a scan has, and at least one for every core."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few partitions. Large scans stay as they are.
 

@@ -8,13 +8,14 @@ layouts. All repetition in the patterns is possessive, which keeps matching line
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.primitives.tasks import task_count
+
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
 _RECORD = rf"(?![\r\n]|\z){_CELL}(?:,{_CELL})*+"
 _QUOTED_CELL = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
 
-# A file above this size is cut into pieces of so many records, and other tasks split those.
-LARGE_FILE_BYTES = 1 << 20
+# Files are cut into pieces of so many records, which are dealt out to the tasks that split them.
 RECORDS_PER_PIECE = 1000
 
 # Windows-1252 differs from Latin-1 only in bytes 80 to 9F, five of which it leaves undefined.
@@ -74,13 +75,9 @@ def csv_records(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by the ``encoding``, ``row_no`` and ``cells`` of each record.
 
     Empty lines are not records, and a file that ends inside quotes was cut short and has none.
-    A file without records keeps one row, in which ``row_no`` and ``cells`` are null. Only large
-    files are shuffled.
+    A file without records keeps one row, in which ``row_no`` and ``cells`` are null.
     """
-    is_large = F.length("file_bytes") > LARGE_FILE_BYTES
-    dealt_out = _pieces(files.where(is_large)).repartition("file_id", "piece_no")
-    pieces = _pieces(files.where(~is_large)).union(dealt_out)
-
+    pieces = _pieces(files).repartition(task_count(files), "file_id", "piece_no")
     records = F.regexp_extract_all("piece", F.lit(_RECORD), 0)
     cells = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_CELL}),"), 1)
     return pieces.select("*", F.posexplode_outer(records).alias("index", "record")).select(

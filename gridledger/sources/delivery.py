@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridledger.columns import FACILITY_CELLS, MEASURE_CELLS, STATION_CELLS, year_column
 from gridledger.periods import DEFAULT_YEARS, YearRange
-from gridledger.primitives.joins import lookup
+from gridledger.primitives.salting import salted_lookup
 from gridledger.sources.datasets import (
     FACILITIES,
     MEASURES,
@@ -30,13 +30,17 @@ _VERDICT = ("file_id", "dataset", "file_name", "status", "missing_columns", "dat
 
 
 def files_to_load(files: DataFrame, years: YearRange, *datasets: str) -> DataFrame:
-    """Keep the files that a load of the given datasets is about, so that no other is parsed."""
+    """Keep the files that a load of the given datasets is about, so that no other is parsed.
+
+    A file of unknown dataset may be one of them, so it stays and is reported as refused.
+    """
     dataset = F.col("dataset")
-    return files.where(
+    is_wanted = (
         dataset.isin(*datasets)
         & ((dataset != FACILITIES) | years.covers(F.col("reporting_year_start")))
         & ((dataset != MEASURES) | F.col("state").isNotNull())
     )
+    return files.where(is_wanted | dataset.isNull())
 
 
 @dataclass(frozen=True)
@@ -107,7 +111,7 @@ class Delivery:
             _unclaimed_columns().alias("others"),
         )
         records = self.records.select("file_id", "row_no", "cells")
-        rows = lookup(records, layouts, ["file_id"], "inner")
+        rows = salted_lookup(records, layouts, ["file_id"], ["row_no"], "inner")
 
         def cell_at(col_no: Column) -> Column:
             return F.get("cells", col_no - 1)
@@ -144,7 +148,8 @@ def _with_verdict(files: DataFrame, years: YearRange) -> DataFrame:
     has_years = F.arrays_overlap(present, F.lit([str(year) for year in years.end_years]))
 
     status = (
-        F.when(F.col("is_empty"), "empty")
+        F.when(F.isnull("dataset"), "unknown_name")
+        .when(F.col("is_empty"), "empty")
         .when(F.col("filled_rows") == 0, "unreadable")
         .when(F.size(lacking) > 0, "missing_columns")
         .when((F.col("dataset") == MEASURES) & ~has_years, "no_year_columns")

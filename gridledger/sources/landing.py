@@ -1,7 +1,9 @@
 """Reading a folder of downloaded files as a ``source_files`` table."""
 
 import re
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,11 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read the source files anywhere below a folder, recognising each by its name.
 
     The names are those that the manifest assigns, and they give a file's dataset, period and
-    state. Files are numbered in path order. Other files are ignored, and so are empty ones, which
-    Spark does not list.
+    state. Files are numbered in path order. Empty files are kept for validation to refuse, and so
+    are those of any other name, which get no dataset and no content.
     """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    name = F.substring_index("path", "/", -1)
+    name = F.col("file_name")
 
     def captured(pattern: str) -> Column:
         return F.nullif(F.regexp_extract(name, pattern, 1), F.lit(""))
@@ -30,14 +32,26 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         .when(name.rlike(_MEASURE_FILE), datasets.MEASURES)
         .when(name == datasets.REGISTER_FILE_NAME, datasets.STATIONS)
     )
-    listing = found.select(
+    listing = _listed_files(found).select(
         "path",
         dataset.alias("dataset"),
-        name.alias("file_name"),
+        name,
         captured(_FACILITY_FILE).cast("int").alias("reporting_year_start"),
         F.upper(captured(_MEASURE_FILE)).alias("state"),
-        F.col("modificationTime").alias("landed_at"),
     )
-    numbered = number_rows(listing.dropna(subset="dataset"), ["path"], "file_id")
-    contents = found.select("path", F.col("content").alias("file_bytes"))
-    return numbered.join(contents, "path").drop("path")
+    contents = found.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("landed_at"),
+        "content",
+    ).where(dataset.isNotNull())
+    files = number_rows(listing, ["path"], "file_id").join(contents.drop(name), "path", "left")
+    return files.withColumn("file_bytes", F.coalesce("content", F.lit(b""))).drop("path", "content")
+
+
+def _listed_files(found: DataFrame) -> DataFrame:
+    """The files that Spark has listed for a scan. The scan itself skips the empty ones."""
+    paths = [path.replace(":///", ":/", 1) for path in found.inputFiles()]
+    names = [unquote(path.rpartition("/")[2]) for path in paths]
+    columns = {"path": pa.array(paths, pa.string()), "file_name": pa.array(names, pa.string())}
+    return found.sparkSession.createDataFrame(pa.table(columns))

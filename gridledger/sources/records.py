@@ -17,7 +17,7 @@ def is_workbook() -> Column:
 
 def scan_csv_files(files: DataFrame) -> DataFrame:
     """Read the records of the files that are CSV."""
-    return _with_missing_as_null(csv_records(spread(files.where(~is_workbook()), "file_id")))
+    return _with_missing_as_null(csv_records(files.where(~is_workbook())))
 
 
 def scan_workbooks(files: DataFrame) -> DataFrame:

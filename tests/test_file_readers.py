@@ -26,7 +26,6 @@ def workbook_cells(spark, *contents):
 @pytest.mark.parametrize("in_pieces", [False, True])
 def test_every_short_csv_text_is_split_as_the_standard_library_does(spark, monkeypatch, in_pieces):
     if in_pieces:
-        monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 3)
         monkeypatch.setattr(csv_records, "RECORDS_PER_PIECE", 2)
     contents = [
         bytes(characters)

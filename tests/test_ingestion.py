@@ -158,4 +158,18 @@ def test_a_landing_folder_is_described_by_its_file_names(spark, tmp_path):
         (1, "measures", None, "SA", b"a"),
         (2, "stations", None, None, b"b"),
         (3, "facilities", 2016, None, b"c"),
+        (4, None, None, None, b""),
+    ]
+
+
+def test_empty_and_misnamed_downloads_are_refused_by_name(spark, workspace, tmp_path):
+    folder, content = tmp_path / "new files", f"{HEADER}\nA,Dam,SA,Hydro"
+    folder.mkdir()
+    (folder / "nger_electricity_2020-21.csv").write_text(content)
+    (folder / "nger_electricity_2021-22.csv").touch()
+    (folder / "NGER electricity+2022-23.csv").write_text(content)
+    loaded = integration.ingest(workspace, read_landing_folder(spark, str(folder)), FACILITIES)
+    assert rows_of(loaded[FACILITIES], "reporting_period") == [("2020-21",)]
+    assert rows_of(workspace.table(integration.QUARANTINE).read(), "file_name", "status") == [
+        ("NGER electricity+2022-23.csv", "unknown_name"), ("nger_electricity_2021-22.csv", "empty"),
     ]
