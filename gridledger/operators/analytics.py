@@ -11,13 +11,18 @@ from gridledger.periods import DEFAULT_YEARS, YearRange
 from gridledger.primitives.grouping import with_subtotals
 from gridledger.primitives.joins import lookup
 from gridledger.primitives.ordering import running_totals
+from gridledger.primitives.salting import salted_lookup
 from gridledger.primitives.tasks import where_computed
+from gridledger.storage.scratch import materialize
 from gridledger.vocabulary import RENEWABLE_FAMILIES
 
 _YEAR = "reporting_year_end"
 _FEWEST_YEARS_FOR_TREND = 3
 _NEGLIGIBLE_TONNES = 1e-4
 
+# Outputs are alike if they lie in the same or in neighbouring bands, each this factor wide.
+_OUTPUT_BAND = 1.5
+
 
 def fuel_mix(facilities: DataFrame) -> DataFrame:
     """Total output and emissions by state, period and fuel family, with every subtotal."""
@@ -153,34 +158,51 @@ def company_emissions_bridge(facilities: DataFrame, years: YearRange = DEFAULT_Y
     """Lead from each company's emissions in one period to those in the next, in five steps.
 
     Selling a plant lowers a company's total and nobody's emissions, so the ``like_for_like`` change
-    at facilities that it held in both periods stands apart. Facilities are ``acquired`` or
-    ``divested`` if another company reports them in the other period, and else ``opened`` or
-    ``closed``, which is also how a rename shows. Rows need a name and a company to count.
+    at facilities that it held in both periods stands apart. A facility is ``divested`` and
+    ``acquired`` when one company stops reporting it and another starts. If several companies
+    report its name at once, the two must also agree in fuel and roughly in output. All others are
+    ``opened`` or ``closed``, which is also how a rename shows. Rows need a name and a company.
     """
     company, site_year = "reporting_entity_key", [*FACILITY_KEY, _YEAR]
-    year, tonnes = F.col(_YEAR), F.coalesce(EMISSIONS, F.lit(0.0))
-    lines = where_computed(facilities.select(company, *site_year, EMISSIONS), is_keyed())
-    holdings = (
-        lines.withColumn("age", F.explode(F.lit([0, 1])))
+    year, tonnes, family = F.col(_YEAR), F.coalesce(EMISSIONS, F.lit(0.0)), "primary_fuel_family"
+    lines = facilities.select(company, *site_year, EMISSIONS, MWH, family)
+    band = F.floor(F.log(_OUTPUT_BAND, F.max(MWH)))
+    holdings = materialize(
+        where_computed(lines, is_keyed())
+        .withColumn("age", F.explode(F.lit([0, 1])))
         .withColumn(_YEAR, year + F.col("age"))
         .where(year.between(years.start_year + 2, years.end_year))
         .groupBy(company, *site_year)
         .agg(
             F.sum(F.when(F.col("age") == 0, tonnes)).alias("now"),
             F.sum(F.when(F.col("age") == 1, tonnes)).alias("before"),
+            F.struct(F.max(family).alias("fuel"), band.alias("band")).alias("plant"),
         )
     )
-    sites = holdings.groupBy(*site_year).agg(
-        (F.count("before") == 0).alias("is_new"), (F.count("now") == 0).alias("is_gone")
+
+    now, before, plant = map(F.col, ("now", "before", "plant"))
+    came, left = before.isNull(), now.isNull()
+    names = holdings.groupBy(*site_year).agg(
+        (F.greatest(F.count(before), F.count(now)) > 1).alias("is_shared"),
+        F.collect_set(F.when(came, plant)).alias("arrivals"),
+        F.collect_set(F.when(left, plant)).alias("departures"),
     )
+    changing_hands = names.where((F.size("arrivals") > 0) & (F.size("departures") > 0))
+
+    def is_same_site(other: Column) -> Column:
+        is_alike = (other["fuel"] == plant["fuel"]) & (F.abs(other["band"] - plant["band"]) <= 1)
+        return ~F.col("is_shared") | is_alike
 
-    now, before, is_new, is_gone = map(F.col, ("now", "before", "is_new", "is_gone"))
-    return lookup(holdings, sites, site_year).groupBy(company, _YEAR).agg(
+    counterparts = F.when(came, F.col("departures")).when(left, F.col("arrivals"))
+    compared = salted_lookup(holdings, changing_hands, site_year, [company])
+    compared = compared.withColumn("is_sale", F.exists(counterparts, is_same_site).eqNullSafe(True))
+    is_sale = F.col("is_sale")
+    return compared.groupBy(company, _YEAR).agg(
         total(before).alias("previous_emissions"),
         total(now - before).alias("like_for_like"),
-        total(F.when(before.isNull() & ~is_new, now)).alias("acquired"),
-        total(F.when(now.isNull() & ~is_gone, -before)).alias("divested"),
-        total(F.when(is_new, now)).alias("opened"),
-        total(F.when(is_gone, -before)).alias("closed"),
+        total(F.when(came & is_sale, now)).alias("acquired"),
+        total(F.when(left & is_sale, -before)).alias("divested"),
+        total(F.when(came & ~is_sale, now)).alias("opened"),
+        total(F.when(left & ~is_sale, -before)).alias("closed"),
         total(now).alias(EMISSIONS),
     )

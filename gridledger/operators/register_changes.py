@@ -11,6 +11,7 @@ from gridledger.operators.matching import is_unsuspended
 from gridledger.primitives.grouping import last_per_key
 from gridledger.primitives.joins import lookup, stack
 from gridledger.primitives.ordering import number_rows
+from gridledger.storage.scratch import materialize
 
 CODE = "accreditation_code"
 WITHDRAWN = "withdrawn"
@@ -127,8 +128,8 @@ def status_history(register: DataFrame, updates: DataFrame) -> DataFrame:
 def monthly_capacity(register: DataFrame, updates: DataFrame) -> DataFrame:
     """Count each state's unsuspended stations and their capacity as the updates took effect.
 
-    The figures hold at the end of the month. A state has a row for every month in which one of
-    these stations was updated, and one with a null month for the published register. Each station
+    The figures hold at the end of the month, and a null month stands for the published register. A
+    state has a row for every month from its first station to the last change anywhere. Each station
     is added when a version begins and taken off when it ends, so it is not repeated per month.
     """
     month, order = "month_start", [*_CHANGE_ORDER, "register_id"]
@@ -147,7 +148,7 @@ def monthly_capacity(register: DataFrame, updates: DataFrame) -> DataFrame:
         return F.struct(F.col(moment).alias(month), F.lit(sign).alias("sign"))
 
     steps = F.array(step(month, 1), F.when(F.isnotnull("until"), step("until", -1)))
-    changes = (
+    changes = materialize(
         spans.where("counts")
         .select("state", "installed_capacity", F.inline(F.array_compact(steps)))
         .groupBy("state", month)
@@ -156,7 +157,12 @@ def monthly_capacity(register: DataFrame, updates: DataFrame) -> DataFrame:
             total(F.col("sign") * F.col("installed_capacity")).alias("capacity_mw"),
         )
     )
+    every_month = F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH"))
+    calendar = F.array_prepend(F.coalesce(every_month, F.array()), F.lit(None).cast("date"))
+    states = changes.select("state").distinct().withColumn("months", changes.agg(calendar).scalar())
+    grid = states.select("state", F.explode("months").alias(month))
+
     so_far = Window.partitionBy("state").orderBy(month)
-    return changes.withColumns(
-        {name: F.sum(name).over(so_far) for name in ("station_count", "capacity_mw")}
-    )
+    running = {name: F.sum(name).over(so_far) for name in ("station_count", "capacity_mw")}
+    monthly = lookup(grid, changes, ["state", month]).withColumns(running)
+    return monthly.dropna(subset="station_count")

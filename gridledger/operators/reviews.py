@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.columns import FACILITY_KEY, source_order
+from gridledger.functions.fuels import fuel_family
 from gridledger.functions.names import name_key
 from gridledger.functions.text import has_text, state_code
 from gridledger.operators.matching import METHOD, STATUS, is_eligible
@@ -14,7 +15,10 @@ from gridledger.primitives.tasks import where_computed
 from gridledger.storage.scratch import materialize
 
 _CODE, _MATCHED_CODE = "accreditation_code", "matched_accreditation_code"
-_PAIR = (*FACILITY_KEY, _CODE)
+
+# Sites of different fuels often share a name, and a verdict on one says nothing of the others.
+_SITE = (*FACILITY_KEY, "primary_fuel_family")
+_PAIR = (*_SITE, _CODE)
 _IN_TIME = ("reviewed_at", "review_id")
 
 # Standard deviations on either side of a 95% interval.
@@ -22,10 +26,11 @@ _Z = 1.96
 
 
 def standing_verdicts(reviews: DataFrame) -> DataFrame:
-    """Keep the latest decided verdict on each facility and station code, however it was spelled."""
+    """Keep the latest decided verdict on each name, state, fuel family and station code."""
     decided = reviews.dropna(subset="same_site").select(
         name_key("facility_name").alias("facility_name_key"),
         state_code("facility_state").alias("state"),
+        fuel_family("primary_fuel").alias("primary_fuel_family"),
         _CODE,
         "same_site",
         *_IN_TIME,
@@ -41,7 +46,7 @@ def tier_precision(links: DataFrame, verdicts: DataFrame) -> DataFrame:
     that the rejection rule discards true links.
     """
     code = F.col("candidate_accreditation_code")
-    proposals = links.where(has_text(code)).select(METHOD, STATUS, *FACILITY_KEY, code.alias(_CODE))
+    proposals = links.where(has_text(code)).select(METHOD, STATUS, *_SITE, code.alias(_CODE))
     reviewed, same = F.count("same_site"), F.count_if("same_site")
     low, high = _wilson_interval(same, reviewed)
     return lookup(proposals.distinct(), verdicts, _PAIR).groupBy(METHOD, STATUS).agg(
@@ -64,15 +69,15 @@ def apply_verdicts(links: DataFrame, verdicts: DataFrame, stations: DataFrame) -
     """Give each eligible row its station after review, and the ``decision`` that led there.
 
     An automatic link stands unless a verdict denies it. A row left without one takes the station
-    approved last for its facility, from the year in which that station was accredited.
+    approved last for its name and fuel, from the year in which that station was accredited.
     """
-    row_id, case = source_order(links), [*FACILITY_KEY, _MATCHED_CODE]
+    row_id, case = source_order(links), [*_SITE, _MATCHED_CODE]
     year, is_linked = F.col("reporting_year_end"), F.col("facility_match_found")
     rows = materialize(links.where(is_eligible()).select(*row_id, *case, year, STATUS, is_linked))
 
     on_own_link = verdicts.select(*_PAIR, "same_site").withColumnRenamed(_CODE, _MATCHED_CODE)
     rulings = lookup(rows.select(*case).distinct(), on_own_link, case)
-    rulings = lookup(rulings, _approved_stations(verdicts, stations), FACILITY_KEY)
+    rulings = lookup(rulings, _approved_stations(verdicts, stations), _SITE)
 
     stands = is_linked & F.coalesce("same_site", F.lit(True))
     approved = F.when(F.coalesce("approved_since", year) <= year, F.col("approved_code"))
@@ -94,5 +99,5 @@ def _approved_stations(verdicts: DataFrame, stations: DataFrame) -> DataFrame:
     """Each facility's most recently approved station among those that the register lists."""
     listed = stations.groupBy(_CODE).agg(F.min("accreditation_start_year").alias("approved_since"))
     approvals = lookup(verdicts.where("same_site"), listed, [_CODE], "inner")
-    latest = last_per_key(approvals, FACILITY_KEY, _IN_TIME)
-    return latest.select(*FACILITY_KEY, F.col(_CODE).alias("approved_code"), "approved_since")
+    latest = last_per_key(approvals, _SITE, _IN_TIME)
+    return latest.select(*_SITE, F.col(_CODE).alias("approved_code"), "approved_since")

@@ -13,11 +13,15 @@ WITH versions AS (
            lead(since, 1, 'infinity') OVER (PARTITION BY accreditation_code ORDER BY since) AS until
     FROM versions
     QUALIFY lower(suspension_status) = 'unsuspended' AND withdrawn IS NOT TRUE
+), calendar AS (
+    SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+    FROM (SELECT unnest([since, until]) AS month FROM spans)
+    WHERE isfinite(month)
+    UNION ALL SELECT '-infinity'::DATE
 ), months AS (
-    SELECT DISTINCT state, unnest([since, until]) AS month FROM spans
+    SELECT DISTINCT state, month FROM spans JOIN calendar ON since <= month
 )
 SELECT months.state, nullif(month, '-infinity') AS month_start, count(since) AS station_count,
        coalesce(sum(installed_capacity), 0) AS capacity_mw
 FROM months LEFT JOIN spans ON months.state = spans.state AND since <= month AND month < until
-WHERE month < 'infinity'
 GROUP BY months.state, month

@@ -1,6 +1,7 @@
 -- The family of every spelling of a fuel, null included.
 WITH spellings AS (
     SELECT primary_fuel AS raw FROM facility_reports
+    UNION SELECT primary_fuel FROM match_reviews
     UNION SELECT fuel_source_s FROM station_register
     UNION SELECT fuel_source_s FROM station_updates
 ), folded AS (

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from gridledger.columns import EMISSIONS
+from gridledger.columns import EMISSIONS, MWH
 from gridledger.operators import analytics, geocoding, matching, register_changes, reviews
 from tests.builders import at, facilities, raw, stations
 from tests.support import rows_of
@@ -11,7 +11,7 @@ from tests.support import rows_of
 def test_verdicts_confirm_remove_replace_and_add_links(spark):
     def verdict(name, code, same_site, month=1):
         return {"facility_name": name, "facility_state": " nsw", "accreditation_code": code,
-                "same_site": same_site, "reviewed_at": at(2026, month)}
+                "primary_fuel": "Solar", "same_site": same_site, "reviewed_at": at(2026, month)}
 
     register = stations(
         spark,
@@ -37,6 +37,39 @@ def test_verdicts_confirm_remove_replace_and_add_links(spark):
     ]
 
 
+def test_a_verdict_does_not_reach_a_namesake_with_another_fuel(spark):
+    register = stations(spark, {"accreditation_code": "W", "fuel_source_s": "Wind"})
+    verdicts = reviews.standing_verdicts(raw(spark, "match_reviews", {
+        "facility_name": "Depot", "facility_state": "NSW", "primary_fuel": " WIND",
+        "accreditation_code": "W", "same_site": True,
+    }))
+    depots = [{"facility_name": "Depot", "primary_fuel": fuel} for fuel in ("Wind", "Solar")]
+    links = matching.link_facilities(facilities(spark, *depots), matching.station_index(register))
+    decided = reviews.apply_verdicts(links, verdicts, register)
+    assert rows_of(decided, "report_id", "final_accreditation_code") == [(1, "W"), (2, None)]
+
+
+def test_a_sale_needs_a_seller_and_under_a_shared_name_the_same_plant(spark):
+    def line(year, company, name, fuel, mwh):
+        return {"reporting_year_start": year, "reporting_entity": company, "facility_name": name,
+                "primary_fuel": fuel, MWH: mwh, EMISSIONS: "1"}
+
+    rows = facilities(
+        spark,
+        *[line(year, "stays", name, "Gas", "50") for year in (2022, 2023) for name in "XY"],
+        line(2023, "joins", "X", "Gas", "50"),
+        line(2022, "sells", "Y", "Gas", "100"), line(2023, "buys", "Y", "Gas", "120"),
+        line(2022, "shuts", "Y", "Gas", "7"), line(2023, "builds", "Y", "Gas", "5000"),
+        line(2023, "burns oil", "Y", "Diesel", "7"),
+    )
+    bridge = analytics.company_emissions_bridge(rows).where("reporting_year_end = 2024")
+    assert rows_of(bridge, "reporting_entity_key", "acquired", "divested", "opened", "closed") == [
+        ("builds", 0, 0, 1, 0), ("burns oil", 0, 0, 1, 0), ("buys", 1, 0, 0, 0),
+        ("joins", 0, 0, 1, 0), ("sells", 0, -1, 0, 0), ("shuts", 0, 0, 0, -1),
+        ("stays", 0, 0, 0, 0),
+    ]
+
+
 def test_a_sale_moves_emissions_between_companies_and_is_no_saving(spark):
     def line(year, company, name, tonnes):
         return {"reporting_year_start": year, "reporting_entity": company, "facility_name": name,
@@ -67,8 +100,10 @@ def test_capacity_follows_a_station_between_states_in_utc_months(spark, configur
     )
     months = register_changes.monthly_capacity(raw(spark, "station_register", station), updates)
     assert rows_of(months) == [
-        ("NSW", None, 1, 5.0), ("NSW", date(2026, 1, 1), 0, 0.0),
-        ("VIC", date(2026, 1, 1), 1, 8.0), ("VIC", date(2026, 4, 1), 0, 0.0),
+        ("NSW", None, 1, 5.0),
+        *[("NSW", date(2026, month, 1), 0, 0.0) for month in (1, 2, 3, 4)],
+        *[("VIC", date(2026, month, 1), 1, 8.0) for month in (1, 2, 3)],
+        ("VIC", date(2026, 4, 1), 0, 0.0),
     ]
 
 
