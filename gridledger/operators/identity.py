@@ -14,7 +14,7 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.columns import FACILITY_KEY, MWH, POINT
@@ -66,7 +66,10 @@ _CONFLICTING_YEAR = -2.5
 _OUTPUT_WITHIN = {1.5: 2.0, 3: 1.0, 8: 0.0}
 _UNLIKE_OUTPUT = -1.5
 
-_SIZE_BAND_FACTOR = 1.5
+# Namesakes are told apart by their output in steps of 1%. This many steps make a factor of 2.
+_OUTPUT_STEP = 1.01
+_FAR_STEPS = 70
+
 _STAGE_SUFFIX = r"(?: (?:stage|unit|no|extension|\d+))++\z"
 
 
@@ -95,7 +98,7 @@ def resolve_sites(located_links: DataFrame) -> DataFrame:
 def _observations(located_links: DataFrame) -> DataFrame:
     family = F.col("primary_fuel_family")
     rows = located_links.select(
-        "report_id", "facility_name", *_HOLDING, _CORE, _YEAR, _STATION, *POINT,
+        "report_id", "source_file", "facility_name", *_HOLDING, _CORE, _YEAR, _STATION, *POINT,
         F.when(family != UNKNOWN_FUEL, F.xxhash64(family)).alias("family"),
         F.when(F.col(MWH) > 0, F.col(MWH)).alias("mwh"),
     )
@@ -105,30 +108,72 @@ def _observations(located_links: DataFrame) -> DataFrame:
 def _with_stints(rows: DataFrame) -> DataFrame:
     """Number each row's ``stint`` by the lowest report in it.
 
-    An owner who keeps reporting very different outputs under one name has several sites of that
-    name, which are separated at the gaps between their sizes. A row without a name or an owner is
-    a stint of its own.
+    Each of the sites that one owner has under one name gets its own. A row without a name or an
+    owner is a stint of its own.
     """
-    band = F.floor(F.log(_SIZE_BAND_FACTOR, "mwh"))
-    yearly = rows.groupBy(*_HOLDING, _YEAR).agg(F.collect_set(band).alias("bands"))
-    is_split = F.array_max("bands") - F.array_min("bands") > 1
-    plural = yearly.groupBy(*_HOLDING).agg(
-        F.count_if(is_split).alias("split_years"),
-        F.array_distinct(F.flatten(F.collect_list("bands"))).alias("bands"),
+    key = [*_HOLDING, "namesake", "rival", "alone"]
+    figure = [*_HOLDING, _YEAR, "source_file", "family", "mwh"]
+    figures = rows.dropna(subset=[_NAME, _OWNER, "mwh"]).select(*figure).distinct()
+    keyed = salted_lookup(rows, materialize(_namesakes(figures)), figure, _ROW_ID).withColumn(
+        "alone", F.when(F.isnull(_NAME) | F.isnull(_OWNER), F.col("report_id"))
     )
-    after_gaps = F.array_except("bands", F.transform("bands", lambda lower: lower + 1))
-    plural = plural.where(F.col("split_years") > 1).select(*_HOLDING, after_gaps.alias("floors"))
-
-    parts = {
-        "size_class": F.array_max(F.filter("floors", lambda floor: floor <= band)),
-        "alone": F.when(F.isnull(_NAME) | F.isnull(_OWNER), F.col("report_id")),
-    }
-    key = [*_HOLDING, *parts]
-    keyed = salted_lookup(rows, materialize(plural), _HOLDING, _ROW_ID).withColumns(parts)
     stints = keyed.groupBy(*key).agg(F.min("report_id").alias("stint"))
     return materialize(salted_lookup(keyed, stints, key, _ROW_ID).select(*rows.columns, "stint"))
 
 
+def _namesakes(figures: DataFrame) -> DataFrame:
+    """Sort out the figures of owners who report several sites under one name.
+
+    The sites are those of the owner's second fullest year, so that one revision does not add any.
+    Every figure goes to one of them, its ``namesake``. Different figures of one year that still end
+    up together cannot all be that site, and those further from it are numbered as its ``rival``.
+    If there is only one site, that holds within a file, since another file may be a revision.
+    """
+    step = F.floor(F.log(_OUTPUT_STEP, "mwh")).alias("step")
+    figures = figures.withColumn("level", F.struct("family", step))
+    yearly = figures.groupBy(*_HOLDING, _YEAR).agg(
+        F.sort_array(F.collect_set("level")).alias("levels")
+    )
+    by_fullness = F.sort_array(F.collect_list(F.struct(F.size("levels"), _YEAR, "levels")), False)
+    rosters = yearly.groupBy(*_HOLDING).agg(F.get(by_fullness, 1)["levels"].alias("roster"))
+    levels = lookup(yearly, rosters, _HOLDING).withColumn("in_step", _is_like_roster())
+    places = levels.select("*", F.posexplode("levels").alias("place", "level")).select(
+        *_HOLDING, _YEAR, "level",
+        F.when(F.col("in_step"), F.get("roster", "place")).otherwise(_nearest_site()).alias("site"),
+        (F.array_size("roster") > 1).eqNullSafe(True).alias("is_plural"),
+    )
+
+    is_plural = F.col("is_plural")
+    at_once = Window.partitionBy(*_HOLDING, _YEAR, "site", F.when(~is_plural, F.col("source_file")))
+    rank = F.dense_rank().over(at_once.orderBy(F.abs(step - F.col("site.step")), "mwh"))
+    ranked = lookup(figures, places, [*_HOLDING, _YEAR, "level"]).select(
+        *figures.drop("level").columns,
+        F.when(is_plural, F.col("site")).alias("namesake"),
+        F.nullif(rank, F.lit(1)).alias("rival"),
+    )
+    return ranked.dropna(how="all", subset=["namesake", "rival"])
+
+
+def _is_like_roster() -> Column:
+    """Whether a year's levels answer to the roster's one by one, in order of fuel and output."""
+
+    def is_near(level: Column, site: Column) -> Column:
+        same_fuel = level["family"].eqNullSafe(site["family"])
+        return same_fuel & (F.abs(level["step"] - site["step"]) <= _FAR_STEPS)
+
+    return F.forall(F.zip_with("levels", "roster", is_near), lambda near: near)
+
+
+def _nearest_site() -> Column:
+    """The site of the roster that is nearest to a level. Another fuel counts as far."""
+
+    def by_distance(site: Column) -> Column:
+        for_fuel = F.when(site["family"] != F.col("level.family"), 2 * _FAR_STEPS).otherwise(0)
+        return F.struct(F.abs(site["step"] - F.col("level.step")) + for_fuel, site.alias("site"))
+
+    return F.array_min(F.transform("roster", by_distance))["site"]
+
+
 def _describe_stints(rows: DataFrame) -> DataFrame:
     """One row per stint, with what is typical of it and the range of its outputs in each year."""
     yearly = rows.groupBy("stint", *_HOLDING, _YEAR).agg(

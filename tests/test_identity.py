@@ -1,7 +1,7 @@
 """Following sites through the years. All sites and companies are made up."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 from gridledger.columns import MWH
@@ -10,7 +10,7 @@ from gridledger.operators.geocoding import attach_coordinates
 from gridledger.operators.identity import resolve_sites
 from gridledger.queries.matching import facility_identity_resolution
 from tests import builders
-from tests.support import expected_rows, rows_of
+from tests.support import expected_rows, rows_of, shared_data
 
 EARLY, LATE, ALWAYS = range(2014, 2018), range(2018, 2022), range(2014, 2022)
 
@@ -75,20 +75,44 @@ def test_each_kind_of_change_is_followed_and_namesakes_stay_apart(spark):
     assert len(pairs) == len(dict(pairs)) == len({site for _, site in pairs}), sorted(pairs)
 
 
+def test_thirty_namesakes_of_one_owner_are_thirty_sites(spark):
+    lines = []
+    for site in range(30):
+        years = LATE if site == 7 else ALWAYS
+        lines += reports(str(site), years, "Rooftop Solar", "A", 10 * 2000 ** (site / 29))
+    pairs = set(resolved(spark, [*lines, lines[0]]))
+    assert len(pairs) == len({site for _, site in pairs}) == 30
+
+
+def test_sites_agree_with_the_manual_reviews(spark):
+    folder = shared_data("sf0.1")
+    site = dict(rows_of(facility_identity_resolution(spark, folder), "report_id", "site_id"))
+    reviewed = spark.read.parquet(f"{folder}/identity_reviews.parquet").dropna()
+    outcomes = Counter(
+        (same, site[one] == site[other])
+        for one, other, same in rows_of(reviewed, "report_id_a", "report_id_b", "same_site")
+        if one in site and other in site
+    )
+    found = outcomes[True, True]
+    assert found / (found + outcomes[False, True]) > 0.96
+    assert found / (found + outcomes[True, False]) > 0.93
+
+
 def test_accuracy_on_a_random_fleet(spark):
     rng = random.Random(4)
+    owners = [*["Giant"] * 6, *[f"Company {number}" for number in range(54)]]
     lines = []
     for site in range(400):
         place = "".join(rng.choices("bdfklmnprst", k=8))
         name = rng.choice([*[f"{place} Solar Farm"] * 9, "Rooftop Solar"])
-        owner, state = f"Company {rng.randrange(60)}", rng.choice(["NSW", "VIC", "QLD", "SA"])
+        owner, state = rng.choice(owners), rng.choice(["NSW", "VIC", "QLD", "SA"])
         size, fuel = 10 ** rng.uniform(2, 6), rng.choice(["Solar", "Wind", "Diesel"])
         for year in range(rng.choice([2014, 2014, 2016, 2019]), rng.choice([2021, 2024, 2024])):
             if rng.random() < 0.05:
                 new_names = [f"{place} Energy Project", f"{name} Stage 2", f"{name} - {state}"]
                 name = rng.choice(new_names)
             if rng.random() < 0.05:
-                owner = f"Company {rng.randrange(60)}"
+                owner = rng.choice(owners)
             output = size * rng.uniform(0.85, 1.15)
             lines += reports(str(site), [year], name, owner, output, state=state, primary_fuel=fuel)
 
