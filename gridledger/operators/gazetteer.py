@@ -15,45 +15,57 @@ PRIMARY = "primary"
 FALLBACK = "fallback"
 
 # Where each provider puts the latitude and longitude of its first result.
-_PRIMARY_PATHS = (".results[0].geometry.location.lat", ".results[0].geometry.location.lng")
-_FALLBACK_PATHS = ("[0].lat", "[0].lon")
+_PRIMARY_LOCATION = "$.results[0].geometry.location"
+_PRIMARY_FIELDS = ("lat", "lng")
+_FALLBACK_PATHS = ("$[0].lat", "$[0].lon")
 
-_END_MARK = "end of body"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace each logged ``body`` by ``latitude`` and ``longitude``, both null for a miss.
 
     Failed calls, broken JSON, empty results and answers with a single coordinate are all misses.
+    Other fields may hold anything, repeated names included.
     """
-    # Spark stops reading after the first JSON value. With the body inside an array, the mark
-    # after it is only reached if the body is one complete value with nothing trailing.
-    wrapped = F.concat(F.lit("["), "body", F.lit(f', "{_END_MARK}"]'))
-    document = F.try_parse_json(F.when(F.col("http_status") == 200, wrapped))
 
-    def part(path: str, kind: str = "string") -> Column:
-        return F.try_variant_get("document", path, kind)
+    def part(path: str) -> Column:
+        return F.get_json_object("body", path)
 
-    is_whole = (part("$[1]") == _END_MARK) & part("$[2]", "variant").isNull()
-    is_primary = (F.col("provider") == PRIMARY) & (part("$[0].status") == "OK")
+    is_primary = (F.col("provider") == PRIMARY) & (part("$.status") == "OK")
     is_fallback = F.col("provider") == FALLBACK
 
-    # The primary must answer in JSON numbers. As JSON text a string keeps its quotes and fails.
+    def primary(field: str) -> Column:
+        """The primary must answer in JSON numbers, and only those are read as a double."""
+        number = F.from_json(part(_PRIMARY_LOCATION), f"{field} double")[field]
+        return F.when(number.isNotNull(), part(f"{_PRIMARY_LOCATION}.{field}"))
+
     texts = {
-        name: F.when(is_whole & is_primary, F.to_json(part(f"$[0]{primary}", "variant")))
-        .when(is_whole & is_fallback, part(f"$[0]{fallback}"))
-        for name, primary, fallback in zip(POINT, _PRIMARY_PATHS, _FALLBACK_PATHS)
+        name: F.when(is_primary, primary(field)).when(is_fallback, part(fallback))
+        for name, field, fallback in zip(POINT, _PRIMARY_FIELDS, _FALLBACK_PATHS)
     }
+    is_answer = (F.col("http_status") == 200) & _is_json(F.col("body"))
     has_both = F.isnotnull("latitude") & F.isnotnull("longitude")
     return (
-        responses.withColumn("document", document)
+        responses.withColumn("body", F.when(is_answer, F.col("body")))
         .withColumns(texts)
         .withColumns({name: parse_decimal(F.col(name)) for name in POINT})
         .withColumns({name: F.when(has_both, F.col(name)) for name in POINT})
-        .drop("body", "document")
+        .drop("body")
     )
 
 
+def _is_json(text: Column) -> Column:
+    """Whether a text is one valid JSON value with nothing after it.
+
+    Spark stops reading after the first value. So the text is put in an array before its own hash,
+    which it cannot contain, and that hash must turn out to be the second element.
+    """
+    mark = F.md5(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))
+    return F.get(F.from_json(wrapped, "array<string>", _STRICT_JSON), 1) == mark
+
+
 def new_entries(cache: DataFrame, responses: DataFrame) -> DataFrame:
     """Make one cache entry for each logged address that the cache does not hold yet.
 

@@ -19,6 +19,8 @@ _POINT_TEXT = re.compile(r"POINT \((\S+) (\S+)\)")
 
 def shared_data(scale: str) -> str:
     """The folder of the shared input tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
