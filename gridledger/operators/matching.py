@@ -111,16 +111,20 @@ def facility_keys(facilities: DataFrame) -> DataFrame:
     )
 
 
-def station_index(stations: DataFrame) -> DataFrame:
+def station_index(stations: DataFrame, only_for: DataFrame | None = None) -> DataFrame:
     """Keep the preferred station under each key of each tier, as ``candidate_`` columns.
 
-    Unsuspended stations come first, then the largest, then by name and source order.
+    Unsuspended stations come first, then the largest, then by name and source order. With
+    ``only_for``, the index has just the keys that those facility rows are looked up under.
     """
+    keyed = station_keys(stations)
+    if only_for is not None:
+        keyed = lookup(keyed, facility_keys(only_for).select(*INDEX_KEY), INDEX_KEY, "semi")
     order = source_order(stations)
     fields = {name: name for name in order} | LINK_FIELDS
     capacity = F.col("installed_capacity")
     best = first_per_key(
-        station_keys(stations).select(*INDEX_KEY, *fields.values()),
+        keyed.select(*INDEX_KEY, *fields.values()),
         INDEX_KEY,
         [~is_unsuspended(), capacity.isNull(), -capacity, "power_station_name", *order],
         F.count("*").alias("station_count"),

@@ -12,8 +12,8 @@ from gridledger.columns import FACILITY_KEY, LINE_KEY, QUANTITIES
 from gridledger.operators.dimensions import latest_facility_rows
 from gridledger.operators.restatements import current_lines, is_keyed
 from gridledger.primitives.concurrency import together
-from gridledger.primitives.joins import lookup, stack
-from gridledger.primitives.ordering import number_rows
+from gridledger.primitives.joins import stack
+from gridledger.primitives.ordering import continue_numbering, next_number, number_rows
 from gridledger.storage.scratch import materialize
 from gridledger.storage.workspace import Workspace
 
@@ -73,16 +73,17 @@ def merge_facility_dimension(workspace: Workspace, batch: DataFrame) -> DataFram
     """Merge clean rows into the stored facility dimension, never changing an issued id.
 
     A facility's stored row competes with its new rows under the dimension's own rule, so a late
-    file for an old year overrides nothing. New facilities continue the numbering.
+    file for an old year overrides nothing. New facilities continue the numbering. Only the buckets
+    of the batch's facilities are rewritten.
     """
-    table = workspace.versioned_table(DIMENSION)
+    table, name = workspace.versioned_table(DIMENSION, *FACILITY_KEY), "facility_id"
     if not table.exists():
-        return table.commit(number_rows(latest_facility_rows(batch), FACILITY_KEY, "facility_id"))
-
-    stored = table.read()
-    latest = latest_facility_rows(stack([stored, batch]))
-    merged = materialize(lookup(latest, stored.select(*FACILITY_KEY, "facility_id"), FACILITY_KEY))
-    last_id = stored.agg(F.max("facility_id")).first()[0] or 0
-    unseen = merged.where(F.isnull("facility_id")).drop("facility_id")
-    added = number_rows(unseen, FACILITY_KEY, "facility_id", first=last_id + 1)
-    return table.commit(added.unionByName(merged.dropna(subset="facility_id")))
+        return table.commit(number_rows(latest_facility_rows(batch), FACILITY_KEY, name))
+
+    arrived = materialize(latest_facility_rows(batch))
+    touched = table.buckets_of(arrived)
+    stored = table.read(touched)
+    latest = latest_facility_rows(stack([stored, arrived]))
+    first = next_number(table.read(), name)
+    merged = continue_numbering(latest, stored, FACILITY_KEY, FACILITY_KEY, name, first)
+    return table.commit(merged, replacing=touched)

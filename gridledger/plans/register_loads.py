@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.columns import STATION_CELLS
+from gridledger.columns import FACILITY_SPELLING, STATION_CELLS
 from gridledger.operators import matching, register_changes
 from gridledger.operators.cleaning import clean_stations
 from gridledger.operators.register_changes import CODE
 from gridledger.primitives.concurrency import together
 from gridledger.primitives.joins import lookup, stack
+from gridledger.primitives.salting import salted_lookup
 from gridledger.storage.scratch import materialize
 from gridledger.storage.workspace import Workspace
 
@@ -36,18 +37,19 @@ def store_register(workspace: Workspace, register: DataFrame) -> None:
     base = register_changes.base_register(register)
     together(
         workspace.spark,
-        lambda: workspace.versioned_table(REGISTER).commit(base),
+        lambda: workspace.versioned_table(REGISTER, CODE).commit(base),
         lambda: workspace.table(REJECTED_LINES).replace(register_changes.without_code(register)),
     )
 
 
 def merge_register_updates(workspace: Workspace, updates: DataFrame) -> DataFrame:
-    """Apply inserts, changes and withdrawals to the stored register. Return its live stations."""
-    table = workspace.versioned_table(REGISTER)
+    """Apply inserts, changes and withdrawals to the buckets they touch. Return live stations."""
+    table = workspace.versioned_table(REGISTER, CODE)
+    touched = table.buckets_of(updates.dropna(subset=CODE))
     rejects = register_changes.without_code(updates).distinct()
     merged, _ = together(
         workspace.spark,
-        lambda: table.commit(register_changes.apply_updates(table.read(), updates)),
+        lambda: table.commit(register_changes.apply_updates(table.read(touched), updates), touched),
         lambda: workspace.table(REJECTED_UPDATES).append_new(rejects, ["update_id"]),
     )
     return register_changes.live_stations(merged)
@@ -55,33 +57,38 @@ def merge_register_updates(workspace: Workspace, updates: DataFrame) -> DataFram
 
 def store_links(workspace: Workspace, links: DataFrame) -> DataFrame:
     """Store facility links together with all that is needed to match their rows again."""
-    return workspace.versioned_table(LINKS).commit(links.select(*_LINK_COLUMNS))
+    return workspace.versioned_table(LINKS, *FACILITY_SPELLING).commit(links.select(*_LINK_COLUMNS))
 
 
 def rematch(workspace: Workspace, register: DataFrame, updates: DataFrame) -> DataFrame:
     """Bring the stored links in line with an updated register, and return those that changed.
 
     An update can only affect the facilities that share an index key with some version of its
-    station, so only those are matched again.
+    station. Only those are matched again, against an index of just their keys, and only their
+    buckets are rewritten.
     """
-    table = workspace.versioned_table(LINKS)
-    stored = table.read()
-
+    table = workspace.versioned_table(LINKS, *FACILITY_SPELLING)
     issued = updates.dropna(subset=CODE)
     superseded = lookup(register, issued.select(CODE).distinct(), [CODE], "semi")
     versions = clean_stations(stack([superseded, issued]).select(*STATION_CELLS))
     touched = matching.station_keys(versions).select(*matching.INDEX_KEY).distinct()
-    names = lookup(matching.facility_keys(stored), touched, matching.INDEX_KEY, "semi")
+    names = lookup(matching.facility_keys(table.read()), touched, matching.INDEX_KEY, "semi")
     names = materialize(names.select(*matching.NAME_IN_CONTEXT).distinct())
 
-    old = lookup(stored, names, matching.NAME_IN_CONTEXT, "semi")
+    buckets = table.buckets_of(names)
+    marked = names.withColumn("is_affected", F.lit(True))
+    stored = salted_lookup(table.read(buckets), marked, matching.NAME_IN_CONTEXT, ["report_id"])
+    stored = materialize(stored)
+    old = stored.where("is_affected")
     stations = clean_stations(register_changes.changed_register(register, updates))
-    new = matching.link_facilities(old.select(*_LINK_INPUTS), matching.station_index(stations))
+    index = matching.station_index(stations, only_for=names)
+    new = matching.link_facilities(old.select(*_LINK_INPUTS), index)
     new = materialize(new.select(*_LINK_COLUMNS))
 
     # The list is written first: once the links are committed, the changes could not be found again.
     changes = workspace.table(CHANGED_LINKS).replace(_changed_links(old, new))
-    table.commit(lookup(stored, names, matching.NAME_IN_CONTEXT, "anti").unionByName(new))
+    unaffected = stored.where(F.isnull("is_affected")).select(*_LINK_COLUMNS)
+    table.commit(unaffected.unionByName(new), replacing=buckets)
     return changes
 
 

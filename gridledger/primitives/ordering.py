@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions import ColumnOrName
+from gridledger.primitives.joins import lookup
 from gridledger.storage.scratch import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
@@ -48,6 +49,21 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str, first: int =
     return slices.select((number + first).alias(name), *frame.columns)
 
 
+def continue_numbering(
+    frame: DataFrame, issued: DataFrame, key: Sequence[str], order: Sequence[str], name: str,
+    first: int,
+) -> DataFrame:
+    """Give rows the ids ``issued`` to their keys, and number the others in order from ``first``."""
+    known = materialize(lookup(frame, issued.select(*key, name), key))
+    added = number_rows(known.where(F.isnull(name)).drop(name), order, name, first)
+    return added.unionByName(known.dropna(subset=name))
+
+
+def next_number(frame: DataFrame, name: str) -> int:
+    """The number after the highest in a column, or 1 if there is none."""
+    return (frame.agg(F.max(name)).first()[0] or 0) + 1
+
+
 def number_in_blocks(frame: DataFrame, block: Sequence[str], position: str, name: str) -> DataFrame:
     """Number rows from 1 without gaps, by their block and then by their position in it.
 

@@ -23,7 +23,7 @@ def stream_state_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state-year totals, kept current while the facility lines arrive."""
     workspace = Workspace.temporary(spark)
     backfill(workspace, state_totals.maintain_totals, data_dir, "facility_reports", "landed_at")
-    return workspace.table(state_totals.TOTALS).read()
+    return workspace.versioned_table(state_totals.TOTALS).read()
 
 
 def stream_match_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,4 +42,4 @@ def stream_geocode_health(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.temporary(spark)
     job = provider_health.monitor_providers
     backfill(workspace, job, data_dir, "geocode_responses", "response_id")
-    return workspace.table(provider_health.HOURLY_HEALTH).read()
+    return workspace.versioned_table(provider_health.HOURLY_HEALTH).read()

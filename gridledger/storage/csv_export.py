@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, StringType, StructField, StructType
 
-from gridledger.primitives.ordering import ascending, number_in_blocks
+from gridledger.primitives.ordering import ascending, running_totals
+from gridledger.primitives.salting import salted_lookup
 from gridledger.storage import files
+from gridledger.storage.scratch import materialize
 
 # RFC 4180 quoting: a quote is doubled and a backslash is an ordinary character.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
@@ -17,6 +19,29 @@ _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 # Spark numbers part files with five digits, so more than this would not sort by name.
 _MAX_SORTED_FILES = 100_000
 
+# A file with quoted line breaks cannot be split, so this bounds the work of the task that reads it.
+RECORDS_PER_FILE = 500_000
+
+
+def with_record_places(scan: DataFrame) -> DataFrame:
+    """Mark the rows of a scan of unsplit files for :func:`number_records`."""
+    # One task reads all of a file, so these ids rise by one through it.
+    places = {"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()}
+    return scan.withColumns(places)
+
+
+def number_records(placed: DataFrame, name: str) -> DataFrame:
+    """Number marked rows from 1 as they stand in the files taken by name, without sorting them."""
+    placed = materialize(placed)
+    sizes = placed.groupBy("_file").agg(F.min("_line").alias("first"), F.count("*").alias("size"))
+    sizes = sizes.withColumn("all", F.lit(0))
+    ends = running_totals(sizes, ["all"], ["_file"], {"end": F.col("size")})
+    shift = F.col("end") - F.col("size") - F.col("first") + 1
+    shifts = materialize(ends.select("_file", shift.alias("_shift")))
+    numbered = salted_lookup(placed, shifts, ["_file"], ["_line"])
+    number = (F.col("_line") + F.col("_shift")).alias(name)
+    return numbered.select(number, "*").drop("_file", "_line", "_shift")
+
 
 def _nested_types(schema: StructType) -> dict[str, DataType]:
     """The columns that CSV has no form for. They are written as JSON text."""
@@ -40,7 +65,7 @@ class CsvExport:
         files.require_replaceable(self.spark, self.folder)
         rows = self._sorted(frame, order) if order else frame
         rows = rows.withColumns({name: F.to_json(name) for name in _nested_types(frame.schema)})
-        rows.write.options(**_DIALECT).csv(
+        rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(
             self.folder,
             mode="overwrite",
             ignoreLeadingWhiteSpace=False,
@@ -66,15 +91,7 @@ class CsvExport:
 
     def read_in_order(self, position: str) -> DataFrame:
         """Read the rows back, numbered from 1 as they stand in the files taken by name."""
-        rows = self.read()
-        # One task wrote each file and one task reads it, so these ids rise through a file.
-        placed = rows.select(
-            "*",
-            F.col("_metadata.file_name").alias("_file"),
-            F.monotonically_increasing_id().alias("_line"),
-        )
-        numbered = number_in_blocks(placed, ["_file"], "_line", position)
-        return numbered.select(position, *rows.columns)
+        return number_records(with_record_places(self.read()), position)
 
     def _sorted(self, frame: DataFrame, order: Sequence[str]) -> DataFrame:
         keys = ascending(order)

@@ -1,4 +1,4 @@
-"""Parquet tables that jobs replace, extend or merge into."""
+"""Parquet tables that jobs replace or extend."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -60,35 +60,3 @@ class Table:
         if not self.exists():
             files.seal(self.spark, self.folder, frame.schema, self.partition_by)
         return self.read()
-
-
-@dataclass(frozen=True)
-class VersionedTable:
-    """A table whose next content is computed from its current one.
-
-    Each commit goes to a new folder, so a merge never overwrites its own input, and one that
-    fails halfway leaves the previous version in force. Old versions are kept. There must be only
-    one writer at a time.
-    """
-
-    spark: SparkSession
-    folder: str
-
-    def exists(self) -> bool:
-        """Whether any version has been committed."""
-        return self._latest() > 0
-
-    def read(self) -> DataFrame:
-        """The newest complete version."""
-        return self._version(self._latest()).read()
-
-    def commit(self, frame: DataFrame) -> DataFrame:
-        """Store the frame as the next version, and return it as stored."""
-        return self._version(self._latest() + 1).replace(frame)
-
-    def _version(self, number: int) -> Table:
-        return Table(self.spark, f"{self.folder}/{number:08d}")
-
-    def _latest(self) -> int:
-        numbers = [int(name) for name in files.children(self.spark, self.folder) if name.isdigit()]
-        return next((number for number in reversed(numbers) if self._version(number).exists()), 0)

@@ -8,7 +8,8 @@ from gridledger.storage import files
 from gridledger.storage.csv_export import CsvExport
 from gridledger.storage.database import Database
 from gridledger.storage.scratch import scratch_folder
-from gridledger.storage.tables import Table, VersionedTable
+from gridledger.storage.tables import Table
+from gridledger.storage.versioned import VersionedTable
 
 DEFAULT_DATABASE = "gridledger"
 
@@ -24,6 +25,8 @@ class Workspace:
         Reports, work lists, quarantines, and the tables that merges and streams maintain.
     ``progress/``
         How far full runs and streams have come.
+    ``editions/``
+        One further workspace for each refresh.
     """
 
     def __init__(self, spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE) -> None:
@@ -50,9 +53,9 @@ class Workspace:
         """The Parquet table of that name."""
         return Table(self.spark, f"{self.folder}/tables/{name}", partition_by)
 
-    def versioned_table(self, name: str) -> VersionedTable:
-        """The merge target of that name."""
-        return VersionedTable(self.spark, f"{self.folder}/tables/{name}")
+    def versioned_table(self, name: str, *key: str) -> VersionedTable:
+        """The merge target of that name. Only writers need to give its key."""
+        return VersionedTable(self.spark, f"{self.folder}/tables/{name}", key)
 
     def progress_path(self, name: str) -> str:
         """Where the run or stream of that name saves its progress."""

@@ -52,9 +52,9 @@ def read_appended(workspace: Workspace, table: str) -> DataFrame:
 
 
 def keep_current(workspace: Workspace, table: str, aggregate: DataFrame) -> DataStreamWriter:
-    """Store a small streaming aggregate in full after every batch."""
-    target = workspace.table(table)
-    writer = for_each_batch(workspace, table, aggregate, lambda rows, _: target.replace(rows))
+    """Store a small streaming aggregate in full after every batch, as a new version."""
+    target = workspace.versioned_table(table)
+    writer = for_each_batch(workspace, table, aggregate, lambda rows, _: target.commit(rows))
     return writer.outputMode("complete")
 
 

@@ -13,8 +13,6 @@ from gridledger.streaming.arrivals import keep_current
 
 TOTALS = "streamed_state_year_totals"
 
-_SALTS = 16
-
 
 def maintain_totals(
     workspace: Workspace, reports: DataFrame, years: YearRange = DEFAULT_YEARS
@@ -45,7 +43,8 @@ def _first_sightings(facilities: DataFrame) -> DataFrame:
     out a name that fills much of a batch.
     """
     key = [*panel.STATE_PERIOD, "sighted", "spelling"]
-    salt = F.pmod(F.xxhash64("report_id"), F.lit(_SALTS)).alias("salt")
+    partitions = int(facilities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64("report_id"), F.lit(partitions)).alias("salt")
     counted = list(panel.DISTINCT_COUNTS.values())
     spellings = facilities.unpivot([*panel.STATE_PERIOD, salt], counted, "sighted", "spelling")
     return spellings.dropna(subset="spelling").dropDuplicates([*key, "salt"]).dropDuplicates(key)

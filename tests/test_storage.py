@@ -8,10 +8,11 @@ from types import SimpleNamespace
 import pytest
 
 from gridledger.primitives.concurrency import together
-from gridledger.storage import scratch
+from gridledger.storage import csv_export, scratch
 from gridledger.storage.csv_export import CsvExport
 from gridledger.storage.database import Database
-from gridledger.storage.tables import Table, VersionedTable
+from gridledger.storage.tables import Table
+from gridledger.storage.versioned import VersionedTable
 from tests.awkward_tables import NAMES, NOTES
 from tests.builders import frame
 from tests.support import rows_of
@@ -91,6 +92,29 @@ def test_a_failed_commit_leaves_the_previous_version_in_force(spark, tmp_path):
     assert rows_of(table.commit(table.read().selectExpr("id + 5 AS id"))) == [(5,), (6,)]
 
 
+def test_only_folders_that_no_kept_version_reads_have_expired(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ("id",))
+    table.commit(spark.range(5))
+    table.commit(spark.range(100))
+    (bucket,) = touched = table.buckets_of(spark.range(1))
+    table.commit(table.read(touched).where("id > 0"), replacing=touched)
+    assert rows_of(table.append(spark.range(100, 102))) == [(n,) for n in range(1, 102)]
+
+    assert table.expired_folders(keep=4) == []
+    assert table.expired_folders(keep=3) == [f"{tmp_path}/00000001"]
+    expired = table.expired_folders(keep=1)
+    assert expired == [f"{tmp_path}/00000001", f"{tmp_path}/00000002/key_bucket={bucket}"]
+    assert not any(f"{gone}/" in path for gone in expired for path in table.read().inputFiles())
+
+
+def test_export_parts_are_bounded_and_keep_their_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_export, "RECORDS_PER_FILE", 10)
+    export = CsvExport(spark, str(tmp_path))
+    export.write(spark.range(125).repartition(3), ["id"])
+    assert max(len(part.read_text().splitlines()) for part in tmp_path.glob("*.csv")) == 1 + 10
+    assert rows_of(export.read_in_order("place")) == [(n + 1, n) for n in range(125)]
+
+
 def test_stored_tables_outlive_the_catalog_that_knew_them(spark, tmp_path):
     folder = str(tmp_path / "it's a folder")
     Database(spark, "first_catalog", folder).replace("numbers", spark.range(3))

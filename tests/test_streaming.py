@@ -55,7 +55,7 @@ def test_totals_count_a_name_once_and_every_line_once(spark, workspace, deliver_
     )
     first, second = lines.where("report_id = 1"), lines.where("report_id > 1")
     deliver_twice(state_totals.maintain_totals, "facility_reports", first, second)
-    totals = workspace.table(state_totals.TOTALS).read()
+    totals = workspace.versioned_table(state_totals.TOTALS).read()
     assert rows_of(totals, "reporting_period", "facility_count", "reporting_entity_count", MWH) == [
         ("2014-15", 0, 1, 0.0), ("2020-21", 2, 1, 111.0),
     ]
@@ -104,7 +104,7 @@ def test_health_ignores_repeats_and_takes_late_calls(spark, workspace, deliver_t
     )
     first = calls.where("response_id = 1")
     deliver_twice(provider_health.monitor_providers, "geocode_responses", first, calls)
-    health = workspace.table(provider_health.HOURLY_HEALTH).read()
+    health = workspace.versioned_table(provider_health.HOURLY_HEALTH).read()
     assert rows_of(health.withColumn("hour_start", F.unix_seconds("hour_start"))) == [
         ("primary", at(2020, 1, 1, 3).timestamp(), 1, 0, 0, 0.0),
         ("primary", at(2026, 6, 1, 10).timestamp(), 2, 1, 1, 0.5),
