@@ -11,11 +11,13 @@ from gridledger.operators.geocoding import with_known_locations
 from gridledger.periods import DEFAULT_YEARS, YearRange
 from gridledger.plans import acquisition, full_run, geocoding, integration, warehouse
 from gridledger.plans.ledger import Ledger
+from gridledger.plans.refresh import current_edition, publish_edition
 from gridledger.plans.reports import DataCheckError, log, report
 from gridledger.queries.catalog import all_queries
 from gridledger.session import build_session
 from gridledger.sources.landing import read_landing_folder
 from gridledger.sources.locations import read_known_locations
+from gridledger.sources.plain_csv import MissingColumnsError
 from gridledger.sources.tables import built_in_states, empty_table, read_table
 from gridledger.storage.scratch import scratch_scope
 from gridledger.storage.workspace import DEFAULT_DATABASE, Workspace
@@ -24,6 +26,10 @@ from gridledger.streaming.arrivals import catch_up, read_arrivals
 
 Arguments = argparse.Namespace
 
+_INPUT_ERRORS = (
+    AnalysisException, DataCheckError, FileExistsError, FileNotFoundError, MissingColumnsError
+)
+
 # The input table whose rows each stream expects to arrive.
 _STREAM_INPUTS = {
     "files": "source_files",
@@ -75,13 +81,14 @@ def integrate(workspace: Workspace, args: Arguments) -> None:
 
 
 def geocode(workspace: Workspace, args: Arguments) -> None:
-    """Add coordinates to the consolidated facility-years of an earlier integration."""
-    geocoding.run_geocoding(workspace, *_geocoding_inputs(workspace.spark, args))
+    """Add coordinates to the consolidated facility-years of an integration or of plain CSV."""
+    inputs = _geocoding_inputs(workspace.spark, args)
+    geocoding.run_geocoding(workspace, *inputs, args.forget_misses, args.csv_dir)
 
 
 def build_warehouse(workspace: Workspace, args: Arguments) -> None:
-    """Build the warehouse from the exports of integration and geocoding."""
-    warehouse.run_warehouse(workspace)
+    """Build the warehouse from the exports of integration and geocoding, or from plain CSV."""
+    warehouse.run_warehouse(workspace, args.csv_dir)
 
 
 def run(workspace: Workspace, args: Arguments) -> None:
@@ -91,6 +98,12 @@ def run(workspace: Workspace, args: Arguments) -> None:
     full_run.run_all(workspace, inputs, args.years, resume=args.resume, until=args.until)
 
 
+def refresh(workspace: Workspace, args: Arguments) -> None:
+    """Publish everything anew with the files that have landed since, keeping the issued ids."""
+    inputs = full_run.RunInputs.read(workspace.spark, _data_dir(args))
+    publish_edition(workspace, inputs, args.years)
+
+
 def stream(workspace: Workspace, args: Arguments) -> None:
     """Process what has arrived since a stream last ran, once or at intervals."""
     spark = workspace.spark
@@ -117,7 +130,7 @@ def query(workspace: Workspace, args: Arguments) -> None:
 
 def sql(workspace: Workspace, args: Arguments) -> None:
     """Run SQL on the tables and views that earlier runs published, and print the first rows."""
-    full_run.open_published(workspace)
+    full_run.open_published(current_edition(workspace) or workspace)
     workspace.spark.sql(args.statement).show(args.rows, truncate=False)
 
 
@@ -146,7 +159,9 @@ def _parser() -> argparse.ArgumentParser:
     raw = argparse.ArgumentParser(add_help=False)
     raw.add_argument("--raw-dir", help="folder of downloaded files, in place of source_files")
     known = argparse.ArgumentParser(add_help=False)
-    known.add_argument("--known-locations", help="CSV of coordinates to start a new cache with")
+    known.add_argument("--known-locations", help="CSV of coordinates to add to the cache")
+    plain = argparse.ArgumentParser(add_help=False)
+    plain.add_argument("--csv-dir", help="folder of processed CSV files from another tool")
     years = argparse.ArgumentParser(add_help=False)
     years.add_argument("--start-year", type=int, help="year in which the first period starts")
     years.add_argument("--end-year", type=int, help="year in which the last period ends")
@@ -162,8 +177,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add(acquire, tables, years)
     add(integrate, tables, raw, years)
-    add(geocode, tables, known)
-    add(build_warehouse)
+    geocodes = add(geocode, tables, known, plain)
+    geocodes.add_argument("--forget-misses", action="store_true", help="drop remembered misses")
+    add(build_warehouse, plain)
+    add(refresh, tables, years)
     runs = add(run, tables, raw, known, years)
     runs.add_argument("--resume", action="store_true", help="keep the stages already completed")
     runs.add_argument("--until", choices=full_run.STAGES, default="warehouse", help="last stage")
@@ -195,7 +212,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             args.action(Workspace(spark, args.output_dir, args.database), args)
-    except (AnalysisException, DataCheckError, FileExistsError, FileNotFoundError) as error:
+    except _INPUT_ERRORS as error:
         log.error("%s", error)
         return 1
     return 0

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridledger.columns import EMISSIONS, FACILITY_KEY, MWH
+from gridledger.columns import EMISSIONS, FACILITY_KEY, MWH, source_order
 from gridledger.functions.text import fold, has_text
-from gridledger.primitives.joins import lookup
+from gridledger.primitives.salting import salted_lookup
 from gridledger.storage.scratch import materialize
 from gridledger.vocabulary import UNKNOWN_FUEL
 
@@ -18,6 +18,9 @@ _LOG_BIN_DECIMALS = 2
 
 _EVERYONE = "everyone"
 
+# All that a row's peer groups depend on.
+_CASE = (*FACILITY_KEY, "primary_fuel", "primary_fuel_family")
+
 
 def _peer_groups() -> dict[str, Column]:
     """The groups that a row can borrow its intensity from, the most specific first."""
@@ -68,13 +71,17 @@ class EmissionsEstimator:
         # What a site emitted under another fuel only helps when the present one is not stated.
         groups["site"] = F.when(F.col("primary_fuel_family") == UNKNOWN_FUEL, groups["site"])
 
-        rows = facilities
+        cases = answered = materialize(facilities.select(*_CASE).distinct())
         for kind, peers in groups.items():
             known = self.medians.where(F.col("kind") == kind)
             known = known.select("peers", F.col("intensity").alias(f"by_{kind}"))
-            rows = lookup(rows.withColumn("peers", peers), known, ["peers"])
+            asking, census = answered.withColumn("peers", peers), cases.select(peers.alias("peers"))
+            answered = salted_lookup(asking, known, ["peers"], _CASE, census=census)
         overall = F.lit(self.overall).cast("double")
-        estimate = F.col(MWH) * F.coalesce(*[f"by_{kind}" for kind in groups], overall)
+        typical = F.coalesce(*[f"by_{kind}" for kind in groups], overall).alias("typical_intensity")
+        per_case = answered.select(*_CASE, typical)
+        rows = salted_lookup(facilities, per_case, _CASE, source_order(facilities))
+        estimate = F.col(MWH) * F.col("typical_intensity")
         finite = F.when(estimate > sys.float_info.max, sys.float_info.max).otherwise(estimate)
         return rows.select(*facilities.columns, finite.alias("predicted_emissions"))
 

@@ -119,23 +119,25 @@ def locate_by_station_first(links: DataFrame, states: DataFrame, gazetteer: Data
     return salted_lookup(rows, best, site, row_id).drop(*site, "query_rank")
 
 
+def miss_rate(locations: DataFrame) -> DataFrame:
+    """Count the facilities, and give the number and percentage of those that are not located."""
+    facilities, missing = F.count("*"), F.count_if(F.isnull("latitude"))
+    return locations.select(
+        facilities.alias("facility_count"),
+        missing.alias("missing_facilities"),
+        F.try_divide(100 * missing, facilities).alias("missing_pct"),
+    )
+
+
 def audit(before: DataFrame, locations: DataFrame, after: DataFrame) -> DataFrame:
     """Give the miss rate, and the number of facility-years before and after adding coordinates."""
     rows, unlocated = F.count("*"), F.count_if(F.isnull("latitude"))
     figures = stack([
-        locations.select(rows.alias("facility_count"), unlocated.alias("missing_facilities")),
+        miss_rate(locations),
         before.select(rows.alias("rows_before")),
         after.select(rows.alias("rows_after"), unlocated.alias("rows_without_latitude")),
     ])
-    missing_pct = F.try_divide(100 * F.col("missing_facilities"), "facility_count")
-    return figures.select(*[F.max(name).alias(name) for name in figures.columns]).select(
-        "facility_count",
-        "missing_facilities",
-        missing_pct.alias("missing_pct"),
-        "rows_before",
-        "rows_after",
-        "rows_without_latitude",
-    )
+    return figures.select(*[F.max(name).alias(name) for name in figures.columns])
 
 
 def failures(locations: DataFrame) -> DataFrame:

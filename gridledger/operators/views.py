@@ -4,18 +4,16 @@ In the catalog, a view is SQL over the stored tables. No view shows a surrogate
 report can get the same rows by natural keys, without building the warehouse first.
 """
 
+from collections.abc import Mapping
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.columns import EMISSIONS, FACILITY_KEY, MWH, PERIOD, POINT, STATE_INTENSITY
+from gridledger.columns import EMISSIONS, MWH, PERIOD, POINT, STATE_INTENSITY
 from gridledger.functions.numbers import totals
 from gridledger.functions.text import has_text
-from gridledger.operators.dimensions import newest_first
-from gridledger.operators.facts import facility_locations
 from gridledger.primitives.ordering import top_rows
-from gridledger.primitives.salting import salted_lookup
 from gridledger.primitives.tasks import where_computed
 
 STATE_YEAR_DASHBOARD = "vw_state_year_dashboard"
@@ -38,12 +36,15 @@ VIEWS = {
         JOIN {dim_state} USING (state_id)
         JOIN {dim_reporting_period} USING (reporting_period_id)
     """,
-    # The large fact is joined on its facility only once, and null-safely for the sake of hot keys.
+    # The rows of a facility with very many are dealt out to as many copies of it as it has {salts}.
     FACILITY_EMISSIONS_MAP: "SELECT " + ", ".join(_MAP_COLUMNS) + """
-        FROM {fact_nger_facility_year} AS fact
+        FROM (
+            SELECT *, pmod(xxhash64(nger_row_id), {salts}) AS salt FROM {fact_nger_facility_year}
+        )
         JOIN (
-            SELECT * FROM {dim_facility} LEFT JOIN {fact_facility_location} USING (facility_id)
-        ) AS site ON fact.facility_id <=> site.facility_id
+            SELECT *, explode(sequence(0, {salts} - 1)) AS salt
+            FROM {dim_facility} LEFT JOIN {fact_facility_location} USING (facility_id)
+        ) USING (facility_id, salt)
         JOIN {dim_reporting_period} USING (reporting_period_id)
     """,
 }
@@ -51,7 +52,15 @@ VIEWS = {
 
 def tables_of(view: str) -> list[str]:
     """Name the warehouse tables that a view reads."""
-    return [table for _, table, _, _ in Formatter().parse(VIEWS[view]) if table]
+    names = (name for _, name, _, _ in Formatter().parse(VIEWS[view]))
+    return [name for name in names if name not in (None, "salts")]
+
+
+def definition(view: str, tables: Mapping[str, str], salts: Mapping[str, int]) -> str:
+    """The SQL of a view, given the names of its tables and the salts of hot facility ids."""
+    pairs = ", ".join(f"{int(facility)}L, {int(count)}L" for facility, count in salts.items())
+    of_facility = f"coalesce(try_element_at(map({pairs}), facility_id), 1L)" if pairs else "1L"
+    return VIEWS[view].format(**tables, salts=of_facility)
 
 
 def dashboard_rows(panel: DataFrame) -> DataFrame:
@@ -59,26 +68,11 @@ def dashboard_rows(panel: DataFrame) -> DataFrame:
     return where_computed(panel, has_text("state")).select(*_DASHBOARD_COLUMNS)
 
 
-def map_rows(numbered_facilities: DataFrame, geocoded: DataFrame) -> DataFrame:
-    """The rows of the map view, taken straight from clean and geocoded facility rows."""
-    latest_name = F.min(F.struct(*newest_first()))["facility_name"].alias("facility_name")
-    is_facility = has_text("facility_name_key") & has_text("state")
-    sites = where_computed(facility_locations(geocoded, latest_name), is_facility)
-    owned = numbered_facilities.where(has_text("reporting_entity_key")).drop("facility_name")
-    return salted_lookup(owned, sites, FACILITY_KEY, ["nger_row_id"], "inner").select(*_MAP_COLUMNS)
-
-
 def dashboard_preview(dashboard: DataFrame, count: int = 20) -> DataFrame:
     """The first rows of the dashboard, by state and year."""
     return top_rows(dashboard, ["state", "reporting_year_start"], count)
 
 
-def top_emitters(emissions_map: DataFrame, count: int = 20) -> DataFrame:
-    """The located facility-years with the highest emissions."""
-    located = emissions_map.where(_is_located())
-    return top_rows(located, [F.desc_nulls_last(EMISSIONS), "nger_row_id"], count)
-
-
 def map_coverage(emissions_map: DataFrame) -> DataFrame:
     """Count the map's rows per state and period, with how many have coordinates."""
     return emissions_map.groupBy("state", "reporting_period").agg(

@@ -1,8 +1,9 @@
 """Integration, geocoding and the warehouse in one go, with the means to resume after a failure."""
 
-from dataclasses import asdict, dataclass, fields
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridledger.periods import DEFAULT_YEARS, YearRange
 from gridledger.plans import geocoding, integration, warehouse
@@ -29,21 +30,37 @@ class RunInputs:
         return cls(*[read_table(spark, data_dir, field.name) for field in fields(cls)])
 
 
+def _fingerprint(table: DataFrame) -> str:
+    """A digest of a table's rows in any order, apart from the times at which they arrived."""
+    hashes = F.xxhash64(*table.drop("landed_at", "cached_at").columns).cast("decimal(20, 0)")
+    return str(table.agg(F.sum(hashes)).first()[0])
+
+
 @dataclass(frozen=True)
 class Progress:
-    """The stored record of which stages a run over a year range has completed."""
+    """The stored record of which stages a run has completed, and on what ``basis``."""
 
     workspace: Workspace
-    years: YearRange
+    basis: dict[str, str]
+
+    @classmethod
+    def of(cls, workspace: Workspace, inputs: RunInputs, years: YearRange) -> "Progress":
+        """The progress of a run with these inputs and years."""
+        answers = (inputs.geocode_cache, inputs.geocode_responses, inputs.state_codes)
+        return cls(workspace, {
+            "integration": f"{years} {_fingerprint(inputs.source_files)}",
+            "geocoding": " ".join(map(_fingerprint, answers)),
+            "warehouse": "",
+        })
 
     def completed(self) -> list[str]:
-        """The recorded stages. A record for other years counts for nothing."""
-        record = files.read_json(self.workspace.spark, self._path)
-        return record["completed"] if record and record["years"] == asdict(self.years) else []
+        """The recorded stages. One that ran on other inputs or years counts for nothing."""
+        record = files.read_json(self.workspace.spark, self._path) or {}
+        return [stage for stage, basis in self.basis.items() if record.get(stage) == basis]
 
     def save(self, completed: list[str]) -> None:
         """Record exactly these stages as complete."""
-        record = {"years": asdict(self.years), "completed": completed}
+        record = {stage: self.basis[stage] for stage in completed}
         files.write_json(self.workspace.spark, self._path, record)
 
     @property
@@ -60,8 +77,8 @@ def run_all(
 ) -> list[str]:
     """Run the stages in order, up to and including ``until``. Return those that had to run.
 
-    With ``resume``, leading stages are left untouched as long as they are recorded as complete and
-    all their outputs are still whole. Once a stage runs, every later one runs too.
+    With ``resume``, leading stages are left untouched as long as they were completed on the same
+    inputs and all their outputs are still whole. Once a stage runs, every later one runs too.
     """
     runs = {
         "integration": lambda: integration.run_integration(workspace, inputs.source_files, years),
@@ -71,7 +88,7 @@ def run_all(
         "warehouse": lambda: warehouse.run_warehouse(workspace),
     }
     names = list(STAGES)[: list(STAGES).index(until) + 1]
-    progress = Progress(workspace, years)
+    progress = Progress.of(workspace, inputs, years)
     reusable = progress.completed() if resume else []
 
     ran = []

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.columns import FACILITY_SPELLING, source_order
 from gridledger.functions.text import empty_as_null
 from gridledger.operators import gazetteer, geocoding
 from gridledger.operators.profiles import column_types, row_counts
 from gridledger.plans import integration, outputs
+from gridledger.plans.handover import read_inputs
 from gridledger.plans.reports import report, require_same_count
 from gridledger.primitives.concurrency import together
 from gridledger.storage.scratch import materialize
@@ -16,16 +16,66 @@ from gridledger.storage.workspace import Workspace
 CACHE = "geocode_cache"
 LOCATIONS = "facility_locations"
 PENDING = "pending_addresses"
+RETRY_QUEUE = "geocode_retry_queue"
+FORGOTTEN = "forgotten_addresses"
+MISS_RATE = "geocode_miss_rate"
+
+
+def take_in_entries(
+    workspace: Workspace, seed: DataFrame, forget_misses: bool = False
+) -> DataFrame:
+    """Add the entries of ``seed`` whose address the stored cache lacks, and return that cache.
+
+    With ``forget_misses``, the stored misses are first listed to be asked again and dropped, and
+    those of ``seed`` are left out. A stored hit never changes.
+    """
+    table, entries = workspace.versioned_table(CACHE), gazetteer.carried_over(seed)
+    is_hit = F.isnotnull("latitude")
+    if not table.exists():
+        return table.commit(entries.where(is_hit) if forget_misses else entries)
+    stored = table.read()
+    if not forget_misses:
+        return table.append(entries.join(stored, "query_text", "anti"))
+    workspace.table(FORGOTTEN).replace(stored.where(~is_hit).select("query_text", "cached_at"))
+    hits = stored.where(is_hit)
+    return table.commit(hits.unionByName(entries.where(is_hit).join(hits, "query_text", "anti")))
 
 
 def refresh_cache(workspace: Workspace, seed: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add the logged answers to the stored cache, which starts out as ``seed``, and return it.
+    """Add ``seed`` and then the logged answers to the stored cache, and return it.
 
     Only new entries are written, so merging the same log again changes nothing.
     """
-    table = workspace.table(CACHE)
-    stored = table.read() if table.exists() else table.replace(gazetteer.carried_over(seed))
-    return table.append(gazetteer.new_entries(stored, responses))
+    known = take_in_entries(workspace, seed)
+    return workspace.versioned_table(CACHE).append(gazetteer.new_entries(known, responses))
+
+
+def locate_facilities(
+    workspace: Workspace,
+    queries: DataFrame,
+    seed: DataFrame,
+    responses: DataFrame,
+    forget_misses: bool = False,
+) -> DataFrame:
+    """Refresh the cache, and replace and return the stored locations for ranked address queries.
+
+    The addresses whose calls all failed are listed before the merge remembers them as misses. So
+    are those that were never asked, and a later run picks up their answers.
+    """
+    known = take_in_entries(workspace, seed, forget_misses)
+    answers = materialize(gazetteer.new_entries(known, responses))
+    queries, failed = materialize(queries), gazetteer.unanswered(known, responses)
+    retries = geocoding.retry_queue(queries, known.unionByName(answers), failed)
+    workspace.table(RETRY_QUEUE).replace(retries)
+
+    cache = workspace.versioned_table(CACHE).append(answers)
+    locations, _ = together(
+        workspace.spark,
+        lambda: workspace.table(LOCATIONS).replace(geocoding.resolve_locations(queries, cache)),
+        lambda: workspace.table(PENDING).replace(geocoding.pending_queries(queries, cache)),
+    )
+    report(workspace, MISS_RATE, geocoding.miss_rate(locations))
+    return locations
 
 
 def publish_snapshot(workspace: Workspace, geocoded: DataFrame) -> dict[str, DataFrame]:
@@ -52,40 +102,37 @@ def snapshot_differences(workspace: Workspace) -> DataFrame:
 
 
 def run_geocoding(
-    workspace: Workspace, seed_cache: DataFrame, responses: DataFrame, states: DataFrame
+    workspace: Workspace,
+    seed_cache: DataFrame,
+    responses: DataFrame,
+    states: DataFrame,
+    forget_misses: bool = False,
+    csv_dir: str | None = None,
 ) -> DataFrame:
     """Locate the exported consolidated facility-years and publish them. Return the audit.
 
-    Nothing is published unless adding coordinates keeps every row exactly once. The addresses that
-    were never asked are left as a work list, and a later run picks up their answers.
+    Nothing is published unless adding coordinates keeps every row exactly once. With ``csv_dir``,
+    the rows come from plain CSV there, and are the only table of the second database.
     """
-    spark = workspace.spark
-    consolidated = workspace.export(outputs.CONSOLIDATED.export).read()
-    cache, named = together(
-        spark,
-        lambda: refresh_cache(workspace, seed_cache, responses),
-        lambda: materialize(consolidated.select(*source_order(consolidated), *FACILITY_SPELLING)),
-    )
-    queries = geocoding.address_queries(named, states)
-    locations, _ = together(
-        spark,
-        lambda: workspace.table(LOCATIONS).replace(geocoding.resolve_locations(queries, cache)),
-        lambda: workspace.table(PENDING).replace(geocoding.pending_queries(queries, cache)),
-    )
+    spark, source = workspace.spark, outputs.CONSOLIDATED
+    consolidated = materialize(read_inputs(workspace, [source.export], csv_dir)[source.export])
+    queries = geocoding.address_queries(consolidated, states)
+    locations = locate_facilities(workspace, queries, seed_cache, responses, forget_misses)
 
-    located = geocoding.attach_coordinates(named, locations)
+    located = materialize(geocoding.attach_coordinates(consolidated, locations))
+    figures = geocoding.audit(consolidated, locations, located)
     audit, _ = together(
         spark,
-        lambda: report(workspace, "geocode_audit", geocoding.audit(named, locations, located)),
+        lambda: report(workspace, "geocode_audit", figures),
         lambda: report(workspace, "geocode_failures", geocoding.failures(locations)),
     )
     require_same_count("adding coordinates", *audit.select("rows_before", "rows_after").first())
 
-    spellings = named.select(*FACILITY_SPELLING)
-    published = publish_snapshot(
-        workspace, geocoding.attach_coordinates(consolidated, locations, spellings)
-    )
-    geocoded = published[outputs.CONSOLIDATED.table]
+    if csv_dir:
+        published = workspace.geocoded.replace_all({source.table: located})
+    else:
+        published = publish_snapshot(workspace, located)
+    geocoded, cache = published[source.table], workspace.versioned_table(CACHE).read()
     together(
         spark,
         lambda: workspace.export(outputs.GEOCODED_EXPORT).write(geocoded),

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridledger.operators import cleaning, indicators, panel
 from gridledger.operators.profiles import row_counts
@@ -10,8 +11,10 @@ from gridledger.periods import DEFAULT_YEARS, YearRange
 from gridledger.plans import outputs
 from gridledger.plans.reports import DataCheckError, report, require_same_count
 from gridledger.primitives.concurrency import for_each, together
+from gridledger.primitives.ordering import next_number
 from gridledger.sources import datasets
 from gridledger.sources.delivery import OTHER_CELLS, Delivery, files_to_load
+from gridledger.storage.database import Database
 from gridledger.storage.workspace import Workspace
 
 QUARANTINE = "refused_files"
@@ -24,6 +27,10 @@ def facilities_of(delivery: Delivery) -> DataFrame:
         raise DataCheckError(
             f"there is no usable facility file for {years.start_year} to {years.end_year}"
         )
+    return _numbered_facilities(delivery)
+
+
+def _numbered_facilities(delivery: Delivery) -> DataFrame:
     return cleaning.clean_facilities(cleaning.number_facility_lines(delivery.facility_lines()))
 
 
@@ -101,6 +108,32 @@ def run_integration(
 ) -> DataFrame:
     """Publish the six integration outputs as tables and as sorted CSV. Return their row counts."""
     ingest(workspace, files, *_LOADS, years=years)
+    return _publish_outputs(workspace, years)
+
+
+def extend_integration(
+    workspace: Workspace, earlier: Database, files: DataFrame, years: YearRange = DEFAULT_YEARS
+) -> DataFrame:
+    """Publish the outputs for the clean rows of an earlier integration and those of new files.
+
+    Only the new files are parsed, and their facility rows continue the numbering.
+    """
+    delivery = validate_files(workspace, files_to_load(files, years, *_LOADS), years)
+    facilities = _numbered_facilities(delivery)
+    issued = next_number(earlier.read(outputs.FACILITIES.table), "nger_row_id") - 1
+    additions = {
+        outputs.FACILITIES: facilities.withColumn("nger_row_id", F.col("nger_row_id") + issued),
+        outputs.STATIONS: stations_of(delivery),
+        outputs.MEASURES: measures_of(delivery),
+    }
+    workspace.integrated.replace_all({
+        output.table: earlier.read(output.table).unionByName(rows)
+        for output, rows in additions.items()
+    })
+    return _publish_outputs(workspace, years)
+
+
+def _publish_outputs(workspace: Workspace, years: YearRange) -> DataFrame:
     publish_derived(workspace, years)
     tables = {name: workspace.integrated.read(name) for name in outputs.INTEGRATION_OUTPUTS}
     for_each(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from gridledger.functions.text import empty_as_null
 from gridledger.operators.facts import LOCATED_LINK
 from gridledger.plans import outputs
+from gridledger.plans.handover import read_inputs
 from gridledger.plans.ledger import Ledger
 from gridledger.primitives.concurrency import for_each
 from gridledger.storage.scratch import materialize
@@ -56,16 +57,14 @@ class StagedData:
         return replace(self, **for_each(spark, large, lambda field: materialize(large[field])))
 
 
-def stage_exports(workspace: Workspace) -> StagedData:
+def stage_exports(workspace: Workspace, csv_dir: str | None = None) -> StagedData:
     """Expose each export as the view ``stg_<name>``, in which empty text is null.
 
-    If any export is missing or incomplete, one error names them all.
+    With ``csv_dir``, plain CSV files there are staged instead. If any input is missing or
+    incomplete, one error names them all.
     """
-    exports = [workspace.export(name) for name in EXPORTS.values()]
-    if missing := [export.folder for export in exports if not export.exists()]:
-        raise FileNotFoundError("missing or incomplete inputs:\n  " + "\n  ".join(missing))
-    for view, export in zip(VIEWS, exports):
-        empty_as_null(export.read()).createOrReplaceTempView(view)
+    for view, rows in zip(VIEWS, read_inputs(workspace, EXPORTS.values(), csv_dir).values()):
+        empty_as_null(rows).createOrReplaceTempView(view)
     return StagedData(**{field: workspace.spark.table(view) for field, view in zip(EXPORTS, VIEWS)})
 
 

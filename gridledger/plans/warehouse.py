@@ -1,16 +1,22 @@
 """The warehouse job: six dimensions, a bridge, four facts and two views."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridledger.columns import FACILITY_KEY, FILE_POSITION
 from gridledger.operators import dimensions, facts, views
 from gridledger.operators.profiles import row_counts
 from gridledger.plans.ledger import Ledger
 from gridledger.plans.reports import DataCheckError, report
 from gridledger.plans.staging import StagedData, stage_exports
 from gridledger.primitives.concurrency import for_each, together
+from gridledger.primitives.joins import stack
+from gridledger.primitives.ordering import continue_numbering, next_number
+from gridledger.primitives.salting import hot_keys
+from gridledger.storage import files
 from gridledger.storage.database import Database
 from gridledger.storage.workspace import Workspace
 
@@ -53,19 +59,34 @@ TABLES = {
     ),
 }
 
+# The dimensions whose ids outlast a refresh, with the key that each id stays tied to.
+LASTING_KEYS = {
+    "dim_reporting_entity": ("reporting_entity_key",),
+    "dim_facility": FACILITY_KEY,
+    "dim_power_station": FILE_POSITION,
+}
+
+_HOT_FACILITIES = "_hot_facilities.json"
+
 
 class StarSchema:
     """Builds the warehouse tables that are asked for, each once.
 
-    With a database, every table is stored there. Without one, the facts stay lazy.
+    With a database, every table is stored there. Without one, the facts stay lazy. Ids that an
+    ``earlier`` warehouse issued to companies, facilities and stations are kept.
     """
 
     def __init__(
-        self, spark: SparkSession, data: Ledger | StagedData, database: Database | None = None
+        self,
+        spark: SparkSession,
+        data: Ledger | StagedData,
+        database: Database | None = None,
+        earlier: Database | None = None,
     ) -> None:
         self.spark = spark
         self.data = data
         self.database = database
+        self.earlier = earlier
         self._built: dict[str, DataFrame] = {}
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
@@ -88,6 +109,8 @@ class StarSchema:
 
         def build(name: str) -> DataFrame:
             frame = TABLES[name].build(*arguments[name])
+            if self.earlier is not None and name in LASTING_KEYS:
+                frame = _with_issued_ids(frame, self.earlier.read(name), LASTING_KEYS[name])
             if self.database is None:
                 return frame
             return self.database.replace(name, frame, *TABLES[name].partition_by)
@@ -95,15 +118,35 @@ class StarSchema:
         self._built |= for_each(self.spark, arguments, build)
 
 
+def _with_issued_ids(dimension: DataFrame, issued: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    name = facts.id_column(dimension)
+    ranked = dimension.withColumnRenamed(name, "_rank")
+    first = next_number(issued, name)
+    return continue_numbering(ranked, issued, key, ["_rank"], name, first).drop("_rank")
+
+
+def _record_hot_facilities(database: Database) -> None:
+    """Note which facilities the map view should spread over several tasks. They are few."""
+    hot = hot_keys(database.read(FACILITY_FACT).select("facility_id"), "salts")
+    files.write_json(database.spark, f"{database.folder}/{_HOT_FACILITIES}", dict(hot.collect()))
+
+
 def _define_view(database: Database, name: str) -> DataFrame:
     tables = {table: database.qualified(table) for table in views.tables_of(name)}
-    return database.replace_view(name, views.VIEWS[name].format_map(tables))
+    salts = files.read_json(database.spark, f"{database.folder}/{_HOT_FACILITIES}") or {}
+    return database.replace_view(name, views.definition(name, tables, salts))
+
 
+def run_warehouse(
+    workspace: Workspace, csv_dir: str | None = None, earlier: Database | None = None
+) -> DataFrame:
+    """Build all tables and views from the processed exports. Return the tables' row counts.
 
-def run_warehouse(workspace: Workspace) -> DataFrame:
-    """Build all tables and views from the processed exports. Return the tables' row counts."""
-    star = StarSchema(workspace.spark, stage_exports(workspace).parsed_once(), workspace.warehouse)
-    tables = star.tables(*TABLES)
+    ``csv_dir`` holds plain CSV files to start from instead, and ``earlier`` has ids to keep.
+    """
+    staged = stage_exports(workspace, csv_dir).parsed_once()
+    tables = StarSchema(workspace.spark, staged, workspace.warehouse, earlier).tables(*TABLES)
+    _record_hot_facilities(workspace.warehouse)
     for name in views.VIEWS:
         _define_view(workspace.warehouse, name)
     return report(workspace, "warehouse_row_counts", row_counts(tables))
@@ -111,23 +154,35 @@ def run_warehouse(workspace: Workspace) -> DataFrame:
 
 def publish_view(workspace: Workspace, data: Ledger | StagedData, name: str) -> DataFrame:
     """Store just the tables behind one view, create the view over them, and read it."""
-    StarSchema(workspace.spark, data, workspace.warehouse).tables(*views.tables_of(name))
+    stored = StarSchema(workspace.spark, data, workspace.warehouse).tables(*views.tables_of(name))
+    if FACILITY_FACT in stored:
+        _record_hot_facilities(workspace.warehouse)
     return _define_view(workspace.warehouse, name)
 
 
+def require_known_ids(workspace: Workspace, tables: Mapping[str, DataFrame]) -> None:
+    """Stop if a fact or the bridge among these tables has an id that its dimension lacks."""
+    unknown = stack(
+        facts.dangling_ids(table, *map(tables.get, TABLES[name].dimensions))
+        .withColumn("table_name", F.lit(name))
+        for name, table in tables.items()
+        if TABLES[name].dimensions
+    )
+    if not report(workspace, "dangling_ids", unknown).isEmpty():
+        raise DataCheckError("the warehouse holds ids that no dimension has")
+
+
 def audit_losses(workspace: Workspace, data: Ledger | StagedData) -> DataFrame:
     """Store the rows that the facility fact drops, check its ids, and total both per period."""
     star = StarSchema(workspace.spark, data, workspace.warehouse)
     fact = star.table(FACILITY_FACT)
     keyed_by = star.tables(*TABLES[FACILITY_FACT].dimensions)
     lost = facts.dropped_rows(data.numbered_facilities, fact)
-    dropped, dangling = together(
+    dropped, _ = together(
         workspace.spark,
         lambda: workspace.table("dropped_facility_rows").replace(lost),
-        lambda: report(workspace, "dangling_ids", facts.dangling_ids(fact, *keyed_by.values())),
+        lambda: require_known_ids(workspace, {FACILITY_FACT: fact, **keyed_by}),
     )
-    if not dangling.isEmpty():
-        raise DataCheckError(f"{FACILITY_FACT} holds ids that no dimension has")
     return facts.loss_summary(fact, keyed_by["dim_reporting_period"], dropped)
 
 

@@ -35,7 +35,7 @@ def salted_lookup(
 
     census = rows.select(*keys) if census is None else census
     salt, salts = spare_name("salt", rows, entries), spare_name("salts", rows, entries)
-    hot = F.broadcast(_hot_keys(census, salts))
+    hot = F.broadcast(hot_keys(census, salts))
     parts = F.coalesce(salts, F.lit(1))
     dealt = lookup(rows, hot, census.columns).withColumn(salt, F.pmod(F.xxhash64(*row_id), parts))
     copied = lookup(entries, hot, census.columns).withColumn(
@@ -44,7 +44,7 @@ def salted_lookup(
     return lookup(dealt.drop(salts), copied.drop(salts), [*keys, salt], how).drop(salt)
 
 
-def _hot_keys(census: DataFrame, salts: str) -> DataFrame:
+def hot_keys(census: DataFrame, salts: str) -> DataFrame:
     """The keys that exceed one part's share of all rows, with the number of parts they need.
 
     There cannot be more such keys than parts, which bounds the broadcast.

@@ -3,16 +3,18 @@
 Where a load is run twice, that stands for a retry after a failure, which must change nothing.
 """
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.columns import EMISSIONS
+from gridledger.columns import EMISSIONS, FACILITY_SPELLING, FILE_POSITION
 from gridledger.functions.numbers import totals
-from gridledger.operators import register_changes
+from gridledger.operators import register_changes, views
 from gridledger.operators.dimensions import FACILITY_ATTRIBUTES
-from gridledger.plans import facility_loads, register_loads
+from gridledger.plans import facility_loads, geocoding, outputs, refresh, register_loads, warehouse
+from gridledger.plans.full_run import RunInputs
 from gridledger.plans.ledger import Ledger
 from gridledger.sources.tables import read_table
 from gridledger.storage.scratch import materialize
@@ -90,3 +92,47 @@ def incremental_rematch(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_loads.rematch(
         workspace, ledger.raw("station_register"), ledger.raw("station_updates")
     )
+
+
+def geocode_outage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's location after a run during an outage and a second that forgets misses."""
+    ledger, workspace = Ledger(spark, data_dir), Workspace.temporary(spark)
+    cache, responses = ledger.raw("geocode_cache"), ledger.raw("geocode_responses")
+    first = geocoding.locate_facilities(
+        workspace,
+        ledger.address_queries,
+        cache.where(F.col("cached_at") < _new_year(2026)),
+        responses.where(F.col("requested_at") < datetime(2026, 4, 4, tzinfo=UTC)),
+    )
+    rank, first_rank = F.col("query_rank"), F.col("first_query_rank")
+    before = materialize(first.select(*FACILITY_SPELLING, rank.alias("first_query_rank")))
+    after = geocoding.locate_facilities(
+        workspace, ledger.address_queries, cache, responses, forget_misses=True
+    )
+    outcome = (
+        F.when(rank.isNull(), "unlocated")
+        .when(first_rank.isNull(), "recovered")
+        .when(rank < first_rank, "improved")
+        .otherwise("kept")
+    )
+    return before.join(after, list(FACILITY_SPELLING)).withColumn("outcome", outcome)
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map and its ids after loading the files up to 23 March 2026 and then all the others."""
+    workspace, inputs = Workspace.temporary(spark), RunInputs.read(spark, data_dir)
+    early = inputs.source_files.where(F.col("landed_at") < datetime(2026, 3, 24, tzinfo=UTC))
+    first = refresh.publish_edition(workspace, replace(inputs, source_files=early))
+    first_rows = first.integrated.read(outputs.FACILITIES.table).count()
+    refresh.publish_edition(workspace, inputs)
+    published = refresh.publish_edition(workspace, inputs)
+
+    row_id = "nger_row_id"
+    lines = published.integrated.read(outputs.FACILITIES.table).select(*FILE_POSITION, row_id)
+    fact = published.warehouse.read(warehouse.FACILITY_FACT)
+    ids = fact.select(row_id, "facility_id", "reporting_entity_id")
+    on_map = published.warehouse.read(views.FACILITY_EMISSIONS_MAP)
+    is_new = (F.col(row_id) > first_rows).alias("is_new")
+    return lines.join(ids, row_id).join(on_map, row_id).select(
+        *FILE_POSITION, *ids.columns, is_new, *on_map.drop(row_id).columns
+    )

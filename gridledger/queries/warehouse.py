@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.operators import views
+from gridledger.operators import emitters, views
 from gridledger.plans.ledger import Ledger
 from gridledger.plans.warehouse import StarSchema, audit_losses, publish_view
 from gridledger.storage.workspace import Workspace
@@ -89,7 +89,7 @@ def dashboard_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_emitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty located facility-years with the highest emissions."""
     ledger = Ledger(spark, data_dir)
-    return views.top_emitters(views.map_rows(ledger.numbered_facilities, ledger.located_links))
+    return emitters.top_emitters(ledger.facilities, ledger.stations, ledger.locations)
 
 
 def warehouse_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:

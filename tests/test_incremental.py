@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 
 from gridledger.columns import EMISSIONS
 from gridledger.operators import cleaning, matching, register_changes
-from gridledger.plans import facility_loads, register_loads
-from gridledger.plans.geocoding import refresh_cache
+from gridledger.operators.geocoding import address_queries
+from gridledger.plans import facility_loads, geocoding, register_loads
 from gridledger.plans.ledger import Ledger
+from gridledger.sources.tables import built_in_states
 from tests.builders import at, facilities, primary_answer, raw
 from tests.support import rows_of
 
@@ -80,6 +81,29 @@ def test_a_late_old_update_does_not_undo_a_withdrawal(spark, workspace):
         assert workspace.table(rejects).read().count() == 1
 
 
+def test_a_single_change_leaves_the_files_of_other_buckets_in_place(spark, workspace):
+    names = [f"Site {number}" for number in range(100)]
+    rows = facilities(spark, *[{"facility_name": name} for name in names])
+    register = raw(spark, "station_register", *[
+        {"accreditation_code": name, "power_station_name": name} for name in names
+    ])
+    index = matching.station_index(cleaning.clean_stations(register))
+    register_loads.store_register(workspace, register)
+    register_loads.store_links(workspace, matching.link_facilities(rows, index))
+    facility_loads.merge_facility_dimension(workspace, rows.where("report_id > 1"))
+    merged = (register_loads.REGISTER, register_loads.LINKS, facility_loads.DIMENSION)
+    before = {name: set(workspace.versioned_table(name).read().inputFiles()) for name in merged}
+
+    update = raw(spark, "station_updates", {"accreditation_code": names[0], "withdrawn": True})
+    assert register_loads.merge_register_updates(workspace, update).count() == 99
+    assert rows_of(register_loads.rematch(workspace, register, update), "report_id") == [(1,)]
+    facility_loads.merge_facility_dimension(workspace, rows.where("report_id = 1"))
+    for name, old_files in before.items():
+        stored = workspace.versioned_table(name).read()
+        assert stored.count() == 100
+        assert (len(old_files), len(old_files & set(stored.inputFiles()))) == (8, 7)
+
+
 def test_rematched_links_equal_a_full_match_of_the_new_register(spark, workspace, data_dir):
     ledger = Ledger(spark, data_dir)
     register, updates = ledger.raw("station_register"), ledger.raw("station_updates")
@@ -94,9 +118,32 @@ def test_rematched_links_equal_a_full_match_of_the_new_register(spark, workspace
 
 def test_a_cached_miss_is_not_overwritten_by_a_later_hit(spark, workspace):
     nothing = raw(spark, "geocode_cache")
-    refresh_cache(workspace, nothing, raw(spark, "geocode_responses", {"query_text": "a"}))
+    miss = raw(spark, "geocode_responses", {"query_text": "a"})
+    geocoding.refresh_cache(workspace, nothing, miss)
     answers = [{"query_text": text, "body": primary_answer(-30, 150.5)} for text in "ab"]
-    cache = refresh_cache(workspace, nothing, raw(spark, "geocode_responses", *answers))
+    cache = geocoding.refresh_cache(workspace, nothing, raw(spark, "geocode_responses", *answers))
     assert rows_of(cache, "query_text", "provider", "latitude", "longitude") == [
         ("a", None, None, None), ("b", "primary", -30.0, 150.5),
     ]
+
+
+def test_geocoding_recovers_from_an_outage_only_on_request(spark, workspace):
+    rows = facilities(spark, {"facility_name": "Dam"}, {"facility_name": "Mill"})
+    queries = address_queries(rows, built_in_states(spark))
+    dam, mill = (f"{name}, New South Wales, Australia" for name in ("Dam", "Mill"))
+    outage = {"query_text": mill, "http_status": 503}
+    recovery = {"query_text": mill, "body": primary_answer(-30, 150)}
+    known = {"query_text": dam, "latitude": -33.0, "longitude": 149.0}
+
+    def latitudes(entries, calls, **options):
+        inputs = raw(spark, "geocode_cache", *entries), raw(spark, "geocode_responses", *calls)
+        located = geocoding.locate_facilities(workspace, queries, *inputs, **options)
+        return [latitude for _, latitude in rows_of(located, "facility_name", "latitude")]
+
+    assert latitudes([], [outage]) == [None, None]
+    assert rows_of(workspace.table(geocoding.RETRY_QUEUE).read(), "query_text") == [(mill,)]
+    assert latitudes([known], [outage, recovery]) == [-33, None]
+    assert rows_of(workspace.table(geocoding.MISS_RATE).read()) == [(2, 1, 50)]
+    moved = known | {"latitude": 0.0}
+    assert latitudes([moved], [outage, recovery], forget_misses=True) == [-33, -30]
+    assert rows_of(workspace.table(geocoding.FORGOTTEN).read(), "query_text") == [(mill,)]

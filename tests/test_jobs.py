@@ -1,19 +1,23 @@
 """The main jobs from end to end, by function and from the command line."""
 
 import csv
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from gridledger import cli
-from gridledger.operators import facts, views
+from gridledger.operators import facts, panel, views
 from gridledger.periods import DEFAULT_YEARS, YearRange
 from gridledger.plans import full_run, outputs, staging, warehouse
 from gridledger.plans.full_run import Progress, RunInputs, run_all
-from gridledger.queries import jobs
+from gridledger.plans.refresh import publish_edition
+from gridledger.plans.reports import DataCheckError
+from gridledger.queries import incremental, jobs
+from gridledger.sources.tables import built_in_states
 from gridledger.storage import files
 from gridledger.storage.workspace import Workspace
-from tests.builders import frame
+from tests.builders import frame, raw
 from tests.support import assert_same_table, expected_rows, rows_of
 
 
@@ -31,6 +35,14 @@ def test_a_full_run_gives_the_map_of_the_files(spark, data_dir, file_lines):
     assert_same_table(jobs.raw_files_to_warehouse(spark, data_dir).toArrow(), expected)
 
 
+def test_a_refreshed_warehouse_equals_a_full_run_but_for_its_ids(spark, data_dir, file_lines):
+    refreshed = incremental.refresh_warehouse(spark, data_dir).toArrow()
+    expected = expected_rows(file_lines.data_dir, views.FACILITY_EMISSIONS_MAP).drop("nger_row_id")
+    assert_same_table(refreshed.select(expected.column_names), expected)
+    assert len(refreshed["nger_row_id"].unique()) == len(refreshed)
+    assert set(refreshed["is_new"].to_pylist()) == {False, True}
+
+
 def test_a_crashed_run_resumes_without_redoing_finished_work(
     spark, data_dir, file_lines, tmp_path, monkeypatch
 ):
@@ -87,7 +99,7 @@ def test_the_jobs_run_one_by_one_from_a_folder_of_downloads(spark, data_dir, tmp
     assert "Mill" in capsys.readouterr().out
 
 
-def test_downloads_and_known_locations_suffice_for_a_full_run(spark, tmp_path):
+def test_downloads_and_known_locations_suffice_and_so_do_plain_files(spark, tmp_path):
     downloads, known = tmp_path / "raw", tmp_path / "known.csv"
     downloads.mkdir()
     (downloads / "nger_electricity_2020-21.csv").write_text(
@@ -104,6 +116,21 @@ def test_downloads_and_known_locations_suffice_for_a_full_run(spark, tmp_path):
     assert rows_of(emissions_map, "facility_name", "latitude", "longitude") == [
         ("Dam", None, None), ("Mill, East", -32.0, 116.5),
     ]
+    reports = Workspace(spark, str(tmp_path / "out"))
+    assert rows_of(reports.table("geocode_failures").read()) == [("Dam", "SA")]
+    located = reports.table("snapshot_columns").read().where("column_name = 'latitude'")
+    assert rows_of(located, "table_name") == [(outputs.CONSOLIDATED.table,)]
+
+    plain = tmp_path / "plain"
+    plain.mkdir()
+    for output in outputs.INTEGRATION_OUTPUTS.values():
+        (part,) = (tmp_path / "out/processed" / output.export).glob("*.csv")
+        (plain / f"{output.export}.csv").write_bytes(part.read_bytes())
+    places = ["--csv-dir", str(plain), "--output-dir", str(tmp_path / "next"), "--database", "next"]
+    assert cli.main(["geocode", "--known-locations", str(known), *places]) == 0
+    assert cli.main(["build-warehouse", *places]) == 0
+    from_plain_files = spark.table(f"next_warehouse.{views.FACILITY_EMISSIONS_MAP}")
+    assert rows_of(from_plain_files) == rows_of(emissions_map)
 
 
 @pytest.mark.parametrize(("recorded", "whole", "options", "expected"), [
@@ -111,6 +138,8 @@ def test_downloads_and_known_locations_suffice_for_a_full_run(spark, tmp_path):
     (1, 3, {"resume": True}, ["geocoding", "warehouse"]),
     (3, 1, {"resume": True}, ["geocoding", "warehouse"]),
     (3, 3, {"resume": True, "years": YearRange(2015, 2016)}, list(full_run.STAGES)),
+    (3, 3, {"resume": True, "changed": "source_files"}, list(full_run.STAGES)),
+    (3, 3, {"resume": True, "changed": "geocode_responses"}, ["geocoding", "warehouse"]),
     (3, 3, {}, list(full_run.STAGES)),
     (3, 3, {"until": "integration"}, ["integration"]),
 ])
@@ -121,8 +150,39 @@ def test_only_recorded_and_whole_stages_are_reused(
         monkeypatch.setattr(job, f"run_{name}", lambda *_: None)
         monkeypatch.setattr(job, "attach", lambda _: None)
         monkeypatch.setattr(job, "is_published", lambda _, answer=position < whole: answer)
-    Progress(workspace, DEFAULT_YEARS).save(list(full_run.STAGES)[:recorded])
-    assert run_all(workspace, RunInputs.read(workspace.spark, data_dir), **options) == expected
+    inputs, options = RunInputs.read(workspace.spark, data_dir), dict(options)
+    Progress.of(workspace, inputs, DEFAULT_YEARS).save(list(full_run.STAGES)[:recorded])
+    if changed := options.pop("changed", None):
+        inputs = replace(inputs, **{changed: getattr(inputs, changed).limit(1)})
+    assert run_all(workspace, inputs, **options) == expected
+
+
+def test_a_refresh_keeps_ids_and_the_last_edition_outlives_a_failure(spark, workspace, monkeypatch):
+    def landed(*contents):
+        header = "Reporting entity,Facility name,State,Primary fuel\n"
+        delivered = [{"reporting_year_start": year, "file_bytes": (header + lines).encode()}
+                     for year, lines in contents]
+        no_answers = (raw(spark, name) for name in ("geocode_cache", "geocode_responses"))
+        states = built_in_states(spark)
+        return RunInputs(raw(spark, "source_files", *delivered), *no_answers, states)
+
+    def published():
+        fact, sites = map(workspace.warehouse.read, (warehouse.FACILITY_FACT, "dim_facility"))
+        ids = ("nger_row_id", "facility_id", "reporting_entity_id")
+        return rows_of(fact.join(sites, "facility_id"), *ids, "facility_name")
+
+    first = (2020, "M,Mill,WA,Gas")
+    later = landed(first, (2022, "M,MILL,WA,Gas"), (2015, "A,Dam,SA,Hydro"), (2016, '"cut short'))
+    publish_edition(workspace, landed(first))
+    with monkeypatch.context() as patch, pytest.raises(DataCheckError, match="3 rows into 0"):
+        patch.setattr(panel, "consolidated_facility_year", lambda rows, *_: rows.limit(0))
+        publish_edition(workspace, later)
+    assert published() == [(1, 1, 1, "Mill")]
+
+    edition = publish_edition(workspace, later)
+    assert published() == [(1, 1, 1, "MILL"), (2, 2, 2, "Dam"), (3, 1, 1, "MILL")]
+    assert rows_of(edition.table("refused_files").read(), "file_id") == [(4,)]
+    assert publish_edition(workspace, later).folder == edition.folder
 
 
 def test_the_warehouse_names_all_missing_inputs_at_once(spark, workspace):

@@ -1,15 +1,21 @@
 """The physical plans have the properties that the library relies on at scale."""
 
 import re
+from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.operators import geocoding, matching
+from gridledger.columns import EMISSIONS, MWH, POINT
+from gridledger.models.emissions_estimator import EmissionsEstimator
+from gridledger.operators import facts, geocoding, matching, spatial, views
+from gridledger.plans.warehouse import publish_view
 from gridledger.primitives import salting
 from gridledger.primitives.joins import lookup
 from gridledger.queries.catalog import all_queries
+from gridledger.sources.delivery import Delivery
 from tests import builders
 from tests.support import assert_same_table, expected_rows
 
@@ -86,6 +92,17 @@ def test_the_map_of_one_period_reads_only_that_period_of_the_fact(spark, data_di
     assert "dynamicpruningexpression(reporting_period_id" in plan
 
 
+def test_the_csv_files_are_scanned_once(spark, data_dir):
+    assert plan_of(all_queries()["csv_scan"](spark, data_dir)).count("FileScan") == 1
+
+
+def test_the_top_emitters_are_numbered_by_counting(spark, data_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = plan_of(all_queries()["top_emitters"](spark, data_dir))
+    (scan,) = re.findall(r"FileScan parquet \[(.*?)\].*facility_reports", plan)
+    assert re.sub(r"#\w+", "", scan) == "report_id,reporting_year_start,row_type"
+
+
 def test_the_review_sample_is_thinned_before_its_shuffle(spark, data_dir):
     plan = plan_of(all_queries()["match_review_sample"](spark, data_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
@@ -121,6 +138,51 @@ def test_salting_balances_a_hot_name_without_adaptive_execution(
     assert largest < 1.5 * 60_000 / 48
 
 
+def assert_balanced(rows: DataFrame, expected: int) -> None:
+    """Check that the last shuffle of a plan gave no task twice its share of the rows."""
+    tasks = rows.select(F.spark_partition_id().alias("task"), "*").toArrow()["task"]
+    assert len(tasks) == expected
+    assert max(Counter(tasks.to_pylist()).values()) < 2 * expected / 48
+
+
+def test_a_large_file_stays_spread_when_it_meets_its_layout(spark, skewed_rows, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    content = b"Reporting entity,Facility name,State,Primary fuel" + b"\nA,Dam,SA,Hydro" * 9000
+    delivery = Delivery.parse(builders.raw(spark, "source_files", {"file_bytes": content}))
+    assert_balanced(delivery.facility_lines(), 9000)
+
+
+def test_a_hot_site_is_spread_for_its_estimate(spark, skewed_rows, configure):
+    estimator = EmissionsEstimator.fit(builders.facilities(spark, {MWH: "2", EMISSIONS: "1"}))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    cells = {"facility_name_key": F.col("facility_name"), "primary_fuel": F.lit(""), MWH: F.lit(1)}
+    assert_balanced(estimator.predict(skewed_rows.withColumns(cells)), 60_000)
+
+
+def test_a_hot_point_is_spread_when_its_facts_are_handed_back(skewed_rows, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sites = skewed_rows.select(
+        F.col("report_id").alias("facility_name"), "state",
+        F.hash("facility_name").alias("latitude"), F.lit(150).alias("longitude"),
+    )
+    assert_balanced(spatial.with_point_facts(sites, sites.groupBy(*POINT).count()), 60_000)
+
+
+def test_the_map_view_spreads_a_hot_facility(spark, skewed_rows, workspace, configure):
+    own = skewed_rows.selectExpr(
+        "report_id", "facility_name", "report_id nger_row_id", "facility_name facility_name_key"
+    )
+    rows = own.join(F.broadcast(builders.facilities(spark, {}).drop(*own.columns)))
+    data = SimpleNamespace(
+        facilities=rows, numbered_facilities=rows, stations=rows, measures=rows,
+        located_links=rows.withColumns({name: F.lit(1.0) for name in facts.LOCATED_LINK[2:]}),
+    )
+    publish_view(workspace, data, views.FACILITY_EMISSIONS_MAP)
+    # Only the table of periods is small enough for a broadcast.
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "9k"})
+    assert_balanced(workspace.warehouse.read(views.FACILITY_EMISSIONS_MAP), 60_000)
+
+
 def test_salting_leaves_small_entries_to_a_broadcast(spark, skewed_rows, configure, always_salted):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
     entries = builders.frame(spark, "state string, state_number int", [("NSW", 1)])
