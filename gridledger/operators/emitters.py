@@ -12,8 +12,8 @@ from gridledger.functions.names import name_key
 from gridledger.functions.text import has_text
 from gridledger.operators import matching
 from gridledger.operators.dimensions import newest_first
+from gridledger.primitives.concurrency import together
 from gridledger.primitives.ordering import top_rows
-from gridledger.primitives.tasks import where_computed
 from gridledger.storage.scratch import materialize
 
 # The order in which nger_row_id counts the rows.
@@ -25,19 +25,21 @@ def top_emitters(
     facilities: DataFrame, stations: DataFrame, locations: DataFrame, count: int = 20
 ) -> DataFrame:
     """The ``count`` located facility-years with the highest emissions, as the map shows them."""
-    sites = materialize(_leading_sites(facilities, locations, count))
-    own = facilities.join(F.broadcast(sites.select(*FACILITY_KEY)), list(FACILITY_KEY), "semi")
-    own = materialize(own.select(
-        "facility_name_key", *matching.LINK_INPUTS, *_PLACE, "reporting_period", MWH, EMISSIONS,
+    spellings = materialize(_leading_spellings(facilities, locations, count))
+    own = materialize(facilities.join(spellings, list(FACILITY_SPELLING)).select(
+        "site", *matching.LINK_INPUTS, *_PLACE, "reporting_period", MWH, EMISSIONS,
         _standing().alias("standing"),
     ))
-    best = top_rows(own.dropna(subset="standing").drop("facility_name"), ["standing"], count)
+    best = top_rows(own.dropna(subset="standing"), ["standing"], count)
 
-    links = matching.link_facilities(own, matching.station_index(stations, only_for=own))
-    flags = links.groupBy(*FACILITY_KEY).agg(F.max(_IS_RENEWABLE).alias(_IS_RENEWABLE))
-    return best.join(sites, list(FACILITY_KEY)).join(flags, list(FACILITY_KEY)).select(
-        "list_position", _row_id(facilities, best).alias("nger_row_id"), "facility_name", "state",
-        "reporting_period", MWH, EMISSIONS, *POINT, _IS_RENEWABLE,
+    def link_sites() -> DataFrame:
+        links = matching.link_facilities(own, materialize(matching.station_index(stations, own)))
+        return links.groupBy("site").agg(F.max(_IS_RENEWABLE).alias(_IS_RENEWABLE))
+
+    flags, row_id = together(own.sparkSession, link_sites, lambda: _row_id(facilities, best))
+    return best.join(flags, "site").select(
+        "list_position", row_id.alias("nger_row_id"), "site.facility_name", "state",
+        "reporting_period", MWH, EMISSIONS, "site.latitude", "site.longitude", _IS_RENEWABLE,
     )
 
 
@@ -48,15 +50,18 @@ def _standing() -> Column:
     return F.when(has_text("reporting_entity_key"), standing)
 
 
-def _leading_sites(facilities: DataFrame, locations: DataFrame, count: int) -> DataFrame:
-    """The located facilities with the best rows, under their latest name and mean point."""
+def _leading_spellings(facilities: DataFrame, locations: DataFrame, count: int) -> DataFrame:
+    """All spellings of the located facilities with the best rows.
+
+    Each has its ``site``: the facility's key, latest name and mean point.
+    """
     spellings = facilities.groupBy(*FACILITY_SPELLING).agg(
         F.count("*").alias("rows"),
         F.max("reporting_year_end").alias("reporting_year_end"),
         F.min(_standing()).alias("best"),
     )
     located = spellings.join(locations, list(FACILITY_SPELLING))
-    keyed = located.withColumn("facility_name_key", name_key("facility_name"))
+    keyed = materialize(located.withColumn("facility_name_key", name_key("facility_name")))
 
     def mean(name: str) -> Column:
         rows = F.when(F.isnotnull(name), F.col("rows"))
@@ -67,17 +72,18 @@ def _leading_sites(facilities: DataFrame, locations: DataFrame, count: int) -> D
         F.min("best").alias("best"),
         *map(mean, POINT),
     )
-    on_map = where_computed(sites.dropna(), has_text("facility_name_key") & has_text("state"))
-    return on_map.orderBy("best").limit(count)
+    on_map = sites.dropna().where(has_text("facility_name_key") & has_text("state"))
+    site = F.struct(*FACILITY_KEY, "facility_name", *POINT).alias("site")
+    leading = on_map.orderBy("best").limit(count).select(*FACILITY_KEY, site)
+    return keyed.join(F.broadcast(leading), list(FACILITY_KEY)).select(*FACILITY_SPELLING, "site")
 
 
 def _row_id(facilities: DataFrame, best: DataFrame) -> Column:
     """The id of each of a few rows, which is the number of rows up to and including it."""
     year, report = map(F.col, _PLACE)
-    entries = []
-    for its_year, its_report in best.select(*_PLACE).collect():
-        up_to_it = (year < its_year) | ((year == its_year) & (report <= its_report))
-        entries += [F.lit(its_report), F.count_if(up_to_it)]
-    if not entries:
+    places = best.select(*_PLACE).collect()
+    if not places:
         return F.lit(None).cast("bigint")
-    return facilities.agg(F.create_map(*entries).cast("map<bigint, bigint>")).scalar()[report]
+    counts = [F.count_if((year < at) | ((year == at) & (report <= last))) for at, last in places]
+    ids = zip(places, facilities.agg(*counts).first())
+    return F.coalesce(*[F.when(report == last, number) for (_, last), number in ids]).cast("bigint")

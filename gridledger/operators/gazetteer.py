@@ -16,7 +16,6 @@ FALLBACK = "fallback"
 
 # Where each provider puts the latitude and longitude of its first result.
 _PRIMARY_LOCATION = "$.results[0].geometry.location"
-_PRIMARY_FIELDS = ("lat", "lng")
 _FALLBACK_PATHS = ("$[0].lat", "$[0].lon")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -32,26 +31,22 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     def part(path: str) -> Column:
         return F.get_json_object("body", path)
 
-    is_primary = (F.col("provider") == PRIMARY) & (part("$.status") == "OK")
-    is_fallback = F.col("provider") == FALLBACK
-
-    def primary(field: str) -> Column:
-        """The primary must answer in JSON numbers, and only those are read as a double."""
-        number = F.from_json(part(_PRIMARY_LOCATION), f"{field} double")[field]
-        return F.when(number.isNotNull(), part(f"{_PRIMARY_LOCATION}.{field}"))
-
-    texts = {
-        name: F.when(is_primary, primary(field)).when(is_fallback, part(fallback))
-        for name, field, fallback in zip(POINT, _PRIMARY_FIELDS, _FALLBACK_PATHS)
-    }
+    # The primary must answer in JSON numbers, and only those are read as doubles. The path to the
+    # latitude makes sure that the location is an object, and not a text that spells one.
+    location = F.from_json(part(_PRIMARY_LOCATION), "lat double, lng double")
+    is_located = (part("$.status") == "OK") & part(f"{_PRIMARY_LOCATION}.lat").isNotNull()
+    as_texts = "struct<latitude: string, longitude: string>"
+    stated = (
+        F.when((F.col("provider") == PRIMARY) & is_located, location.cast(as_texts))
+        .when(F.col("provider") == FALLBACK, F.struct(*map(part, _FALLBACK_PATHS)).cast(as_texts))
+    )
     is_answer = (F.col("http_status") == 200) & _is_json(F.col("body"))
     has_both = F.isnotnull("latitude") & F.isnotnull("longitude")
     return (
-        responses.withColumn("body", F.when(is_answer, F.col("body")))
-        .withColumns(texts)
-        .withColumns({name: parse_decimal(F.col(name)) for name in POINT})
+        responses.withColumn("stated", F.when(is_answer, stated))
+        .withColumns({name: parse_decimal(F.col("stated")[name]) for name in POINT})
         .withColumns({name: F.when(has_both, F.col(name)) for name in POINT})
-        .drop("body")
+        .drop("body", "stated")
     )
 
 

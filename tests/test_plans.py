@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridledger.columns import EMISSIONS, MWH, POINT
 from gridledger.models.emissions_estimator import EmissionsEstimator
-from gridledger.operators import facts, geocoding, matching, spatial, views
+from gridledger.operators import emitters, facts, geocoding, matching, spatial, views
 from gridledger.plans.warehouse import publish_view
 from gridledger.primitives import salting
 from gridledger.primitives.joins import lookup
@@ -96,11 +96,15 @@ def test_the_csv_files_are_scanned_once(spark, data_dir):
     assert plan_of(all_queries()["csv_scan"](spark, data_dir)).count("FileScan") == 1
 
 
-def test_the_top_emitters_are_numbered_by_counting(spark, data_dir, configure):
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-    plan = plan_of(all_queries()["top_emitters"](spark, data_dir))
-    (scan,) = re.findall(r"FileScan parquet \[(.*?)\].*facility_reports", plan)
-    assert re.sub(r"#\w+", "", scan) == "report_id,reporting_year_start,row_type"
+def test_the_top_emitters_shuffle_no_facility_rows(spark, data_dir, monkeypatch):
+    plans, store = [], emitters.materialize
+    monkeypatch.setattr(emitters, "materialize", lambda rows: plans.append(rows) or store(rows))
+    plans.append(all_queries()["top_emitters"](spark, data_dir))
+    by_spelling, of_leaders = (
+        rows for rows in plans if any("facility_reports" in path for path in rows.inputFiles())
+    )
+    assert "partial_min(CASE" in plan_of(by_spelling)
+    assert "partitioning" not in plan_of(of_leaders)
 
 
 def test_the_review_sample_is_thinned_before_its_shuffle(spark, data_dir):
