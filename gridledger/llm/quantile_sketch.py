@@ -8,7 +8,7 @@ counts, which loses nothing and gives the same result in any order.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -29,11 +29,20 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
     """One row per key, with the ``count`` of its values and a column for each named level."""
-    buckets = Window.partitionBy(*keys)
-    share = F.sum("count").over(buckets.orderBy("bucket")) / F.sum("count").over(buckets)
-    middle = F.coalesce(2 * F.pow(F.lit(_GROWTH), "bucket") / (_GROWTH + 1), F.lit(0.0))
-    estimates = [
-        F.min(F.when(F.col("share") >= level, middle)).alias(name) for name, level in levels.items()
-    ]
-    ranked = merge(sketches, keys).withColumn("share", share)
-    return ranked.groupBy(*keys).agg(F.sum("count").alias("count"), *estimates)
+
+    def estimate(level: float) -> Column:
+        def walk(passed: Column, following: Column) -> Column:
+            is_there = (passed["count"] > 0) & (passed["count"] / F.col("count") >= level)
+            further = following.withField("count", passed["count"] + following["count"])
+            return F.when(is_there, passed).otherwise(further)
+
+        start = F.struct(F.lit(None), F.lit(0)).cast("struct<bucket: bigint, count: bigint>")
+        bucket = F.aggregate("buckets", start, walk)["bucket"]
+        return F.coalesce(2 * F.pow(F.lit(_GROWTH), bucket) / (_GROWTH + 1), F.lit(0.0))
+
+    whole = merge(sketches, keys).groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets"),
+        F.sum("count").alias("count"),
+    )
+    estimates = [estimate(level).alias(name) for name, level in levels.items()]
+    return whole.select(*keys, "count", *estimates)
