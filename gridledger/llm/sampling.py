@@ -28,9 +28,10 @@ def sample_examples(
     """
     labels = labels.select("doc_id", "label").dropna()
     sizes = materialize(labels.groupBy("label").agg(F.count("*").alias("label_rows")))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)).cast("double") * F.col("label_rows")
+    # About n rows of each label draw less than n, so few are left for the final ranking.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52) * F.col("label_rows")
     sized = salted_lookup(labels, sizes, ["label"], ["doc_id"])
-    chosen = sized.orderBy(draw, "doc_id", "label").limit(rows)
+    chosen = sized.where(draw < 2 * rows).orderBy(draw, "doc_id", "label").limit(rows)
 
     start = F.greatest((F.octet_length("text") - excerpt_bytes) / 2, F.lit(0)).cast("int")
     excerpt = F.substring(F.col("text").cast("binary"), start + 1, excerpt_bytes)
