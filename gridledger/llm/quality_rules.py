@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm import quantile_sketch
+from gridledger.llm.corpus import having_ids
 from gridledger.llm.text_statistics import text_statistics
 from gridledger.primitives.joins import lookup
 from gridledger.primitives.salting import salted_lookup
@@ -78,6 +79,11 @@ def apply_quality_rules(
     return judge(measured, materialize(limits), rules)
 
 
+def keep_passing(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents whose id :func:`apply_quality_rules` has kept, with their columns intact."""
+    return having_ids(docs, materialize(verdicts.where("kept").select("doc_id")))
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """The id, group and text statistics of every document."""
     counted = docs.select("doc_id", *GROUP, text_statistics().alias("counts"))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from gridledger.llm import quantile_sketch, queries
 from gridledger.llm.corpus import read_labels
-from gridledger.llm.quality_rules import apply_quality_rules, measure
+from gridledger.llm.quality_rules import apply_quality_rules, keep_passing, measure
 from gridledger.llm.text_statistics import STATISTICS
-from tests.llm.documents import documents, prose, with_clashing_columns
+from tests.llm.documents import assert_columns_survive, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
 
@@ -85,5 +85,12 @@ def test_odd_rows_are_all_judged(odd_docs):
     assert all(row.kept is False for row in judged if row.n_words < 50)
 
 
+def test_filtering_returns_the_documents_that_passed(spark):
+    docs = with_clashing_columns(documents(spark, [prose(49, 0), prose(50, 1), None]))
+    kept = keep_passing(docs, apply_quality_rules(docs))
+    assert rows_of(kept, "doc_id", "text") == [(1, prose(50, 1))]
+    assert_columns_survive(kept)
+
+
 def test_no_documents_give_no_verdicts(no_docs):
     assert apply_quality_rules(no_docs).collect() == []
