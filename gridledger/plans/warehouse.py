@@ -66,6 +66,8 @@ LASTING_KEYS = {
     "dim_power_station": FILE_POSITION,
 }
 
+# The map view names the facilities with this share of all rows or more, so they are few.
+_HOT_SHARE = 0.005
 _HOT_FACILITIES = "_hot_facilities.json"
 
 
@@ -126,8 +128,8 @@ def _with_issued_ids(dimension: DataFrame, issued: DataFrame, key: tuple[str, ..
 
 
 def _record_hot_facilities(database: Database) -> None:
-    """Note which facilities the map view should spread over several tasks. They are few."""
-    hot = hot_keys(database.read(FACILITY_FACT).select("facility_id"), "salts")
+    """Note which facilities the map view should spread over several tasks."""
+    hot = hot_keys(database.read(FACILITY_FACT).select("facility_id"), "salts", _HOT_SHARE)
     files.write_json(database.spark, f"{database.folder}/{_HOT_FACILITIES}", dict(hot.collect()))
 
 

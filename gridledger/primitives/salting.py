@@ -44,15 +44,16 @@ def salted_lookup(
     return lookup(dealt.drop(salts), copied.drop(salts), [*keys, salt], how).drop(salt)
 
 
-def hot_keys(census: DataFrame, salts: str) -> DataFrame:
+def hot_keys(census: DataFrame, salts: str, min_share: float = 0.0) -> DataFrame:
     """The keys that exceed one part's share of all rows, with the number of parts they need.
 
-    There cannot be more such keys than parts, which bounds the broadcast.
+    There cannot be more such keys than parts, which bounds the broadcast. ``min_share`` leaves
+    only keys with about that share or more, for a bound that does not grow with the cluster.
     """
     parts = PARTS_PER_TASK * int(census.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = census.groupBy(*census.columns).agg(F.count("*").alias(salts))
     needed = F.ceil(F.col(salts) * parts / counts.agg(F.sum(salts)).scalar())
-    return counts.withColumn(salts, needed).where(F.col(salts) > 1)
+    return counts.withColumn(salts, needed).where(F.col(salts) > max(parts * min_share, 1))
 
 
 def _fits_broadcast(frame: DataFrame) -> bool:

@@ -61,7 +61,8 @@ def _pieces(files: DataFrame) -> DataFrame:
     """
     content, text = F.col("file_bytes"), F.col("text")
     piece = rf"\G[\r\n]*+(?:{_RECORD}(?:[\r\n]++|\z)){{1,{RECORDS_PER_PIECE}}}+"
-    is_whole = F.array_join("pieces", "") == text
+    covered = F.aggregate("pieces", F.lit(0), lambda total, one: total + F.octet_length(one))
+    is_whole = covered == F.octet_length(text)
     each_piece = F.posexplode_outer(F.when(is_whole, F.col("pieces"))).alias("piece_no", "piece")
     return (
         files.withColumn("encoding", detect_encoding(content))

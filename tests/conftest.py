@@ -17,7 +17,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
     session = build_session("local[*]", {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # Describing every plan in full, each time that it adapts, takes longer than running it.
+        "spark.sql.ui.explainMode": "simple",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     })

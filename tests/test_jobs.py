@@ -3,11 +3,12 @@
 import csv
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from gridledger import cli
-from gridledger.operators import facts, panel, views
+from gridledger.operators import facts, geocoding, panel, views
 from gridledger.periods import DEFAULT_YEARS, YearRange
 from gridledger.plans import full_run, outputs, staging, warehouse
 from gridledger.plans.full_run import Progress, RunInputs, run_all
@@ -99,7 +100,9 @@ def test_the_jobs_run_one_by_one_from_a_folder_of_downloads(spark, data_dir, tmp
     assert "Mill" in capsys.readouterr().out
 
 
-def test_downloads_and_known_locations_suffice_and_so_do_plain_files(spark, tmp_path):
+def test_downloads_and_known_locations_suffice_and_so_do_plain_files(spark, tmp_path, monkeypatch):
+    attach = Mock(wraps=geocoding.attach_coordinates)
+    monkeypatch.setattr(geocoding, "attach_coordinates", attach)
     downloads, known = tmp_path / "raw", tmp_path / "known.csv"
     downloads.mkdir()
     (downloads / "nger_electricity_2020-21.csv").write_text(
@@ -116,6 +119,8 @@ def test_downloads_and_known_locations_suffice_and_so_do_plain_files(spark, tmp_
     assert rows_of(emissions_map, "facility_name", "latitude", "longitude") == [
         ("Dam", None, None), ("Mill, East", -32.0, 116.5),
     ]
+    (only_join,) = attach.call_args_list
+    assert all(path.endswith(".parquet") for path in only_join.args[0].inputFiles())
     reports = Workspace(spark, str(tmp_path / "out"))
     assert rows_of(reports.table("geocode_failures").read()) == [("Dam", "SA")]
     located = reports.table("snapshot_columns").read().where("column_name = 'latitude'")
