@@ -17,7 +17,9 @@ FAMILY = "primary_fuel_family"
 
 # Every term is hashed to one of this many features, so none is left out however rare it is.
 _FEATURES = 1 << 16
-_SMOOTHING = 0.02
+
+# Each feature gets this count in advance. In all it must stay small beside a rare family's terms.
+_SMOOTHING = 8 / _FEATURES
 
 
 def _terms() -> Column:
