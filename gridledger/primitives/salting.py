@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridledger.primitives.joins import lookup, spare_name
 
 # A hot key is cut into parts so small that this many make up the rows of an average task.
-PARTS_PER_TASK = 8
+PARTS_PER_TASK = 32
 
 
 def salted_lookup(

@@ -37,6 +37,13 @@ def plan_after_running(frame: DataFrame) -> str:
     return plan_of(frame).split("== Initial Plan ==")[0]
 
 
+def assert_balanced(rows: DataFrame, expected: int) -> None:
+    """Check that the last shuffle of a plan gave no task twice its share of the rows."""
+    tasks = rows.select(F.spark_partition_id().alias("task"), "*").toArrow()["task"]
+    assert len(tasks) == expected
+    assert max(Counter(tasks.to_pylist()).values()) < 2 * expected / 48
+
+
 @pytest.fixture
 def skewed_rows(spark, configure):
     """Rows of which a third share one name, in a session that treats kilobytes as a lot."""
@@ -68,8 +75,9 @@ def always_salted(configure):
 def test_no_cross_join_no_python_and_no_single_task(spark, data_dir, name):
     plan = plan_of(all_queries()[name](spark, data_dir))
     assert not re.findall("Cartesian|NestedLoop|Python|InArrow|InPandas", plan)
-    # Only the partial sums of a grand total, one from each task, may meet in a single task.
-    assert not re.findall(r"SinglePartition.*\n(?!.*keys=\[\], functions=\[partial_sum)", plan)
+    # Only the parts of a grand total or range, one from each task, may meet in a single task.
+    partial_total = r"keys=\[\], functions=\[partial_(sum|min)"
+    assert not re.findall(rf"SinglePartition.*\n(?!.*{partial_total})", plan)
 
 
 def test_filters_and_projections_reach_the_scan(spark, data_dir, configure):
@@ -118,15 +126,15 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(skewed_rows):
     assert "skew=true" in plan_after_running(lookup(skewed_rows, counts, ["facility_name"]))
 
 
-def test_linking_splits_a_hot_name(spark, skewed_rows):
+def test_linking_splits_a_hot_name(spark, skewed_rows, many_partitions):
     index = matching.station_index(builders.stations(spark, {}))
-    assert "skew=true" in plan_after_running(matching.link_facilities(skewed_rows, index))
+    assert_balanced(matching.link_facilities(skewed_rows, index), 60_000)
 
 
-def test_adding_coordinates_splits_a_hot_name(skewed_rows):
+def test_adding_coordinates_splits_a_hot_name(skewed_rows, many_partitions):
     point = {"latitude": F.lit(-30.0), "longitude": F.lit(150.0)}
     locations = geocoding.distinct_facilities(skewed_rows).withColumns(point)
-    assert "skew=true" in plan_after_running(geocoding.attach_coordinates(skewed_rows, locations))
+    assert_balanced(geocoding.attach_coordinates(skewed_rows, locations), 60_000)
 
 
 def test_salting_balances_a_hot_name_without_adaptive_execution(
@@ -142,13 +150,6 @@ def test_salting_balances_a_hot_name_without_adaptive_execution(
     assert largest < 1.5 * 60_000 / 48
 
 
-def assert_balanced(rows: DataFrame, expected: int) -> None:
-    """Check that the last shuffle of a plan gave no task twice its share of the rows."""
-    tasks = rows.select(F.spark_partition_id().alias("task"), "*").toArrow()["task"]
-    assert len(tasks) == expected
-    assert max(Counter(tasks.to_pylist()).values()) < 2 * expected / 48
-
-
 def test_a_large_file_stays_spread_when_it_meets_its_layout(spark, skewed_rows, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     content = b"Reporting entity,Facility name,State,Primary fuel" + b"\nA,Dam,SA,Hydro" * 9000
@@ -198,6 +199,5 @@ def test_salting_leaves_small_entries_to_a_broadcast(spark, skewed_rows, configu
     "match_tier_candidates", "geocode_matched_name_first", "facility_quality_flags",
     "vw_facility_emissions_map", "top_emitters", "stream_match_facilities", "reviewed_links",
 ])
-def test_salting_changes_no_result(spark, data_dir, always_salted, monkeypatch, name):
-    monkeypatch.setattr(salting, "PARTS_PER_TASK", 50)
+def test_salting_changes_no_result(spark, data_dir, always_salted, name):
     assert_same_table(all_queries()[name](spark, data_dir).toArrow(), expected_rows(data_dir, name))
