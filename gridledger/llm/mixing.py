@@ -10,6 +10,8 @@ out, and every block finds its own slot from that without seeing any other block
 """
 
 from collections.abc import Mapping
+from fractions import Fraction
+from math import lcm
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +41,9 @@ def mix_sources(
     """Schedule all documents, returning one row for each block that a document has a part in.
 
     ``weights`` are relative targets by ``source``. By default each source counts with its own size,
-    and one above the mean size with the geometric mean of the two. Targets are rounded down to
-    turns in a cycle of about ``cycle_slots``, and ``weight`` is the exact share that results.
+    and one above the mean size with the geometric mean of the two. Given weights are met exactly if
+    whole numbers in their proportions add up to ``cycle_slots`` or less. Other targets are rounded
+    down to turns in a cycle of about that length, and ``weight`` is the exact share that results.
     ``size`` is what blocks are measured in, by default characters.
 
     A source's documents are shuffled by ``seed`` and laid end to end in its ``lane``. The part
@@ -95,16 +98,34 @@ def _assign_lanes(
     """Each source with its ``supply``, the turns per cycle that it is ``owed`` and its ``lane``."""
     supplies = sizes.groupBy("source").agg(F.sum("size").alias("supply"))
     supply, source, owed = F.col("supply"), F.col("source"), F.col("owed")
+
+    def share_of_cycle(target: Column) -> Column:
+        total = supplies.withColumn("target", target).agg(F.sum("target")).scalar()
+        return F.round(F.try_divide(target, total) * cycle_slots, 10)
+
     if weights is None:
-        target = F.least(supply, F.sqrt(supply * supplies.agg(F.avg(supply)).scalar()))
+        mean = supplies.agg(F.avg(supply)).scalar()
+        turns = share_of_cycle(F.least(supply, F.sqrt(supply * mean)))
+    elif sum((whole := _whole_proportions(weights)).values()) <= cycle_slots:
+        turns = _by_source(whole)
     else:
-        named = [F.when(source.eqNullSafe(name), float(value)) for name, value in weights.items()]
-        target = F.coalesce(*named, F.lit(0.0))
-    targets = supplies.withColumn("target", target)
-    share = F.try_divide("target", targets.agg(F.sum("target")).scalar())
+        turns = share_of_cycle(_by_source(weights))
     lane = F.when(owed >= 1, F.concat_ws(":", F.lit("source"), source)).when(owed > 0, _POOLED)
-    owing = targets.select("source", "supply", F.round(share * cycle_slots, 10).alias("owed"))
-    return owing.withColumn("lane", lane.otherwise(_UNUSED))
+    return supplies.withColumn("owed", turns).withColumn("lane", lane.otherwise(_UNUSED))
+
+
+def _whole_proportions(weights: Mapping[str | None, float]) -> dict[str | None, int]:
+    """The smallest whole numbers that relate like the weights, allowing for floating point."""
+    unit = min(weight for weight in weights.values() if weight)
+    ratios = {name: Fraction(weight / unit).limit_denominator() for name, weight in weights.items()}
+    scale = lcm(*(ratio.denominator for ratio in ratios.values()))
+    return {name: int(ratio * scale) for name, ratio in ratios.items()}
+
+
+def _by_source(values: Mapping[str | None, float]) -> Column:
+    source = F.col("source")
+    named = [F.when(source.eqNullSafe(name), float(value)) for name, value in values.items()]
+    return F.coalesce(*named, F.lit(0.0))
 
 
 def _schedule_cycle(sources: DataFrame) -> DataFrame:

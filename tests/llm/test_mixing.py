@@ -104,3 +104,16 @@ def test_no_documents_give_an_empty_schedule(no_docs):
 def test_impossible_weights_are_refused(no_docs, weights):
     with pytest.raises(ValueError, match="weights"):
         mix_sources(no_docs, weights)
+
+
+def test_weights_that_do_not_divide_the_cycle_are_still_met_to_within_a_block(spark):
+    rows = [(1, "a", 3000), (2, "b", 6000), (3, "c", 12_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, units bigint")
+    weights = {"a": 0.1, "b": 0.2, "c": 0.4, "absent": 0.3}
+    schedule = mix_sources(docs, weights, size=docs["units"], block_size=1).orderBy("slot")
+    served = dict.fromkeys("abc", 0)
+    for elapsed, block in enumerate(schedule.select("source").collect(), start=1):
+        served[block.source] += 1
+        for source, sevenths in zip("abc", (1, 2, 4)):
+            assert abs(7 * served[source] - sevenths * elapsed) < 7
+    assert served == {"a": 3000, "b": 6000, "c": 12_000}
