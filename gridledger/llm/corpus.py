@@ -1,5 +1,6 @@
 """The corpus tables, and ways to pick documents without moving their texts."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +9,9 @@ from gridledger.storage.scratch import materialize
 # A table of ids with at most this many rows is broadcast, which takes about 100 MB.
 BROADCAST_ROWS = 2_000_000
 
+# Spark names a file by the number of the task that wrote it, and its number among that task's.
+_PART_FILE = r"^part-(\d+)-.*c(\d+)\."
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``documents``: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -29,6 +33,20 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def stored_order(docs: DataFrame) -> Column:
+    """A sort key for the order in which the rows of a Parquet table were written.
+
+    A scan takes the largest files first, so it does not keep that order by itself. Rows that do not
+    come from files are taken as they arrive.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    numbers = (F.regexp_extract(file["file_name"], _PART_FILE, group) for group in (1, 2))
+    return F.array(*[number.try_cast("bigint") for number in numbers], file["row_index"])
+
+
 def is_few(stored: DataFrame) -> bool:
     """Whether a stored table of narrow, fixed-width rows is small enough to be broadcast."""
     return stored.count() <= BROADCAST_ROWS

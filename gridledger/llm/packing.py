@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions import ColumnOrName
+from gridledger.llm.expressions import floor_div
 from gridledger.primitives.ordering import number_rows
 from gridledger.primitives.tasks import ship_with_tasks
 from gridledger.storage.scratch import materialize
@@ -29,6 +30,7 @@ STEP_COSTS = {length: 128 + length + length**2 / 32768 for length in (512, 1024,
 # How many pieces one task packs together. It leaves about one sequence part empty.
 GROUP_PIECES = 10_000
 
+_PIECE = ("doc_id", "start", "length")
 _PLACEMENT = "sequence_id bigint, capacity bigint, offset bigint"
 
 
@@ -37,6 +39,7 @@ def pack_sequences(
     length: ColumnOrName = "n_tokens",
     costs: Mapping[int, float] = STEP_COSTS,
     group_pieces: int = GROUP_PIECES,
+    order: ColumnOrName | None = None,
 ) -> DataFrame:
     """Place every token of every document, returning one row per piece of a document.
 
@@ -47,34 +50,47 @@ def pack_sequences(
     The pieces are sorted and dealt in turn to groups of at most ``group_pieces``, so every task
     packs the same blend of lengths, and the result does not depend on the partitioning.
 
+    With an ``order``, such as that of a mix, each group is a run of consecutive pieces instead, and
+    a sequence takes the place of its longest piece. Reading the sequences by id then follows that
+    order, and no piece moves by ``group_pieces`` places or more. A null order comes last.
+
     A null, zero or negative length gives one piece of no tokens. Repeated rows and rows without an
-    id are all packed, and equal lengths are taken by ``doc_id``. Other columns are ignored.
+    id are all packed, and ties are broken by ``doc_id``. Other columns are ignored.
     """
     if not costs or min(costs) < 1:
         raise ValueError("at least one sequence length is needed, and all must be positive")
     costs, longest = dict(costs), max(costs)
     tokens = F.col("tokens")
     starts = F.sequence(F.lit(0), F.greatest(tokens - 1, F.lit(0)), F.lit(longest))
+    place = F.lit(0) if order is None else order
     pieces = materialize(
-        docs.select("doc_id", F.greatest(length, F.lit(0)).cast("bigint").alias("tokens"))
+        docs.select("doc_id", F.greatest(length, F.lit(0)).cast("bigint"), place)
+        .toDF("doc_id", "tokens", "place")
         .withColumn("start", F.explode(starts))
-        .select("doc_id", "start", F.least(tokens - F.col("start"), F.lit(longest)).alias("length"))
+        .withColumn("length", F.least(tokens - F.col("start"), F.lit(longest)))
+        .drop("tokens")
     )
-    groups = max(ceil(pieces.count() / group_pieces), 1)
-    ranked = number_rows(pieces, ["length", "doc_id", "start"], "rank", first=0)
+    count = max(pieces.count(), 1)
+    groups, rank = ceil(count / group_pieces), F.col("rank")
+    if order is None:
+        leading, group_number = "length", rank % groups
+    else:
+        leading, group_number = "place", floor_div(rank, ceil(count / groups))
+    ranked = number_rows(pieces, [leading, "doc_id", "start", "length"], "rank", first=0)
 
     def pack_group(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("rank", "descending")])
+        group = group.sort_by([("length", "descending"), ("rank", "descending")])
         sequences, offsets, capacities = best_fit(group["length"].to_pylist(), costs)
+        _, openers = np.unique(sequences, return_index=True)
         return pa.table({
-            **{name: group[name] for name in ("doc_id", "start", "length")},
-            "sequence_id": np.array(sequences) * groups + group["group"][0].as_py(),
+            **{name: group[name] for name in _PIECE},
+            "sequence_id": group["rank"].take(openers[sequences]),
             "capacity": np.array(capacities)[sequences],
             "offset": offsets,
         })
 
-    dealt = ranked.withColumn("group", F.col("rank") % groups).groupBy("group")
-    return dealt.applyInArrow(pack_group, f"{pieces.schema.toDDL()}, {_PLACEMENT}")
+    dealt = ranked.select(*_PIECE, "rank", group_number.alias("group")).groupBy("group")
+    return dealt.applyInArrow(pack_group, f"{pieces.select(*_PIECE).schema.toDDL()}, {_PLACEMENT}")
 
 
 def best_fit(

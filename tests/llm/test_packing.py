@@ -3,7 +3,10 @@
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from gridledger.llm import queries
+from gridledger.llm.corpus import stored_order
 from gridledger.llm.packing import STEP_COSTS, best_fit, pack_sequences
 from tests.llm.documents import with_clashing_columns
 from tests.support import rows_of
@@ -71,5 +74,23 @@ def test_odd_rows_and_a_hot_length_pack_alike_in_any_partitioning(spark, many_pa
     assert rows_of(packed) == rows_of(pack_sequences(docs.coalesce(1), "words", COSTS, 10))
 
 
+def test_sequences_follow_a_given_order(spark, many_partitions):
+    draw = random.Random(1)
+    rows = [(number, draw.randint(1, 16), 199 - number) for number in range(1, 200)]
+    docs = spark.createDataFrame([*rows, (0, 5, None)], "doc_id bigint, words int, turn int")
+    pieces = pack_sequences(docs, "words", COSTS, group_pieces=20, order="turn").collect()
+    assert_sound(pieces, COSTS)
+    runs = {piece.doc_id: piece.sequence_id // 20 for piece in pieces}
+    assert runs == {number: (199 - number) // 20 for number in range(200)}
+
+
+def test_the_stored_order_is_that_of_writing_whatever_the_size_of_the_files(spark, tmp_path):
+    written = spark.range(600, numPartitions=4).withColumn("text", F.expr("repeat(uuid(), id)"))
+    written.write.option("maxRecordsPerFile", 70).parquet(str(tmp_path / "table"))
+    for rows in (spark.read.parquet(str(tmp_path / "table")), written):
+        in_order = rows.select("id", stored_order(rows).alias("place")).orderBy("place")
+        assert [row.id for row in in_order.collect()] == list(range(600))
+
+
 def test_no_documents_give_no_sequences(no_docs):
     assert pack_sequences(no_docs, "n_chars").collect() == []
