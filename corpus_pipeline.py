@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.llm.compression_classifier import keep_good, train_quality_model
-from gridledger.llm.corpus import is_held_out, read_documents, read_labels
+from gridledger.llm.corpus import is_held_out, read_documents, read_labels, stored_order
 from gridledger.llm.jaccard.join import drop_near_duplicates
 from gridledger.llm.mixing import mix_sources, mixed_documents
 from gridledger.llm.packing import pack_sequences
@@ -42,8 +42,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens in training sequences, with one row per piece of a document."""
-    return pack_sequences(count_tokens(docs, default_tokenizer()))
+    """Place all tokens in sequences whose ids follow the mix, one row per piece of a document."""
+    placed = docs.select("doc_id", "text", stored_order(docs).alias("place"))
+    return pack_sequences(count_tokens(placed, default_tokenizer()), order="place")
 
 
 STAGES = [
