@@ -46,6 +46,14 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(row.doc_id for row in packed) == sorted(row.doc_id for row in mixed)
 
 
+def test_the_sequences_keep_the_order_of_the_mix(spark, tmp_path, many_partitions):
+    # No two of these texts fit in one sequence.
+    texts = [" ".join(["word"] * (4200 + 50 * number)) for number in range(24)]
+    mixed = corpus_pipeline.mix(spark, documents(spark, texts, sources="abc"), str(tmp_path))
+    packed = corpus_pipeline.pack(spark, materialize(mixed), str(tmp_path)).orderBy("sequence_id")
+    assert [row.doc_id for row in packed.collect()] == [row.doc_id for row in mixed.collect()]
+
+
 def test_odd_rows_and_clashing_columns_pass_all_stages(spark, odd_docs, tmp_path):
     folder = write_tables(spark, tmp_path, with_clashing_columns(odd_docs), [])
     *_, mixed, packed = results_by_stage(spark, folder)
