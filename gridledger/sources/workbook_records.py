@@ -8,6 +8,7 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -65,18 +66,29 @@ def _with_rows(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def _first_sheet(content: bytes) -> list[tuple[int, Cells]]:
+def _first_sheet(content: bytes) -> Iterable[tuple[int, Cells]]:
+    """All rows of a sound workbook, or none of a damaged one.
+
+    Damage may show only in the last row, so a sheet of more than one batch is read twice: first to
+    check it, and then to pass its rows on without holding them.
+    """
+    rows = _sheet_rows(content)
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            sheet, string_parts = _find_parts(archive)
-            shared = [_text(item) for part in string_parts for item in _stream(archive, part, "si")]
-            rows, row_no = [], 0
-            for row in _stream(archive, sheet, "row"):
-                row_no = _on_sheet(int(row.get("r", row_no + 1)), _LAST_ROW)
-                rows.append((row_no, _cells(row, shared)))
-            return rows
+        first_batch = list(islice(rows, _ROWS_PER_BATCH))
+        further_rows = sum(1 for _ in rows)
     except _DAMAGE:
         return []
+    return _sheet_rows(content) if further_rows else first_batch
+
+
+def _sheet_rows(content: bytes) -> Iterator[tuple[int, Cells]]:
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        sheet, string_parts = _find_parts(archive)
+        shared = [_text(item) for part in string_parts for item in _stream(archive, part, "si")]
+        row_no = 0
+        for row in _stream(archive, sheet, "row"):
+            row_no = _on_sheet(int(row.get("r", row_no + 1)), _LAST_ROW)
+            yield row_no, _cells(row, shared)
 
 
 def _relations(archive: zipfile.ZipFile, part: str) -> list[tuple[str, str, str]]:

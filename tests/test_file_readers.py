@@ -109,6 +109,14 @@ def test_damaged_workbooks_give_no_rows_and_do_not_stop_the_others(spark):
     assert workbook_cells(spark, good, *damaged) == [(1, 1, 1, "fine")]
 
 
+def test_a_sheet_of_several_batches_is_read_whole_or_not_at_all(spark):
+    numbers = range(1, 25_001)
+    sheet = sheet_of([[str(number)] for number in numbers])
+    # The second workbook is corrupted on purpose, after its last row.
+    cells = workbook_cells(spark, workbook(sheet), workbook(sheet + "<row>"))
+    assert cells == [(1, number, 1, str(number)) for number in numbers]
+
+
 def test_scans_equal_a_plain_reading_of_all_files(spark, data_dir):
     in_csv, in_workbooks = [], []
     for file in plain_files(data_dir):
