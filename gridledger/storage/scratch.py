@@ -4,8 +4,8 @@ import functools
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ def _fresh_name(label: str) -> str:
 
 
 _scope = ContextVar("scratch_scope", default=_fresh_name("gridledger"))
+_cleanups: ContextVar[ExitStack | None] = ContextVar("scratch_cleanups", default=None)
 _fallback_lock = threading.Lock()
 
 
@@ -59,6 +60,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def at_scope_end(cleanup: Callable[[], object]) -> None:
+    """Call a function when the enclosing :func:`scratch_scope` ends, if there is one."""
+    if cleanups := _cleanups.get():
+        cleanups.callback(cleanup)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give a block a new scratch folder of its own, and remove that folder when the block ends.
@@ -68,9 +75,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     name = _fresh_name("gridledger")
     file_system, own_folder = files.locate(spark, f"{_shared_folder(spark)}/{name}")
     file_system.mkdirs(own_folder)
-    token = _scope.set(name)
-    try:
+    with ExitStack() as cleanups:
+        cleanups.callback(file_system.delete, own_folder, True)
+        cleanups.callback(_scope.reset, _scope.set(name))
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
         yield
-    finally:
-        _scope.reset(token)
-        file_system.delete(own_folder, True)

@@ -1,13 +1,14 @@
 """The layout of an output folder."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from gridledger.storage import files
 from gridledger.storage.csv_export import CsvExport
 from gridledger.storage.database import Database
-from gridledger.storage.scratch import scratch_folder
+from gridledger.storage.scratch import at_scope_end, scratch_folder
 from gridledger.storage.tables import Table
 from gridledger.storage.versioned import VersionedTable
 
@@ -41,9 +42,15 @@ class Workspace:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Workspace":
-        """An empty workspace in shared scratch space, with database names of its own."""
+        """An empty workspace in shared scratch space, with database names of its own.
+
+        Within a ``scratch_scope``, its databases leave the catalog when its files are removed.
+        """
         database = f"{DEFAULT_DATABASE}_{uuid.uuid4().hex[:12]}"
-        return cls(spark, scratch_folder(spark, "workspace"), database)
+        workspace = cls(spark, scratch_folder(spark, "workspace"), database)
+        for own in (workspace.integrated, workspace.geocoded, workspace.warehouse):
+            at_scope_end(partial(spark.sql, f"DROP DATABASE IF EXISTS `{own.name}` CASCADE"))
+        return workspace
 
     def export(self, name: str) -> CsvExport:
         """The CSV export of that name."""

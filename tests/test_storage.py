@@ -13,6 +13,7 @@ from gridledger.storage.csv_export import CsvExport
 from gridledger.storage.database import Database
 from gridledger.storage.tables import Table
 from gridledger.storage.versioned import VersionedTable
+from gridledger.storage.workspace import Workspace
 from tests.awkward_tables import NAMES, NOTES
 from tests.builders import frame
 from tests.support import rows_of
@@ -154,6 +155,16 @@ def test_scratch_lies_in_the_configured_folder_and_a_scope_removes_only_its_own(
     assert not inside.exists()
 
 
+def test_a_scope_drops_only_the_databases_of_its_own_temporary_workspaces(spark, tmp_path):
+    earlier = Workspace.temporary(spark)
+    with scratch.scratch_scope(spark):
+        lasting, own = Workspace(spark, str(tmp_path), "lasting"), Workspace.temporary(spark)
+        for workspace in (earlier, lasting, own):
+            workspace.warehouse.replace("numbers", spark.range(3))
+    assert not spark.catalog.databaseExists(own.warehouse.name)
+    assert [one.warehouse.read("numbers").count() for one in (earlier, lasting)] == [3, 3]
+
+
 def test_only_a_local_session_may_fall_back_on_a_local_folder():
     assert scratch.scratch_folder(session_without_checkpoints("local[2]"), "step")
     for master in ("yarn", "local-cluster[2,1,1024]"):
