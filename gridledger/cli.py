@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators.geocoding import with_known_locations
-from gridledger.periods import DEFAULT_YEARS, YearRange
+from gridledger.periods import DEFAULT_YEARS, YearRange, select_years
 from gridledger.plans import acquisition, full_run, geocoding, integration, warehouse
 from gridledger.plans.ledger import Ledger
 from gridledger.plans.refresh import current_edition, publish_edition
@@ -125,7 +125,8 @@ def stream(workspace: Workspace, args: Arguments) -> None:
 
 def query(workspace: Workspace, args: Arguments) -> None:
     """Run a ready-made query, store its result as a table and show the first rows."""
-    report(workspace, args.name, all_queries()[args.name](workspace.spark, _data_dir(args)))
+    with select_years(args.years):
+        report(workspace, args.name, all_queries()[args.name](workspace.spark, _data_dir(args)))
 
 
 def sql(workspace: Workspace, args: Arguments) -> None:
@@ -188,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     streams.add_argument("name", choices=_STREAM_INPUTS)
     streams.add_argument("--arrivals-dir", required=True, help="folder in which Parquet files land")
     streams.add_argument("--every", help="keep running at an interval such as '5 minutes'")
-    queries = add(query, tables)
+    queries = add(query, tables, years)
     queries.add_argument("name", choices=all_queries(), metavar="name")
     queries.epilog, queries.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
     statements = add(sql)

@@ -1,5 +1,8 @@
 """Reporting periods: financial years that run from July to June."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -36,6 +39,23 @@ class YearRange:
 
 DEFAULT_YEARS = YearRange()
 
+_selected = ContextVar("selected_years", default=DEFAULT_YEARS)
+
+
+def selected_years() -> YearRange:
+    """The periods that the ready-made queries cover."""
+    return _selected.get()
+
+
+@contextmanager
+def select_years(years: YearRange) -> Iterator[None]:
+    """Make the ready-made queries that are called within a block cover other periods."""
+    token = _selected.set(years)
+    try:
+        yield
+    finally:
+        _selected.reset(token)
+
 
 def period_label(start_year: Column) -> Column:
     """Label the period that starts in the given year, such as ``2014-15``."""

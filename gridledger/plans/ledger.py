@@ -1,6 +1,6 @@
 """Every dataset that can be derived from a folder of input tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from gridledger.operators import (
     panel,
     reviews,
 )
-from gridledger.periods import DEFAULT_YEARS, YearRange
+from gridledger.periods import YearRange, selected_years
 from gridledger.sources.tables import read_table
 
 
@@ -28,7 +28,7 @@ class Ledger:
 
     spark: SparkSession
     data_dir: str
-    years: YearRange = DEFAULT_YEARS
+    years: YearRange = field(default_factory=selected_years)
 
     def raw(self, table: str) -> DataFrame:
         """An input table as it was delivered."""

@@ -19,7 +19,8 @@ def entity_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_emissions_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's yearly change in emissions, with bought and sold facilities set apart."""
-    return analytics.company_emissions_bridge(Ledger(spark, data_dir).facilities)
+    ledger = Ledger(spark, data_dir)
+    return analytics.company_emissions_bridge(ledger.facilities, ledger.years)
 
 
 def facility_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from gridledger.functions import fuels, names
 from gridledger.functions.dates import parse_day_first_date
 from gridledger.functions.numbers import parse_quantity
 from gridledger.operators import quality
-from gridledger.periods import DEFAULT_YEARS
+from gridledger.periods import selected_years
 from gridledger.plans.ledger import Ledger
 from gridledger.plans.reports import report
 from gridledger.primitives.joins import stack
@@ -17,7 +17,7 @@ from gridledger.storage.workspace import Workspace
 
 
 def clean_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, keyed and numbered facility-year rows for the ten reporting periods."""
+    """Typed, keyed and numbered facility-year rows for the selected reporting periods."""
     return Ledger(spark, data_dir).numbered_facilities
 
 
@@ -38,6 +38,8 @@ def clean_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of numbers and dates that cleaning had to discard, by table and column."""
+    published = read_table(spark, data_dir, "state_measures").columns
+    years = [name for name in map(year_column, selected_years().end_years) if name in published]
     parsers = {
         "facility_reports": dict.fromkeys(QUANTITIES, parse_quantity),
         "station_register": {
@@ -45,13 +47,14 @@ def unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
             "baseline_mwh": parse_quantity,
             "accreditation_start_date": parse_day_first_date,
         },
-        "state_measures": dict.fromkeys(map(year_column, DEFAULT_YEARS.end_years), parse_quantity),
+        "state_measures": dict.fromkeys(years, parse_quantity),
     }
     return stack(
         quality.unreadable_cells(read_table(spark, data_dir, table), of_table).select(
             F.lit(table).alias("table_name"), "*"
         )
         for table, of_table in parsers.items()
+        if of_table
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.periods import selected_years
 from gridledger.plans import integration
 from gridledger.plans.acquisition import run_acquisition
 from gridledger.plans.reports import report
@@ -35,7 +36,7 @@ def acquire_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that a run needs, where they are published, and which are still to be fetched."""
     names = ("portals", "portal_pages", "source_files", "state_codes")
     tables = [read_table(spark, data_dir, name) for name in names]
-    return run_acquisition(Workspace.temporary(spark), *tables)
+    return run_acquisition(Workspace.temporary(spark), *tables, selected_years())
 
 
 def _contents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,17 +70,20 @@ def file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every landed file. Those that cannot be loaded are quarantined."""
     files = read_table(spark, data_dir, "source_files")
-    return integration.validate_files(Workspace.temporary(spark), files).verdicts()
+    delivery = integration.validate_files(Workspace.temporary(spark), files, selected_years())
+    return delivery.verdicts()
 
 
 def file_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every layout in which a dataset has been delivered, with its renamed and unknown columns."""
-    return layouts.layout_drift(Delivery.parse(read_table(spark, data_dir, "source_files")).files)
+    delivery = Delivery.parse(read_table(spark, data_dir, "source_files"), selected_years())
+    return layouts.layout_drift(delivery.files)
 
 
 def _ingest(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     files = read_table(spark, data_dir, "source_files")
-    return integration.ingest(Workspace.temporary(spark), files, dataset)[dataset].drop(OTHER_CELLS)
+    loaded = integration.ingest(Workspace.temporary(spark), files, dataset, years=selected_years())
+    return loaded[dataset].drop(OTHER_CELLS)
 
 
 def ingest_facility_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from gridledger.columns import EMISSIONS, FACILITY_SPELLING, FILE_POSITION
 from gridledger.functions.numbers import totals
 from gridledger.operators import register_changes, views
 from gridledger.operators.dimensions import FACILITY_ATTRIBUTES
+from gridledger.periods import selected_years
 from gridledger.plans import facility_loads, geocoding, outputs, refresh, register_loads, warehouse
 from gridledger.plans.full_run import RunInputs
 from gridledger.plans.ledger import Ledger
@@ -122,10 +123,11 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map and its ids after loading the files up to 23 March 2026 and then all the others."""
     workspace, inputs = Workspace.temporary(spark), RunInputs.read(spark, data_dir)
     early = inputs.source_files.where(F.col("landed_at") < datetime(2026, 3, 24, tzinfo=UTC))
-    first = refresh.publish_edition(workspace, replace(inputs, source_files=early))
+    years = selected_years()
+    first = refresh.publish_edition(workspace, replace(inputs, source_files=early), years)
     first_rows = first.integrated.read(outputs.FACILITIES.table).count()
-    refresh.publish_edition(workspace, inputs)
-    published = refresh.publish_edition(workspace, inputs)
+    refresh.publish_edition(workspace, inputs, years)
+    published = refresh.publish_edition(workspace, inputs, years)
 
     row_id = "nger_row_id"
     lines = published.integrated.read(outputs.FACILITIES.table).select(*FILE_POSITION, row_id)

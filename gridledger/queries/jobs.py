@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridledger.functions.text import empty_as_null
 from gridledger.operators import views
 from gridledger.operators.profiles import column_profiles
+from gridledger.periods import selected_years
 from gridledger.plans import geocoding, integration, outputs, staging, warehouse
 from gridledger.plans.full_run import RunInputs, run_all
 from gridledger.plans.ledger import Ledger
@@ -14,8 +15,8 @@ from gridledger.storage.workspace import Workspace
 
 def integrate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the integration job on the raw files, and return the published state-year panel."""
-    workspace = Workspace.temporary(spark)
-    integration.run_integration(workspace, read_table(spark, data_dir, "source_files"))
+    workspace, files = Workspace.temporary(spark), read_table(spark, data_dir, "source_files")
+    integration.run_integration(workspace, files, selected_years())
     return workspace.integrated.read(outputs.STATE_YEARS.table)
 
 
@@ -73,7 +74,7 @@ def staging_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_files_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three jobs on the raw files, and return the published facility emissions map."""
     workspace = Workspace.temporary(spark)
-    run_all(workspace, RunInputs.read(spark, data_dir))
+    run_all(workspace, RunInputs.read(spark, data_dir), selected_years())
     return workspace.warehouse.read(views.FACILITY_EMISSIONS_MAP)
 
 

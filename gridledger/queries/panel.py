@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators import indicators, panel, register_changes
+from gridledger.periods import selected_years
 from gridledger.plans.integration import publish_consolidated
 from gridledger.plans.ledger import Ledger
 from gridledger.sources.tables import read_table
@@ -29,11 +30,12 @@ def state_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The renewable stations and capacity accredited in each state by the end of each period."""
-    return panel.cumulative_capacity(Ledger(spark, data_dir).stations)
+    ledger = Ledger(spark, data_dir)
+    return panel.cumulative_capacity(ledger.stations, ledger.years)
 
 
 def capacity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's unsuspended stations and capacity at the end of every month with a change."""
+    """Each state's unsuspended stations and capacity at the end of every month."""
     return register_changes.monthly_capacity(
         read_table(spark, data_dir, "station_register"),
         read_table(spark, data_dir, "station_updates"),
@@ -46,22 +48,22 @@ def pivot_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the ten years each headline indicator covers."""
+    """How much of the selected years each headline indicator covers."""
     return Ledger(spark, data_dir).coverage
 
 
 def indicator_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator figures that a later release changed, and by how much."""
-    return indicators.revisions(read_table(spark, data_dir, "state_measures"))
+    return indicators.revisions(read_table(spark, data_dir, "state_measures"), selected_years())
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.observations(read_table(spark, data_dir, "state_measures"))
+    return indicators.observations(read_table(spark, data_dir, "state_measures"), selected_years())
 
 
 def indicator_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every indicator series over all ten years, with its inner gaps interpolated."""
-    return indicators.fill_gaps(_observations(spark, data_dir))
+    """Every indicator series over all selected years, with its inner gaps interpolated."""
+    return indicators.fill_gaps(_observations(spark, data_dir), selected_years())
 
 
 def indicator_screen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators import matching
+from gridledger.periods import selected_years
 from gridledger.plans.ledger import Ledger
 from gridledger.storage.workspace import Workspace
 from gridledger.streaming import facility_files, facility_links, provider_health, state_totals
@@ -15,14 +16,16 @@ from gridledger.streaming.backfill import backfill
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load facility files as they land, and give each its status, rows and emissions."""
     workspace = Workspace.temporary(spark)
-    backfill(workspace, facility_files.load_facility_files, data_dir, "source_files", "landed_at")
+    job = partial(facility_files.load_facility_files, years=selected_years())
+    backfill(workspace, job, data_dir, "source_files", "landed_at")
     return facility_files.load_summary(workspace)
 
 
 def stream_state_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state-year totals, kept current while the facility lines arrive."""
     workspace = Workspace.temporary(spark)
-    backfill(workspace, state_totals.maintain_totals, data_dir, "facility_reports", "landed_at")
+    job = partial(state_totals.maintain_totals, years=selected_years())
+    backfill(workspace, job, data_dir, "facility_reports", "landed_at")
     return workspace.versioned_table(state_totals.TOTALS).read()
 
 
@@ -30,7 +33,7 @@ def stream_match_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station link of every facility line, made when the line arrived."""
     workspace = Workspace.temporary(spark)
     index = facility_links.store_index(workspace, Ledger(spark, data_dir).stations)
-    job = partial(facility_links.link_arrivals, index=index)
+    job = partial(facility_links.link_arrivals, index=index, years=selected_years())
     backfill(workspace, job, data_dir, "facility_reports", "landed_at")
     return read_appended(workspace, facility_links.LINKS).select(
         "report_id", "candidate_register_id", "matched_accreditation_code", *matching.OUTCOME

@@ -9,12 +9,13 @@ import pytest
 
 from gridledger import cli
 from gridledger.operators import facts, geocoding, panel, views
-from gridledger.periods import DEFAULT_YEARS, YearRange
+from gridledger.periods import DEFAULT_YEARS, YearRange, select_years, selected_years
 from gridledger.plans import full_run, outputs, staging, warehouse
 from gridledger.plans.full_run import Progress, RunInputs, run_all
 from gridledger.plans.refresh import publish_edition
 from gridledger.plans.reports import DataCheckError
 from gridledger.queries import incremental, jobs
+from gridledger.queries.catalog import all_queries
 from gridledger.sources.tables import built_in_states
 from gridledger.storage import files
 from gridledger.storage.workspace import Workspace
@@ -212,6 +213,29 @@ def test_a_query_is_stored_and_shown(spark, data_dir, tmp_path, caplog):
     assert "row_count=" in caplog.text
 
 
+def test_a_query_takes_a_year_range(spark, data_dir, tmp_path):
+    name, folders = "state_year_totals", ["--data-dir", data_dir, "--output-dir", str(tmp_path)]
+    assert cli.main(["query", name, *folders, "--start-year", "2022", "--end-year", "2025"]) == 0
+    periods = Workspace(spark, str(tmp_path)).table(name).read().select("reporting_period")
+    assert rows_of(periods.distinct()) == [("2022-23",), ("2023-24",), ("2024-25",)]
+    assert selected_years() == DEFAULT_YEARS
+
+
+@pytest.mark.parametrize("name", [
+    "cumulative_capacity", "indicator_gap_fill", "indicator_revisions", "ingest_measure_files",
+])
+def test_queries_cover_the_selected_years(spark, data_dir, name):
+    with select_years(YearRange(2018, 2020)):
+        result = all_queries()[name](spark, data_dir)
+    assert rows_of(result.select("abs_reference_year").distinct()) == [(2019,), (2020,)]
+
+
+def test_years_without_an_indicator_column_have_no_unreadable_cells(spark, data_dir):
+    with select_years(YearRange(2040, 2042)):
+        cells = all_queries()["unreadable_cells"](spark, data_dir)
+    assert {row.table_name for row in cells.collect()} == {"facility_reports", "station_register"}
+
+
 def test_the_command_line_fails_cleanly(spark, tmp_path, capsys):
     without_tables = ["query", "fuel_family", "--data-dir", str(tmp_path)]
     for command in (["build-warehouse"], ["integrate"], ["sql", "SELECT 1"], without_tables):
