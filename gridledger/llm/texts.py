@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.llm.corpus import whole_text
@@ -16,19 +16,33 @@ ship_with_tasks(__name__)
 # Working arrays are several times the size of their texts, so this bounds a task's memory.
 SLICE_BYTES = 4 << 20
 
+# Spark ends a batch with the row that passes its limit, so the limit leaves room for that row.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES - (64 << 10)
+
 
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column that ``compute`` makes from slices of the texts, in which null is empty."""
+    bound_batches(SparkSession.active())
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in slices(texts):
                 yield compute(texts[rows])
+        pa.default_memory_pool().release_unused()
 
     # Without the mark, a filter on the result would get a second copy of the whole computation.
     return F.arrow_udf(over_slices, result_type).asNondeterministic()(whole_text())
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a slice at a time, unless the session sets its own limit.
+
+    A task holds several copies of a batch outside the heap, and by default each may take 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a column into runs of whole texts of at most ``SLICE_BYTES``, or of one longer text."""
     _, bounds = utf8_bytes(texts)
