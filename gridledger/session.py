@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs.
 
-The library runs in any session that has adaptive execution on, which is Spark's default, and it
-never changes the settings of a session that it is given.
+The library runs in any session that has adaptive execution on, which is Spark's default. The
+electricity jobs never change the settings of a session that they are given.
 """
 
 import re
