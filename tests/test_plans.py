@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridledger.columns import EMISSIONS, MWH, POINT
 from gridledger.models.emissions_estimator import EmissionsEstimator
 from gridledger.operators import emitters, facts, geocoding, matching, spatial, views
+from gridledger.plans import register_loads
 from gridledger.plans.warehouse import publish_view
 from gridledger.primitives import salting
 from gridledger.primitives.joins import lookup
@@ -150,6 +151,24 @@ def test_salting_balances_a_hot_name_without_adaptive_execution(
     assert largest < 1.5 * 60_000 / 48
 
 
+def test_a_rematch_spreads_a_hot_name(spark, skewed_rows, workspace, configure, monkeypatch):
+    station = {"accreditation_code": "SR1"}
+    index = matching.station_index(builders.stations(spark, station))
+    register_loads.store_links(workspace, matching.link_facilities(skewed_rows, index))
+    steps, store = [], register_loads.materialize
+    monkeypatch.setattr(
+        register_loads, "materialize", lambda rows: steps.append(rows) or store(rows)
+    )
+    register = builders.raw(spark, "station_register", station)
+    withdrawal = builders.raw(spark, "station_updates", {**station, "withdrawn": True})
+    assert register_loads.rematch(workspace, register, withdrawal).count() == 20_000
+    configure({"spark.sql.adaptive.enabled": "false"})
+    (marked,) = (rows for rows in steps if "is_affected" in rows.columns)
+    in_touched_bucket = marked.count()
+    assert 20_000 <= in_touched_bucket < 22_000
+    assert_balanced(marked, in_touched_bucket)
+
+
 def test_a_large_file_stays_spread_when_it_meets_its_layout(spark, skewed_rows, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     content = b"Reporting entity,Facility name,State,Primary fuel" + b"\nA,Dam,SA,Hydro" * 9000
