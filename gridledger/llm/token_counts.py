@@ -7,6 +7,9 @@ the job, and those that come out whole are counted directly. Only the others are
 
 import json
 import re
+from collections.abc import Sequence
+from itertools import repeat
+from string import digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +37,7 @@ _PRE_TOKENIZERS = [
 
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
-# A task forgets the counts that it remembers once it has this many.
+# Once a task remembers this many counts, it forgets all but those of its latest texts.
 _REMEMBERED_PIECES = 600_000
 
 
@@ -71,6 +74,7 @@ class TokenCounter:
         self._whole_tokens = prove_whole_tokens(tokenizer)
         specials = sorted((token["content"] for token in layout["added_tokens"]), key=len)
         self._special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
+        self._marks = _word_ending_marks(layout)
 
         # A run of Latin letters is one pre-token, which is spelled letter by letter.
         alone = {letter: self._pre_tokens(letter) for letter in _LATIN_LETTERS}
@@ -82,59 +86,80 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
         data, bounds = utf8_bytes(texts)
-        is_cut = _cut_points(data)
+        is_cut = _cut_points(data, self._marks)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         pieces = pieces.dictionary_encode()
-        counts = self._count_pieces(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        counts = self._count_pieces(distinct)[pieces.indices.to_numpy()]
         before = np.concatenate(([0], np.cumsum(counts)))
         return pa.array(np.diff(before[np.searchsorted(cuts, bounds)]))
 
-    def _count_pieces(self, pieces: list[bytes]) -> np.ndarray:
+    def _count_pieces(self, pieces: np.ndarray) -> np.ndarray:
         known = self._remembered
-        if len(known) > _REMEMBERED_PIECES:
-            known.clear()
-        for piece in pieces:
-            if piece not in known:
-                known[piece] = self._count_piece(piece.decode(errors="replace"))
-        return np.fromiter(map(known.get, pieces), np.int64, len(pieces))
-
-    def _count_piece(self, piece: str) -> int:
-        if self._plain_word.fullmatch(piece):
-            return self._count_pre_token(piece.translate(self._spelling))
+        counts = np.fromiter(map(known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        new = counts < 0
+        counts[new] = self._count_new([piece.decode(errors="replace") for piece in pieces[new]])
+        if len(known) < _REMEMBERED_PIECES:
+            known.update(zip(pieces[new], counts[new].tolist()))
+        else:
+            self._remembered = dict(zip(pieces, counts.tolist()))
+        return counts
+
+    def _count_new(self, pieces: Sequence[str]) -> np.ndarray:
+        """Plain words are spelled all at once. Other pieces go through the pre-tokeniser."""
+        plain = np.fromiter(map(bool, map(self._plain_word.fullmatch, pieces)), bool, len(pieces))
+        pieces, counts = np.array(pieces, object), np.zeros(len(pieces), np.int64)
+        words = "\n".join(pieces[plain]).translate(self._spelling).split()
+        counts[plain] = self._count_pre_tokens(words)
+        counts[~plain] = [self._count_mixed(piece) for piece in pieces[~plain]]
+        return counts
+
+    def _count_mixed(self, piece: str) -> int:
         stretches = self._special.split(piece)
-        pre_tokens = (token for stretch in stretches for token in self._pre_tokens(stretch))
-        return len(stretches) - 1 + sum(map(self._count_pre_token, pre_tokens))
+        pre_tokens = [token for stretch in stretches for token in self._pre_tokens(stretch)]
+        return len(stretches) - 1 + sum(self._count_pre_tokens(pre_tokens))
 
-    def _count_pre_token(self, pre_token: str) -> int:
-        return 1 if pre_token in self._whole_tokens else len(self._model.tokenize(pre_token))
+    def _count_pre_tokens(self, pre_tokens: Sequence[str]) -> list[int]:
+        whole, merge = self._whole_tokens, self._model.tokenize
+        return [1 if pre_token in whole else len(merge(pre_token)) for pre_token in pre_tokens]
 
     def _pre_tokens(self, text: str) -> list[str]:
         normal = text if self._normalizer is None else self._normalizer.normalize_str(text)
         return [token for token, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
 
 
-def _cut_points(data: np.ndarray) -> np.ndarray:
+def _cut_points(data: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """Mark places in UTF-8 text that no pre-token spans, in an array one longer than the text.
 
-    They lie before white space that follows a visible character, and before a punctuation mark
-    that follows a letter.
+    They lie before white space that follows a visible character, between a lone line break and a
+    Latin-1 letter, and between such a letter and a byte for which the table ``marks`` is true.
     """
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = _among(data[1:], rb"\s") & (data[:-1] > 0x20)
+    is_space = (data == 0x20) | (data - 0x09 < 5)
+    cuts[1:-1] = is_space[1:] & (data[:-1] > 0x20)
     # White space beyond ASCII begins with these bytes, so such characters do not count as visible.
     cuts[2:-1] &= data[:-2] != 0xC2
     cuts[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    cuts[1:-1] |= _among(data[1:], rb"[,.;:!?]") & _among(data[:-1], rb"[A-Za-z]")
+
+    in_letter = (data | 0x20) - ord("a") < 26
+    # All characters that begin with this byte are letters, but for the times and division signs.
+    accented = (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    in_letter[:-1] |= accented
+    in_letter[1:] |= accented
+    cuts[1:-1] |= cuts[:-2] & (data[:-1] == ord("\n")) & in_letter[1:]
+    after_letters = np.flatnonzero(in_letter[:-1] & ~in_letter[1:] & ~cuts[1:-1]) + 1
+    cuts[after_letters] = marks[data[after_letters]]
     return cuts
 
 
-def _among(data: np.ndarray, byte_class: bytes) -> np.ndarray:
-    members = np.zeros(256, bool)
-    members[list(b"".join(re.findall(byte_class, bytes(range(256)))))] = True
-    return members[data]
+def _word_ending_marks(layout: dict) -> np.ndarray:
+    """A table of the bytes that are digits or punctuation, but for those in a special string."""
+    specials = "".join(token["content"] for token in layout["added_tokens"])
+    marks = [ord(mark) for mark in digits + punctuation if mark not in specials]
+    return np.isin(np.arange(256), marks)
 
 
 def _may_be_cut(layout: dict) -> bool:
@@ -145,7 +170,8 @@ def _may_be_cut(layout: dict) -> bool:
 
     def stays_whole(token: dict) -> bool:
         loose = any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
-        return not loose and not _cut_points(np.frombuffer(token["content"].encode(), "B")).any()
+        data = np.frombuffer(token["content"].encode(), np.uint8)
+        return not loose and not _cut_points(data, _word_ending_marks(layout)).any()
 
     return (
         layout["model"]["type"] == "BPE"

@@ -8,13 +8,14 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models
 
-from gridledger.llm import queries, texts
+from gridledger.llm import queries, texts, token_counts
 from gridledger.llm.token_counts import TokenCounter, count_tokens, prove_whole_tokens
-from tests.llm.documents import ODD_TEXTS, assert_columns_survive, with_clashing_columns
+from tests.llm.documents import ODD_TEXTS, assert_columns_survive, prose, with_clashing_columns
 from tests.support import rows_of
 
 FRAGMENTS = [
     *"aZéİßΣ7'.,;:!?<|>-_ \n\t\r\x0b\x1c\x00\x85\u00a0\u2003\u3000\u1680\u0301\u212b中😀",
+    *"×÷ÀÿÃ#$%&*=(@[`{\u0338", "\nA", "\né", ".\n", "'re", "'r", "'l",
     "  ", " the", "The", "'s", "'LL", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>",
 ]
 
@@ -33,6 +34,22 @@ def test_random_jumbles_count_as_in_the_library(file):
     assert TokenCounter(path).count(pa.array(jumbles)).to_pylist() == library_counts(path, jumbles)
 
 
+def test_special_strings_with_punctuation_stay_whole(tmp_path):
+    tokenizer = Tokenizer.from_file(queries.default_tokenizer())
+    tokenizer.add_special_tokens(["[PAD]", "<turn:1>"])
+    tokenizer.save(path := str(tmp_path / "extended.json"))
+    strings = ["a[PAD]b", "say<turn:1>no:1]", "[PAD", "turn:1"]
+    assert TokenCounter(path).count(pa.array(strings)).to_pylist() == library_counts(path, strings)
+
+
+def test_forgetting_changes_no_count(monkeypatch):
+    monkeypatch.setattr(token_counts, "_REMEMBERED_PIECES", 300)
+    path = queries.default_tokenizer()
+    counter, strings = TokenCounter(path), [prose(200, seed) for seed in range(8)]
+    counts = [counter.count(pa.array([text]))[0].as_py() for text in strings]
+    assert counts == library_counts(path, strings)
+
+
 def test_a_vocabulary_string_that_the_merges_miss_is_not_a_whole_token():
     vocabulary = {"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("a", "b"), ("b", "c"), ("a", "bc")]))
