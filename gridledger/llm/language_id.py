@@ -43,18 +43,10 @@ class LanguageModel:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The mean probability of each language over all bytes of each text."""
         data, bounds = utf8_bytes(texts)
-        lengths = np.diff(bounds)
-        counts = -(-lengths // _READING_WINDOW)
-        owners = np.repeat(np.arange(len(texts)), counts)
-        starts = bounds[owners] + runs(np.zeros_like(counts), counts) * _READING_WINDOW
         totals = np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(owners), _READING_BATCH):
-            batch = slice(first, first + _READING_BATCH)
-            ends = bounds[owners[batch] + 1]
-            windows, counted = _windows(data, starts[batch], ends, _READING_WINDOW)
-            by_window = (self.network.label(windows) * counted[:, None, :]).sum(axis=0)
-            np.add.at(totals, owners[batch], by_window.T)
-        return totals / np.maximum(lengths, 1)[:, None]
+        for owners, labels, counted in self._read(data, bounds):
+            np.add.at(totals, owners, (labels * counted[:, None, :]).sum(axis=0).T)
+        return totals / np.maximum(np.diff(bounds), 1)[:, None]
 
     def best_guesses(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest ``language`` of each text, and its ``probability``."""
@@ -62,6 +54,32 @@ class LanguageModel:
         guesses = [pa.array(self.languages).take(pooled.argmax(axis=1)), pooled.max(axis=1)]
         return pa.StructArray.from_arrays(guesses, names=["language", "probability"])
 
+    def spans(self, texts: pa.Array) -> pa.ListArray:
+        """The runs of each text's characters whose first bytes have the same likeliest language."""
+        data, bounds = utf8_bytes(texts)
+        likeliest = [labels.argmax(1).T[kept.T] for _, labels, kept in self._read(data, bounds)]
+        characters = np.flatnonzero(data & 0xC0 != 0x80)
+        classes = np.concatenate([np.empty(0, np.int64), *likeliest])[characters]
+        bounds = np.searchsorted(characters, bounds)
+        edges = np.union1d(bounds, np.flatnonzero(np.diff(classes)) + 1)
+        offsets = np.searchsorted(edges, bounds).astype(np.int32)
+        origins = np.repeat(bounds[:-1], np.diff(offsets))
+        starts, ends = edges[:-1], edges[1:]
+        parts = [starts - origins, ends - origins, pa.array(self.languages).take(classes[starts])]
+        spans = pa.StructArray.from_arrays(parts, names=["start", "end", "language"])
+        return pa.ListArray.from_arrays(offsets, spans)
+
+    def _read(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """All windows in order, in batches: their texts, their labels and which bytes count."""
+        counts = -(-np.diff(bounds) // _READING_WINDOW)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        starts = bounds[owners] + runs(np.zeros_like(counts), counts) * _READING_WINDOW
+        for first in range(0, len(owners), _READING_BATCH):
+            batch = slice(first, first + _READING_BATCH)
+            ends = bounds[owners[batch] + 1]
+            windows, counted = _windows(data, starts[batch], ends, _READING_WINDOW)
+            yield owners[batch], self.network.label(windows), counted
+
 
 def train_language_model(
     docs: DataFrame,
@@ -104,6 +122,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     }).drop(name)
 
 
+def language_spans(docs: DataFrame, model: LanguageModel, name: str = "lang_spans") -> DataFrame:
+    """Add the labels of all positions before they are pooled, for texts that mix languages.
+
+    A span has a ``start``, an exclusive ``end``, both in code points, and a ``language``. The spans
+    of a text cover it whole and in order, and null and empty texts have none. Ties go to the
+    language that sorts first. Each row is read on its own, repeated or not, and an existing column
+    of that name is replaced.
+    """
+    spans = per_text(model.spans, "array<struct<start: bigint, end: bigint, language: string>>")
+    return docs.withColumn(name, spans)
+
+
 def _training_batches(examples: Sequence[Example], random: np.random.Generator) -> Iterator[tuple]:
     """Endless batches of windows at random places, with their counted bytes and their classes.
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from gridledger.llm import queries
-from gridledger.llm.language_id import identify_languages, train_language_model
+from gridledger.llm.language_id import identify_languages, language_spans, train_language_model
 from gridledger.llm.recurrent import Network
 from gridledger.llm.sampling import sample_examples
 from tests.llm.documents import assert_columns_survive, documents, prose, with_clashing_columns
@@ -44,6 +44,26 @@ def test_every_position_of_a_mixed_text_gets_its_own_language(model):
     assert labels[:50].mean() < 0.1 and labels[70:].mean() > 0.9
 
 
+def test_spans_show_where_a_text_changes_language(spark, model):
+    north, south = (prose(400, 99, syllables) for syllables in SYLLABLES.values())
+    _, mixed = language_spans(documents(spark, ["ñoño", north + south]), model).collect()
+    labels = [language for start, end, language in mixed.lang_spans for _ in range(start, end)]
+    truth = ["north"] * len(north) + ["south"] * len(south)
+    assert np.mean(np.equal(labels, truth)) > 0.98
+
+
+def test_spans_cover_odd_texts_whole(odd_docs, no_docs, model):
+    labelled = language_spans(with_clashing_columns(odd_docs), model, name="label")
+    rows = labelled.select("text", "label").collect()
+    assert len(rows) == odd_docs.count()
+    for text, spans in rows:
+        assert [0, *(one.end for one in spans)] == [*(one.start for one in spans), len(text or "")]
+        assert all(one.language != later.language for one, later in zip(spans, spans[1:]))
+    assert_columns_survive(labelled, "label")
+    assert model.spans(pa.array(["", ""])).to_pylist() == [[], []]
+    assert language_spans(no_docs, model).collect() == []
+
+
 def test_probabilities_are_pooled_over_the_whole_text(model):
     text = f"{prose(30_000, 1, SYLLABLES['north'])} {prose(90_000, 2, SYLLABLES['south'])}"
     assert model.probabilities(pa.array(["la", text]))[1] == pytest.approx([0.25, 0.75], abs=0.03)
