@@ -22,7 +22,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     A text with fewer words has their whole sequence as its one shingle, and one without has none.
     """
     words, owners = split_words(pc.ascii_lower(texts))
-    spellings = words.dictionary.cast(pa.large_binary()).to_pylist()
+    spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     codes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     codes = codes[words.indices.to_numpy()]
     hashes = _hash_runs(codes, width)
