@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridledger.columns import EMISSIONS, FACILITY_KEY, MWH, source_order
 from gridledger.functions.text import fold, has_text
-from gridledger.primitives.salting import salted_lookup
+from gridledger.primitives.salting import salted_lookup, take_census
 from gridledger.storage.scratch import materialize
 from gridledger.vocabulary import UNKNOWN_FUEL
 
@@ -75,7 +75,8 @@ class EmissionsEstimator:
         for kind, peers in groups.items():
             known = self.medians.where(F.col("kind") == kind)
             known = known.select("peers", F.col("intensity").alias(f"by_{kind}"))
-            asking, census = answered.withColumn("peers", peers), cases.select(peers.alias("peers"))
+            asking = answered.withColumn("peers", peers)
+            census = take_census(cases.select(peers.alias("peers")))
             answered = salted_lookup(asking, known, ["peers"], _CASE, census=census)
         overall = F.lit(self.overall).cast("double")
         typical = F.coalesce(*[f"by_{kind}" for kind in groups], overall).alias("typical_intensity")

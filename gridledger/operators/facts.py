@@ -12,7 +12,7 @@ from gridledger.functions.numbers import totals
 from gridledger.functions.text import empty_as_null, has_text
 from gridledger.operators.matching import METHOD, OUTCOME, STATUS
 from gridledger.primitives.joins import lookup, stack
-from gridledger.primitives.salting import salted_lookup
+from gridledger.primitives.salting import salted_lookup, take_census
 
 LOADED = "loaded"
 
@@ -69,7 +69,8 @@ def fact_nger_facility_year(
     for large in (dim_facility, dim_reporting_entity):
         key = NATURAL_KEYS[id_column(large)]
         ids = large.select(id_column(large), *key)
-        rows = salted_lookup(rows, ids, key, ["nger_row_id"], "inner", facilities.select(*key))
+        census = take_census(facilities.select(*key))
+        rows = salted_lookup(rows, ids, key, ["nger_row_id"], "inner", census=census)
     fact = with_ids(rows, dim_state, dim_reporting_period).select(
         "nger_row_id", *map(id_column, dimensions), *QUANTITIES, "important_notes", "source_file"
     )

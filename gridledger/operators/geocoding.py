@@ -8,7 +8,7 @@ from gridledger.functions.addresses import in_state_addresses, ranked_addresses
 from gridledger.primitives.grouping import first_per_key
 from gridledger.primitives.joins import lookup, stack
 from gridledger.primitives.ordering import top_rows
-from gridledger.primitives.salting import salted_lookup
+from gridledger.primitives.salting import salted_lookup, take_census
 from gridledger.storage.scratch import materialize
 
 _STATION_NAME = "matched_power_station_name"
@@ -102,7 +102,8 @@ def attach_coordinates(
     """
     points = locations.select(*FACILITY_SPELLING, *POINT)
     row_id = source_order(facility_years)
-    return salted_lookup(facility_years, points, FACILITY_SPELLING, row_id, census=spellings)
+    census = None if spellings is None else take_census(spellings)
+    return salted_lookup(facility_years, points, FACILITY_SPELLING, row_id, census=census)
 
 
 def locate_by_station_first(links: DataFrame, states: DataFrame, gazetteer: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from gridledger.functions.text import has_text
 from gridledger.primitives.grouping import first_per_key
 from gridledger.primitives.joins import lookup
 from gridledger.primitives.ordering import top_rows
-from gridledger.primitives.salting import salted_lookup
+from gridledger.primitives.salting import salted_lookup, take_census
+from gridledger.storage.scratch import materialize
 from gridledger.vocabulary import RENEWABLE_FAMILIES
 
 
@@ -104,8 +105,11 @@ def station_keys(stations: DataFrame) -> DataFrame:
 
 def facility_keys(facilities: DataFrame) -> DataFrame:
     """List the index keys of every distinct eligible facility name."""
-    names = facilities.where(is_eligible()).select(*NAME_IN_CONTEXT).distinct()
-    keyed = names.select("*", *name_keys("facility_name"))
+    return _keys_of_names(facilities.select(*NAME_IN_CONTEXT).distinct())
+
+
+def _keys_of_names(names: DataFrame) -> DataFrame:
+    keyed = names.where(is_eligible()).select(*NAME_IN_CONTEXT, *name_keys("facility_name"))
     return _with_index_keys(keyed, "facility_name", "primary_fuel_family").select(
         "facility_name", "primary_fuel_family", *INDEX_KEY
     )
@@ -153,9 +157,11 @@ def tier_candidates(facilities: DataFrame, index: DataFrame) -> DataFrame:
 def link_facilities(facilities: DataFrame, index: DataFrame) -> DataFrame:
     """Add to each facility row its candidate, its confirmed station and the outcome.
 
-    ``index`` comes from :func:`station_index`. Every row comes back exactly once.
+    ``index`` comes from :func:`station_index`. Every row comes back exactly once. One stored count
+    of the names tells both which to look up and which are hot, so the rows are read twice in all.
     """
-    hits = lookup(facility_keys(facilities), index.drop("station_count"), INDEX_KEY, "inner")
+    names = materialize(take_census(facilities.select(*NAME_IN_CONTEXT)))
+    hits = lookup(_keys_of_names(names), index.drop("station_count"), INDEX_KEY, "inner")
     strictness = F.array_position(F.lit([tier.method for tier in TIERS]), F.col("tier"))
     candidates = first_per_key(
         hits.drop("match_key", "key_fuel_family"), NAME_IN_CONTEXT, [strictness]
@@ -170,7 +176,8 @@ def link_facilities(facilities: DataFrame, index: DataFrame) -> DataFrame:
         .when(starts_later, NOT_YET_ACCREDITED)
         .otherwise(MATCHED)
     )
-    proposed = salted_lookup(facilities, candidates, NAME_IN_CONTEXT, source_order(facilities))
+    row_id = source_order(facilities)
+    proposed = salted_lookup(facilities, candidates, NAME_IN_CONTEXT, row_id, census=names)
     confirmed = F.col(STATUS) == MATCHED
     return proposed.withColumns({METHOD: method, STATUS: status}).select(
         *[name for name in proposed.columns if name != "tier"],

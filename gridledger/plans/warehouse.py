@@ -15,7 +15,7 @@ from gridledger.plans.staging import StagedData, stage_exports
 from gridledger.primitives.concurrency import for_each, together
 from gridledger.primitives.joins import stack
 from gridledger.primitives.ordering import continue_numbering, next_number
-from gridledger.primitives.salting import hot_keys
+from gridledger.primitives.salting import hot_keys, take_census
 from gridledger.storage import files
 from gridledger.storage.database import Database
 from gridledger.storage.workspace import Workspace
@@ -129,7 +129,8 @@ def _with_issued_ids(dimension: DataFrame, issued: DataFrame, key: tuple[str, ..
 
 def _record_hot_facilities(database: Database) -> None:
     """Note which facilities the map view should spread over several tasks."""
-    hot = hot_keys(database.read(FACILITY_FACT).select("facility_id"), "salts", _HOT_SHARE)
+    census = take_census(database.read(FACILITY_FACT).select("facility_id"))
+    hot = hot_keys(census, "salts", _HOT_SHARE)
     files.write_json(database.spark, f"{database.folder}/{_HOT_FACILITIES}", dict(hot.collect()))
 
 

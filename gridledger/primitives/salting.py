@@ -14,6 +14,8 @@ from gridledger.primitives.joins import lookup, spare_name
 # A hot key is cut into parts so small that this many make up the rows of an average task.
 PARTS_PER_TASK = 32
 
+_ROWS = "_rows_of_key"
+
 
 def salted_lookup(
     rows: DataFrame,
@@ -21,37 +23,44 @@ def salted_lookup(
     keys: Sequence[str],
     row_id: Sequence[str],
     how: str = "left",
+    *,
     census: DataFrame | None = None,
 ) -> DataFrame:
     """Do a left, inner, semi or anti :func:`lookup` that sends each hot key to many tasks.
 
     Its rows are dealt out by a hash of their ``row_id`` columns, and only the entries of hot keys
-    are copied. Keys are counted in ``rows``, or in ``census`` if some of the key columns are
-    cheaper to get from there. The counts affect only the balance, never the result. Entries that
-    are small enough to be broadcast are not salted, since the rows then stay where they are.
+    are copied. Keys are counted in ``rows``, unless :func:`take_census` has already given a
+    ``census`` of some of the key columns. The counts affect only the balance, never the result.
+    Entries that are small enough to be broadcast are not salted, since the rows then stay put.
     """
     if _fits_broadcast(entries):
         return lookup(rows, entries, keys, how)
 
-    census = rows.select(*keys) if census is None else census
+    census = take_census(rows.select(*keys)) if census is None else census
+    counted = census.drop(_ROWS).columns
     salt, salts = spare_name("salt", rows, entries), spare_name("salts", rows, entries)
     hot = F.broadcast(hot_keys(census, salts))
     parts = F.coalesce(salts, F.lit(1))
-    dealt = lookup(rows, hot, census.columns).withColumn(salt, F.pmod(F.xxhash64(*row_id), parts))
-    copied = lookup(entries, hot, census.columns).withColumn(
+    dealt = lookup(rows, hot, counted).withColumn(salt, F.pmod(F.xxhash64(*row_id), parts))
+    copied = lookup(entries, hot, counted).withColumn(
         salt, F.explode(F.sequence(F.lit(0), parts - 1))
     )
     return lookup(dealt.drop(salts), copied.drop(salts), [*keys, salt], how).drop(salt)
 
 
+def take_census(keys: DataFrame) -> DataFrame:
+    """The distinct rows of some key columns, with how often each occurs."""
+    return keys.groupBy(*keys.columns).agg(F.count("*").alias(_ROWS))
+
+
 def hot_keys(census: DataFrame, salts: str, min_share: float = 0.0) -> DataFrame:
-    """The keys that exceed one part's share of all rows, with the number of parts they need.
+    """The keys of a census that exceed one part's share of all rows, with the parts they need.
 
     There cannot be more such keys than parts, which bounds the broadcast. ``min_share`` leaves
     only keys with about that share or more, for a bound that does not grow with the cluster.
     """
     parts = PARTS_PER_TASK * int(census.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = census.groupBy(*census.columns).agg(F.count("*").alias(salts))
+    counts = census.withColumnRenamed(_ROWS, salts)
     needed = F.ceil(F.col(salts) * parts / counts.agg(F.sum(salts)).scalar())
     return counts.withColumn(salts, needed).where(F.col(salts) > max(parts * min_share, 1))
 

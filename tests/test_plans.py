@@ -105,6 +105,11 @@ def test_the_csv_files_are_scanned_once(spark, data_dir):
     assert plan_of(all_queries()["csv_scan"](spark, data_dir)).count("FileScan") == 1
 
 
+def test_linking_reads_the_facilities_once_more_after_counting_their_names(spark, data_dir):
+    scans = re.findall("FileScan .*", plan_of(all_queries()["match_cascade"](spark, data_dir)))
+    assert sum("primary_fuel#" in scan for scan in scans) == 1
+
+
 def test_the_top_emitters_shuffle_no_facility_rows(spark, data_dir, monkeypatch):
     plans, store = [], emitters.materialize
     monkeypatch.setattr(emitters, "materialize", lambda rows: plans.append(rows) or store(rows))
