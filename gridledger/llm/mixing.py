@@ -5,19 +5,21 @@ Each source is a stream of equal blocks. With weight ``w``, its block ``j`` is r
 with the earliest deadline, so after any ``t`` slots a source has had ``w * t`` blocks, give or take
 less than one (Baruah et al., "Proportionate Progress", 1996).
 
-Weights are whole numbers of turns per cycle, which makes the schedule repeat. One cycle is worked
-out, and every block finds its own slot from that without seeing any other block.
+Every source, however light, has releases and deadlines from its own weight. Weights are kept as
+ratios of large whole numbers, so no error builds up along the schedule.
 """
 
+import json
 from collections.abc import Mapping
 from fractions import Fraction
-from math import lcm
+from math import ceil, lcm
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.corpus import whole_text
-from gridledger.llm.expressions import ceil_div, floor_div, let
+from gridledger.llm.expressions import ceil_div, floor_div
+from gridledger.llm.scheduling import assign_slots
 from gridledger.primitives.joins import lookup, spare_name
 from gridledger.primitives.ordering import running_totals
 from gridledger.primitives.salting import salted_lookup
@@ -26,8 +28,14 @@ from gridledger.storage.scratch import materialize
 BLOCK_SIZE = 4096
 CYCLE_SLOTS = 2000
 
-# Sources too light for one turn per cycle share a lane, and those without weight get no turns.
-_POOLED, _UNUSED = "pooled", "unused"
+# The lane of the sources without weight, which gets no slots.
+_UNUSED = "unused"
+
+# Default targets count millionths of a unit of size. Given ones add up to about 2 ** 70 at most.
+_WHOLE = "decimal(38,0)"
+_PARTS_OF_UNIT = 10**6
+_PARTS_OF_TOTAL = 2**70
+_MOST_SLOTS = 2**62
 
 
 def mix_sources(
@@ -41,16 +49,18 @@ def mix_sources(
     """Schedule all documents, returning one row for each block that a document has a part in.
 
     ``weights`` are relative targets by ``source``. By default each source counts with its own size,
-    and one above the mean size with the geometric mean of the two. Given weights are met exactly if
-    whole numbers in their proportions add up to ``cycle_slots`` or less. Other targets are rounded
-    down to turns in a cycle of about that length, and ``weight`` is the exact share that results.
+    and one above the mean size with the geometric mean of the two. ``weight`` is a source's share
+    of the targets of all sources present. ``cycle_slots`` is how many slots are worked out
+    together, at least one per source, and has no effect on the result.
     ``size`` is what blocks are measured in, by default characters.
 
     A source's documents are shuffled by ``seed`` and laid end to end in its ``lane``. The part
     that begins at ``start`` of a document and has ``length`` lies at ``offset`` of ``block``, which
-    has a ``release``, a ``deadline`` and the ``slot`` that it got. ``in_mix`` marks the slots
-    before the first that a source has no block left for, and at least one slot of every lane. Later
-    slots keep the proportions among the sources that remain.
+    has a ``release``, a ``deadline`` and the ``slot`` that it got. ``in_mix`` marks the blocks
+    released before the targets outrun the supply, so by default a source of at most the mean size
+    is kept whole. They fill the first slots without gaps, ending with the one block per source that
+    may still be waiting by then. The surplus pauses for those, which puts off its releases and
+    deadlines, and then keeps the proportions among the sources that remain.
 
     A null source is a source. A source without weight has null slots and is not in the mix. Null
     and empty texts take one unit, long ones take many blocks, and repeated rows and rows without an
@@ -60,25 +70,28 @@ def mix_sources(
         raise ValueError("weights must not be negative, and one must be positive")
     amount = F.greatest(F.length(whole_text()) if size is None else size, F.lit(1))
     sizes = materialize(docs.select("doc_id", "source", amount.cast("bigint").alias("size")))
-    sources = materialize(_assign_lanes(sizes, weights, cycle_slots))
-    lanes = materialize(_schedule_cycle(sources))
+    sources = materialize(_assign_lanes(sizes, weights))
+    lanes, horizon, mix_slots = _measure_mix(sources.where(F.col("lane") != _UNUSED), block_size)
 
-    queued = salted_lookup(sizes, sources.select("source", "lane"), ["source"], ["doc_id"])
+    queued = salted_lookup(sizes, sources.drop("supply"), ["source"], ["doc_id"])
     shuffled = [F.xxhash64("doc_id", F.lit(seed)), "doc_id", "source", "size"]
     laid_out = running_totals(queued, ["lane"], shuffled, {"end": F.col("size")})
 
-    # A lane has at least one turn, so there are no more lanes than slots in a cycle.
-    parts = _cut_into_blocks(laid_out, block_size).join(F.broadcast(lanes), "lane", "left")
     block = F.col("block")
-    return parts.select(
-        "doc_id", "source", "start", "length", "lane",
-        (F.col("quota") / F.col("cycle")).alias("weight"),
-        "block", "offset",
-        _release(block, F.col("quota")).alias("release"),
-        _deadline(block, F.col("quota")).alias("deadline"),
-        _slot(block).alias("slot"),
-        F.coalesce(_slot(block) < _horizon(lanes, block_size), F.lit(False)).alias("in_mix"),
-    )
+    in_mix = F.coalesce(_release(block) < horizon, F.lit(False))
+    pause = F.when(in_mix, 0).otherwise(mix_slots - horizon)
+    parts = materialize(_cut_into_blocks(laid_out, block_size).select(
+        "doc_id", "source", "start", "length", "lane", _weight().alias("weight"), "block", "offset",
+        (_release(block) + pause).alias("release"),
+        (_deadline(block) + pause).alias("deadline"),
+        in_mix.alias("in_mix"),
+    ))
+
+    # At most one block of each lane is ever left waiting.
+    blocks = parts.where((F.col("offset") == 0) & (F.col("lane") != _UNUSED))
+    slots = assign_slots(blocks, max(cycle_slots, lanes))
+    placed = lookup(parts, slots, ["lane", "block"])
+    return placed.select(*parts.drop("in_mix").columns, "slot", "in_mix")
 
 
 def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -92,92 +105,71 @@ def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     return lookup(docs, places, ["doc_id"], "inner").orderBy(place).drop(place)
 
 
-def _assign_lanes(
-    sizes: DataFrame, weights: Mapping[str | None, float] | None, cycle_slots: int
-) -> DataFrame:
-    """Each source with its ``supply``, the turns per cycle that it is ``owed`` and its ``lane``."""
+def _assign_lanes(sizes: DataFrame, weights: Mapping[str | None, float] | None) -> DataFrame:
+    """Each source with its ``supply``, its ``lane`` and, if it has one, ``target`` of ``total``."""
     supplies = sizes.groupBy("source").agg(F.sum("size").alias("supply"))
-    supply, source, owed = F.col("supply"), F.col("source"), F.col("owed")
-
-    def share_of_cycle(target: Column) -> Column:
-        total = supplies.withColumn("target", target).agg(F.sum("target")).scalar()
-        return F.round(F.try_divide(target, total) * cycle_slots, 10)
-
+    supply, target = F.col("supply"), F.col("target")
     if weights is None:
-        mean = supplies.agg(F.avg(supply)).scalar()
-        turns = share_of_cycle(F.least(supply, F.sqrt(supply * mean)))
-    elif sum((whole := _whole_proportions(weights)).values()) <= cycle_slots:
-        turns = _by_source(whole)
+        damped = F.sqrt(supply * supplies.agg(F.sum(supply) / F.count("*")).scalar())
+        targets = supplies.withColumn("target", F.least(
+            supply.cast(_WHOLE) * _PARTS_OF_UNIT, (damped * _PARTS_OF_UNIT).cast(_WHOLE)
+        ))
     else:
-        turns = share_of_cycle(_by_source(weights))
-    lane = F.when(owed >= 1, F.concat_ws(":", F.lit("source"), source)).when(owed > 0, _POOLED)
-    return supplies.withColumn("owed", turns).withColumn("lane", lane.otherwise(_UNUSED))
+        # As one text, the weights of any number of sources reach the JVM in a single call.
+        listed = json.dumps([
+            {"source": name, "target": whole} for name, whole in _whole_proportions(weights).items()
+        ])
+        entries = F.from_json(F.lit(listed), f"array<struct<source:string,target:{_WHOLE}>>")
+        given = sizes.sparkSession.range(1).select(F.inline(entries))
+        targets = lookup(supplies, given, ["source"])
+    lane = F.when(target > 0, F.concat_ws(":", F.lit("source"), "source")).otherwise(_UNUSED)
+    return targets.withColumns({"total": targets.agg(F.sum(target)).scalar(), "lane": lane})
 
 
 def _whole_proportions(weights: Mapping[str | None, float]) -> dict[str | None, int]:
-    """The smallest whole numbers that relate like the weights, allowing for floating point."""
-    unit = min(weight for weight in weights.values() if weight)
-    ratios = {name: Fraction(weight / unit).limit_denominator() for name, weight in weights.items()}
+    """Whole numbers that relate like the positive weights, allowing for floating point."""
+    exact = {name: Fraction(float(weight)) for name, weight in weights.items() if weight}
+    unit, total = min(exact.values()), sum(exact.values())
+    ratios = {name: (weight / unit).limit_denominator() for name, weight in exact.items()}
     scale = lcm(*(ratio.denominator for ratio in ratios.values()))
-    return {name: int(ratio * scale) for name, ratio in ratios.items()}
+    if total / unit * scale <= _PARTS_OF_TOTAL:
+        return {name: int(ratio * scale) for name, ratio in ratios.items()}
+    return {name: ceil(weight / total * _PARTS_OF_TOTAL) for name, weight in exact.items()}
 
 
-def _by_source(values: Mapping[str | None, float]) -> Column:
-    source = F.col("source")
-    named = [F.when(source.eqNullSafe(name), float(value)) for name, value in values.items()]
-    return F.coalesce(*named, F.lit(0.0))
-
-
-def _schedule_cycle(sources: DataFrame) -> DataFrame:
-    """Each lane with its ``quota`` of the ``cycle``, and the slots that are its ``turns``."""
-    owed = F.sum("owed")
-    quota = F.when(F.col("lane") == _POOLED, F.ceil(owed)).otherwise(F.floor(owed))
-    lanes = sources.where(F.col("lane") != _UNUSED).groupBy("lane").agg(
-        F.sum("supply").alias("supply"), quota.alias("quota")
-    )
-    cycle = lanes.agg(
-        F.sort_array(F.collect_list(F.struct("lane", "supply", "quota"))).alias("lanes"),
-        F.sum("quota").alias("cycle"),
-    )
-    no_turns = F.array_repeat(F.array().cast("array<bigint>"), F.size("lanes"))
-    turns = F.aggregate(F.sequence(F.lit(0), F.col("cycle") - 1), no_turns, _serve_most_urgent)
-    served = cycle.select("cycle", F.inline(F.arrays_zip("lanes", turns.alias("turns"))))
-    return served.select("lanes.*", "cycle", "turns")
+def _weight() -> Column:
+    return F.col("target").cast("double") / F.col("total").cast("double")
 
 
-def _serve_most_urgent(turns: Column, slot: Column) -> Column:
-    """Give a slot to the lane whose next block is released and has the earliest deadline."""
+def _release(block: Column) -> Column:
+    return floor_div(block * F.col("total"), F.col("target"))
 
-    def next_deadline(own: Column, quota: Column) -> Column:
-        return F.when(_release(F.size(own), quota) <= slot, _deadline(F.size(own), quota))
 
-    def serve(chosen: Column) -> Column:
-        return F.transform(
-            turns, lambda own, at: F.when(at == chosen, F.array_append(own, slot)).otherwise(own)
-        )
+def _deadline(block: Column) -> Column:
+    return ceil_div((block + 1) * F.col("total"), F.col("target"))
 
-    deadlines = F.zip_with(turns, F.col("lanes.quota"), next_deadline)
-    return let(let(deadlines, lambda due: F.array_position(due, F.array_min(due)) - 1), serve)
 
+def _measure_mix(lanes: DataFrame, block_size: int) -> tuple[int, int, int]:
+    """The number of lanes, the slot where the targets outrun the supply, and the blocks until then.
 
-def _release(block: Column, quota: Column) -> Column:
-    return floor_div(block * F.col("cycle"), quota)
-
-
-def _deadline(block: Column, quota: Column) -> Column:
-    return ceil_div((block + 1) * F.col("cycle"), quota)
-
-
-def _slot(block: Column) -> Column:
-    quota = F.col("quota")
-    return floor_div(block, quota) * F.col("cycle") + F.get("turns", (block % quota).cast("int"))
-
-
-def _horizon(lanes: DataFrame, block_size: int) -> Column:
-    """The first slot after the mix. The pool's quota was rounded up, so it may run dry earlier."""
-    dry = _slot(ceil_div(F.col("supply"), block_size))
-    first_dry = F.coalesce(F.min(F.when(F.col("lane") != _POOLED, dry)), F.min(dry))
-    return lanes.agg(F.greatest(first_dry, F.max(F.get("turns", 0)) + 1)).scalar()
+    That slot is where the first source's last block falls due. Many sources with nearly empty last
+    blocks end the mix earlier, as soon as they are a whole block short between them.
+    """
+    supply, target, total = F.col("supply"), F.col("target"), F.col("total")
+    blocks = ceil_div(supply, block_size)
+    drying = running_totals(
+        lanes, ["total"], [supply / _weight(), "lane"], {"dry_supply": supply, "dry_target": target}
+    )
+    short = ceil_div((F.col("dry_supply") + block_size) * total, F.col("dry_target") * block_size)
+    count, horizon, longest = drying.agg(
+        F.count("*"), F.min(F.least(_deadline(blocks - 1), short)), F.max(blocks / _weight())
+    ).first()
+    if not count:
+        return 0, 0, 0
+    if longest >= _MOST_SLOTS:
+        raise ValueError("weights are too far apart for slots to be numbered in 64 bits")
+    released = F.least(blocks, ceil_div(target * horizon, total))
+    return count, horizon, lanes.agg(F.sum(released)).first()[0]
 
 
 def _cut_into_blocks(laid_out: DataFrame, block_size: int) -> DataFrame:

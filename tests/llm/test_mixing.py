@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from fractions import Fraction
-from math import ceil, floor
+from math import ceil, floor, sqrt
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,13 +75,13 @@ def test_the_mix_ends_when_a_source_runs_out_and_comes_in_order(spark):
     assert [row.source for row in mixed_documents(docs, schedule).collect()] == [None, "big"] * 10
 
 
-def test_a_hot_source_is_damped_and_tiny_ones_share_a_lane(spark):
+def test_a_hot_source_is_damped_and_tiny_ones_have_their_own_lanes(spark):
     sources = ["hot"] * 600 + ["b"] * 100 + ["c"] * 100 + ["tiny", "slight"]
     _, schedule = one_block_each(spark, sources, cycle_slots=100)
     kept = Counter(row.lane for row in schedule.where("in_mix").collect())
     assert 290 < kept["source:hot"] < 330
     assert min(kept["source:b"], kept["source:c"]) >= 99
-    assert kept["pooled"] == 2
+    assert kept["source:tiny"] == kept["source:slight"] == 1
 
 
 def test_odd_rows_are_all_scheduled_whatever_the_partitioning(odd_docs, many_partitions):
@@ -117,3 +117,48 @@ def test_weights_that_do_not_divide_the_cycle_are_still_met_to_within_a_block(sp
         for source, sevenths in zip("abc", (1, 2, 4)):
             assert abs(7 * served[source] - sevenths * elapsed) < 7
     assert served == {"a": 3000, "b": 6000, "c": 12_000}
+
+
+def one_document_each(spark, supplies, **options):
+    rows = [(number, *source) for number, source in enumerate(supplies.items())]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, units bigint")
+    return sorted(mix_sources(docs, size=docs["units"], **options).collect(), key=lambda b: b.slot)
+
+
+def default_targets(supplies):
+    mean = sum(supplies.values()) / len(supplies)
+    return {name: min(supply, sqrt(supply * mean)) for name, supply in supplies.items()}
+
+
+def test_hundreds_of_uneven_sources_keep_their_true_targets(spark):
+    supplies = {"hot": 4000} | {f"s{n}": 6 + n * n % 47 for n in range(300)}
+    targets = default_targets(supplies)
+    total = sum(targets.values())
+    mix = [block for block in one_document_each(spark, supplies, block_size=1) if block.in_mix]
+    kept = Counter(block.source for block in mix)
+    assert all(target <= kept[name] <= ceil(target) + 1 for name, target in targets.items())
+    assert [block.slot for block in mix] == list(range(len(mix)))
+    served = Counter()
+    for elapsed, block in enumerate(mix[:floor(total)], 1):
+        served[block.source] += 1
+        assert all(abs(served[name] - targets[name] / total * elapsed) < 1 for name in targets)
+
+
+@pytest.mark.parametrize("cycle_slots", [1, 2000])
+def test_the_length_of_a_cycle_does_not_change_the_schedule(spark, cycle_slots):
+    weights = {f"s{n:02}": 1.37 ** -n for n in range(25)}
+    supplies = {name: ceil(900 * weights[name]) + n % 4 * 9 for n, name in enumerate(weights)}
+    blocks = one_document_each(
+        spark, supplies, weights=weights, block_size=1, cycle_slots=cycle_slots
+    )
+    assert Counter(block.source for block in blocks) == supplies
+    total = sum(map(Fraction, weights.values()))
+    shares = {name: Fraction(weight) / total for name, weight in weights.items()}
+    found = [(b.slot, b.source, b.block, b.release, b.deadline) for b in blocks]
+    assert found[:3000] == earliest_deadline_first(shares, 3000)
+
+    taken = set()
+    for block in sorted(blocks, key=lambda block: (block.deadline, block.source)):
+        window = range(block.release, block.deadline)
+        assert block.slot == next(slot for slot in window if slot not in taken)
+        taken.add(block.slot)
