@@ -162,3 +162,21 @@ def test_the_length_of_a_cycle_does_not_change_the_schedule(spark, cycle_slots):
         window = range(block.release, block.deadline)
         assert block.slot == next(slot for slot in window if slot not in taken)
         taken.add(block.slot)
+
+
+@pytest.mark.parametrize("block_size", [50, BLOCK_SIZE])
+def test_a_long_tail_of_sources_holds_a_hot_one_to_its_target(spark, block_size):
+    supplies = {"hot": 250_000} | {f"s{n}": 100 for n in range(5000)}
+    targets = default_targets(supplies)
+    total = sum(targets.values())
+    kept = Counter()
+    for block in one_document_each(spark, supplies, block_size=block_size):
+        kept[block.source] += block.length * block.in_mix
+        weight = targets[block.source] / total
+        assert block.weight == pytest.approx(weight)
+        assert block.release <= block.slot < block.deadline
+        if block.in_mix:
+            assert block.release == floor(block.block / weight)
+            assert block.deadline == ceil((block.block + 1) / weight)
+    assert kept.pop("hot") == pytest.approx(targets["hot"], abs=block_size)
+    assert list(kept.values()) == [100] * 5000
