@@ -32,15 +32,21 @@ def fingerprint_documents(
 ) -> DataFrame:
     """Add a column with each text's anchors: their ``position``, counted in units, and ``hash``.
 
-    ``unit`` is a regular expression. A text too short to have a syncmer gets one anchor for all its
-    units, and so do null and empty texts, which are alike. Long texts are read whole, in linear
-    time. An inner run that ties for the smallest counts as the smallest. Every row is done on its
-    own, repeated or not, and an existing column of that name is replaced.
+    ``unit`` is a regular expression. A text too short to have a syncmer of units gets those of its
+    characters, with positions in characters. One without these too, which has under ``2k - s - 1``
+    characters, gets one anchor for all its units, and so do null and empty texts, which are alike.
+    Long texts are read whole, in linear time. An inner run that ties for the smallest counts as the
+    smallest. Every row is done on its own, repeated or not, and an existing column of that name is
+    replaced.
     """
     if not 0 < s < k - 1:
         raise ValueError("s must be positive and at least 2 less than k")
 
-    def anchors_of(codes: Column) -> Column:
+    def codes_of(pattern: str) -> Column:
+        units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
+        return F.transform(units, lambda one: F.xxhash64(one))
+
+    def syncmers_of(codes: Column) -> Column:
         def run_hash(start: Column, length: int) -> Column:
             return F.xxhash64(*[codes[start + step] for step in range(length)])
 
@@ -52,12 +58,14 @@ def fingerprint_documents(
 
         chosen = let(F.transform(starts(s), lambda start: run_hash(start, s)), closed_starts)
         syncmers = F.transform(chosen, lambda start: _anchor(start, run_hash(start, k)))
-        whole = F.array(_anchor(F.lit(0), F.xxhash64(codes)))
         found = F.when(F.size(codes) >= k, syncmers)
-        return let(found, lambda anchors: F.when(F.size(anchors) > 0, anchors).otherwise(whole))
+        return let(found, lambda anchors: F.when(F.size(anchors) > 0, anchors))
+
+    def anchors_of(codes: Column) -> Column:
+        whole = F.array(_anchor(F.lit(0), F.xxhash64(codes)))
+        return F.coalesce(syncmers_of(codes), let(codes_of(CHARACTERS), syncmers_of), whole)
 
-    units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(unit), 0)
-    return docs.withColumn(name, let(F.transform(units, lambda one: F.xxhash64(one)), anchors_of))
+    return docs.withColumn(name, let(codes_of(unit), anchors_of))
 
 
 def likeness(anchors: Column, others: Column) -> Column:

@@ -25,17 +25,25 @@ def spark_hash(parts: list[bytes]) -> int:
     return value - (value >> 63 << 64)
 
 
-def plain_anchors(text, k=6, s=2, unit=syncmers.WORDS):
-    codes = [
+def plain_codes(text, unit):
+    return [
         spark_hash([one.encode()]).to_bytes(8, "little", signed=True)
         for one in re.findall(unit, text or "", re.ASCII)
     ]
+
+
+def plain_syncmers(codes, k, s):
     anchors = []
     for start in range(len(codes) - k + 1):
         inner = [spark_hash(codes[at:at + s]) for at in range(start, start + k - s + 1)]
         if min(inner) in (inner[0], inner[-1]):
             anchors.append((start, spark_hash(codes[start:start + k])))
-    return anchors or [(0, spark_hash(codes))]
+    return anchors
+
+
+def plain_anchors(text, k=6, s=2, unit=syncmers.WORDS):
+    codes, letters = plain_codes(text, unit), plain_codes(text, syncmers.CHARACTERS)
+    return plain_syncmers(codes, k, s) or plain_syncmers(letters, k, s) or [(0, spark_hash(codes))]
 
 
 @pytest.mark.parametrize("options", [{}, {"k": 5, "s": 3, "unit": syncmers.CHARACTERS}])
@@ -73,5 +81,18 @@ def test_a_passage_is_found_at_its_place_in_any_surroundings(spark):
     assert same.written == ",".join(f"{at}:{code % 2**64:X}" for at, code in plain_anchors(one))
 
 
+def test_a_text_of_few_words_stays_like_its_edited_copy(spark):
+    # The texts and their overwritten endings are made up for the test.
+    texts = [prose(5, seed) for seed in range(20)]
+    pairs = [(text, text[:-(len(text) // 4)].ljust(len(text), "x")) for text in texts]
+    frame = syncmers.fingerprint_documents(spark.createDataFrame(pairs, "text string, b string"))
+    rows = syncmers.fingerprint_documents(frame, "b", "others").select(
+        "text", "anchors", syncmers.likeness(F.col("anchors"), F.col("others"))
+    ).collect()
+    for text, anchors, likeness in rows:
+        assert 0.25 < likeness <= 1
+        assert list(map(tuple, anchors)) == plain_anchors(text, unit=syncmers.CHARACTERS)
+
+
 def test_no_documents_give_no_fingerprints(no_docs):
     assert syncmers.fingerprint_documents(no_docs).collect() == []
