@@ -17,14 +17,16 @@ def candidate_pairs(
     right: DataFrame,
     block: Sequence[str],
     refine: Callable[[DataFrame], DataFrame],
+    *further: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Pair the rows that agree in the ``block`` columns. A pair may repeat.
 
     The other columns come back prefixed with ``left_`` and ``right_``. ``refine`` sorts the rows of
     a side into finer blocks, and each row's ``cost`` says how many pairs that is worth. A block
     is paired as it is only while that is cheaper than refining it, so its pairs stay proportional
-    to its rows. Finer blocks that are still large hold rows that really are alike, and their
-    pairs are spread over many tasks.
+    to its rows. Each of the ``further`` refinements treats the finer blocks in the same way, by the
+    ``cost`` that the one before it gives. Blocks that are still large after the last hold rows that
+    really are alike, and their pairs are spread over many tasks.
     """
     sizes = _block_sizes(left, right, block, "cost")
     crowded = sizes.where(F.col("left_rows") * F.col("right_rows") > F.col("cost"))
@@ -35,7 +37,8 @@ def candidate_pairs(
 
     quiet = [lookup(side, crowded, block, "anti") for side in sides]
     finer = [materialize(refine(lookup(side, crowded, block, "semi"))) for side in sides]
-    return stack([_pairs(*quiet, block), _tiled_pairs(*finer, block)])
+    refined = candidate_pairs(*finer, block, *further) if further else _tiled_pairs(*finer, block)
+    return stack([_pairs(*quiet, block), refined])
 
 
 def _block_sizes(left: DataFrame, right: DataFrame, block: Sequence[str], *sums: str) -> DataFrame:
@@ -46,10 +49,16 @@ def _block_sizes(left: DataFrame, right: DataFrame, block: Sequence[str], *sums:
 
 
 def _pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair by sorting, which can spill.
+
+    The planner sizes a side as it was before its rows were repeated for each of their blocks, and
+    would broadcast one that is many times too large for that.
+    """
+
     def prefixed(side: DataFrame, prefix: str) -> DataFrame:
         return side.toDF(*[name if name in keys else prefix + name for name in side.columns])
 
-    return lookup(prefixed(left, "left_"), prefixed(right, "right_"), keys, "inner")
+    return lookup(prefixed(left, "left_"), prefixed(right, "right_").hint("merge"), keys, "inner")
 
 
 def _tiled_pairs(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -73,4 +82,4 @@ def _tiled_pairs(left: DataFrame, right: DataFrame, block: Sequence[str]) -> Dat
         )
 
     left, right = in_tiles(left, "tile_x", "tile_y"), in_tiles(right, "tile_y", "tile_x")
-    return _pairs(left, right.hint("merge"), [*block, "tile_x", "tile_y"]).drop("tile_x", "tile_y")
+    return _pairs(left, right, [*block, "tile_x", "tile_y"]).drop("tile_x", "tile_y")

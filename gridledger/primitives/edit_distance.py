@@ -2,8 +2,9 @@
 
 Cut a text into one more segment than the edits allowed, and one segment survives any such edits
 (Li et al., "Pass-Join", 2011). Segments therefore make cheap blocks. Texts that crowd into one
-block, as those with a common ending do, are blocked again by what is left of them after deleting
-characters, which only nearly equal texts have in common.
+block, as those with a common ending do, are blocked again by the segments of their remainder. Those
+that crowd even then are blocked by what is left of them after deleting characters, which only
+nearly equal texts have in common.
 """
 
 import math
@@ -13,10 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.primitives.blocking import candidate_pairs
+from gridledger.storage.scratch import materialize
 
 # How much longer a text is than its partner, which segment of the partner, and how far it moved.
 Placement = tuple[int, int, int]
 
+_VARIANTS_PER_TASK = 1_000_000
+
 
 def edit_distance_join(
     left: DataFrame,
@@ -31,14 +35,23 @@ def edit_distance_join(
     Each side should list a text once per group. The result has the group columns, the two texts
     and their Levenshtein ``edit_distance``.
     """
-    left = left.select(*group, F.col(left_text).alias("text"))
-    right = right.select(*group, F.col(right_text).alias("text"))
+    anywhere = _placements(max_edits)
     as_is = [(0, segment, 0) for segment in range(max_edits + 1)]
+
+    def blocked(side: DataFrame, text: str, is_left: bool) -> DataFrame:
+        whole = {"rest": F.col("text"), "block": F.lit(0), "moves": F.lit(is_left)}
+        return by_segment(side.select(*group, F.col(text).alias("text")).withColumns(whole))
+
+    def by_segment(texts: DataFrame) -> DataFrame:
+        placements = F.when(F.col("moves"), _table(anywhere)).otherwise(_table(as_is))
+        return _segment_blocks(texts, placements, max_edits)
+
     pairs = candidate_pairs(
-        _segment_blocks(left, _placements(max_edits), max_edits),
-        _segment_blocks(right, as_is, max_edits),
+        blocked(left, left_text, is_left=True),
+        blocked(right, right_text, is_left=False),
         [*group, "block"],
-        lambda crowd: _deletion_blocks(crowd.drop("block").distinct(), max_edits),
+        by_segment,
+        lambda crowd: _deletion_blocks(crowd.select(*group, "text").distinct(), max_edits),
     )
     measured = pairs.select(
         *group,
@@ -65,31 +78,51 @@ def _placements(max_edits: int) -> list[Placement]:
     ]
 
 
-def _segment_blocks(texts: DataFrame, placements: Sequence[Placement], max_edits: int) -> DataFrame:
-    table = F.expr(f"array({', '.join(f'struct{placement}' for placement in placements)})")
-    placed = texts.select("*", F.inline(table).alias("extra", "segment", "shift"))
+def _table(placements: Sequence[Placement]) -> Column:
+    return F.expr(f"array({', '.join(f'struct{placement}' for placement in placements)})")
+
+
+def _segment_blocks(texts: DataFrame, placements: Column, max_edits: int) -> DataFrame:
+    """Divide each ``block`` by the segments of its texts' ``rest``, and cut those out of the rest.
 
-    own_length = F.length("text")
-    length, segment = own_length - F.col("extra"), F.col("segment")
+    Cutting the same intact segment out of two texts leaves them no more edits apart than before.
+    """
+    placed = texts.select("*", F.inline(placements).alias("extra", "segment", "shift"))
+    length, segment = F.length("rest") - F.col("extra"), F.col("segment")
 
     def edge(number: Column) -> Column:
         return (length * number / (max_edits + 1)).cast("int")
 
-    start = edge(segment) + F.col("shift")
-    piece = F.substr("text", start + 1, edge(segment + 1) - edge(segment))
-    return placed.where((length >= 0) & (start >= 0)).select(
-        *texts.columns,
-        F.xxhash64(length, segment, piece).alias("block"),
-        ((own_length + 1) ** max_edits / math.factorial(max_edits)).alias("cost"),
-    )
+    start, width = edge(segment) + F.col("shift"), edge(segment + 1) - edge(segment)
+    divided = placed.where((length >= 0) & (start >= 0)).withColumns({
+        "block": F.xxhash64("block", length, segment, F.substr("rest", start + 1, width)),
+        "rest": F.overlay("rest", F.lit(""), start + 1, width),
+        "cost": _variant_count(max_edits),
+    })
+    return divided.drop("extra", "segment", "shift")
+
+
+def _variant_count(max_edits: int) -> Column:
+    return (F.length("text") + 1) ** max_edits / math.factorial(max_edits)
 
 
 def _deletion_blocks(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Block texts by everything that deleting up to ``max_edits`` characters leaves of them."""
-    rest, cut = F.col("rest"), F.col("cut")
-    variants = texts.withColumns({"rest": F.col("text"), "cut": F.lit(1)})
+    """Block texts by everything that deleting up to ``max_edits`` characters leaves of them.
+
+    A few texts make very many rows, so they are dealt out by that number, and no task holds its
+    rows in order to drop the rare repeats.
+    """
+    texts = materialize(texts)
+    tasks = int((texts.agg(F.sum(_variant_count(max_edits))).first()[0] or 0) / _VARIANTS_PER_TASK)
+    rest, cut, earliest, one = F.col("rest"), F.col("cut"), F.col("earliest"), F.lit(1)
+    variants = texts.repartition(tasks + 1, "text").withColumns({"rest": F.col("text"), "cut": one})
     for _ in range(max_edits):
-        # Cuts only move to the right, and a cut just past the end deletes nothing.
-        variants = variants.withColumn("cut", F.explode(F.sequence(cut, F.length(rest) + 1)))
-        variants = variants.withColumn("rest", F.overlay(rest, F.lit(""), cut, 1))
-    return variants.select(*texts.columns, F.xxhash64(rest).alias("block")).distinct()
+        # Cuts only move to the right, and a cut just past the end deletes nothing. In a run of
+        # equal characters, the first cut stands for all.
+        variants = (
+            variants.withColumn("earliest", cut)
+            .withColumn("cut", F.explode(F.sequence(earliest, F.length(rest) + 1)))
+            .where((cut == earliest) | (F.substr(rest, cut, one) != F.substr(rest, cut - 1, one)))
+            .withColumn("rest", F.overlay(rest, F.lit(""), cut, 1))
+        )
+    return variants.select(*texts.columns, F.xxhash64(rest).alias("block"))

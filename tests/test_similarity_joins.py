@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from gridledger.primitives import trigram_similarity
+from gridledger.primitives import blocking, edit_distance, trigram_similarity
 from gridledger.primitives.blocking import candidate_pairs
 from gridledger.primitives.edit_distance import edit_distance_join
 from gridledger.primitives.trigram_similarity import similar_text_pairs
@@ -104,3 +104,30 @@ def test_a_crowded_block_is_refined_instead_of_paired(spark):
     finer = F.when(F.col("item") < 600, 0).otherwise(F.col("item")).alias("block")
     pairs = candidate_pairs(items, items, ["block"], lambda crowd: crowd.select("item", finer))
     assert pairs.count() == pairs.distinct().count() == 600 * 600 + 2400
+
+
+def test_texts_are_not_broadcast_once_for_each_of_their_blocks(spark):
+    texts = frame(spark, "g int, text string", [(0, "alder creek"), (0, "alder creak")])
+    pairs = edit_distance_join(texts.toDF("g", "a"), texts.toDF("g", "b"), ["g"], "a", "b", 2)
+    assert len(pairs.collect()) == 4
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_common_ending_costs_few_rows_for_each_text(spark, monkeypatch):
+    stored, store = [], blocking.materialize
+    monkeypatch.setattr(
+        blocking, "materialize", lambda rows: stored.append(store(rows)) or stored[-1]
+    )
+    stems = sorted(set(random_texts(random.Random(7), 1500, lengths=[10])))
+    texts = [(0, f"{stem} creek") for stem in stems]
+    found, expected = close_pairs(spark, texts[::2], texts, 2)
+    assert found == expected
+    assert sum(rows.count() for rows in stored) < 20 * len(texts)
+
+
+def test_deleting_characters_is_spread_by_the_rows_that_it_makes(spark, monkeypatch):
+    monkeypatch.setattr(edit_distance, "_VARIANTS_PER_TASK", 5000)
+    texts = frame(spark, "text string", zip(random_texts(random.Random(8), 500, lengths=[20])))
+    variants = edit_distance._deletion_blocks(texts.coalesce(1), 2)
+    assert "Aggregate" not in variants._jdf.queryExecution().executedPlan().toString()
+    assert max(rows_of(variants.groupBy(F.spark_partition_id()).count(), "count")) < (10_000,)
