@@ -3,24 +3,36 @@
 With trigrams ordered from rare to common, two similar texts share one of their first few (prefix
 filtering: Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Those
 rare trigrams are the blocks. Similar texts also share three of a slightly longer prefix (Wang et
-al., "Can We Beat the Prefix Filtering?", 2012), so where even a rare trigram is crowded, its block
-is divided by two more. Neither step loses a pair, and every candidate is measured on its whole
-text.
+al., "Can We Beat the Prefix Filtering?", 2012), so each block is divided by two more. Neither step
+loses a pair, and every candidate is measured on its whole text.
+
+There are only so many trigrams, so all blocks grow with the table. They are therefore divided
+inside the task that holds them, and a text is shuffled once for each of its blocks however large
+the table is. Only blocks that are too much for one task are divided before a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.text import trigrams
 from gridledger.primitives.blocking import candidate_pairs
-from gridledger.primitives.joins import lookup
+from gridledger.primitives.joins import lookup, stack
+from gridledger.primitives.tasks import where_computed
+from gridledger.primitives.trigram_buckets import pair_bucket
 from gridledger.storage.scratch import materialize
 
 # Shuffling one more row takes about as long as dismissing this many pairs.
 _PAIRS_PER_ROW = 16
 
+# Blocks are gathered in buckets that divide into about this many rows. No block in one has more.
+_BUCKET_TRIPLES = 500_000
+
+# One task pairs a block until that costs this many times as much as shuffling its finer blocks.
+_TASK_ALLOWANCE = 32
+
 # These follow every text's trigrams, so that even the shortest similar texts have three in common.
 _END_MARKS = (-1, -2)
 
@@ -44,24 +56,72 @@ def similar_text_pairs(
     # A pair shares this part of its two sizes added up. Its smaller set, kept on the right,
     # therefore shares more of its own trigrams than the larger one, and needs fewer blocks.
     part_of_both = threshold / (1 + threshold)
-    pairs = candidate_pairs(
-        _rare_trigram_blocks(sets, threshold),
-        _rare_trigram_blocks(sets, 2 * part_of_both),
-        [*group, "block"],
-        _triple_blocks,
+    left = _rare_trigram_blocks(sets, group, threshold)
+    right = _rare_trigram_blocks(sets, group, 2 * part_of_both)
+
+    sizes = materialize(left.groupBy("block").agg(F.sum("triples").alias("triples")))
+    large = sizes.where(F.col("triples") > _BUCKET_TRIPLES).select("block")
+    small = left if large.isEmpty() else lookup(left, materialize(large), ["block"], "anti")
+    buckets = int((sizes.agg(F.sum("triples")).first()[0] or 0) / _BUCKET_TRIPLES) + 1
+    found = _pairs_in_buckets(small, group, buckets, part_of_both)
+    found = materialize(_measured(found, group, part_of_both))
+
+    pairs = [found.dropna(subset="text_a")]
+    heavy = large.union(found.where(F.isnull("text_a")).select("block"))
+    if not heavy.isEmpty():
+        sides = [lookup(side, heavy, ["block"], "semi") for side in (left, right)]
+        sides = [side.drop("other_parity", "missed", "triples") for side in sides]
+        spread = candidate_pairs(*sides, [*group, "block"], _triple_blocks)
+        spread = spread.withColumn("sizes", F.col("left_size") + F.col("right_size"))
+        needed = F.col("sizes") * part_of_both - _ROUNDING_SLACK
+        spread = spread.where((_most_shared() >= needed) & _is_larger_on_the_left())
+        spread = spread.dropDuplicates([*group, "left_text", "right_text"])
+        pairs.append(_measured(spread, group, part_of_both))
+    return stack(pairs).drop("block").distinct()
+
+
+def _pairs_in_buckets(
+    rows: DataFrame, group: Sequence[str], buckets: int, part_of_both: float
+) -> DataFrame:
+    """Shuffle each block to one bucket, and find its candidates there by :func:`pair_bucket`."""
+    names, least_part = list(group), part_of_both - _ROUNDING_SLACK
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from pair_bucket(pa.Table.from_batches(batches), names, least_part)
+
+    # Adaptive execution would size these tasks by their bytes, which are few for the work.
+    tasks = max(buckets // 4, rows.sparkSession.sparkContext.defaultParallelism)
+    ends = [F.col("text").alias(end) for end in ("left_text", "right_text")]
+    bucketed = rows.withColumns({
+        "bucket": F.pmod("block", F.lit(max(buckets, tasks))),
+        "fewer": _choices(2 * part_of_both),
+    })
+    shuffled = bucketed.drop("missed", "triples", "cost").repartition(tasks, *group, "bucket")
+    return (
+        shuffled.withColumn("allowance", _triple_count() * _PAIRS_PER_ROW * _TASK_ALLOWANCE)
+        .groupBy(*group, "bucket")
+        .applyInArrow(pair, rows.select(*group, "block", *ends).schema.toNullable())
     )
 
-    needed = F.col("sizes") * part_of_both - _ROUNDING_SLACK
+
+def _measured(pairs: DataFrame, group: Sequence[str], part_of_both: float) -> DataFrame:
+    """Drop the candidates that share too few trigrams. Rows without texts stay."""
     ends = "left_text", "right_text"
-    candidates = (
-        pairs.withColumn("sizes", F.col("left_size") + F.col("right_size"))
-        .where((_most_shared() >= needed) & _is_larger_on_the_left())
-        .groupBy(*group, F.least(*ends).alias("text_a"), F.greatest(*ends).alias("text_b"))
-        .agg(F.max("sizes").alias("sizes"))
+    sets = pairs.withColumns({"one": trigrams("left_text"), "other": trigrams("right_text")})
+    shared, sizes = F.col("shared"), F.col("sizes")
+    counts = sets.withColumns({
+        "shared": F.array_size(F.array_intersect("one", "other")),
+        "sizes": F.array_size("one") + F.array_size("other"),
+    })
+    is_similar = shared >= sizes * part_of_both - _ROUNDING_SLACK
+    is_kept = shared.isNull() | (is_similar & (F.col("left_text") != F.col("right_text")))
+    return where_computed(counts, is_kept).select(
+        *group,
+        "block",
+        F.least(*ends).alias("text_a"),
+        F.greatest(*ends).alias("text_b"),
+        (shared / (sizes - shared)).alias("similarity"),
     )
-    shared = F.size(F.array_intersect(trigrams("text_a"), trigrams("text_b")))
-    similarity = shared / (F.col("sizes") - shared)
-    return candidates.where(shared >= needed).withColumn("similarity", similarity).drop("sizes")
 
 
 def _most_shared() -> Column:
@@ -80,33 +140,55 @@ def _is_larger_on_the_left() -> Column:
 
 
 def _with_rare_trigrams_first(texts: DataFrame) -> DataFrame:
-    """Give each text its ``trigrams``, the rarest first, and a word in which each flips one bit."""
+    """Give each text its ``trigrams``, the rarest first, and two words in which each flips a bit.
+
+    Trigrams with the same hash only make more candidates.
+    """
     held = texts.withColumn("trigram", F.explode(trigrams("text")))
-    held = held.withColumn("trigram", F.xxhash64("trigram"))
-    counted = lookup(held, held.groupBy("trigram").count(), ["trigram"], "inner")
-    return materialize(counted.groupBy(*texts.columns).agg(
-        F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("trigrams"),
-        F.bit_xor(F.expr("shiftleft(1L, int(pmod(trigram, 64)))")).alias("parity"),
-    ))
+    held = held.withColumn("trigram", F.hash("trigram"))
+    counted = lookup(held, materialize(held.groupBy("trigram").count()), ["trigram"], "inner")
+    rarity = F.shiftleft(F.least("count", F.lit(1 << 30)), 32) + F.col("trigram")
+    sets = counted.groupBy(*texts.columns).agg(
+        F.sort_array(F.collect_list(rarity)).alias("trigrams"),
+        F.bit_xor(F.expr("shiftleft(1L, trigram & 63)")).alias("parity"),
+        F.bit_xor(F.expr("shiftleft(1L, shiftright(trigram, 6) & 63)")).alias("other_parity"),
+    )
+    hashes = F.transform("trigrams", lambda rare: rare.bitwiseAND((1 << 31) - 1).cast("int"))
+    return materialize(sets.withColumn("trigrams", hashes))
+
+
+def _can_miss(shared_part: float) -> Column:
+    size = F.col("size")
+    return size - F.ceil(size * shared_part - _ROUNDING_SLACK).cast("int")
+
 
+def _choices(shared_part: float) -> Column:
+    return _can_miss(shared_part) - F.col("missed") + 2
 
-def _rare_trigram_blocks(sets: DataFrame, shared_part: float) -> DataFrame:
-    """Block texts by each trigram that can be the first they share with a partner.
+
+def _triple_count() -> Column:
+    return F.size("later") / 2 * (F.size("later") - 1)
+
+
+def _rare_trigram_blocks(sets: DataFrame, group: Sequence[str], shared_part: float) -> DataFrame:
+    """Block texts by their group and each trigram that can be the first they share with a partner.
 
     ``later`` lists the trigrams that can then be the second and the third.
     """
     size, missed = F.col("size"), F.col("missed")
-    can_miss = size - F.ceil(size * shared_part - _ROUNDING_SLACK).cast("int")
-    rarest = F.posexplode(F.slice("trigrams", 1, can_miss + 1)).alias("missed", "block")
-    choices = can_miss - missed + 2
-    return sets.withColumn("size", F.size("trigrams")).select("*", rarest).select(
+    rarest = F.posexplode(F.slice("trigrams", 1, _can_miss(shared_part) + 1))
+    marked = F.concat("trigrams", F.lit(list(_END_MARKS)))
+    sized = sets.withColumn("size", F.size("trigrams"))
+    blocks = sized.select("*", rarest.alias("missed", "first")).select(
         *sets.drop("trigrams").columns,
         size,
+        missed,
         (size - missed).alias("remaining"),
-        "block",
-        F.slice(F.concat("trigrams", F.lit(list(_END_MARKS))), missed + 2, choices).alias("later"),
-        (choices / 2 * (choices - 1) * _PAIRS_PER_ROW).alias("cost"),
+        F.xxhash64(*group, "first").alias("block"),
+        F.slice(marked, missed + 2, _choices(shared_part)).alias("later"),
     )
+    triples = _triple_count()
+    return blocks.withColumns({"triples": triples, "cost": triples * _PAIRS_PER_ROW})
 
 
 def _triple_blocks(crowd: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations, product
+from unittest.mock import Mock
 
 import duckdb
 import pytest
@@ -131,3 +132,23 @@ def test_deleting_characters_is_spread_by_the_rows_that_it_makes(spark, monkeypa
     variants = edit_distance._deletion_blocks(texts.coalesce(1), 2)
     assert "Aggregate" not in variants._jdf.queryExecution().executedPlan().toString()
     assert max(rows_of(variants.groupBy(F.spark_partition_id()).count(), "count")) < (10_000,)
+
+
+def test_crowded_trigram_blocks_are_divided_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(trigram_similarity, "_triple_blocks", lambda _: pytest.fail("shuffled"))
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abc", k=9)) for _ in range(2000)]
+    found, expected = similar_pairs(spark, texts, 0.7)
+    assert found == expected
+
+
+@pytest.mark.parametrize(("limit", "value"), [("_BUCKET_TRIPLES", 400), ("_TASK_ALLOWANCE", 0.2)])
+def test_blocks_that_are_too_much_for_one_task_lose_no_pair(spark, monkeypatch, limit, value):
+    monkeypatch.setattr(trigram_similarity, limit, value)
+    spread = Mock(wraps=candidate_pairs)
+    monkeypatch.setattr(trigram_similarity, "candidate_pairs", spread)
+    rng = random.Random(10)
+    texts = ["".join(rng.choices("abc", k=rng.randrange(3, 14))) for _ in range(600)]
+    found, expected = similar_pairs(spark, texts, 0.7)
+    assert spread.called
+    assert found == expected
