@@ -151,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--output-dir", required=True, help="folder for all that is written")
     shared.add_argument("--database", default=DEFAULT_DATABASE, help="name in the catalog")
+    shared.add_argument("--compress-exports", action="store_true", help="gzip the CSV exports")
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
     shared.add_argument(
         "--conf", action="append", default=[], type=_setting, help="Spark setting as key=value"
@@ -212,7 +213,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
     try:
         with scratch_scope(spark):
-            args.action(Workspace(spark, args.output_dir, args.database), args)
+            workspace = Workspace(spark, args.output_dir, args.database, args.compress_exports)
+            args.action(workspace, args)
     except _INPUT_ERRORS as error:
         log.error("%s", error)
         return 1

@@ -73,7 +73,8 @@ def _numbers(workspace: Workspace) -> list[int]:
 
 
 def _edition(workspace: Workspace, number: int, database: str) -> Workspace:
-    return Workspace(workspace.spark, f"{workspace.folder}/editions/{number:08d}", database)
+    folder = f"{workspace.folder}/editions/{number:08d}"
+    return Workspace(workspace.spark, folder, database, workspace.compress_exports)
 
 
 def _attach(edition: Workspace) -> Workspace:

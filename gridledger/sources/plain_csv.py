@@ -21,7 +21,7 @@ class MissingColumnsError(ValueError):
 def read_plain_csv(
     spark: SparkSession, path: str, schema: StructType, position: str | None = None
 ) -> DataFrame:
-    """Read a UTF-8 CSV file, or a folder of them, under a declared schema.
+    """Read a UTF-8 CSV file, or a folder of them, gzipped or not, under a declared schema.
 
     Columns are found by their header in each file, and unknown ones are ignored. Only an empty cell
     is null, text is taken as it stands, and a whole number may end in ``.0``. ``position`` names
@@ -43,10 +43,12 @@ def read_plain_csv(
 def _scans_by_header(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     """One scan for each distinct first line, since a scan gives all its files the same columns."""
     lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    # Beside a set, Spark keeps the text in a hash table. Without one, it would sort all the lines.
     first_lines = with_record_places(lines).groupBy("_file").agg(
-        F.min_by("value", "_line").alias("header")
+        F.min_by("value", "_line").alias("header"), F.collect_set("_file").alias("path")
     )
-    for header, paths in first_lines.groupBy("header").agg(F.collect_list("_file")).collect():
+    by_header = first_lines.groupBy("header").agg(F.flatten(F.collect_list("path")))
+    for header, paths in by_header.collect():
         yield spark.read.csv(
             list(map(unquote, paths)),
             header=True,

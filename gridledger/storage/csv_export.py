@@ -16,6 +16,9 @@ from gridledger.storage.scratch import materialize
 # RFC 4180 quoting: a quote is doubled and a backslash is an ordinary character.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 
+# Higher levels take much longer and save little more.
+GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
 # Spark numbers part files with five digits, so more than this would not sort by name.
 _MAX_SORTED_FILES = 100_000
 
@@ -51,10 +54,15 @@ def _nested_types(schema: StructType) -> dict[str, DataType]:
 
 @dataclass(frozen=True)
 class CsvExport:
-    """A folder of CSV files, each with a header, next to a record of their column types."""
+    """A folder of CSV files, each with a header, next to a record of their column types.
+
+    ``compressed`` files are written as ``.csv.gz``. That costs no parallelism, since one task reads
+    a whole file in any case. Both kinds are read alike.
+    """
 
     spark: SparkSession
     folder: str
+    compressed: bool = False
 
     def exists(self) -> bool:
         """Whether the export was written to the end."""
@@ -65,7 +73,8 @@ class CsvExport:
         files.require_replaceable(self.spark, self.folder)
         rows = self._sorted(frame, order) if order else frame
         rows = rows.withColumns({name: F.to_json(name) for name in _nested_types(frame.schema)})
-        rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(
+        options = _DIALECT | GZIP if self.compressed else _DIALECT
+        rows.write.options(**options, maxRecordsPerFile=RECORDS_PER_FILE).csv(
             self.folder,
             mode="overwrite",
             ignoreLeadingWhiteSpace=False,

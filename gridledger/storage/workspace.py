@@ -19,7 +19,8 @@ class Workspace:
     """Everything that the jobs write, below one folder.
 
     ``processed/``
-        CSV exports, through which the main jobs hand over to each other.
+        CSV exports, through which the main jobs hand over to each other. With
+        ``compress_exports``, their files are gzipped.
     ``databases/``
         The tables of ``<database>``, ``<database>_geocoded`` and ``<database>_warehouse``.
     ``tables/``
@@ -30,10 +31,17 @@ class Workspace:
         One further workspace for each refresh.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        database: str = DEFAULT_DATABASE,
+        compress_exports: bool = False,
+    ) -> None:
         # The catalog would resolve a relative path against its own warehouse folder.
         file_system, path = files.locate(spark, folder)
         self.spark = spark
+        self.compress_exports = compress_exports
         self.folder = file_system.makeQualified(path).toString()
         databases = f"{self.folder}/databases"
         self.integrated = Database(spark, database, f"{databases}/integrated")
@@ -41,20 +49,20 @@ class Workspace:
         self.warehouse = Database(spark, f"{database}_warehouse", f"{databases}/warehouse")
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Workspace":
+    def temporary(cls, spark: SparkSession, compress_exports: bool = False) -> "Workspace":
         """An empty workspace in shared scratch space, with database names of its own.
 
         Within a ``scratch_scope``, its databases leave the catalog when its files are removed.
         """
         database = f"{DEFAULT_DATABASE}_{uuid.uuid4().hex[:12]}"
-        workspace = cls(spark, scratch_folder(spark, "workspace"), database)
+        workspace = cls(spark, scratch_folder(spark, "workspace"), database, compress_exports)
         for own in (workspace.integrated, workspace.geocoded, workspace.warehouse):
             at_scope_end(partial(spark.sql, f"DROP DATABASE IF EXISTS `{own.name}` CASCADE"))
         return workspace
 
     def export(self, name: str) -> CsvExport:
         """The CSV export of that name."""
-        return CsvExport(self.spark, f"{self.folder}/processed/{name}")
+        return CsvExport(self.spark, f"{self.folder}/processed/{name}", self.compress_exports)
 
     def table(self, name: str, *partition_by: str) -> Table:
         """The Parquet table of that name."""

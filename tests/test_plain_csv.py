@@ -1,6 +1,7 @@
 """Reading CSV files that another tool wrote."""
 
 import csv
+import gzip
 
 import pytest
 from pyspark.sql.types import StructType
@@ -36,3 +37,15 @@ def test_missing_columns_are_named(spark, tmp_path):
     write(tmp_path / "short.csv", [["postcode", "comment"]])
     with pytest.raises(MissingColumnsError, match="short.csv lacks year, found"):
         read_plain_csv(spark, str(tmp_path / "short.csv"), StructType.fromDDL(SCHEMA))
+
+
+def test_headers_of_gzipped_files_are_found_without_sorting_the_lines(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"postcode,year\n0800,2015.0\n"))
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"year,postcode\n2016,0870\n"))
+    frames, kind = [], type(spark.range(0))
+    collect = kind.collect
+    monkeypatch.setattr(kind, "collect", lambda rows: frames.append(rows) or collect(rows))
+    rows = read_plain_csv(spark, str(tmp_path), StructType.fromDDL("postcode string, year int"))
+    (headers,) = frames
+    assert "Sort" not in headers._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(rows) == [("0800", 2015), ("0870", 2016)]

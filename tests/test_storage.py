@@ -1,6 +1,7 @@
 """Tables, exports, databases and scratch space."""
 
 import csv
+import gzip
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -170,3 +171,17 @@ def test_only_a_local_session_may_fall_back_on_a_local_folder():
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             scratch.scratch_folder(session_without_checkpoints(master), "step")
+
+
+def test_a_compressed_export_is_gzipped_csv_with_the_same_rows(spark, tmp_path):
+    rows = frame(spark, "id int, note string", enumerate([*NAMES, *NOTES] * 50)).coalesce(1)
+    exports = [
+        Workspace(spark, str(tmp_path / name), compress_exports=name == "small").export("notes")
+        for name in ("plain", "small")
+    ]
+    for export in exports:
+        export.write(rows)
+    (plain,), (small,) = tmp_path.rglob("part-*.csv"), tmp_path.rglob("part-*.csv.gz")
+    assert gzip.decompress(small.read_bytes()) == plain.read_bytes()
+    assert small.stat().st_size < plain.stat().st_size / 3
+    assert rows_of(exports[1].read()) == rows_of(rows)
