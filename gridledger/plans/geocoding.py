@@ -115,11 +115,12 @@ def run_geocoding(
     the rows come from plain CSV there, and are the only table of the second database.
     """
     spark, source = workspace.spark, outputs.CONSOLIDATED
-    consolidated = materialize(read_inputs(workspace, [source.export], csv_dir)[source.export])
+    exported = read_inputs(workspace, [source.export], csv_dir)[source.export]
+    consolidated = materialize(exported, compact=True)
     queries = geocoding.address_queries(consolidated, states)
     locations = locate_facilities(workspace, queries, seed_cache, responses, forget_misses)
 
-    located = materialize(geocoding.attach_coordinates(consolidated, locations))
+    located = materialize(geocoding.attach_coordinates(consolidated, locations), compact=True)
     figures = geocoding.audit(consolidated, locations, located)
     audit, _ = together(
         spark,

@@ -22,7 +22,7 @@ def integrate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _integrated(ledger: Ledger) -> Workspace:
     """A workspace whose integration database is filled from the input tables."""
-    workspace = Workspace.temporary(ledger.spark)
+    workspace = Workspace.temporary(ledger.spark, compress_exports=True)
     workspace.integrated.replace_all({
         outputs.FACILITIES.table: ledger.numbered_facilities,
         outputs.STATIONS.table: ledger.stations,
@@ -54,7 +54,7 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _exported(spark: SparkSession, data_dir: str) -> Workspace:
     """A workspace that holds the six exports which the warehouse starts from."""
-    workspace = Workspace.temporary(spark)
+    workspace = Workspace.temporary(spark, compress_exports=True)
     staging.export_for_staging(workspace, Ledger(spark, data_dir))
     return workspace
 

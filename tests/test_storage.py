@@ -185,3 +185,11 @@ def test_a_compressed_export_is_gzipped_csv_with_the_same_rows(spark, tmp_path):
     assert gzip.decompress(small.read_bytes()) == plain.read_bytes()
     assert small.stat().st_size < plain.stat().st_size / 3
     assert rows_of(exports[1].read()) == rows_of(rows)
+
+
+def test_a_compact_step_keeps_its_rows_in_less_space(spark):
+    rows = spark.range(5000, numPartitions=1).selectExpr("md5(string(id)) AS name")
+    usual, compact = scratch.materialize(rows), scratch.materialize(rows, compact=True)
+    usual_size, compact_size = (step.select("_metadata.file_size") for step in (usual, compact))
+    assert compact_size.first()[0] < 0.8 * usual_size.first()[0]
+    assert rows_of(compact) == rows_of(usual)
