@@ -6,6 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from gridledger.primitives import ordering
 from gridledger.primitives.ordering import number_by_position, number_rows, running_totals
 from tests.builders import frame
 from tests.support import rows_of
@@ -50,3 +51,21 @@ def test_no_rows_get_no_numbers(spark):
     nothing = frame(spark, "position bigint", [])
     assert number_rows(nothing, ["position"], "id").collect() == []
     assert number_by_position(nothing, ["position"], "id").collect() == []
+
+
+def test_many_rows_are_numbered_without_being_shuffled(spark):
+    rows = spark.range(300_000, numPartitions=5).selectExpr(
+        "id % 2 AS year", "3 * id - 9000 AS position", "id % 2 * 150000 + id DIV 2 + 1 AS expected",
+        "spark_partition_id() AS task",
+    )
+    numbered = number_by_position(rows, ["year", "position"], "id")
+    in_place = numbered.withColumn("last_task", F.spark_partition_id()).where("task = last_task")
+    assert in_place.where("id = expected").count() == 300_000
+
+
+@pytest.mark.parametrize("extra", [[], [7, 7, 2048], [2**63 - 1, -(2**63)]])
+def test_bitmaps_number_gaps_repeats_and_extremes_as_sorting_does(spark, monkeypatch, extra):
+    monkeypatch.setattr(ordering, "_MIN_ROWS_FOR_BITMAPS", 0)
+    positions = random.Random(3).sample(range(-3000, 5000), 6000) + extra
+    numbered = number_by_position(frame(spark, "place bigint", zip(positions)), ["place"], "id")
+    assert rows_of(numbered) == list(enumerate(sorted(positions), start=1))
