@@ -54,7 +54,8 @@ class StagedData:
             "located_links": self.located_links.select(*LOCATED_LINK),
         }
         spark = self.facilities.sparkSession
-        return replace(self, **for_each(spark, large, lambda field: materialize(large[field])))
+        copies = for_each(spark, large, lambda field: materialize(large[field], compact=True))
+        return replace(self, **copies)
 
 
 def stage_exports(workspace: Workspace, csv_dir: str | None = None) -> StagedData:
@@ -76,7 +77,7 @@ def export_for_staging(workspace: Workspace, ledger: Ledger) -> None:
         measures=ledger.measures,
         coverage=ledger.coverage,
         state_years=ledger.state_years,
-        located_links=ledger.with_coordinates(ledger.consolidated),
+        located_links=ledger.geocoded,
     )
     for_each(
         workspace.spark,
