@@ -21,8 +21,8 @@ from gridledger.columns import FACILITY_KEY, MWH, POINT
 from gridledger.functions.geometry import great_circle_km
 from gridledger.functions.text import empty_as_null
 from gridledger.primitives.components import label_components
-from gridledger.primitives.joins import lookup
-from gridledger.primitives.salting import salted_lookup
+from gridledger.primitives.joins import lookup, stack
+from gridledger.primitives.salting import hot_keys, salted_lookup, take_census
 from gridledger.storage.scratch import materialize
 from gridledger.vocabulary import UNKNOWN_FUEL
 
@@ -80,7 +80,7 @@ def resolve_sites(located_links: DataFrame) -> DataFrame:
     cannot be trusted should be null.
     """
     rows = _with_stints(_observations(located_links))
-    stints = materialize(_describe_stints(rows))
+    stints = materialize(stack(map(_describe_stints, _ordinary_and_hot_stints(rows))))
     stints = label_components(stints, "stint", _accepted_links(stints), "site_id")
 
     sites = stints.groupBy("site_id").agg(
@@ -102,7 +102,7 @@ def _observations(located_links: DataFrame) -> DataFrame:
         F.when(family != UNKNOWN_FUEL, F.xxhash64(family)).alias("family"),
         F.when(F.col(MWH) > 0, F.col(MWH)).alias("mwh"),
     )
-    return materialize(empty_as_null(rows))
+    return materialize(empty_as_null(rows), compact=True)
 
 
 def _with_stints(rows: DataFrame) -> DataFrame:
@@ -113,12 +113,26 @@ def _with_stints(rows: DataFrame) -> DataFrame:
     """
     key = [*_HOLDING, "namesake", "rival", "alone"]
     figure = [*_HOLDING, _YEAR, "source_file", "family", "mwh"]
-    figures = rows.dropna(subset=[_NAME, _OWNER, "mwh"]).select(*figure).distinct()
+    figures = _contested(rows.dropna(subset=[_NAME, _OWNER, "mwh"]).select(*figure))
     keyed = salted_lookup(rows, materialize(_namesakes(figures)), figure, _ROW_ID).withColumn(
         "alone", F.when(F.isnull(_NAME) | F.isnull(_OWNER), F.col("report_id"))
     )
     stints = keyed.groupBy(*key).agg(F.min("report_id").alias("stint"))
-    return materialize(salted_lookup(keyed, stints, key, _ROW_ID).select(*rows.columns, "stint"))
+    numbered = salted_lookup(keyed, stints, key, _ROW_ID).select(*rows.columns, "stint")
+    return materialize(numbered, compact=True)
+
+
+def _contested(figures: DataFrame) -> DataFrame:
+    """The distinct figures of the owners who report more than one under a name in some year.
+
+    No others can have namesakes. Holdings with the same hash only let more figures through.
+    """
+    hashed = figures.withColumn("holding", F.xxhash64(*_HOLDING))
+    family = F.coalesce("family", F.lit(0))
+    differ = (F.min("mwh") != F.max("mwh")) | (F.min(family) != F.max(family))
+    years = hashed.groupBy("holding", _YEAR).agg(differ.alias("differ"))
+    holdings = materialize(years.where("differ").select("holding").distinct())
+    return materialize(lookup(hashed, holdings, ["holding"], "semi").drop("holding").distinct())
 
 
 def _namesakes(figures: DataFrame) -> DataFrame:
@@ -174,6 +188,16 @@ def _nearest_site() -> Column:
     return F.array_min(F.transform("roster", by_distance))["site"]
 
 
+def _ordinary_and_hot_stints(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bring the rows of each stint together, so that all its aggregates need just that shuffle.
+
+    The rows of stints that are too large for this come second, and are left where they are.
+    """
+    hot = F.broadcast(materialize(hot_keys(take_census(rows.select("stint")), "parts")))
+    ordinary = lookup(rows, hot, ["stint"], "anti").repartition("stint")
+    return ordinary, lookup(rows, hot, ["stint"], "semi")
+
+
 def _describe_stints(rows: DataFrame) -> DataFrame:
     """One row per stint, with what is typical of it and the range of its outputs in each year."""
     yearly = rows.groupBy("stint", *_HOLDING, _YEAR).agg(
@@ -205,7 +229,7 @@ def _group(name: str, clue: Clue, *moment: Column) -> Column:
 
 
 def _memberships(stints: DataFrame) -> DataFrame:
-    """Repeat each stint for every ``group`` that one of its clues puts it in."""
+    """Repeat each stint for every ``group`` that a clue puts it in, maybe for ``only_year``."""
     standing = [_group(name, clue) for name, clue in CLUES.items()]
     handovers = [
         _group(name, clue, F.col(moment))
@@ -216,9 +240,10 @@ def _memberships(stints: DataFrame) -> DataFrame:
 
     year = F.col("year")
     listing = _group("joint listing", JOINT_LISTING, year[_YEAR], year["most_mwh"])
-    for_one_year = stints.withColumn("year", F.explode("years")).withColumn("years", F.array(year))
-    for_one_year = for_one_year.select(*stints.columns, F.inline(F.array(listing)))
-    return whole.unionByName(for_one_year).dropna(subset="group")
+    for_one_year = stints.withColumn("year", F.explode("years")).select(
+        *stints.columns, year[_YEAR].alias("only_year"), F.inline(F.array(listing))
+    )
+    return stack([whole, for_one_year]).dropna(subset="group")
 
 
 def _accepted_links(stints: DataFrame) -> DataFrame:
@@ -231,12 +256,14 @@ def _accepted_links(stints: DataFrame) -> DataFrame:
     )
     scored = spans.where(F.col("min_stint") < F.col("max_stint")).withColumn("score", _score())
     plausible = scored.where(F.col("score") >= ACCEPTED_SCORE).select("group", "min_stint", "score")
-    contenders = lookup(members.select("group", "stint", "years"), plausible, ["group"], "inner")
-    contenders = materialize(contenders)
+    listed = members.select("group", "stint", "only_year")
+    contenders = materialize(lookup(listed, plausible, ["group"], "inner"))
 
     conflicts = F.max("least_mwh") > F.min("most_mwh")
     accepted = (
-        contenders.select("group", "score", F.inline("years"))
+        contenders.join(stints.select("stint", "years"), "stint")
+        .select("group", "score", "only_year", F.inline("years"))
+        .where(F.isnull("only_year") | (F.col("only_year") == F.col(_YEAR)))
         .groupBy("group", "score", _YEAR)
         .agg(F.when(conflicts, _CONFLICTING_YEAR).otherwise(0.0).alias("penalty"))
         .groupBy("group", "score")

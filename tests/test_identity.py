@@ -3,9 +3,10 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import Mock
 
 from gridledger.columns import MWH
-from gridledger.operators import matching
+from gridledger.operators import identity, matching
 from gridledger.operators.geocoding import attach_coordinates
 from gridledger.operators.identity import resolve_sites
 from gridledger.queries.matching import facility_identity_resolution
@@ -127,3 +128,14 @@ def test_every_facility_row_gets_a_site_named_by_its_first_report(spark, data_di
     assert [report_id for report_id, _ in assigned] == sorted(clean_ids)
     first_report = {site: report_id for report_id, site in reversed(assigned)}
     assert list(first_report) == list(first_report.values())
+
+
+def test_namesakes_are_only_sought_where_a_year_has_several_figures(spark, monkeypatch):
+    sought = Mock(wraps=identity._namesakes)
+    monkeypatch.setattr(identity, "_namesakes", sought)
+    resolved(spark, [
+        *reports("alone", ALWAYS, "Alder Solar Farm", "Birch Power", 5000),
+        *reports("small", EARLY, "Rooftop Solar", "Birch Power", 10),
+        *reports("large", ALWAYS, "Rooftop Solar", "Birch Power", 900),
+    ])
+    assert rows_of(sought.call_args.args[0], "facility_name_key") == [("rooftop solar",)] * 12
