@@ -78,4 +78,4 @@ class Database:
         return self.read(view)
 
     def _stored(self, table: str, *partition_by: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{table}", partition_by)
+        return Table(self.spark, f"{self.folder}/{table}", partition_by, compact=True)

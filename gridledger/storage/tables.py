@@ -6,18 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from gridledger.storage import files
+from gridledger.storage.scratch import COMPACT_CODEC
 
 
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder with a recorded schema, so that it can be read even when it is empty.
 
-    Every write returns the table as it is stored afterwards.
+    Every write returns the table as it is stored afterwards. A ``compact`` table takes less disk
+    and a little longer to write.
     """
 
     spark: SparkSession
     folder: str
     partition_by: tuple[str, ...] = ()
+    compact: bool = False
 
     def exists(self) -> bool:
         """Whether a first write has finished."""
@@ -56,7 +59,8 @@ class Table:
     def _write(self, frame: DataFrame, mode: str, **options: str) -> DataFrame:
         files.require_replaceable(self.spark, self.folder)
         writer = frame.write.mode(mode).options(**options)
-        writer.parquet(self.folder, partitionBy=list(self.partition_by) or None)
+        codec = COMPACT_CODEC if self.compact else None
+        writer.parquet(self.folder, partitionBy=list(self.partition_by) or None, compression=codec)
         if not self.exists():
             files.seal(self.spark, self.folder, frame.schema, self.partition_by)
         return self.read()

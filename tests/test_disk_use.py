@@ -13,3 +13,8 @@ def test_links_and_coordinates_reach_the_rows_in_one_shuffle(spark, data_dir, co
     assert len(re.findall(r"SortMergeJoin .*_salt#", plan_of(ledger.geocoded))) == 1
     in_two_joins = ledger.with_coordinates(ledger.consolidated)
     assert_same_table(ledger.geocoded.toArrow(), in_two_joins.toArrow())
+
+
+def test_database_tables_are_stored_compactly(spark, workspace):
+    stored = workspace.geocoded.replace("numbers", spark.range(10))
+    assert {path.split(".")[-2] for path in stored.inputFiles()} == {"zstd"}
