@@ -2,7 +2,9 @@
 
 import re
 
+from gridledger.operators import matching
 from gridledger.plans.ledger import Ledger
+from tests import builders
 from tests.support import assert_same_table
 from tests.test_plans import plan_of
 
@@ -15,6 +17,14 @@ def test_links_and_coordinates_reach_the_rows_in_one_shuffle(spark, data_dir, co
     assert_same_table(ledger.geocoded.toArrow(), in_two_joins.toArrow())
 
 
+def test_linking_shuffles_the_station_index_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    index = matching.station_index(builders.stations(spark, {}))
+    plan = plan_of(matching.link_facilities(builders.facilities(spark, {}), index))
+    # The other shuffle by match key is that of the facility names.
+    assert len(re.findall(r"Exchange hashpartitioning.*match_key", plan)) == 2
+
+
 def test_database_tables_are_stored_compactly(spark, workspace):
     stored = workspace.geocoded.replace("numbers", spark.range(10))
     assert {path.split(".")[-2] for path in stored.inputFiles()} == {"zstd"}
