@@ -1,5 +1,8 @@
 """The geocoding job: coordinates for the consolidated facility-years, and a second database."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +10,9 @@ from gridledger.functions.text import empty_as_null
 from gridledger.operators import gazetteer, geocoding
 from gridledger.operators.profiles import column_types, row_counts
 from gridledger.plans import integration, outputs
-from gridledger.plans.handover import read_inputs
+from gridledger.plans.handover import read_exported_tables, read_inputs
 from gridledger.plans.reports import report, require_same_count
-from gridledger.primitives.concurrency import together
+from gridledger.primitives.concurrency import idle, together
 from gridledger.storage.scratch import materialize
 from gridledger.storage.workspace import Workspace
 
@@ -63,8 +66,12 @@ def locate_facilities(
     are those that were never asked, and a later run picks up their answers.
     """
     known = take_in_entries(workspace, seed, forget_misses)
-    answers = materialize(gazetteer.new_entries(known, responses))
-    queries, failed = materialize(queries), gazetteer.unanswered(known, responses)
+    answers, failed, queries = together(
+        workspace.spark,
+        partial(materialize, gazetteer.new_entries(known, responses)),
+        partial(materialize, gazetteer.unanswered(known, responses)),
+        partial(materialize, queries),
+    )
     retries = geocoding.retry_queue(queries, known.unionByName(answers), failed)
     workspace.table(RETRY_QUEUE).replace(retries)
 
@@ -108,19 +115,27 @@ def run_geocoding(
     states: DataFrame,
     forget_misses: bool = False,
     csv_dir: str | None = None,
+    from_tables: bool = False,
+    meanwhile: Callable[[], object] = idle,
 ) -> DataFrame:
     """Locate the exported consolidated facility-years and publish them. Return the audit.
 
     Nothing is published unless adding coordinates keeps every row exactly once. With ``csv_dir``,
-    the rows come from plain CSV there, and are the only table of the second database.
+    the rows come from plain CSV there, and are the only table of the second database. With
+    ``from_tables``, they come from the table behind the export, and no CSV is parsed.
+    ``meanwhile`` is work that needs only the second database, and runs while the CSV is written.
     """
     spark, source = workspace.spark, outputs.CONSOLIDATED
-    exported = read_inputs(workspace, [source.export], csv_dir)[source.export]
-    consolidated = materialize(exported, compact=True)
+    if from_tables:
+        consolidated = read_exported_tables(workspace, [source.export])[source.export]
+    else:
+        exported = read_inputs(workspace, [source.export], csv_dir)[source.export]
+        consolidated = materialize(exported, compact=True)
     queries = geocoding.address_queries(consolidated, states)
     locations = locate_facilities(workspace, queries, seed_cache, responses, forget_misses)
 
-    located = materialize(geocoding.attach_coordinates(consolidated, locations), compact=True)
+    # The audit joins only the names, so the wide rows are joined once, as they are published.
+    located = geocoding.attach_coordinates(consolidated, locations)
     figures = geocoding.audit(consolidated, locations, located)
     audit, _ = together(
         spark,
@@ -138,6 +153,7 @@ def run_geocoding(
         spark,
         lambda: workspace.export(outputs.GEOCODED_EXPORT).write(geocoded),
         lambda: report(workspace, "geocoding_row_counts", row_counts(published | {CACHE: cache})),
+        meanwhile,
     )
     return audit
 

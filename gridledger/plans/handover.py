@@ -44,6 +44,18 @@ def read_inputs(
     return {name: read[name] if name in read else workspace.export(name).read() for name in names}
 
 
+def read_exported_tables(workspace: Workspace, names: Collection[str]) -> dict[str, DataFrame]:
+    """Read the rows of the workspace's exports from the tables that they are written from."""
+    tables = {output.export: output.table for output in outputs.INTEGRATION_OUTPUTS.values()}
+
+    def read(name: str) -> DataFrame:
+        if name == outputs.GEOCODED_EXPORT:
+            return workspace.geocoded.read(outputs.CONSOLIDATED.table)
+        return workspace.integrated.read(tables[name])
+
+    return {name: read(name) for name in names}
+
+
 def _read_like(shape: DataFrame, path: str, name: str) -> DataFrame:
     schema = shape.drop("report_id", *_RECORD_IDS.values()).schema
     rows = read_plain_csv(shape.sparkSession, path, schema, _RECORD_IDS.get(name))

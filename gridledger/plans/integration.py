@@ -1,6 +1,7 @@
 """The integration job: from raw files to three clean tables and the three derived from them."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from gridledger.operators.profiles import row_counts
 from gridledger.periods import DEFAULT_YEARS, YearRange
 from gridledger.plans import outputs
 from gridledger.plans.reports import DataCheckError, report, require_same_count
-from gridledger.primitives.concurrency import for_each, together
+from gridledger.primitives.concurrency import for_each, idle, together
 from gridledger.primitives.ordering import next_number
 from gridledger.sources import datasets
 from gridledger.sources.delivery import OTHER_CELLS, Delivery, files_to_load
@@ -104,19 +105,30 @@ def publish_derived(workspace: Workspace, years: YearRange = DEFAULT_YEARS) -> N
 
 
 def run_integration(
-    workspace: Workspace, files: DataFrame, years: YearRange = DEFAULT_YEARS
+    workspace: Workspace,
+    files: DataFrame,
+    years: YearRange = DEFAULT_YEARS,
+    meanwhile: Callable[[], object] = idle,
 ) -> DataFrame:
-    """Publish the six integration outputs as tables and as sorted CSV. Return their row counts."""
+    """Publish the six integration outputs as tables and as sorted CSV. Return their row counts.
+
+    ``meanwhile`` is work that needs only the tables, and runs while the CSV is written.
+    """
     ingest(workspace, files, *_LOADS, years=years)
-    return _publish_outputs(workspace, years)
+    return _publish_outputs(workspace, years, meanwhile)
 
 
 def extend_integration(
-    workspace: Workspace, earlier: Database, files: DataFrame, years: YearRange = DEFAULT_YEARS
+    workspace: Workspace,
+    earlier: Database,
+    files: DataFrame,
+    years: YearRange = DEFAULT_YEARS,
+    meanwhile: Callable[[], object] = idle,
 ) -> DataFrame:
     """Publish the outputs for the clean rows of an earlier integration and those of new files.
 
-    Only the new files are parsed, and their facility rows continue the numbering.
+    Only the new files are parsed, and their facility rows continue the numbering. ``meanwhile`` is
+    as for :func:`run_integration`.
     """
     delivery = validate_files(workspace, files_to_load(files, years, *_LOADS), years)
     facilities = _numbered_facilities(delivery)
@@ -130,17 +142,19 @@ def extend_integration(
         output.table: earlier.read(output.table).unionByName(rows)
         for output, rows in additions.items()
     })
-    return _publish_outputs(workspace, years)
+    return _publish_outputs(workspace, years, meanwhile)
 
 
-def _publish_outputs(workspace: Workspace, years: YearRange) -> DataFrame:
+def _publish_outputs(
+    workspace: Workspace, years: YearRange, meanwhile: Callable[[], object]
+) -> DataFrame:
     publish_derived(workspace, years)
     tables = {name: workspace.integrated.read(name) for name in outputs.INTEGRATION_OUTPUTS}
-    for_each(
-        workspace.spark,
-        tables,
-        lambda name: outputs.INTEGRATION_OUTPUTS[name].write_export(workspace, tables[name]),
-    )
+    exports = [
+        partial(output.write_export, workspace, tables[name])
+        for name, output in outputs.INTEGRATION_OUTPUTS.items()
+    ]
+    together(workspace.spark, *exports, meanwhile)
     return report(workspace, "integration_row_counts", row_counts(tables))
 
 

@@ -2,15 +2,18 @@
 
 Each refresh builds a new *edition* beside the last, which stays in force until the new one is
 complete and checked. Only new files are parsed. All derived tables are built again, because a new
-file can change the name, link or location of any older row.
+file can change the name, link or location of any older row. Nothing else writes to an edition, so
+each stage reads the tables of the one before while their CSV exports are still being written.
 """
 
 from dataclasses import asdict
+from functools import partial
 
 from gridledger.periods import DEFAULT_YEARS, YearRange
 from gridledger.plans import geocoding, integration, warehouse
 from gridledger.plans.full_run import STAGES, RunInputs
 from gridledger.plans.reports import DataCheckError, log
+from gridledger.primitives.concurrency import together
 from gridledger.storage import files
 from gridledger.storage.scratch import materialize
 from gridledger.storage.workspace import Workspace
@@ -31,8 +34,9 @@ def publish_edition(
     current, file_ids = current_edition(workspace), inputs.source_files.select("file_id")
     number = max(_numbers(workspace), default=0) + 1
     edition = _edition(workspace, number, f"{workspace.integrated.name}_edition_{number}")
+    later_stages = partial(_locate_and_build, edition, inputs, current)
     if current is None:
-        integration.run_integration(edition, inputs.source_files, years)
+        integration.run_integration(edition, inputs.source_files, years, later_stages)
     else:
         if files.read_json(workspace.spark, current.progress_path(_COMPLETE)) != asdict(years):
             raise DataCheckError(f"the editions in {workspace.folder} are for other years")
@@ -42,17 +46,15 @@ def publish_edition(
         if new_ids.isEmpty():
             log.info("no new files have landed")
             return current
-        new_files = inputs.source_files.join(new_ids, "file_id", "semi")
-        integration.extend_integration(edition, current.integrated, materialize(new_files), years)
         cache = current.versioned_table(geocoding.CACHE).read()
-        edition.versioned_table(geocoding.CACHE).commit(cache)
+        new_files, _ = together(
+            workspace.spark,
+            lambda: materialize(inputs.source_files.join(new_ids, "file_id", "semi")),
+            lambda: edition.versioned_table(geocoding.CACHE).commit(cache),
+        )
+        integration.extend_integration(edition, current.integrated, new_files, years, later_stages)
         file_ids = taken.union(new_ids)
 
-    answers = (inputs.geocode_cache, inputs.geocode_responses)
-    geocoding.run_geocoding(edition, *answers, inputs.state_codes)
-    warehouse.run_warehouse(edition, earlier=current.warehouse if current else None)
-    built = {name: edition.warehouse.read(name) for name in warehouse.TABLES}
-    warehouse.require_known_ids(edition, built)
     edition.table(TAKEN_FILES).replace(file_ids)
     files.write_json(workspace.spark, edition.progress_path(_COMPLETE), asdict(years))
     return _attach(_edition(workspace, number, workspace.integrated.name))
@@ -67,6 +69,18 @@ def current_edition(workspace: Workspace) -> Workspace | None:
     return None
 
 
+def _locate_and_build(edition: Workspace, inputs: RunInputs, last: Workspace | None) -> None:
+    """Geocode an edition's integration tables, then build and check its warehouse."""
+
+    def build() -> None:
+        warehouse.run_warehouse(edition, earlier=last.warehouse if last else None, from_tables=True)
+        built = {name: edition.warehouse.read(name) for name in warehouse.TABLES}
+        warehouse.require_known_ids(edition, built)
+
+    answers = (inputs.geocode_cache, inputs.geocode_responses, inputs.state_codes)
+    geocoding.run_geocoding(edition, *answers, from_tables=True, meanwhile=build)
+
+
 def _numbers(workspace: Workspace) -> list[int]:
     names = files.children(workspace.spark, f"{workspace.folder}/editions")
     return [int(name) for name in names if name.isdigit()]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from gridledger.functions.text import empty_as_null
 from gridledger.operators.facts import LOCATED_LINK
 from gridledger.plans import outputs
-from gridledger.plans.handover import read_inputs
+from gridledger.plans.handover import read_exported_tables, read_inputs
 from gridledger.plans.ledger import Ledger
 from gridledger.primitives.concurrency import for_each
 from gridledger.storage.scratch import materialize
@@ -58,13 +58,19 @@ class StagedData:
         return replace(self, **copies)
 
 
-def stage_exports(workspace: Workspace, csv_dir: str | None = None) -> StagedData:
+def stage_exports(
+    workspace: Workspace, csv_dir: str | None = None, from_tables: bool = False
+) -> StagedData:
     """Expose each export as the view ``stg_<name>``, in which empty text is null.
 
-    With ``csv_dir``, plain CSV files there are staged instead. If any input is missing or
-    incomplete, one error names them all.
+    With ``csv_dir``, plain CSV files there are staged instead, and with ``from_tables`` the tables
+    behind the exports. If any CSV input is missing or incomplete, one error names them all.
     """
-    for view, rows in zip(VIEWS, read_inputs(workspace, EXPORTS.values(), csv_dir).values()):
+    if from_tables:
+        inputs = read_exported_tables(workspace, EXPORTS.values())
+    else:
+        inputs = read_inputs(workspace, EXPORTS.values(), csv_dir)
+    for view, rows in zip(VIEWS, inputs.values()):
         empty_as_null(rows).createOrReplaceTempView(view)
     return StagedData(**{field: workspace.spark.table(view) for field, view in zip(EXPORTS, VIEWS)})
 

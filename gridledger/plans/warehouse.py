@@ -141,13 +141,18 @@ def _define_view(database: Database, name: str) -> DataFrame:
 
 
 def run_warehouse(
-    workspace: Workspace, csv_dir: str | None = None, earlier: Database | None = None
+    workspace: Workspace,
+    csv_dir: str | None = None,
+    earlier: Database | None = None,
+    from_tables: bool = False,
 ) -> DataFrame:
     """Build all tables and views from the processed exports. Return the tables' row counts.
 
-    ``csv_dir`` holds plain CSV files to start from instead, and ``earlier`` has ids to keep.
+    ``csv_dir`` holds plain CSV files to start from instead, and ``earlier`` has ids to keep. With
+    ``from_tables``, the rows come from the tables behind the exports, and no CSV is parsed.
     """
-    staged = stage_exports(workspace, csv_dir).parsed_once()
+    staged = stage_exports(workspace, csv_dir, from_tables)
+    staged = staged if from_tables else staged.parsed_once()
     tables = StarSchema(workspace.spark, staged, workspace.warehouse, earlier).tables(*TABLES)
     _record_hot_facilities(workspace.warehouse)
     for name in views.VIEWS:

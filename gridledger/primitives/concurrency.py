@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
+def idle() -> None:
+    """The action for a caller that has no other work to run beside a job."""
+
+
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run actions at the same time, and return or raise only when all of them have ended.
 

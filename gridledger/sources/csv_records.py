@@ -51,7 +51,12 @@ def _unquote(cell: Column) -> Column:
     """Take the quotes off a quoted cell. Whatever follows the closing quote is ordinary text."""
     inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(cell, _QUOTED_CELL, 2)
-    return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
+    # Most quoted cells have one quote at each end and no other, and need no pattern.
+    bare = F.replace(cell, F.lit('"'))
+    is_simple = cell.endswith('"') & (F.octet_length(cell) - F.octet_length(bare) == 2)
+    return (
+        F.when(~cell.startswith('"'), cell).when(is_simple, bare).otherwise(F.concat(inside, after))
+    )
 
 
 def _pieces(files: DataFrame) -> DataFrame:
@@ -81,8 +86,10 @@ def csv_records(files: DataFrame) -> DataFrame:
     pieces = _pieces(files).repartition(task_count(files), "file_id", "piece_no")
     records = F.regexp_extract_all("piece", F.lit(_RECORD), 0)
     cells = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    has_quotes = F.col("record").contains('"')
+    cells = F.when(has_quotes, F.transform(cells, _unquote)).otherwise(F.split("record", ","))
     return pieces.select("*", F.posexplode_outer(records).alias("index", "record")).select(
         *pieces.drop("piece_no", "piece").columns,
         (F.col("piece_no") * RECORDS_PER_PIECE + F.col("index") + 1).alias("row_no"),
-        F.transform(cells, _unquote).alias("cells"),
+        cells.alias("cells"),
     )

@@ -61,10 +61,11 @@ class Delivery:
         stored = materialize(scanned.withColumn("filled", filled))
         records = stored.where("filled")
 
+        # With the filled top rows as bits of one number, Spark aggregates without sorting.
         near_top = F.col("filled") & (F.col("row_no") <= LAST_HEADER_ROW)
         sizes = stored.groupBy(*_FILE_FACTS, "is_empty", "encoding").agg(
             F.count_if("filled").alias("filled_rows"),
-            F.collect_set(F.when(near_top, F.col("row_no"))).alias("top_rows"),
+            F.bit_or(F.when(near_top, _bit(F.col("row_no"))).otherwise(0)).alias("top_rows"),
         )
         described = sizes.join(file_layouts(records).drop("raw_headers"), "file_id", "left")
         return cls(records, materialize(_with_verdict(described, years)), years)
@@ -86,20 +87,23 @@ class Delivery:
         is_typed = F.array_position("column_names", "row_type") > 0
         files = self.accepted(FACILITIES).withColumn("is_typed", is_typed)
         cells = {name: name for name in FACILITY_CELLS}
-        lines = self._lines(files, cells, "reporting_year_start", "is_typed")
+        lines = self._lines(FACILITIES, files, cells, "reporting_year_start", "is_typed")
         return lines.where(~F.col("is_typed") | (F.col("row_type") == "F")).drop("is_typed")
 
     def station_lines(self) -> DataFrame:
         """Every line of the register files."""
-        return self._lines(self.accepted(STATIONS), {name: name for name in STATION_CELLS})
+        cells = {name: name for name in STATION_CELLS}
+        return self._lines(STATIONS, self.accepted(STATIONS), cells)
 
     def measure_lines(self) -> DataFrame:
         """Every line of the indicator files, with its file's state and a column per year."""
         cells = {name: name for name in MEASURE_CELLS}
         cells |= {year_column(year): str(year) for year in self.years.end_years}
-        return self._lines(self.accepted(MEASURES), cells, "state").drop(OTHER_CELLS)
+        return self._lines(MEASURES, self.accepted(MEASURES), cells, "state").drop(OTHER_CELLS)
 
-    def _lines(self, files: DataFrame, cells: Mapping[str, str], *file_columns: str) -> DataFrame:
+    def _lines(
+        self, dataset: str, files: DataFrame, cells: Mapping[str, str], *file_columns: str
+    ) -> DataFrame:
         """Pick the cells of each data row by header. Of equal headers the leftmost counts."""
         places = F.array(*[F.array_position("column_names", name) for name in cells.values()])
         layouts = files.withColumn("places", places.cast("array<int>")).select(
@@ -110,7 +114,8 @@ class Delivery:
             "places",
             _unclaimed_columns().alias("others"),
         )
-        records = self.records.select("file_id", "row_no", "cells")
+        of_dataset = self.records.where(F.col("dataset") == dataset)
+        records = of_dataset.select("file_id", "row_no", "cells")
         rows = salted_lookup(records, layouts, ["file_id"], ["row_no"], "inner")
 
         def cell_at(col_no: Column) -> Column:
@@ -142,6 +147,10 @@ def _unclaimed_columns() -> Column:
     return F.map_filter(columns, lambda _, col_no: ~F.array_contains("places", col_no))
 
 
+def _bit(row_no: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), row_no)
+
+
 def _with_verdict(files: DataFrame, years: YearRange) -> DataFrame:
     present = F.coalesce(F.array_compact("column_names"), F.array())
     lacking = F.array_except(of_own_dataset(NEEDED_COLUMNS), present)
@@ -155,8 +164,9 @@ def _with_verdict(files: DataFrame, years: YearRange) -> DataFrame:
         .when((F.col("dataset") == MEASURES) & ~has_years, "no_year_columns")
         .otherwise(OK)
     )
-    through_header = F.filter("top_rows", lambda row: row <= F.coalesce("header_row", F.lit(1)))
+    through_header = _bit(F.coalesce("header_row", F.lit(1)) + 1) - 1
+    heading_rows = F.bit_count(F.col("top_rows").bitwiseAND(through_header))
     return files.withColumn("status", status).withColumns({
         "missing_columns": F.when(F.col("status") == "missing_columns", F.array_join(lacking, ",")),
-        "data_rows": F.when(F.col("status") == OK, F.col("filled_rows") - F.size(through_header)),
+        "data_rows": F.when(F.col("status") == OK, F.col("filled_rows") - heading_rows),
     })
